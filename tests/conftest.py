@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import odd_rows, write_tables
 from trendboard.session import create_session
 from trendboard.storage.store import TableStore
 
@@ -33,6 +34,21 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_tables(samples) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    return write_tables(spark, tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

@@ -8,7 +8,13 @@ from trendboard.plans.catalog import QUERIES
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.001")
+def test_query_matches_its_statement(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_other_queries_give_no_rows_for_empty_tables(spark, empty_tables, name):
+    assert QUERIES[name](spark, empty_tables).collect() == []

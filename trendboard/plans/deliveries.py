@@ -6,7 +6,7 @@ from trendboard.jobs import tables
 from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
 from trendboard.operators.deliveries import audit_files, compare_with_published, delivered_reports, scan_lines
 from trendboard.sources.backlog import in_time_batches
-from trendboard.sources.tables import read_reports, read_table
+from trendboard.sources.tables import read_deliveries, read_reports, read_table
 from trendboard.storage.scratch import materialize, scratch_folder
 from trendboard.storage.store import TableStore
 
@@ -25,12 +25,12 @@ def report_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file checked against the delivery log: unlisted, missing, superseded, cut short or headless."""
-    return audit_files(*_files_and_lines(spark, data_dir))
+    return audit_files(*read_deliveries(spark, data_dir))
 
 
 def delivery_load(spark: SparkSession, data_dir: str, n_runs: int = 2) -> DataFrame:
     """Load the logged files, oldest first and over several runs, into a report table."""
-    files, lines = _files_and_lines(spark, data_dir)
+    files, lines = read_deliveries(spark, data_dir)
     store = TableStore(spark, scratch_folder(spark, "deliveries"))
     for offered in in_time_batches(files, "delivered_at", n_runs):
         load_files(store, offered, lines)
@@ -39,7 +39,7 @@ def delivery_load(spark: SparkSession, data_dir: str, n_runs: int = 2) -> DataFr
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the delivered files add to, remove from or revise in the published reports."""
-    delivered = materialize(delivered_reports(*_files_and_lines(spark, data_dir)))
+    delivered = materialize(delivered_reports(*read_deliveries(spark, data_dir)))
     return compare_with_published(read_reports(spark, data_dir), delivered)
 
 
@@ -47,9 +47,5 @@ def republish_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily top ten, overwrite the delivered weeks, and publish it again."""
     store = TableStore(spark, scratch_folder(spark, "published"))
     publish_reports(store, read_reports(spark, data_dir))
-    republish(store, delivered_reports(*_files_and_lines(spark, data_dir)))
+    republish(store, delivered_reports(*read_deliveries(spark, data_dir)))
     return store.read(tables.TOP_TEN)
-
-
-def _files_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_lines")

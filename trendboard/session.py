@@ -5,11 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Report rows compress to about ten bytes and are costly to work on. With Spark's own floors of 4 MB
+# per split and 1 MB per shuffle partition, a modest input would leave most cores idle.
+_TASK_SIZE_FLOORS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. Whatever is not given here is left to ``spark-submit`` and the cluster."""
-    builder = SparkSession.builder.appName("trendboard").config(map=dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session tuned for report data. Task sizes given to ``spark-submit`` or here take precedence."""
+    builder = SparkSession.builder.appName("trendboard")
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _TASK_SIZE_FLOORS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -35,3 +35,8 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable messages of the revision feed, typed."""
     return usable_messages(read_table(spark, data_dir, "report_updates"))
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The log of delivered files, and their lines."""
+    return read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_lines")
