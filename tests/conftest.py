@@ -3,12 +3,14 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows, write_tables
-from trendboard.session import create_session
+from trendboard.operators import joins
+from trendboard.session import create_session, overridden
 from trendboard.storage.store import TableStore
 
 
@@ -52,3 +54,14 @@ def empty_tables(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def small_partitions(spark) -> Iterator[None]:
+    """Keep Spark from merging or broadcasting tiny inputs, so that they take the paths of large ones."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, settings), mock.patch.object(joins, "BROADCAST_BYTES", -1):
+        yield

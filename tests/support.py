@@ -1,15 +1,21 @@
 """Builders for small inputs, and comparisons of results."""
 
-import importlib
+import importlib.util
+import itertools
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from trendboard.plans.catalog import QUERIES
 from trendboard.schema import RAW_COLUMNS
+from trendboard.storage.files import Location
 
 REPORT_SCHEMA = "country string, date_rep date, cases double"
 FILE_SCHEMA = "file_id bigint, file_name string, delivered_at timestamp_ntz, declared_lines bigint"
@@ -63,6 +69,22 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+@contextmanager
+def stop_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just after, its ``number``-th commit to a store."""
+    write_json, commits = Location.write_json, itertools.count(1)
+
+    def stopping(file: Location, content: dict, replace: bool = False) -> None:
+        stops = next(commits) == number
+        if after or not stops:
+            write_json(file, content, replace)
+        if stops:
+            raise OSError("stopped by the test")
+
+    with mock.patch.object(Location, "write_json", stopping), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view of each table in the folder."""
     connection = duckdb.connect()
