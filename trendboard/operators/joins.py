@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from trendboard.session import shuffle_width
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+# Salts are hashed to tasks in turn. With one salt per task, some tasks would get three and others none.
+SALTS_PER_TASK = 8
 
 
 def salted_join(
@@ -19,7 +21,8 @@ def salted_join(
     same way. A table row is copied only for the salts that occur with its key: a hot key reaches
     every task, and a rare one is not copied at all.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    n_salts = SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

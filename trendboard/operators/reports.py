@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from trendboard.functions.days import in_day_order
 from trendboard.functions.numbers import or_zero
 from trendboard.functions.parsing import evaluated_once, non_empty, parse_count, parse_day
+from trendboard.operators.ordering import with_positions
 from trendboard.schema import COUNTRY, HEADER_MARK
 
+# Spark finishes an ordered limit in a single task; longer limits are sorted across the cluster instead.
+MAX_NAMES_IN_ONE_TASK = 100_000
+
 
 def without_headers(raw: DataFrame) -> DataFrame:
     """Drop the header lines that concatenated files leave among the rows."""
@@ -74,8 +78,11 @@ def first_countries(rows: DataFrame, limit: int) -> DataFrame:
     """
     check_country_limit(limit)
     names = rows.where(F.col("country").isNotNull()).select("country").distinct()
-    last_kept = names.orderBy("country").limit(limit).agg(F.max("country"))
-    return rows.where(F.col("country") <= last_kept.scalar())
+    if limit <= MAX_NAMES_IN_ONE_TASK:
+        kept = names.orderBy("country").limit(limit)
+    else:
+        kept = with_positions(names, [], ["country"]).where(F.col("position") <= limit)
+    return rows.where(F.col("country") <= kept.agg(F.max("country")).scalar())
 
 
 def country_series(reports: DataFrame, country: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendboard.schema import BYTE_ORDER_MARK, HEADER_MARK, RAW_HEADERS, RAW_SCHEMA, require_raw_reports
-from trendboard.storage.exports import CSV_DIALECT
+from trendboard.storage.exports import CSV_READING, CSV_WRITING
 
 
 def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -14,7 +14,7 @@ def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     tasks, so use it for folders of part files rather than for one huge file.
     """
     line_ends = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
-    rows = spark.read.options(**CSV_DIALECT, **line_ends).csv(path, RAW_SCHEMA)
+    rows = spark.read.options(**CSV_READING, **line_ends).csv(path, RAW_SCHEMA)
     first_field = F.col("date_rep")
     return rows.where(first_field.isNull() | ~first_field.isin(HEADER_MARK, BYTE_ORDER_MARK + HEADER_MARK))
 
@@ -22,4 +22,4 @@ def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 def write_report_csv(raw: DataFrame, path: str) -> None:
     """Write raw report rows, values unchanged, as CSV files with a header each, to a new folder."""
     rows = require_raw_reports(raw).toDF(*RAW_HEADERS.values())
-    rows.write.options(**CSV_DIALECT).csv(path, header=True, lineSep="\n")
+    rows.write.options(**CSV_WRITING).csv(path, header=True, lineSep="\n")

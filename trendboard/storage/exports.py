@@ -7,12 +7,21 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 FORMATS = ("parquet", "json", "csv")
 
 # Standard CSV: quotes are doubled, backslashes mean nothing and white space belongs to the value.
-CSV_DIALECT = {
+CSV_WRITING = {
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark tells a quoted empty text from a missing field only if nulls go by another name than "".
+# This code point is one that Unicode reserves for internal use, so no valid text consists of it.
+CSV_READING = CSV_WRITING | {"nullValue": "\uffff"}
+
+# Spark's own patterns stop at milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def export_result(result: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -20,19 +29,20 @@ def export_result(result: DataFrame, path: str, file_format: str = "parquet") ->
     _check(file_format)
     if file_format == "csv":
         as_text = result.withColumns({name: F.to_json(name) for name in _list_columns(result.schema)})
-        as_text.write.options(**CSV_DIALECT).csv(path, header=True)
+        as_text.write.options(**CSV_WRITING, **_EXACT_TIMES).csv(path, header=True)
     else:
-        result.write.format(file_format).save(path)
+        result.write.options(**_EXACT_TIMES).format(file_format).save(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """Read back what ``export_result`` wrote for a result of this schema."""
     _check(file_format)
+    reader = spark.read.options(**_EXACT_TIMES)
     if file_format != "csv":
-        return spark.read.schema(schema).format(file_format).load(path)
+        return reader.schema(schema).format(file_format).load(path)
     lists = _list_columns(schema)
     as_text = StructType([StructField(f.name, StringType()) if f.name in lists else f for f in schema])
-    rows = spark.read.options(**CSV_DIALECT).csv(path, as_text, header=True, multiLine=True, lineSep="\n")
+    rows = reader.options(**CSV_READING).csv(path, as_text, header=True, multiLine=True, lineSep="\n")
     return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
 
 

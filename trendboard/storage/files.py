@@ -14,7 +14,9 @@ class Location:
         self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._shared_files = files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Hadoop's checksums for local files would make a file unreadable once anyone else has edited it.
+        self._files = files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
@@ -39,7 +41,7 @@ class Location:
         """Make a uniquely named folder in this one, which is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
+        self._shared_files.deleteOnExit(folder._path)
         return folder
 
     def read_json(self) -> dict:
