@@ -88,7 +88,7 @@ def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
 def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feed into the stored figures, trend and top ten."""
     store = TableStore(spark, options.store)
-    seed_store(store, read_usable_rows(spark, options.data_dir), lists=True)
+    seed_store(store, read_usable_rows(spark, options.data_dir), trend=True, lists=True)
     with store.transaction():
         apply_messages(store, read_messages(spark, options.data_dir))
 

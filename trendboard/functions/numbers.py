@@ -13,8 +13,16 @@ def denoised(value: Column) -> Column:
 
 
 def comparable(value: Column | str) -> Column:
-    """The value rounded half up to six decimals, as it is ranked and compared."""
-    return F.round(value, COMPARED_DECIMALS)
+    """The value rounded half up to six decimals, as it is ranked and compared.
+
+    Spark's ``round`` builds a decimal object for every row. Plain arithmetic gives the same result
+    unless the value is huge or next to a half, so only such values take that way.
+    """
+    scale = float(10**COMPARED_DECIMALS)
+    scaled = (F.col(value) if isinstance(value, str) else value) * scale
+    nearest = F.rint(scaled)
+    is_clear = F.abs(scaled - nearest) + 1e-15 * F.abs(scaled) < 0.499
+    return F.when(is_clear, nearest / scale).otherwise(F.round(value, COMPARED_DECIMALS))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.jobs import tables
-from trendboard.operators.changes import DELETED
 from trendboard.operators.deliveries import (
     faulty_lines,
     files_with_lines,
@@ -16,7 +15,7 @@ from trendboard.operators.deliveries import (
 from trendboard.operators.joins import key_filter, lookup_join
 from trendboard.operators.ranking import daily_lists
 from trendboard.operators.reports import sum_per_day, usable_rows
-from trendboard.schema import REPORT
+from trendboard.schema import DELETED, REPORT
 from trendboard.storage.scratch import materialize
 from trendboard.storage.store import TableStore
 

@@ -2,6 +2,7 @@
 
 TOP_TEN = "top_ten"
 TREND = "trend"
+SCORES = "scores"
 REPORTS = "reports"
 UNUSABLE_ROWS = "unusable_rows"
 FIGURES = "figures"

@@ -26,21 +26,21 @@ def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_r
     """For each curve that is not constant, the ``k`` others with the highest Pearson ``correlation``.
 
     Correlations are exact. The search is widened until, in the sample, ``hit_rate`` of the places are
-    filled within ``tolerance`` of the best possible correlation.
+    filled within ``tolerance`` of the best possible correlation. ``curves`` is read several times.
     """
-    varying = curves.where(comparable(F.array_min("curve")) < comparable(F.array_max("curve")))
-    curves, size = materialize_and_measure(varying, n_curves=F.count("*"), n_days=F.max(F.size("curve")))
-    if size["n_curves"] < 2:
-        return curves.sparkSession.createDataFrame([], "country string, rank bigint, neighbor string, correlation double")
+    spark = curves.sparkSession
+    curves = curves.select("country", "curve").where(comparable(F.array_min("curve")) < comparable(F.array_max("curve")))
 
     # Copies of one curve tie, so k + 1 of them serve every search as well as all of them would.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("curve"), "curve").orderBy("country"))
-    candidates, counted = materialize_and_measure(
-        curves.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no"), n=F.count("*")
-    )
-    n_cells = max(k + 1, min(math.isqrt(counted["n"]), MAX_PIVOT_BYTES // (8 * size["n_days"])))
-    pivots = curves.sparkSession.sparkContext.broadcast(_draw(candidates, counted["n"], n_cells, "pivots"))
-    sample = _draw(curves, size["n_curves"], SAMPLE_SIZE, "sample")
+    few_copies = curves.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
+    candidates, size = materialize_and_measure(few_copies, n_curves=F.count("*"), n_days=F.max(F.size("curve")))
+    if size["n_curves"] < 2:
+        return spark.createDataFrame([], "country string, rank bigint, neighbor string, correlation double")
+
+    n_cells = max(k + 1, min(math.isqrt(size["n_curves"]), MAX_PIVOT_BYTES // (8 * size["n_days"])))
+    pivots = spark.sparkContext.broadcast(_draw(candidates, size["n_curves"], n_cells, "pivots"))
+    sample = _draw(curves, curves.count(), SAMPLE_SIZE, "sample")
     n_probes = _probes_needed(candidates, pivots, sample, k, tolerance, hit_rate)
 
     best_first = Window.partitionBy("country").orderBy(F.desc("correlation"), "neighbor")

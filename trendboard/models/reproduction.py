@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from trendboard.functions.days import in_day_order
 from trendboard.functions.numbers import at_least_zero, or_zero, ratio
-from trendboard.operators.gaps import fill_gaps
 from trendboard.operators.joins import lookup_join
 from trendboard.operators.profiles import with_profile
-from trendboard.operators.quality import absorb_recounts
+from trendboard.operators.quality import evened_cases
 from trendboard.storage.scratch import materialize
 
 WINDOW_DAYS = 7
@@ -67,14 +66,13 @@ def estimate_reproduction(
 
 def _weekly_evidence(reports: DataFrame, weights: list[float]) -> DataFrame:
     """The last week's ``cases`` and infection ``pressure``, both scaled down to what they are worth."""
-    counted = absorb_recounts(reports.where(F.col("cases").isNotNull()))
-    days = fill_gaps(counted.withColumn("cases", F.col("adjusted_cases")), conserve_total=True)
     by_day = in_day_order()
     week = by_day.rowsBetween(1 - WINDOW_DAYS, 0)
     cases, pressure = F.col("cases"), F.col("pressure")
     earlier = (weight * F.lag(cases, lag).over(by_day) for lag, weight in enumerate(weights, start=1))
     weeks = (
-        days.withColumn("pressure", sum(earlier, F.lit(0.0)))
+        evened_cases(reports)
+        .withColumn("pressure", sum(earlier, F.lit(0.0)))
         .select(
             "country",
             F.col("date_rep").alias("day"),

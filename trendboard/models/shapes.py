@@ -1,43 +1,38 @@
 """Countries' curves as vectors over the common days: their clusters and their main patterns."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import NOISE, at_least_zero
-from trendboard.operators.coverage import common_days, on_common_days
-from trendboard.operators.series import pack_series
+from trendboard.operators.coverage import on_common_days
+from trendboard.operators.series import pack_filled, unpack_filled
 from trendboard.operators.trend import daily_trend
-from trendboard.storage.scratch import materialize
-
-# The matrix of days by days is decomposed in one process; at this size it takes 200 MB.
-MAX_PATTERN_DAYS = 5000
-_PATTERN_SCHEMA = "component bigint, day date, explained_share double, loading double"
 
 
 def common_curves(reports: DataFrame, value: Column) -> DataFrame:
-    """One row per country, whose ``curve`` is an expression over its trend on each common day."""
-    trend = on_common_days(daily_trend(reports), reports)
-    return pack_series(trend.withColumn("curve", value), "curve").select("country", "curve")
+    """One row per country, whose ``curve`` is an expression over its trend on each common day from ``first_day``.
+
+    The curves are stored, so they are cheap to read many times.
+    """
+    packed = pack_filled(daily_trend(reports).withColumn("curve", value), "curve")
+    return on_common_days(packed, "curve").drop("last_day")
 
 
 def curve_shapes(reports: DataFrame) -> DataFrame:
     """Each country's averages on the common days as a ``shape`` vector of length 1, if any is positive."""
     curves = common_curves(reports, at_least_zero("mov_average")).where(F.array_max("curve") > 0)
-    vectors = curves.select("country", array_to_vector("curve").alias("curve"))
+    vectors = curves.withColumn("curve", array_to_vector("curve"))
     return Normalizer(inputCol="curve", outputCol="shape").transform(vectors).drop("curve")
 
 
 def cluster_shapes(shapes: DataFrame, n_clusters: int = 6, seed: int = 1) -> DataFrame:
     """Group the shapes by k-means, and give each its ``distance`` from the mean shape of its ``cluster``."""
-    shapes = materialize(shapes)
     if shapes.isEmpty():
         return shapes.select("country", F.lit(0).cast("long").alias("cluster"), F.lit(0.0).alias("distance"))
     kmeans = KMeans(featuresCol="shape", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=50, tol=5e-3)
@@ -50,47 +45,32 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 6, seed: int = 1) -> Dat
     )
 
 
-def principal_patterns(reports: DataFrame, n_components: int = 3) -> DataFrame:
-    """The leading principal components of the countries' shapes, one row per component and common day.
+def principal_patterns(shapes: DataFrame, n_components: int = 3) -> DataFrame:
+    """The leading principal components of the shapes, one row per component and common day.
 
-    Tasks sum the products of their centred shapes and Spark adds the sums up row by row, so only a
-    matrix of days by days leaves the cluster, however many countries there are.
+    Only a matrix of days by days leaves the executors, however many countries there are. Each component
+    is turned so that its largest loading is positive, and one that explains nothing is left out.
     """
-    spark = reports.sparkSession
-    shapes = materialize(curve_shapes(reports))
-    if shapes.isEmpty():
-        return spark.createDataFrame([], _PATTERN_SCHEMA)
-    mean = shapes.agg(Summarizer.mean(F.col("shape"))).first()[0].toArray()
-    if len(mean) > MAX_PATTERN_DAYS:
-        raise ValueError(f"patterns need at most {MAX_PATTERN_DAYS} common days, not {len(mean)}")
-
-    scatter = _scatter_matrix(shapes, mean)
-    variances, directions = np.linalg.eigh(scatter)
-    total = np.trace(scatter)
-    shares = variances[::-1] / total if total > NOISE**2 else []
-    days = sorted(row.day for row in common_days(reports).collect())
-    rows = [
-        (component, day, float(share), float(loading))
-        for component, (share, direction) in enumerate(zip(shares[:n_components], directions.T[::-1]), start=1)
-        if share >= NOISE
-        for day, loading in zip(days, direction * np.sign(direction[np.abs(direction).argmax()]))
-    ]
-    return spark.createDataFrame(rows, _PATTERN_SCHEMA)
-
+    shares, loadings = _principal_components(shapes, n_components)
+    components = pa.table(
+        {
+            "component": np.arange(1, len(shares) + 1),
+            "explained_share": shares,
+            "loading": pa.array([row * np.sign(row[np.abs(row).argmax()]) for row in loadings], pa.list_(pa.float64())),
+        }
+    )
+    first_day = shapes.agg(F.min("first_day")).scalar()
+    return (
+        unpack_filled(shapes.sparkSession.createDataFrame(components).withColumn("first_day", first_day), "loading")
+        .where(F.col("explained_share") >= NOISE)
+        .select("component", F.col("date_rep").alias("day"), "explained_share", "loading")
+    )
 
-def _scatter_matrix(shapes: DataFrame, mean: np.ndarray) -> np.ndarray:
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(mean), len(mean)))
-        for batch in batches:
-            centred = np.stack(batch["values"]) - mean
-            total += centred.T @ centred
-        yield pd.DataFrame({"row": range(len(mean)), "sums": list(total)})
 
-    rows = (
-        shapes.select(vector_to_array("shape").alias("values"))
-        .mapInPandas(partial_sums, "row int, sums array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector("sums")))
-        .collect()
-    )
-    return np.array([sums.toArray() for _, sums in sorted(rows, key=lambda row: row[0])])
+def _principal_components(shapes: DataFrame, n_components: int) -> tuple[np.ndarray, np.ndarray]:
+    """The components' shares of the variance and their loadings; none if the shapes differ only by noise."""
+    variances = [] if shapes.isEmpty() else shapes.agg(Summarizer.variance(F.col("shape"))).first()[0].toArray()
+    if sum(variances) <= NOISE**2:
+        return np.empty(0), np.empty((0, 0))
+    model = PCA(k=min(n_components, len(variances)), inputCol="shape").fit(shapes)
+    return model.explainedVariance.toArray(), model.pc.toArray().T

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from trendboard.functions.days import days_from, each_day
 from trendboard.functions.numbers import at_least_zero, or_zero
+from trendboard.operators.series import cut_to_span
+from trendboard.storage.scratch import materialize_and_measure
 
 QUORUM_PERCENTAGES = (100, 99, 95, 90, 75)
 
@@ -30,28 +32,28 @@ def shared_span() -> list[Column]:
     return [F.max("first_day").alias("start_day"), F.min("last_day").alias("end_day_exclusive")]
 
 
-def within_span(day: str) -> Column:
-    """Whether a day lies in the row's ``shared_span``."""
-    return (F.col(day) >= F.col("start_day")) & (F.col(day) < F.col("end_day_exclusive"))
-
-
 def common_window(reports: DataFrame) -> DataFrame:
     """One row with the span that all countries share and its length, 0 if it is empty."""
     return report_ranges(reports).agg(*shared_span()).withColumn("n_days", _span_length())
 
 
-def common_days(reports: DataFrame) -> DataFrame:
-    """One row for each ``day`` of the common window."""
+def common_days(ranges: DataFrame) -> DataFrame:
+    """One row for each ``day`` that all ranges share: at most 3.7 million with four-digit years."""
     days = each_day(F.col("start_day"), F.date_sub("end_day_exclusive", 1))
-    return common_window(reports).select(days.alias("day"))
+    return ranges.agg(*shared_span()).select(days.alias("day"))
+
 
+def stored_with_span(rows: DataFrame, first_day: Column, last_day: Column) -> tuple[DataFrame, Column, Column]:
+    """Store the rows and note, on the way, the start and the exclusive end of the span that they share."""
+    stored, span = materialize_and_measure(rows, start=F.unix_date(F.max(first_day)), end=F.unix_date(F.min(last_day)))
+    start, end = (F.date_from_unix_date(F.lit(span[name] or 0)) for name in ("start", "end"))
+    return stored, start, end
 
-def on_common_days(rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """Keep the rows whose ``date_rep`` is a common day of the reports.
 
-    The broadcast side is a list of distinct dates: at most 3.7 million with four-digit years.
-    """
-    return rows.join(F.broadcast(common_days(reports)), F.col("date_rep") == F.col("day"), "left_semi")
+def on_common_days(packed: DataFrame, value: str) -> DataFrame:
+    """Shorten every series of ``pack_filled`` to the common days, computing the series only once."""
+    stored, start, end = stored_with_span(packed, F.col("first_day"), F.col("last_day"))
+    return cut_to_span(stored, value, start, end)
 
 
 def countries_in_range(reports: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def daily_coverage(reports: DataFrame) -> DataFrame:
             "day",
             or_zero("n_countries").alias("n_countries"),
             or_zero("n_reported").alias("n_reported"),
-            within_span("day").alias("is_common"),
+            F.col("day").between(F.col("start_day"), F.date_sub("end_day_exclusive", 1)).alias("is_common"),
         )
     )
 

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from trendboard.functions.csv_lines import is_header, is_well_formed, named_fields, split_fields
 from trendboard.functions.numbers import comparable, or_zero
-from trendboard.functions.parsing import evaluated_once, parse_count, parse_day
+from trendboard.functions.parsing import evaluated_once, parse_count
 from trendboard.operators.changes import changes_between
 from trendboard.operators.coverage import report_ranges
 from trendboard.operators.joins import lookup_join
-from trendboard.operators.reports import sum_per_day, usable_rows
+from trendboard.operators.reports import sum_per_day, typed_rows, usable_rows
 from trendboard.schema import REPORT
 
+QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "rejected", "line_text")
+
 
 def scan_lines(lines: DataFrame) -> DataFrame:
     """The twelve raw fields of every well-formed line that is not a header."""
@@ -22,8 +24,11 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def faulty_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot be used in full, with the first ``reason``. One with a bad count still loads."""
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every line but headers and empty ones, with its typed fields and the ``reason`` for its first fault.
+
+    A line is ``rejected`` unless it has no fault or just a bad count, which loads as null.
+    """
 
     def unreadable(name: str) -> Column:
         return F.col(name).isNotNull() & parse_count(name).isNull()
@@ -31,18 +36,24 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(F.col("country").isNull(), "no_country")
-        .when(parse_day("date_rep").isNull(), "bad_date")
-        .when(unreadable("cases") | unreadable("deaths"), "bad_count")
+        .when(F.col("date_rep").isNull(), "bad_date")
+        .when(F.col("has_bad_count"), "bad_count")
     )
     return (
         _split(lines)
         .select("*", *named_fields(F.col("fields")))
-        .withColumn("reason", evaluated_once(reason))
-        .where(F.col("reason").isNotNull())
-        .select("file_id", "line_no", "reason", (F.col("reason") != "bad_count").alias("rejected"), "line_text")
+        .withColumn("has_bad_count", unreadable("cases") | unreadable("deaths"))
+        .transform(typed_rows)
+        .withColumns({"reason": reason, "rejected": F.col("country").isNull() | F.col("date_rep").isNull()})
+        .drop("fields", "has_bad_count")
     )
 
 
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be used in full, as they go into quarantine."""
+    return checked_lines(lines).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
 def files_with_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The logged files of which any line has arrived."""
     return files.join(lines.select("file_id").distinct(), "file_id", "left_semi")

@@ -31,6 +31,15 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     return salted_join(members, groups, ["root"], ["country"]).select("country", "main_name", "group_size")
 
 
+def reunited_reports(reports: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add up the cases of all names of an identity group under its main name."""
+    return (
+        reports.join(groups.select("country", "main_name"), "country")
+        .groupBy(F.col("main_name").alias("country"), "date_rep")
+        .agg(F.sum("cases").alias("cases"))
+    )
+
+
 def connected_roots(links: DataFrame) -> DataFrame:
     """Rewrite (``larger``, ``smaller``) links until each node links straight to its component's least node.
 

@@ -33,18 +33,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (n_bytes or 0) <= BROADCAST_BYTES
 
 
+def lookup(
+    table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins rows to the table: by broadcast if it measures small, else by ``salted_join``."""
+    if fits_broadcast(table):
+        return lambda rows: rows.join(F.broadcast(table), list(keys), how)
+    return lambda rows: salted_join(rows, table, keys, spread_by, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Broadcast the table if it measures small, and fall back to ``salted_join`` if it does not."""
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+    """Apply a ``lookup`` that is needed only once."""
+    return rows.transform(lookup(table, keys, spread_by, how))
 
 
 def key_filter(wanted: DataFrame, spread_by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows matching a row of ``wanted``, which is measured once for all calls."""
-    wanted = wanted.distinct()
-    if fits_broadcast(wanted):
-        return lambda rows: rows.join(F.broadcast(wanted), wanted.columns, "left_semi").select(*rows.columns)
-    return lambda rows: salted_join(rows, wanted, wanted.columns, spread_by, "left_semi").select(*rows.columns)
+    matching = lookup(wanted.distinct(), wanted.columns, spread_by, "left_semi")
+    return lambda rows: matching(rows).select(*rows.columns)

@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendboard.functions.days import in_day_order
 from trendboard.functions.numbers import per_100k
-from trendboard.operators.coverage import (
-    countries_in_range,
-    on_common_days,
-    report_ranges,
-    shared_span,
-    within_span,
-)
+from trendboard.operators.coverage import countries_in_range, shared_span
 from trendboard.operators.joins import lookup_join, salted_join
 from trendboard.operators.profiles import with_profile
-from trendboard.operators.ranking import LIST_LENGTH, as_lists, rank_top
+from trendboard.operators.ranking import LIST_LENGTH, as_lists, rank_common_days, rank_top
 from trendboard.operators.reports import sum_per_day
-from trendboard.operators.series import pack_series, unpack_series
-from trendboard.operators.trend import SCORE_DIVISOR, daily_trend, with_growth
+from trendboard.operators.series import cut_to_span, unpack_filled
+from trendboard.operators.trend import (
+    AVERAGE_DAYS,
+    SCORE_DIVISOR,
+    daily_trend,
+    packed_scores,
+    trend_with_ends,
+    with_growth,
+)
 from trendboard.schema import SENDER
 from trendboard.session import shuffle_width
 from trendboard.storage.scratch import materialize
 
+MEMBERS_PER_HEAT = 256
+
 
 def lists_for_all_days(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank every day among the countries whose range covers it, not just the common days."""
@@ -30,19 +34,32 @@ def lists_for_all_days(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def rank_by_growth(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank the common days by the percentage growth of the average, which does not favour large countries."""
-    growing = with_growth(daily_trend(reports)).where(F.col("growth_pct").isNotNull())
-    ranked = rank_top(on_common_days(growing, reports), k, score="growth_pct")
-    return ranked.select("day", "rank", "country", "mov_average", "growth_pct")
+    return rank_common_days(with_growth(trend_with_ends(reports)), k, score="growth_pct", shown=["mov_average"])
 
 
 def rank_per_capita(reports: DataFrame, profiles: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank the common days within each continent by the rise of the average per 100,000 people."""
-    trend = with_profile(on_common_days(daily_trend(reports), reports), profiles)
-    scored = trend.where(F.col("population").isNotNull()).withColumn(
-        "rise_per_100k", per_100k(F.col("perc_increase") * SCORE_DIVISOR)
+    rise = per_100k(F.col("perc_increase") * SCORE_DIVISOR)
+    scored = with_profile(trend_with_ends(reports), profiles).withColumn("rise_per_100k", rise)
+    return rank_common_days(scored, k, score="rise_per_100k", within=["continent"])
+
+
+def explain_places(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The daily ranking with what moved each average: the day that entered its week and the one that left.
+
+    ``cause`` is the first that applies: 'filled_day' (nothing was reported), 'recount_left' (a negative
+    count left the week), 'catch_up' (the report ends a gap) or 'reported'.
+    """
+    by_day = in_day_order()
+    cause = (
+        F.when(F.col("is_filled"), "filled_day")
+        .when(F.col("cases_week_before") < 0, "recount_left")
+        .when(F.col("ends_gap"), "catch_up")
+        .otherwise("reported")
     )
-    ranked = rank_top(scored, k, score="rise_per_100k", within=["continent"])
-    return ranked.select("continent", "day", "rank", "country", "rise_per_100k")
+    earlier = {"cases_week_before": F.lag("cases", AVERAGE_DAYS).over(by_day), "ends_gap": F.lag("is_filled").over(by_day)}
+    explained = trend_with_ends(reports).withColumns(earlier).withColumn("cause", cause)
+    return rank_common_days(explained, k, shown=["cause", "cases", "cases_week_before"])
 
 
 def rank_districts(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -62,15 +79,18 @@ def rank_districts(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def watchlist_lists(watchlists: DataFrame, reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The daily list of every watchlist, among its own members and over their own common days.
 
-    Scores are computed once per country and handed to the lists as one array per member. Both joins
-    are salted, since one country may be on most lists and one list may hold most countries.
+    Scores are computed once per country and handed to the lists as one array per member. The joins are
+    salted, since one country may be on most lists and one list may hold most countries. A list's members
+    go to the same task in heats of a few hundred, so only each heat's best are shuffled again.
     """
+    scores = materialize(packed_scores(reports))
     entries = watchlists.select("watchlist_id", "country").distinct()
-    members = materialize(salted_join(entries, report_ranges(reports), ["country"], ["watchlist_id"]))
-    spans = members.groupBy("watchlist_id").agg(*shared_span())
+    members = materialize(salted_join(entries, scores.drop("perc_increase"), ["country"], ["watchlist_id"]))
+    spans = members.groupBy("watchlist_id").agg(*shared_span(), F.ceil(F.count("*") / MEMBERS_PER_HEAT).alias("n_heats"))
     members = salted_join(members.select("watchlist_id", "country"), spans, ["watchlist_id"], ["country"])
-    scores = pack_series(daily_trend(reports), "perc_increase")
-    packed = salted_join(members, scores, ["country"], ["watchlist_id"])
-    spread = packed.repartition(shuffle_width(reports.sparkSession), "watchlist_id", "country")
-    competing = unpack_series(spread, "perc_increase").where(within_span("date_rep"))
-    return as_lists(rank_top(competing, k, within=["watchlist_id"]), within=["watchlist_id"])
+    heats = salted_join(members, scores, ["country"], ["watchlist_id"]).repartition(
+        shuffle_width(reports.sparkSession), "watchlist_id", F.pmod(F.xxhash64("country"), "n_heats")
+    )
+    shared = cut_to_span(heats, "perc_increase", F.col("start_day"), F.col("end_day_exclusive"))
+    ranked = rank_top(unpack_filled(shared, "perc_increase"), k, within=["watchlist_id"])
+    return as_lists(ranked, within=["watchlist_id"])

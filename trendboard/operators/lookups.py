@@ -10,60 +10,73 @@ from pyspark.sql import functions as F
 from trendboard.functions.days import days_from
 from trendboard.functions.parsing import non_empty
 from trendboard.operators.joins import salted_join
+from trendboard.operators.series import pack_filled, value_on
 
 _QUESTION = ("country", "asked_day")
 
 
 def answer_scores(requests: DataFrame, trend: DataFrame) -> DataFrame:
-    """Give each request the trend's average and score for its day, or the reason why there is none."""
-    days = trend.select("country", F.col("date_rep").alias("asked_day"), "mov_average", "perc_increase")
-    found = F.col("fact.asked_day") == F.col("asked_day")
-    answers = _latest_facts(requests, days).select(
-        *_QUESTION,
-        F.when(found, "found").when(F.col("is_known"), "out_of_range").alias("status"),
-        F.when(found, F.col("fact.mov_average")).alias("mov_average"),
-        F.when(found, F.col("fact.perc_increase")).alias("perc_increase"),
+    """Give each request the trend's average and score for its day, or the reason why there is none.
+
+    The questions go to where their country's trend was computed, so the trend is not shuffled.
+    """
+    values = ("mov_average", "perc_increase")
+    in_range = F.col("asked_day").between(F.col("first_day"), F.col("last_day"))
+    answers = (
+        pack_filled(trend, *values)
+        .join(_questions(requests).hint("shuffle_hash"), "country")
+        .select(
+            *_QUESTION,
+            F.when(in_range, "found").otherwise("out_of_range").alias("status"),
+            *(value_on("asked_day", name).alias(name) for name in values),
+        )
     )
     invalid = non_empty("country").isNull() | F.col("asked_day").isNull()
     status = F.when(invalid, "invalid").otherwise(F.coalesce("status", F.lit("unknown_country")))
     return salted_join(requests, answers, _QUESTION, ["request_id"], "left").select(
-        "request_id", *_QUESTION, status.alias("status"), "mov_average", "perc_increase"
+        "request_id", *_QUESTION, status.alias("status"), *values
     )
 
 
 def answer_latest_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
-    """Give each request the country's latest report with a count on or before its day, and its age."""
+    """Give each request the country's latest report with a count on or before its day, and its age.
+
+    This is an as-of join: questions and reports are sorted together, and each report is carried forward.
+    """
+    day = F.col("date_rep")
     counted = reports.where(F.col("cases").isNotNull()).select(
-        "country", F.col("date_rep").alias("asked_day"), "cases"
+        "country", day.alias("asked_day"), F.lit(False).alias("is_question"), day.alias("report_day"), "cases"
     )
-    answers = _latest_facts(requests, counted).select(
-        *_QUESTION, F.col("fact.asked_day").alias("report_day"), "fact.cases"
+    timeline = Window.partitionBy("country").orderBy("asked_day", "is_question")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = (
+        counted.unionByName(_questions(requests).withColumn("is_question", F.lit(True)), allowMissingColumns=True)
+        .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("report_day", "cases")})
+        .where("is_question")
     )
     return salted_join(requests, answers, _QUESTION, ["request_id"], "left").select(
         "request_id", "report_day", "cases", days_from("report_day", "asked_day").alias("age_days")
     )
 
 
-def _latest_facts(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """An as-of join: per distinct question, the country's latest ``fact`` up to the day asked.
+def suggest_names(typed: DataFrame, countries: DataFrame) -> DataFrame:
+    """The typed names that match no country, each with its uses and the name that was probably meant.
 
-    Questions and facts are sorted together and each fact is carried forward. ``is_known`` tells
-    whether the country has any fact at all.
+    ``suggestion`` is the country with the most ``n_rows`` whose name differs only in case, spaces,
+    hyphens and underscores, or null. Names meet through that folded form, and never pair by pair.
     """
-    questions = requests.select(*_QUESTION).dropna().distinct().withColumn("is_question", F.lit(True))
-    stated = facts.select(
-        *_QUESTION, F.lit(False).alias("is_question"), F.struct(*facts.drop("country").columns).alias("fact")
-    )
-    timeline = Window.partitionBy("country").orderBy("asked_day", "is_question")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        stated.unionByName(questions, allowMissingColumns=True)
-        .select(
-            *_QUESTION,
-            "is_question",
-            F.last("fact", ignorenulls=True).over(so_far).alias("fact"),
-            F.bool_or(~F.col("is_question")).over(throughout).alias("is_known"),
-        )
-        .where("is_question")
+    folded = F.lower(F.translate("country", " -_", "")).alias("folded")
+    most_used = F.min(F.struct((-F.col("n_rows")).alias("fewness"), "country"))["country"]
+    suggestions = countries.groupBy(folded).agg(most_used.alias("suggestion"))
+    unmatched = (
+        typed.where(F.col("country") != "")
+        .groupBy("country")
+        .agg(F.count("*").alias("n_uses"))
+        .join(countries, "country", "left_anti")
+        .select(F.col("country").alias("typed_name"), "n_uses", folded)
     )
+    return salted_join(unmatched, suggestions, ["folded"], ["typed_name"], "left").drop("folded")
+
+
+def _questions(requests: DataFrame) -> DataFrame:
+    return requests.select(*_QUESTION).dropna().distinct()

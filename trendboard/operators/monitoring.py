@@ -1,14 +1,12 @@
-"""Watching the feed itself: how much is sent, and who has fallen silent.
+"""Watching the feed itself: how much is sent, and who has fallen silent."""
 
-``message_volume`` and ``active_spells`` accept both static and streaming DataFrames.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import days_from, in_day_order
+from trendboard.functions.days import days_from
 from trendboard.functions.parsing import parse_day
 from trendboard.operators.reports import is_unusable
+from trendboard.schema import DELETED
 
 BACKDATED_DAYS = 7
 SILENCE_HOURS = 72
@@ -16,9 +14,10 @@ SILENCE_HOURS = 72
 
 def message_volume(updates: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Per sliding window and kind, the distinct messages and how many are unusable or back-dated."""
-    backdated = ~is_unusable() & (days_from(parse_day("date_rep"), F.to_date("sent_at")) > BACKDATED_DAYS)
+    unusable = is_unusable()
+    backdated = ~unusable & (days_from(parse_day("date_rep"), F.to_date("sent_at")) > BACKDATED_DAYS)
     return (
-        updates.select("update_id", "sent_at", "change_kind", is_unusable().alias("unusable"), backdated.alias("backdated"))
+        updates.select("update_id", "sent_at", "change_kind", unusable.alias("unusable"), backdated.alias("backdated"))
         .distinct()
         .groupBy(F.window("sent_at", length, slide), "change_kind")
         .agg(
@@ -30,29 +29,47 @@ def message_volume(updates: DataFrame, length: str = "24 hours", slide: str = "6
     )
 
 
-def active_spells(updates: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
-    """The first and last message of each stretch in which a country never paused more than ``hours``.
+def signs_of_life(updates: DataFrame) -> DataFrame:
+    """Who sent something when. Messages without a country go under the empty name: they too advance the clock."""
+    return updates.fillna({"country": ""}).select("country", "sent_at")
+
 
-    Messages without a country are kept under the empty name, because they too advance the clock.
+def active_spells(signs: DataFrame, earlier_spells: DataFrame | None = None, hours: int = SILENCE_HOURS) -> DataFrame:
+    """The stretches in which a country never paused more than ``hours``, joined with those known before.
+
+    Each has its ``first_sent_at`` and ``last_sent_at``, the start of the next as ``resumed_at``, and the
+    end of the country's last as ``last_heard``. No such pause fits inside a period of ``hours``, so only
+    the two ends of each period are shuffled, however much a country sends.
     """
-    return (
-        updates.fillna({"country": ""})
-        .groupBy("country", F.session_window("sent_at", f"{hours} hours"))
+    first, last = F.col("first_sent_at"), F.col("last_sent_at")
+    pieces = (
+        signs.groupBy("country", F.window("sent_at", f"{hours} hours"))
         .agg(F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at"))
-        .drop("session_window")
+        .drop("window")
+    )
+    if earlier_spells is not None:
+        pieces = pieces.unionByName(earlier_spells.select(*pieces.columns))
+    timeline = Window.partitionBy("country").orderBy(first)
+    heard_until = F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    last_heard = F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        pieces.withColumn("resumes", is_overdue(heard_until, first, hours))
+        .withColumn("spell_no", F.count_if("resumes").over(timeline))
+        .groupBy("country", "spell_no")
+        .agg(F.min(first).alias("first_sent_at"), F.max(last).alias("last_sent_at"))
+        .withColumns({"resumed_at": F.lead(first).over(timeline), "last_heard": last_heard})
+        .drop("spell_no")
     )
 
 
-def silences(spells: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
-    """The pauses between a country's spells, and the one after its last if that already exceeds ``hours``.
+def is_overdue(last_heard: Column, now: Column, hours: int = SILENCE_HOURS) -> Column:
+    """Whether more than ``hours`` have passed."""
+    return now > last_heard + F.make_dt_interval(hours=F.lit(hours))
 
-    The clock is the latest message of any country, so a replay gives the same alerts as the live feed.
-    """
-    pauses = spells.select(
-        "country",
-        F.col("last_sent_at").alias("silent_since"),
-        F.lead("first_sent_at").over(in_day_order(day="first_sent_at")).alias("resumed_at"),
+
+def alert_changes(spells: DataFrame, now: Column, hours: int = SILENCE_HOURS) -> DataFrame:
+    """The silence after each spell, as changes by country. That after the last counts once it is overdue."""
+    is_alert = F.col("resumed_at").isNotNull() | is_overdue(F.col("last_sent_at"), now, hours)
+    return spells.where(F.col("country") != "").select(
+        "country", F.col("last_sent_at").alias("silent_since"), "resumed_at", (~is_alert).alias(DELETED)
     )
-    now = spells.agg(F.max("last_sent_at")).scalar()
-    overdue = now > F.col("silent_since") + F.make_dt_interval(hours=F.lit(hours))
-    return pauses.where((F.col("country") != "") & (F.col("resumed_at").isNotNull() | overdue))

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import calendar_days, days_from, in_day_order
+from trendboard.functions.days import calendar_days, days_from, in_day_order, monday_of
 from trendboard.functions.numbers import at_least_zero, comparable, denoised, median_of_sorted, or_zero, ratio
 from trendboard.functions.parsing import evaluated_once, non_empty, parse_count, parse_day, parse_digits
 from trendboard.operators.figures import with_sender
-from trendboard.operators.gaps import gap_share, with_days_covered
-from trendboard.operators.reports import usable_rows, without_headers
+from trendboard.operators.gaps import fill_gaps, gap_share, with_days_covered
+from trendboard.operators.joins import salted_join
+from trendboard.operators.reports import sum_per_day, usable_rows, without_headers
 from trendboard.operators.totals import running_total
-from trendboard.schema import FIGURE, RAW_COLUMNS
+from trendboard.schema import FIGURE, RAW_COLUMNS, REPORT, SENDER
+from trendboard.storage.scratch import materialize
 
 
 def parsing_faults(raw: DataFrame) -> DataFrame:
@@ -78,6 +80,51 @@ def absorb_recounts(reports: DataFrame) -> DataFrame:
     )
 
 
+def evened_cases(reports: DataFrame) -> DataFrame:
+    """Daily cases that are never negative and add up to what was reported: recounts absorbed, gaps spread evenly."""
+    absorbed = absorb_recounts(reports.where(F.col("cases").isNotNull()))
+    return fill_gaps(absorbed.withColumn("cases", F.col("adjusted_cases")), conserve_total=True)
+
+
+def partly_reported_days(rows: DataFrame) -> DataFrame:
+    """The reports to which only some of a country's active senders contributed, and which are thus too low.
+
+    A sender is active from its first to its last report. ``missing_cases`` estimates what the silent
+    ones had that day, as the even share of their next reports.
+    """
+    silent = F.col("is_filled")
+    return (
+        fill_gaps(sum_per_day(with_sender(rows), SENDER), keys=SENDER, conserve_total=True)
+        .groupBy(*REPORT)
+        .agg(
+            F.count_if(~silent).alias("n_reporting"),
+            F.count_if(silent).alias("n_silent"),
+            F.sum(F.when(silent, F.col("cases"))).alias("missing_cases"),
+        )
+        .where((F.col("n_reporting") > 0) & (F.col("n_silent") > 0))
+    )
+
+
+def copied_weeks(reports: DataFrame, min_values: int = 5, min_total: float = 100) -> DataFrame:
+    """The weeks in which several countries reported the same cases day for day, which suggests a mix-up.
+
+    Weeks with fewer than ``min_values`` different counts or under ``min_total`` cases may agree by chance
+    and are skipped. Each country is listed once, with the group's ``first_country``, and not once per pair.
+    """
+    week = ["week_start", "daily_cases"]
+    by_weekday = (F.max(F.when(F.weekday("date_rep") == weekday, F.col("cases"))) for weekday in range(7))
+    n_values = F.size(F.array_distinct(F.array_compact("daily_cases")))
+    weeks = materialize(
+        reports.groupBy("country", monday_of("date_rep").alias("week_start"))
+        .agg(F.array(*by_weekday).alias("daily_cases"), F.sum("cases").alias("cases"))
+        .where((F.col("cases") >= min_total) & (n_values >= min_values))
+    )
+    shared = weeks.groupBy(*week).agg(F.count("*").alias("n_countries"), F.min("country").alias("first_country"))
+    return salted_join(weeks, shared.where(F.col("n_countries") > 1), week, ["country"]).select(
+        "country", "week_start", "cases", "n_countries", "first_country"
+    )
+
+
 def weekday_pattern(reports: DataFrame) -> DataFrame:
     """Seven rows per country: how often it reports on each weekday, and how high against its own mean."""
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import comparable
-from trendboard.operators.coverage import on_common_days
+from trendboard.operators.coverage import common_days, stored_with_span
 from trendboard.operators.ordering import with_positions
-from trendboard.operators.trend import AVERAGE_DAYS, daily_trend
+from trendboard.operators.series import unpack_filled, value_on
+from trendboard.operators.trend import AVERAGE_DAYS, trend_with_ends
 
 LIST_LENGTH = 10
 
@@ -51,6 +52,26 @@ def rank_top(
     )
 
 
+def rank_common_days(
+    trend: DataFrame,
+    k: int = LIST_LENGTH,
+    score: str = "perc_increase",
+    within: Sequence[str] = (),
+    shown: Sequence[str] = (),
+) -> DataFrame:
+    """The ``k`` best countries of a ``trend_with_ends`` on each common day, with the ``shown`` columns.
+
+    One pass over the trend finds both the days and the winners. Rows that begin or end a series are
+    ranked in heats of their own, so the finalists, a few per day, still show every day on which one does.
+    Null scores do not compete.
+    """
+    day, heat = F.col("day"), [*within, "is_first", "is_last"]
+    winners = rank_top(trend.select(*heat, "date_rep", "country", *shown, score), k, score, within=heat).drop("rank")
+    finalists, start, end = stored_with_span(winners, F.when(F.col("is_first"), day), F.when(F.col("is_last"), day))
+    competing = finalists.where((day >= start) & (day < end) & F.col(score).isNotNull())
+    return rank_top(competing, k, score, within=within).select(*within, "day", "rank", "country", *shown, score)
+
+
 def as_lists(ranked: DataFrame, within: Sequence[str] = (), lowest_first: bool = False) -> DataFrame:
     """Fold the rows of ``rank_top`` into one ``top_ten`` list of countries per day."""
     places = F.sort_array(F.collect_list(F.struct("rank", "country")), asc=not lowest_first)
@@ -59,17 +80,31 @@ def as_lists(ranked: DataFrame, within: Sequence[str] = (), lowest_first: bool =
 
 def daily_ranking(reports: DataFrame, k: int = LIST_LENGTH, days: int = AVERAGE_DAYS) -> DataFrame:
     """For each common day, the ``k`` countries whose moving average rose most, one row per place."""
-    ranked = rank_top(on_common_days(daily_trend(reports, days=days), reports), k)
-    return ranked.select("day", "rank", "country", "perc_increase")
+    return rank_common_days(trend_with_ends(reports, days), k)
 
 
 def daily_lists(reports: DataFrame, k: int = LIST_LENGTH, days: int = AVERAGE_DAYS) -> DataFrame:
-    """``daily_ranking`` as one list per day.
+    """``daily_ranking`` as one list per day."""
+    return as_lists(daily_ranking(reports, k, days))
 
-    The reports are read twice, for the trend and for the common days; store them first if they are
-    costly to compute.
+
+def lists_from_scores(scores: DataFrame, earlier_lists: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
+    """The daily lists of a stored table of ``packed_scores``.
+
+    An earlier edition only saves work: the present scores of the ``k`` countries that it lists for a day
+    set a bar for that day, and scores below it are dropped before the sort. Both broadcasts hold at most
+    ``k`` rows per calendar day.
     """
-    return as_lists(daily_ranking(reports, k, days))
+    days = common_days(scores)
+    if earlier_lists is None:
+        days = days.withColumn("bar", F.lit(None).cast("double"))
+    else:
+        listed = earlier_lists.select("day", F.explode("top_ten").alias("country"))
+        present = comparable(value_on("day", "perc_increase"))
+        bar = F.when(F.count(present) >= k, F.min(present)).alias("bar")
+        days = days.join(scores.join(F.broadcast(listed), "country").groupBy("day").agg(bar), "day", "left")
+    rows = unpack_filled(scores, "perc_increase").withColumnRenamed("date_rep", "day").join(F.broadcast(days), "day")
+    return as_lists(rank_top(rows.where(F.col("bar").isNull() | (comparable("perc_increase") >= F.col("bar"))), k))
 
 
 def score_quantiles(trend: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MATRIX_CELLS = 100_000
@@ -27,6 +27,33 @@ def unpack_series(packed: DataFrame, *values: str) -> DataFrame:
     return packed.select(*others, F.inline(F.arrays_zip(*columns)))
 
 
+def pack_filled(filled: DataFrame, *values: str) -> DataFrame:
+    """``pack_series`` for series without gaps, whose days ``first_day`` and ``last_day`` suffice to tell."""
+    days = F.col("date_rep")
+    return pack_series(filled, *values).select(
+        "country", F.element_at(days, 1).alias("first_day"), F.element_at(days, -1).alias("last_day"), *values
+    )
+
+
+def unpack_filled(packed: DataFrame, value: str) -> DataFrame:
+    """One row per ``date_rep`` of an array that starts on ``first_day``; other columns are repeated."""
+    days = packed.select(*packed.drop(value).columns, F.posexplode(value).alias("day_no", value))
+    return days.withColumn("date_rep", F.date_add("first_day", "day_no")).drop("day_no", "first_day", "last_day")
+
+
+def value_on(day: str, values: str) -> Column:
+    """What an array that starts on ``first_day`` holds for a day, or null outside its range."""
+    return F.get(values, F.datediff(day, "first_day"))
+
+
+def cut_to_span(packed: DataFrame, value: str, start: Column, end_exclusive: Column) -> DataFrame:
+    """Shorten packed series to a span that lies within their ranges. An empty span leaves no rows."""
+    part = F.slice(value, F.datediff(start, "first_day") + 1, F.datediff(end_exclusive, start))
+    return packed.where(start < end_exclusive).withColumns(
+        {value: part, "first_day": start, "last_day": F.date_sub(end_exclusive, 1)}
+    )
+
+
 def side_by_side(series: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Lay a task's series out as matrices of days by series, so numpy can step through many at once.
 

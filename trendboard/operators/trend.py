@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendboard.functions.days import in_day_order
 from trendboard.functions.numbers import denoised, or_zero, percent_change
 from trendboard.operators.gaps import fill_gaps
+from trendboard.operators.series import pack_filled
 from trendboard.schema import COUNTRY
 
 AVERAGE_DAYS = 7
@@ -55,6 +56,18 @@ def daily_trend(reports: DataFrame, keys: Sequence[str] = COUNTRY, days: int = A
     return with_trend(fill_gaps(reports, keys=keys), keys, days)
 
 
+def trend_with_ends(reports: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
+    """``daily_trend`` with each country's first and last day marked by ``is_first`` and ``is_last``."""
+    by_day, inner = in_day_order(), F.lit(False)
+    ends = {"is_first": F.lag(inner, 1, True).over(by_day), "is_last": F.lead(inner, 1, True).over(by_day)}
+    return with_trend(fill_gaps(reports).withColumns(ends), days=days)
+
+
+def packed_scores(reports: DataFrame) -> DataFrame:
+    """One row per country, with its ``perc_increase`` from ``first_day`` to ``last_day`` as an array."""
+    return pack_filled(daily_trend(reports), "perc_increase")
+
+
 def _with_change(
     averaged: DataFrame, keys: Sequence[str], name: str, change: Callable[[Column, Column], Column]
 ) -> DataFrame:

@@ -34,7 +34,7 @@ def common_reporting_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that get a top ten, one row each."""
-    return common_days(read_reports(spark, data_dir))
+    return common_days(report_date_range(spark, data_dir))
 
 
 def reporting_countries(spark: SparkSession, data_dir: str) -> DataFrame:

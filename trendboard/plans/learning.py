@@ -39,4 +39,4 @@ def curve_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_principal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three wave patterns that explain most of the differences between countries' curves."""
-    return principal_patterns(read_reports(spark, data_dir))
+    return principal_patterns(curve_shapes(read_reports(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.operators import quality
-from trendboard.sources.tables import read_raw_reports, read_reports
+from trendboard.sources.tables import read_raw_reports, read_reports, read_usable_rows
 
 
 def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,13 @@ def weekday_reporting_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlog dumps and recounts: reports far from the country's level of the four weeks before."""
     return quality.find_spikes(read_reports(spark, data_dir))
+
+
+def partial_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a country's total lacks some of its districts, which gap filling cannot see."""
+    return quality.partly_reported_days(read_usable_rows(spark, data_dir))
+
+
+def copied_figures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks in which several countries published identical daily cases."""
+    return quality.copied_weeks(read_reports(spark, data_dir))

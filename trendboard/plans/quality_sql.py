@@ -1,6 +1,15 @@
 """DuckDB statements of the results in ``quality``."""
 
-from trendboard.plans.reports_sql import NORMALIZED_REPORTS, comparable, count_of, day_of, denoised, usable_rows_of
+from trendboard.plans.coverage_sql import each_day
+from trendboard.plans.reports_sql import (
+    NORMALIZED_REPORTS,
+    USABLE_ROWS,
+    comparable,
+    count_of,
+    day_of,
+    denoised,
+    usable_rows_of,
+)
 from trendboard.plans.totals_sql import RUNNING_TOTALS
 from trendboard.plans.trends_sql import FILL_MISSING_DATES
 
@@ -87,3 +96,32 @@ SELECT * EXCLUDE (baseline), (cases - baseline_median) / greatest(baseline_sprea
 FROM spread
 WHERE abs({comparable("score")}) > 10
 """
+
+PARTIAL_REPORT_AUDIT = f"""
+WITH figures AS (
+    SELECT country, coalesce(geo_id, '') AS sender, date_rep, sum(cases) AS cases FROM ({USABLE_ROWS}) GROUP BY ALL
+),
+spaced AS (SELECT *, lag(date_rep) OVER (PARTITION BY country, sender ORDER BY date_rep) AS previous FROM figures),
+missed AS (
+    SELECT country, {each_day("previous + 1", "date_rep - 1")} AS day, cases / (date_rep - previous) AS share
+    FROM spaced
+)
+SELECT country, date_rep, n_reporting, n_silent, missing_cases
+FROM (SELECT country, date_rep, count(*) AS n_reporting FROM figures GROUP BY ALL)
+JOIN (SELECT country, day AS date_rep, count(*) AS n_silent, sum(share) AS missing_cases FROM missed GROUP BY ALL)
+USING (country, date_rep)
+"""
+
+COPIED_FIGURES_AUDIT = f"""
+WITH weeks AS (
+    SELECT country, date_trunc('week', date_rep)::DATE AS week_start, sum(cases) AS total,
+        list((date_rep, cases) ORDER BY date_rep) AS days
+    FROM ({NORMALIZED_REPORTS}) WHERE cases IS NOT NULL
+    GROUP BY ALL
+    HAVING total >= 100 AND count(DISTINCT cases) >= 5
+)
+SELECT country, week_start, total AS cases, count(*) OVER alike AS n_countries, min(country) OVER alike AS first_country
+FROM weeks
+WINDOW alike AS (PARTITION BY days)
+QUALIFY n_countries > 1
+"""

@@ -5,13 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from trendboard.jobs.top_ten import run_top_ten
 from trendboard.operators import leagues, movement
 from trendboard.operators.coverage import on_common_days
+from trendboard.operators.identity import identity_groups, reunited_reports
 from trendboard.operators.profiles import country_profiles
+from trendboard.operators.quality import evened_cases
 from trendboard.operators.ranking import LIST_LENGTH, daily_lists, daily_ranking, rank_all, rank_top, score_quantiles
-from trendboard.operators.trend import daily_trend
+from trendboard.operators.series import unpack_filled
+from trendboard.operators.trend import daily_trend, packed_scores
 from trendboard.sources.activity import count_per_day, orders_per_nation
 from trendboard.sources.report_csv import write_report_csv
 from trendboard.sources.tables import read_raw_reports, read_reports, read_table, read_usable_rows
-from trendboard.storage.scratch import materialize, scratch_folder
+from trendboard.storage.exports import export_result, read_export
+from trendboard.storage.scratch import scratch_folder
 
 
 def daily_top_ten(spark: SparkSession, data_dir: str, country_limit: int | None = None) -> DataFrame:
@@ -31,6 +35,29 @@ def top_k_per_day(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> D
     return daily_ranking(read_reports(spark, data_dir), k)
 
 
+def exported_top_ten(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
+    """Export the daily lists as plain files, and return them as a reader of those files gets them."""
+    lists, path = daily_lists(read_reports(spark, data_dir)), f"{scratch_folder(spark, 'export')}/lists"
+    export_result(lists, path, file_format)
+    return read_export(spark, path, lists.schema, file_format)
+
+
+def top_ten_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every place in the top ten, whether it is owed to a plain report, a filled gap or a recount."""
+    return leagues.explain_places(read_reports(spark, data_dir))
+
+
+def evened_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily top ten without the jumps that recounts and the standard gap filling cause."""
+    return daily_lists(evened_cases(read_reports(spark, data_dir)))
+
+
+def reunited_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily top ten with all spellings and renamings of a country competing as one."""
+    groups = identity_groups(read_usable_rows(spark, data_dir))
+    return daily_lists(reunited_reports(read_reports(spark, data_dir), groups))
+
+
 def top_ten_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top ten for every day of the data, among the countries whose range covers it."""
     return leagues.lists_for_all_days(read_reports(spark, data_dir))
@@ -59,7 +86,7 @@ def district_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 def nation_orders_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten nations whose seven-day average of orders rose most."""
     orders, customers, nations = (read_table(spark, data_dir, name) for name in ("orders", "customer", "nation"))
-    return daily_lists(materialize(orders_per_nation(orders, customers, nations)))
+    return daily_lists(orders_per_nation(orders, customers, nations))
 
 
 def user_activity_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,14 +98,14 @@ def user_activity_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's place in each day's full ranking, and the places that it gained overnight."""
-    reports = read_reports(spark, data_dir)
-    scores = on_common_days(daily_trend(reports), reports).select("country", "date_rep", "perc_increase")
-    return movement.with_places_gained(rank_all(scores)).select("day", "country", "rank", "places_gained")
+    scores = on_common_days(packed_scores(read_reports(spark, data_dir)), "perc_increase")
+    ranked = rank_all(unpack_filled(scores, "perc_increase"))
+    return movement.with_places_gained(ranked).select("day", "country", "rank", "places_gained")
 
 
 def top_ten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stay of a country in the top ten."""
-    return movement.streaks(materialize(top_k_per_day(spark, data_dir)))
+    return movement.streaks(top_k_per_day(spark, data_dir))
 
 
 def top_ten_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

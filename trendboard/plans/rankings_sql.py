@@ -1,8 +1,16 @@
 """DuckDB statements of the results in ``rankings``."""
 
 from trendboard.plans.coverage_sql import DAY_AXIS, REPORT_DATE_RANGE, window_of
-from trendboard.plans.reports_sql import COUNTRY_PROFILE, FIRST_TEN_COUNTRIES, NORMALIZED_REPORTS, USABLE_ROWS, comparable
-from trendboard.plans.trends_sql import COUNTRY_TREND, TREND_WITH_GROWTH, trend_of
+from trendboard.plans.reports_sql import (
+    COUNTRY_IDENTITY_GROUPS,
+    COUNTRY_PROFILE,
+    FIRST_TEN_COUNTRIES,
+    NORMALIZED_REPORTS,
+    USABLE_ROWS,
+    comparable,
+    reports_of,
+)
+from trendboard.plans.trends_sql import COUNTRY_TREND, FILLED_TREND, TREND_WITH_GROWTH, evenly_filled_of, trend_of
 
 
 def place(groups: str, score: str = "perc_increase", entity: str = "country") -> str:
@@ -36,6 +44,38 @@ WHERE date_rep IN ({DAY_AXIS})
 
 TOP_K_PER_DAY = f"SELECT * FROM ({FULL_RANKING}) WHERE rank <= 10"
 
+EXPORTED_TOP_TEN = DAILY_TOP_TEN
+
+TOP_TEN_CAUSES = f"""
+WITH trend AS ({FILLED_TREND})
+SELECT day, rank, ranked.country,
+    CASE WHEN today.is_filled THEN 'filled_day' WHEN week_before.cases < 0 THEN 'recount_left'
+        WHEN yesterday.is_filled THEN 'catch_up' ELSE 'reported' END AS cause,
+    today.cases, week_before.cases AS cases_week_before, ranked.perc_increase
+FROM ({TOP_K_PER_DAY}) ranked
+JOIN trend today ON today.country = ranked.country AND today.date_rep = day
+LEFT JOIN trend yesterday ON yesterday.country = ranked.country AND yesterday.date_rep = day - 1
+LEFT JOIN trend week_before ON week_before.country = ranked.country AND week_before.date_rep = day - 7
+"""
+
+REPORTS_WITHOUT_RECOUNTS = f"""
+WITH totals AS (
+    SELECT *, sum(cases) OVER (PARTITION BY country ORDER BY date_rep) AS total
+    FROM ({NORMALIZED_REPORTS}) WHERE cases IS NOT NULL
+),
+kept AS (SELECT *, greatest(min(total) OVER (PARTITION BY country ORDER BY date_rep DESC), 0) AS lasting FROM totals)
+SELECT country, date_rep, lasting - lag(lasting, 1, 0) OVER (PARTITION BY country ORDER BY date_rep) AS cases FROM kept
+"""
+
+EVENED_TOP_TEN = lists_of(evenly_filled_of(REPORTS_WITHOUT_RECOUNTS))
+
+ROWS_BY_MAIN_NAME = f"""
+SELECT main_name AS country, date_rep, cases, deaths
+FROM ({USABLE_ROWS}) JOIN ({COUNTRY_IDENTITY_GROUPS}) USING (country)
+"""
+
+REUNITED_TOP_TEN = lists_of(reports_of(ROWS_BY_MAIN_NAME))
+
 TOP_TEN_ALL_DAYS = f"""
 SELECT date_rep AS day, count(*) AS n_countries, list(country ORDER BY rank) FILTER (rank <= 10) AS top_ten
 FROM (SELECT *, {place("date_rep")} AS rank FROM ({COUNTRY_TREND}))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.jobs import tables
 from trendboard.operators.gaps import fill_gaps
-from trendboard.operators.lookups import answer_latest_reports, answer_scores
+from trendboard.operators.lookups import answer_latest_reports, answer_scores, suggest_names
+from trendboard.operators.reports import rows_per_country
 from trendboard.operators.trend import daily_trend, with_growth, with_moving_averages
-from trendboard.sources.tables import read_reports, read_table
-from trendboard.storage.scratch import scratch_folder
+from trendboard.sources.tables import read_raw_reports, read_reports, read_table
+from trendboard.storage.scratch import materialize, scratch_folder
 from trendboard.storage.store import publish
 
 
@@ -47,3 +48,10 @@ def score_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_report_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the country's last real count as of the day asked, and its age."""
     return answer_latest_reports(read_table(spark, data_dir, "score_requests"), read_reports(spark, data_dir))
+
+
+def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in requests and watchlists that match no country, with the spelling probably meant."""
+    requests, watchlists = (read_table(spark, data_dir, name) for name in ("score_requests", "watchlists"))
+    typed = requests.select("country").union(watchlists.select("country"))
+    return suggest_names(typed, materialize(rows_per_country(read_raw_reports(spark, data_dir))))

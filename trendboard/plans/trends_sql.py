@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``trends``."""
 
 from trendboard.plans.coverage_sql import each_day
-from trendboard.plans.reports_sql import NORMALIZED_REPORTS, denoised
+from trendboard.plans.reports_sql import DISTINCT_COUNTRIES, NORMALIZED_REPORTS, denoised
 
 
 def filled_of(reports: str, keys: str = "country", measures: tuple[str, ...] = ("cases",)) -> str:
@@ -15,6 +15,19 @@ SELECT {keys}, {each_day("previous + 1", "date_rep - 1")}, {shares}, true FROM s
 """
 
 
+def evenly_filled_of(reports: str) -> str:
+    """SQL that spreads each report's cases evenly over the days since the report before."""
+    return f"""
+WITH spaced AS (
+    SELECT *, coalesce(lag(date_rep) OVER (PARTITION BY country ORDER BY date_rep), date_rep - 1) AS previous
+    FROM ({reports})
+),
+spread AS (SELECT *, {each_day("previous + 1", "date_rep")} AS day FROM spaced)
+SELECT country, day AS date_rep, cases / (spread.date_rep - previous) AS cases, day < spread.date_rep AS is_filled
+FROM spread
+"""
+
+
 def trend_of(reports: str, keys: str = "country") -> str:
     """SQL for the filled series of the reports with their average and score.
 
@@ -38,15 +51,7 @@ def _trailing_mean(measure: str, days: int) -> str:
 
 FILL_MISSING_DATES = filled_of(NORMALIZED_REPORTS, measures=("cases", "deaths"))
 
-FILL_CONSERVING_TOTALS = f"""
-WITH spaced AS (
-    SELECT *, coalesce(lag(date_rep) OVER (PARTITION BY country ORDER BY date_rep), date_rep - 1) AS previous
-    FROM ({NORMALIZED_REPORTS})
-),
-spread AS (SELECT *, {each_day("previous + 1", "date_rep")} AS day FROM spaced)
-SELECT country, day AS date_rep, cases / (spread.date_rep - previous) AS cases, day < spread.date_rep AS is_filled
-FROM spread
-"""
+FILL_CONSERVING_TOTALS = evenly_filled_of(NORMALIZED_REPORTS)
 
 MOVING_AVERAGES = f"""
 SELECT country, date_rep, {_trailing_mean("cases", 7)}, {_trailing_mean("cases", 14)},
@@ -83,3 +88,17 @@ SELECT request_id, max(date_rep) AS report_day, arg_max(cases, date_rep) AS case
 FROM score_requests asked LEFT JOIN counted ON counted.country = asked.country AND date_rep <= asked_day
 GROUP BY request_id, asked_day
 """
+
+UNMATCHED_NAME_SUGGESTIONS = f"""
+WITH known AS ({DISTINCT_COUNTRIES}),
+unmatched AS (
+    SELECT country AS typed_name, count(*) AS n_uses
+    FROM (SELECT country FROM score_requests UNION ALL SELECT country FROM watchlists)
+    WHERE country <> '' AND country NOT IN (SELECT country FROM known)
+    GROUP BY country
+)
+SELECT typed_name, n_uses, first(country ORDER BY n_rows DESC, country) AS suggestion
+FROM unmatched LEFT JOIN known
+ON lower(regexp_replace(typed_name, '[ _-]', '', 'g')) = lower(regexp_replace(country, '[ _-]', '', 'g'))
+GROUP BY typed_name, n_uses
+"""

@@ -35,6 +35,9 @@ REPORT = ("country", "date_rep")
 SENDER = ("country", "geo_id")
 FIGURE = ("country", "geo_id", "date_rep")
 
+# In a set of changes, the column that marks a key as removed.
+DELETED = "deleted"
+
 
 def require_raw_reports(raw: DataFrame) -> DataFrame:
     """Return the twelve raw columns in file order, refusing input in which any is absent or not text."""

@@ -1,23 +1,26 @@
 """Streams of feed messages: live totals, the live top ten, and the feed's own health."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendboard.jobs import tables
 from trendboard.jobs.revisions import apply_messages, merge_figures
-from trendboard.operators.changes import DELETED, changes_between
 from trendboard.operators.figures import usable_messages
 from trendboard.operators.joins import key_filter
-from trendboard.operators.monitoring import active_spells, message_volume, silences
-from trendboard.schema import REPORT
+from trendboard.operators.monitoring import active_spells, alert_changes, is_overdue, message_volume, signs_of_life
+from trendboard.schema import COUNTRY, DELETED, REPORT
 from trendboard.storage.store import TableStore
 from trendboard.streaming.runner import start_into_store
 
+_CLOCK = "latest_sent_at"
+
 
 def maintain_revisions(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep a seeded store's ``figures``, and its ``trend`` and ``top_ten`` if it has them, up to date."""
-    return start_into_store(usable_messages(updates), store, lambda batch: apply_messages(store, batch), interval=interval)
+    return start_into_store(usable_messages(updates), store, partial(apply_messages, store), interval=interval)
 
 
 def maintain_reports(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
@@ -46,18 +49,26 @@ def maintain_reports(updates: DataFrame, store: TableStore, interval: str | None
 def monitor_silences(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Open, close and retract rows of ``alerts`` as countries fall silent, resume or send late.
 
-    Spark's session windows keep one row of state per spell of activity, and merge spells when a late
-    message bridges them.
+    A batch rewrites the countries that it hears from and those whose time runs out during it. The clock is
+    the latest message of any country, so a replay gives the same alerts as the live feed.
     """
-    keys = ["country", "silent_since"]
 
-    def refresh(spells: DataFrame) -> None:
-        alerts = silences(store.replace(tables.ACTIVE_SPELLS, spells))
-        if tables.ALERTS in store:
-            alerts = changes_between(store.read(tables.ALERTS), alerts, keys)
-        store.merge(tables.ALERTS, alerts, keys)
+    def clock() -> Column:
+        return F.lit(store.notes.get(_CLOCK)).cast("timestamp_ntz")
+
+    def refresh(signs: DataFrame) -> None:
+        known = None
+        if tables.ACTIVE_SPELLS in store:
+            known = store.read(tables.ACTIVE_SPELLS).join(signs.select("country").distinct(), "country", "left_semi")
+        heard = store.merge(tables.ACTIVE_SPELLS, active_spells(signs, known), COUNTRY)
+
+        before = clock()
+        store.notes[_CLOCK] = heard.agg(F.greatest(F.max("last_heard"), before).cast("string")).first()[0]
+        now, last_heard = clock(), F.col("last_heard")
+        run_out = store.read(tables.ACTIVE_SPELLS).where(is_overdue(last_heard, now) & ~is_overdue(last_heard, before))
+        store.merge(tables.ALERTS, alert_changes(heard.unionByName(run_out), now).distinct(), COUNTRY)
 
-    return start_into_store(active_spells(updates), store, refresh, "complete", interval)
+    return start_into_store(signs_of_life(updates), store, refresh, interval=interval)
 
 
 def monitor_volume(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:

@@ -5,48 +5,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendboard.jobs import tables
-from trendboard.operators.deliveries import faulty_lines, scan_lines
-from trendboard.operators.joins import key_filter, lookup_join
+from trendboard.operators.deliveries import QUARANTINE_COLUMNS, checked_lines
+from trendboard.operators.joins import key_filter, lookup
 from trendboard.operators.refresh import trend_changes
 from trendboard.operators.reports import sum_per_day, usable_rows
 from trendboard.operators.trend import daily_trend
 from trendboard.schema import REPORT
-from trendboard.storage.scratch import materialize
 from trendboard.storage.store import TableStore
 from trendboard.streaming.runner import start_into_store
 
+_INGESTED_FIELDS = ("country", "geo_id", "date_rep", "cases", "deaths")
+
 
 def ingest_lines(lines: DataFrame, files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Append usable lines, typed and with their file's name, to ``lines``, and rejected ones to ``quarantine``."""
-    names = files.select("file_id", "file_name")
+    with_file_name = lookup(files.select("file_id", "file_name"), ["file_id"], ["line_no"], "left")
 
     def ingest(batch: DataFrame) -> None:
-        named = lookup_join(usable_rows(scan_lines(batch)), names, ["file_id"], ["line_no"], "left")
-        columns = ("file_id", "line_no", "file_name", "country", "geo_id", "date_rep", "cases", "deaths")
-        store.append(tables.LINES, named.select(*columns))
-        store.append(tables.QUARANTINE, faulty_lines(batch).where("rejected"))
+        batch.persist()
+        try:
+            usable = with_file_name(batch.where(~F.col("rejected")))
+            store.append(tables.LINES, usable.select("file_id", "line_no", "file_name", *_INGESTED_FIELDS))
+            store.append(tables.QUARANTINE, batch.where("rejected").select(*QUARANTINE_COLUMNS))
+        finally:
+            batch.unpersist()
 
-    return start_into_store(lines, store, ingest, interval=interval)
+    checked = checked_lines(lines).select(*QUARANTINE_COLUMNS, *_INGESTED_FIELDS)
+    return start_into_store(checked, store, ingest, interval=interval)
 
 
 def maintain_trend(raw: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``trend`` equal to the trend of all raw rows so far, in whatever order they arrive.
 
-    Spark's state holds each report's running sum and emits those that a batch changed; the trend is
-    then recomputed around just these days.
+    The trend's reported days double as the running sums. A batch's sums are added to them, and the
+    trend is recomputed around just these days.
     """
 
     def refresh(batch: DataFrame) -> None:
+        added = sum_per_day(usable_rows(batch)).select(*REPORT, "cases", F.lit(True).alias("revised"))
         if tables.TREND not in store:
-            store.replace(tables.TREND, daily_trend(batch))
+            store.replace(tables.TREND, daily_trend(added))
             return
-        revised = materialize(batch)
-        stored = store.read(tables.TREND, key_filter(revised.select("country"), ["date_rep"]))
-        unchanged = stored.where(~F.col("is_filled")).join(revised, list(REPORT), "left_anti")
-        reports = unchanged.select(*REPORT, "cases", F.lit(False).alias("revised")).unionByName(
-            revised.withColumn("revised", F.lit(True))
+        stored = store.read(tables.TREND, key_filter(batch.select("country"), ["date_rep"]))
+        # Both sides hold one row per day at most, so the sum can share the windows' shuffle by country.
+        reports = (
+            stored.where(~F.col("is_filled"))
+            .select(*REPORT, "cases", F.lit(False).alias("revised"))
+            .unionByName(added)
+            .repartition("country")
+            .groupBy(*REPORT)
+            .agg(F.sum("cases").alias("cases"), F.bool_or("revised").alias("revised"), F.lit(False).alias("removed"))
         )
-        store.merge(tables.TREND, trend_changes(reports.withColumn("removed", F.lit(False))), REPORT)
+        store.merge(tables.TREND, trend_changes(reports), REPORT)
 
-    sums = sum_per_day(usable_rows(raw)).select(*REPORT, "cases")
-    return start_into_store(sums, store, refresh, "update", interval)
+    return start_into_store(raw, store, refresh, interval=interval)
