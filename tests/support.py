@@ -11,7 +11,7 @@ from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.plans.catalog import QUERIES
 from trendboard.schema import RAW_COLUMNS
@@ -45,7 +45,8 @@ def raw_row(country: str | None, when: int | str | None, cases: object = None, *
 
 def message(update_id, sent_hour, country, when, cases=None, kind="report", geo_id=None) -> tuple:
     """A row of the feed."""
-    return (update_id, hour(sent_hour), kind, day_text(when), None if cases is None else str(cases), None, country, geo_id)
+    count = None if cases is None else str(cases)
+    return (update_id, hour(sent_hour), kind, day_text(when), count, None, country, geo_id)
 
 
 def line(country: str, when: int | str, cases: object = "", deaths: object = "") -> str:
@@ -53,6 +54,16 @@ def line(country: str, when: int | str, cases: object = "", deaths: object = "")
     return f"{day_text(when)},,,,{cases},{deaths},{country},,,,,"
 
 
+def reports_of(spark: SparkSession, cases: dict[str, dict[int, float | None]]) -> DataFrame:
+    """Reports from each country's cases by day number."""
+    rows = [
+        (name, day(number), None if count is None else float(count))
+        for name, series in cases.items()
+        for number, count in series.items()
+    ]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*(columns or frame.columns)).collect()), key=_sort_key)
@@ -108,6 +119,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(result, connection.execute(sql).fetchall())
 
 
+def assert_query_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Compare a ready-made query with the statement beside it."""
+    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+
+
 def _spark_type(kind: str) -> str:
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 

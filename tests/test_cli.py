@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_matches_sql, line, statement_of
 from trendboard import cli
 from trendboard.jobs import tables
 from trendboard.sources.tables import table_path
@@ -19,9 +19,11 @@ def run(spark):
 
 
 def test_top_ten_prints_stores_and_exports_its_lists(run, tmp_path, capsys):
-    rows = [f"2020-03-0{day},,,,{day * size},,{name},,,,," for name, size in (("A", 1), ("B", 2), ("C", 3)) for day in (1, 2, 3)]
+    sizes = {"A": 1, "B": 2, "C": 3}
+    rows = [line(name, f"2020-03-0{day}", day * size) for name, size in sizes.items() for day in (1, 2, 3)]
     (tmp_path / "in.csv").write_text("\n".join(rows))
-    run("top-ten", tmp_path / "in.csv", tmp_path / "store", "--countries", 2, "--length", 1, "--date-format", "yyyy-MM-dd")
+    options = ("--countries", 2, "--length", 1, "--date-format", "yyyy-MM-dd")
+    run("top-ten", tmp_path / "in.csv", tmp_path / "store", *options)
     assert "2 countries, 6 rows" in capsys.readouterr().out
 
     run("show", tmp_path / "store", tables.TOP_TEN, "--export", tmp_path / "json", "--format", "json")
@@ -56,7 +58,8 @@ def test_a_stream_catches_up_with_its_folder(spark, run, odd_tables, tmp_path):
 def test_a_query_result_replaces_that_of_the_run_before(spark, run, odd_tables, sample_tables, tmp_path):
     for data_dir in (odd_tables, sample_tables):
         run("query", "country_trend", data_dir, "--store", tmp_path, "--rows", 1)
-    assert_matches_sql(TableStore(spark, str(tmp_path)).read("country_trend"), statement_of("country_trend"), sample_tables)
+    stored = TableStore(spark, str(tmp_path)).read("country_trend")
+    assert_matches_sql(stored, statement_of("country_trend"), sample_tables)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +68,7 @@ def test_a_query_result_replaces_that_of_the_run_before(spark, run, odd_tables,
         (["top-ten", "in", "out", "--countries", "2.5"], "not a whole number"),
         (["stream", "lines", "in", "out"], "needs --data-dir"),
         (["query", "nonsense", "in"], "invalid choice"),
+        (["--conf", "spark.executor.cores", "show", "store", "top_ten"], "not NAME=VALUE"),
     ],
 )
 def test_bad_arguments_are_refused(run, capsys, arguments, complaint):

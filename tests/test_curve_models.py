@@ -65,7 +65,8 @@ def test_phases_cover_each_range_at_the_least_cost(spark, odd_tables, odd_averag
 
 
 def test_short_series_are_one_phase_and_a_flat_century_is_too(spark):
-    averages = {"One": [5.0], "Short": [math.expm1(step / 2) for step in range(13)], "Long": [3.0] * 36_500 + [900.0] * 20}
+    rising = [math.expm1(step / 2) for step in range(13)]
+    averages = {"One": [5.0], "Short": rising, "Long": [3.0] * 36_500 + [900.0] * 20}
     rows = [(name, day(number), value) for name in averages for number, value in enumerate(averages[name], 1)]
     phases = rows_of(growth_phases(spark.createDataFrame(rows, "country string, date_rep date, mov_average double")))
     assert [(*row[:3], round(row[3], 9)) for row in phases] == [
@@ -172,6 +173,6 @@ def test_few_different_shapes_give_few_patterns_and_exact_clusters(spark, n_diff
         for size in range(1, 8)
         for number in range(1, 12)
     ]
-    reports = spark.createDataFrame(rows, REPORT_SCHEMA)
-    assert principal_patterns(reports).count() == 10 * n_components
-    assert max(row.distance for row in cluster_shapes(curve_shapes(reports)).collect()) < 1e-9
+    shapes = curve_shapes(spark.createDataFrame(rows, REPORT_SCHEMA))
+    assert principal_patterns(shapes).count() == 10 * n_components
+    assert max(row.distance for row in cluster_shapes(shapes).collect()) < 1e-9

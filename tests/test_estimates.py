@@ -53,7 +53,8 @@ def imputations_of(spark, data_dir: str) -> pd.DataFrame:
     reports = read_reports(spark, data_dir).toPandas().sort_values(["country", "date_rep"])
     hidden = pd.to_datetime(reports["date_rep"]).dt.day.isin([10, 20]) & (reports["cases"] >= 0)
     visible = reports["cases"].where(~hidden & (reports["cases"] >= 0))
-    wanted = reports.assign(carried=visible.groupby(reports["country"]).ffill().fillna(0))[hidden | reports["cases"].isna()]
+    carried = visible.groupby(reports["country"]).ffill().fillna(0)
+    wanted = reports.assign(carried=carried)[hidden | reports["cases"].isna()]
     found = QUERIES["learned_count_imputation"](spark, data_dir).toPandas()
     matched = found.merge(wanted, on=["country", "date_rep"])
     assert len(found) == len(wanted) == len(matched) and matched["actual_cases"].equals(matched["cases"])
@@ -100,7 +101,8 @@ def test_hidden_counts_do_not_change_their_estimates(spark, sample_tables):
     reports, held_out = read_reports(spark, sample_tables), F.day("date_rep").isin(10, 11)
     tampered = reports.withColumn("cases", F.when(held_out, 50 * F.col("cases")).otherwise(F.col("cases")))
     honest, other = (
-        {row[:2]: row.estimated_cases for row in impute_cases(version, held_out).collect()} for version in (reports, tampered)
+        {row[:2]: row.estimated_cases for row in impute_cases(version, held_out).collect()}
+        for version in (reports, tampered)
     )
     assert other == pytest.approx(honest, rel=1e-8)
 

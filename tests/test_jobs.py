@@ -5,7 +5,18 @@ import random
 
 import pytest
 
-from tests.support import FILE_SCHEMA, REPORT_SCHEMA, assert_same_rows, day, hour, line, message, raw_row, rows_of, stop_at_commit
+from tests.support import (
+    FILE_SCHEMA,
+    REPORT_SCHEMA,
+    assert_same_rows,
+    day,
+    hour,
+    line,
+    message,
+    raw_row,
+    rows_of,
+    stop_at_commit,
+)
 from trendboard.jobs import tables
 from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
 from trendboard.jobs.normalize import normalize
@@ -69,7 +80,8 @@ def test_quarantine_takes_each_line_once(spark, store):
 
 def offer(store, *file_ids):
     """Offer some of four files: 2 is 1 sent again, 3 is another, and 4 is a later 3 whose lines never came."""
-    log = [(1, "a.csv", hour(1), None), (2, "a.csv", hour(2), None), (3, "b.csv", hour(1), None), (4, "b.csv", hour(3), None)]
+    sendings = {1: ("a.csv", 1), 2: ("a.csv", 2), 3: ("b.csv", 1), 4: ("b.csv", 3)}
+    log = [(file_id, name, hour(sent_hour), None) for file_id, (name, sent_hour) in sendings.items()]
     lines = [(1, 1, line("A", 1, 1)), (1, 2, line("A", 2, 2)), (2, 1, line("A", 2, 20)), (3, 1, line("A", 2, 300))]
     files = store.spark.createDataFrame([file for file in log if file[0] in file_ids], FILE_SCHEMA)
     load_files(store, files, store.spark.createDataFrame(lines, LINE_SCHEMA))
@@ -101,7 +113,8 @@ def test_a_stopped_republication_leaves_the_earlier_lists(spark, store):
     assert TableStore(spark, store.location.path).read(tables.TOP_TEN).count() == 3
     for _ in range(2):
         republish(store, delivered)
-        assert rows_of(store.read(tables.REPORTS), "date_rep", "cases") == [(day(1), 1), (day(2), 1), (day(3), 7), (day(6), 8)]
+        stored = rows_of(store.read(tables.REPORTS), "date_rep", "cases")
+        assert stored == [(day(1), 1), (day(2), 1), (day(3), 7), (day(6), 8)]
         assert store.read(tables.TOP_TEN).count() == 5
 
 
@@ -123,7 +136,7 @@ def test_an_older_message_never_revives_a_withdrawn_figure(spark, store):
 
 def test_lists_follow_the_common_window_as_it_shrinks_and_grows(spark, store, small_partitions):
     rows = [raw_row("A", 1, 1), raw_row("A", 30, 1), raw_row("B", 20, 1), raw_row("B", 23, 80)]
-    seed_store(store, usable_rows(spark.createDataFrame(rows, RAW_SCHEMA)), lists=True)
+    seed_store(store, usable_rows(spark.createDataFrame(rows, RAW_SCHEMA)), trend=True, lists=True)
     apply(store, message(1, 1, "C", 22, 0), message(2, 1, "C", 25, 0))
     assert rows_of(store.read(tables.TOP_TEN)) == [(day(22), ["B", "A", "C"])]
     figures = [("B", 20), ("B", 23), ("C", 22), ("C", 25)]
@@ -132,10 +145,19 @@ def test_lists_follow_the_common_window_as_it_shrinks_and_grows(spark, store, sm
     assert rows_of(store.read(tables.TREND).select("country").distinct()) == [("A",)]
 
 
+def test_tables_added_to_a_revised_store_start_from_the_revised_figures(spark, store):
+    published = usable_rows(spark.createDataFrame([raw_row("A", 1, 1), raw_row("A", 2, 2)], RAW_SCHEMA))
+    seed_store(store, published)
+    apply(store, message(1, 60, "A", 1, kind="withdrawal"), message(2, 60, "A", 3, 6))
+    seed_store(store, published, trend=True, lists=True)
+    assert rows_of(store.read(tables.TREND), "date_rep", "mov_average") == [(day(2), 2), (day(3), 4)]
+    assert rows_of(store.read(tables.TOP_TEN)) == [(day(2), ["A"])]
+
+
 def test_a_revision_rewrites_only_the_days_that_it_can_affect(spark):
     rows = [("A", day(number), 5.0, number in (30, 70), False) for number in range(1, 100) if number not in (28, 29)]
     changes = trend_changes(spark.createDataFrame(rows, REVISION_SCHEMA))
-    assert sorted(row.date_rep for row in changes.collect()) == [day(number) for number in (*range(28, 38), *range(70, 78))]
+    assert sorted(row.date_rep for row in changes.collect()) == list(map(day, [*range(28, 38), *range(70, 78)]))
 
 
 def test_trend_changes_equal_a_full_recomputation(spark):

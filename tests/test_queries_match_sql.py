@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, statement_of
+from tests.support import assert_query_matches_sql, statement_of
 from trendboard.plans.catalog import QUERIES
 
 STATED = [name for name in QUERIES if statement_of(name)]
@@ -11,8 +11,7 @@ STATED = [name for name in QUERIES if statement_of(name)]
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+    assert_query_matches_sql(spark, name, request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -1,18 +1,19 @@
 """The operators that split hot keys and large groups, with partitions small enough to force the split."""
 
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_same_rows, message, raw_row, rows_of, statement_of
+from tests.support import assert_query_matches_sql, assert_same_rows, message, raw_row, rows_of
+from trendboard.operators import leagues
 from trendboard.operators.identity import identity_groups
 from trendboard.operators.joins import salted_join
 from trendboard.operators.ordering import exact_quantiles, in_sorted_slices
 from trendboard.operators.reports import usable_rows
-from trendboard.plans.catalog import QUERIES
 from trendboard.schema import RAW_SCHEMA
 
 pytestmark = pytest.mark.usefixtures("small_partitions")
@@ -38,7 +39,8 @@ def test_a_salted_join_spreads_the_hot_key(spark, lopsided):
 
 
 def test_sorted_slices_split_the_hot_group(lopsided):
-    sizes = [size for (size,) in rows_of(in_sorted_slices(lopsided, ["key", "id"]).groupBy("slice_no").count(), "count")]
+    sliced = in_sorted_slices(lopsided, ["key", "id"])
+    sizes = [size for (size,) in rows_of(sliced.groupBy("slice_no").count(), "count")]
     assert max(sizes) < 2 * 4000 / 8
 
 
@@ -67,7 +69,12 @@ def test_the_history_of_a_much_revised_figure_runs_across_slices(spark, tmp_path
     updates = [message(number, number // 40, "Hot", 1, number, kind) for number, kind in enumerate(kinds)]
     updates += [message(1000 + number, number, name, 1, number) for number, name in enumerate("AAZ")]
     data_dir = write_tables(spark, tmp_path, {"report_updates": updates})
-    assert_matches_sql(QUERIES["report_version_history"](spark, data_dir), statement_of("report_version_history"), data_dir)
+    assert_query_matches_sql(spark, "report_version_history", data_dir)
+
+
+def test_a_long_watchlist_is_ranked_in_several_heats(spark, odd_tables):
+    with mock.patch.object(leagues, "MEMBERS_PER_HEAT", 3):
+        assert_query_matches_sql(spark, "watchlist_top_ten", odd_tables)
 
 
 @pytest.mark.parametrize(
@@ -84,4 +91,4 @@ def test_the_history_of_a_much_revised_figure_runs_across_slices(spark, tmp_path
     ],
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_tables, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables), statement_of(name), odd_tables)
+    assert_query_matches_sql(spark, name, odd_tables)

@@ -37,6 +37,12 @@ def test_merge_inserts_replaces_and_deletes(store):
     assert rows_of(store.read("table", lambda rows: rows.where("key > 2"))) == [(3, 33)]
 
 
+def test_the_rows_of_a_key_replace_all_its_earlier_rows(store):
+    replace(store, [(1, 10), (1, 11), (2, 20), (2, 21)])
+    merge(store, [(1, 12, False), (1, 13, False), (1, None, True)])
+    assert sorted(rows_of(store.read("table"))) == [(1, 12), (1, 13), (2, 20), (2, 21)]
+
+
 @pytest.mark.parametrize(("n_rows", "n_folders"), [(12, 1), (20_000, 2)])
 def test_change_sets_are_folded_and_only_a_small_table_is_rewritten(store, n_rows, n_folders):
     expected = {key: key * 7919 % 10007 for key in range(n_rows)}
@@ -51,12 +57,13 @@ def test_change_sets_are_folded_and_only_a_small_table_is_rewritten(store, n_row
 
 def test_a_stop_before_the_commit_changes_no_table(store):
     replace(store, [(1, 10)])
-    with stop_at_commit(), store.transaction(batch_id=5):
+    with stop_at_commit(), store.transaction():
+        store.notes["batch"] = 5
         store.replace("table", store.read("table").limit(0))
         store.append("other", store.spark.range(3))
     for view in (store, reopened(store)):
         assert rows_of(view.read("table")) == [(1, 10)]
-        assert "other" not in view and view.last_batch_id == -1
+        assert "other" not in view and view.notes == {}
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(store):

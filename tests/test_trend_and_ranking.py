@@ -1,26 +1,23 @@
 """From reports to daily lists, on examples that can be worked out by hand."""
 
+import math
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import REPORT_SCHEMA, assert_same_rows, day, rows_of
-from trendboard.operators.coverage import common_days, common_window, daily_coverage
+from tests.support import assert_same_rows, day, reports_of, rows_of
+from trendboard.functions.numbers import comparable
+from trendboard.operators.coverage import common_days, common_window, daily_coverage, on_common_days, report_ranges
 from trendboard.operators.gaps import fill_gaps, find_gaps
-from trendboard.operators.ranking import as_lists, daily_lists, daily_ranking
-from trendboard.operators.trend import daily_trend, with_growth
+from trendboard.operators.leagues import explain_places
+from trendboard.operators.ranking import as_lists, daily_lists, daily_ranking, lists_from_scores
+from trendboard.operators.trend import daily_trend, packed_scores, with_growth
 from trendboard.session import overridden
 
 CASES = {"A": {1: 10, 2: 20, 5: 30}, "B": {2: 4, 3: 8, 4: 6, 5: 6, 6: 1}}
 
 
-def reports_of(spark, cases):
-    rows = [
-        (name, day(number), None if count is None else float(count))
-        for name, series in cases.items()
-        for number, count in series.items()
-    ]
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
 def series_of(frame, country, column):
     return [row[column] for row in frame.where(frame.country == country).orderBy("date_rep").collect()]
 
@@ -70,7 +67,8 @@ def test_lists_can_be_shorter_or_reversed(reports):
 def test_countries_that_never_overlap_leave_nothing_to_rank(spark):
     reports = reports_of(spark, {"A": {1: 1, 2: 1}, "B": {4: 1}})
     assert rows_of(common_window(reports)) == [(day(4), day(2), 0)]
-    assert rows_of(common_days(reports)) == rows_of(daily_lists(reports)) == []
+    assert rows_of(common_days(report_ranges(reports))) == rows_of(daily_lists(reports)) == []
+    assert on_common_days(packed_scores(reports), "perc_increase").isEmpty()
     assert (day(3), 0, 0, False) in rows_of(daily_coverage(reports))
 
 
@@ -91,3 +89,32 @@ def test_a_long_ranking_equals_a_short_one_when_it_is_sorted_across_tasks(spark,
 def test_empty_lists_and_averages_are_refused(reports, arguments):
     with pytest.raises(ValueError, match="at least one"):
         daily_lists(reports, **arguments)
+
+
+def test_a_country_that_never_places_still_bounds_the_common_days(spark):
+    reports = reports_of(spark, {"A": {number: 100 * number for number in range(1, 9)}, "Z": {3: 9, 4: 5, 5: 1}})
+    assert rows_of(daily_lists(reports, k=1)) == [(day(3), ["A"]), (day(4), ["A"])]
+
+
+def test_earlier_lists_never_change_the_new_ones(spark):
+    chance = random.Random(8)
+    names = [f"C{number}" for number in range(12)]
+    reports = reports_of(spark, {name: {number: chance.randint(0, 3) for number in range(1, 60)} for name in names})
+    stale = [(day(number), chance.sample([*names, "Gone"], chance.choice([2, 3, 3, 3]))) for number in range(5, 70)]
+    earlier = spark.createDataFrame(stale, "day date, top_ten array<string>")
+    assert_same_rows(lists_from_scores(packed_scores(reports), earlier, k=3), daily_lists(reports, k=3))
+
+
+def test_each_place_is_given_its_cause(spark):
+    reports = reports_of(spark, {"A": {1: -5, 2: 5, 4: 9, 5: 5, 6: 5, 7: 5, 8: 5, 9: 5}})
+    causes = [cause for _, cause in rows_of(explain_places(reports), "day", "cause")]
+    assert causes == ["reported"] * 2 + ["filled_day", "catch_up"] + ["reported"] * 3 + ["recount_left"]
+
+
+def test_compared_values_equal_decimal_rounding_also_next_to_a_half(spark):
+    chance = random.Random(9)
+    halves = [(chance.randrange(10**digits) + 0.5) / 1e6 for digits in range(17) for _ in range(100)]
+    values = [near for half in halves for near in (half, math.nextafter(half, 0), half * chance.uniform(0.99, 1.01))]
+    rows = [(sign * value,) for value in [*values, 0.0, 1e-300, 1e305, math.inf, math.nan] for sign in (1, -1)]
+    frame = spark.createDataFrame([*rows, (None,)], "value double")
+    assert frame.where(~comparable("value").eqNullSafe(F.round("value", 6))).isEmpty()

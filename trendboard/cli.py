@@ -45,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     if options.run is _stream and options.job in ("lines", "top-ten") and options.data_dir is None:
         parser.error(f"the {options.job} stream needs --data-dir")
-    options.run(create_session(options.master), options)
+    options.run(create_session(options.master, dict(options.conf)), options)
 
 
 def _top_ten(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,9 +134,17 @@ def _whole_number(text: str) -> int:
     return int(text)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not (name and separator):
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="trendboard", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[4]; by default that of spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add_command(name: str, run: Command, **details) -> argparse.ArgumentParser:

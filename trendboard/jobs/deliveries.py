@@ -67,7 +67,8 @@ def _swap_contributions(store: TableStore, added: DataFrame, current: DataFrame)
     outdated = lookup_join(store.read(tables.FILE_REPORTS), current, ["file_id"], REPORT, "left_anti")
     changes = added.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))
     touched = store.merge(tables.FILE_REPORTS, changes, ["file_id", *REPORT]).select(*REPORT).distinct()
-    totals = touched.join(_summed(store.read(tables.FILE_REPORTS, key_filter(touched, ["file_id"]))), list(REPORT), "left")
+    remaining = store.read(tables.FILE_REPORTS, key_filter(touched, ["file_id"]))
+    totals = touched.join(_summed(remaining), list(REPORT), "left")
     store.merge(tables.REPORTS, totals.withColumn(DELETED, F.col("n_rows").isNull()), REPORT)
 
 

@@ -30,7 +30,8 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) ->
 
 
 def _linear_predictor(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> Column:
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
+    vector = array_to_vector(F.array(*features))
+    training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
     model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -29,7 +29,8 @@ def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_r
     filled within ``tolerance`` of the best possible correlation. ``curves`` is read several times.
     """
     spark = curves.sparkSession
-    curves = curves.select("country", "curve").where(comparable(F.array_min("curve")) < comparable(F.array_max("curve")))
+    varies = comparable(F.array_min("curve")) < comparable(F.array_max("curve"))
+    curves = curves.select("country", "curve").where(varies)
 
     # Copies of one curve tie, so k + 1 of them serve every search as well as all of them would.
     copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("curve"), "curve").orderBy("country"))

@@ -120,7 +120,7 @@ def compare_with_published(published: DataFrame, delivered: DataFrame) -> DataFr
         .when(F.col("new").isNull(), "removed")
         .when(differs("cases") | differs("deaths"), "revised")
     )
-    values = (F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in ("cases", "deaths") for side in ("old", "new"))
+    values = (F.col(side)[name].alias(f"{side}_{name}") for name in ("cases", "deaths") for side in ("old", "new"))
     compared = old.join(new, list(REPORT), "full").select(*REPORT, change.alias("change"), *values)
     return compared.where(F.col("change").isNotNull())
 

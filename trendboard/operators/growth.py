@@ -83,11 +83,12 @@ def best_death_lags(averages: DataFrame, max_lag: int = 28, min_pairs: int = 60)
 
     The pairs of days are generated and aggregated where the series lies, so none of them is shuffled.
     """
+    later_deaths = F.get("deaths_avg_7", F.col("day_no") + F.col("lag_days"))
     pairs = (
         pack_series(averages, "cases_avg_7", "deaths_avg_7")
         .withColumn("lag_days", F.explode(F.lit(list(range(max_lag + 1)))))
         .select("country", "lag_days", "deaths_avg_7", F.posexplode("cases_avg_7").alias("day_no", "cases"))
-        .select("country", "lag_days", "cases", F.get("deaths_avg_7", F.col("day_no") + F.col("lag_days")).alias("deaths"))
+        .select("country", "lag_days", "cases", later_deaths.alias("deaths"))
         .dropna()
     )
 

@@ -21,8 +21,8 @@ def identity_groups(rows: DataFrame) -> DataFrame:
         .agg(F.min("country").alias("smaller"), F.max("country").alias("last_name"))
         .where(F.col("smaller") != F.col("last_name"))
     )
-    links = salted_join(codes, shared, ["kind", "code"], ["country"]).select(F.col("country").alias("larger"), "smaller")
-    roots = connected_roots(links).toDF("country", "root")
+    links = salted_join(codes, shared, ["kind", "code"], ["country"])
+    roots = connected_roots(links.select(F.col("country").alias("larger"), "smaller")).toDF("country", "root")
 
     names = usage.groupBy("country").agg(F.sum("n_rows").alias("n_rows"))
     members = materialize(names.join(roots, "country", "left").withColumn("root", F.coalesce("root", "country")))

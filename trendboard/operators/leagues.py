@@ -57,8 +57,12 @@ def explain_places(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         .when(F.col("ends_gap"), "catch_up")
         .otherwise("reported")
     )
-    earlier = {"cases_week_before": F.lag("cases", AVERAGE_DAYS).over(by_day), "ends_gap": F.lag("is_filled").over(by_day)}
-    explained = trend_with_ends(reports).withColumns(earlier).withColumn("cause", cause)
+    explained = (
+        trend_with_ends(reports)
+        .withColumn("cases_week_before", F.lag("cases", AVERAGE_DAYS).over(by_day))
+        .withColumn("ends_gap", F.lag("is_filled").over(by_day))
+        .withColumn("cause", cause)
+    )
     return rank_common_days(explained, k, shown=["cause", "cases", "cases_week_before"])
 
 
@@ -86,7 +90,8 @@ def watchlist_lists(watchlists: DataFrame, reports: DataFrame, k: int = LIST_LEN
     scores = materialize(packed_scores(reports))
     entries = watchlists.select("watchlist_id", "country").distinct()
     members = materialize(salted_join(entries, scores.drop("perc_increase"), ["country"], ["watchlist_id"]))
-    spans = members.groupBy("watchlist_id").agg(*shared_span(), F.ceil(F.count("*") / MEMBERS_PER_HEAT).alias("n_heats"))
+    n_heats = F.ceil(F.count("*") / MEMBERS_PER_HEAT).alias("n_heats")
+    spans = members.groupBy("watchlist_id").agg(*shared_span(), n_heats)
     members = salted_join(members.select("watchlist_id", "country"), spans, ["watchlist_id"], ["country"])
     heats = salted_join(members, scores, ["country"], ["watchlist_id"]).repartition(
         shuffle_width(reports.sparkSession), "watchlist_id", F.pmod(F.xxhash64("country"), "n_heats")

@@ -114,9 +114,7 @@ def incidence(reports: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def doubling_times(reports: DataFrame) -> DataFrame:
     """Running totals, and the days since the case total last stood at half of today's or less."""
-    totals = reports.select(
-        "country", "date_rep", running_total("cases").alias("total_cases"), running_total("deaths").alias("total_deaths")
-    )
+    totals = reports.withColumns({"total_cases": running_total("cases"), "total_deaths": running_total("deaths")})
     total = F.col("total_cases")
     compared = totals.withColumns({"level": comparable(total), "half": F.when(total > 0, comparable(total / 2))})
     search = F.pandas_udf(_last_earlier_at_most, "array<int>")

@@ -99,7 +99,8 @@ SELECT country, date_rep AS alarm_day, cases, excess FROM walk WHERE {comparable
 SMOOTHED_LEVEL_AND_SLOPE = f"""
 WITH RECURSIVE days AS MATERIALIZED ({FILL_MISSING_DATES}),
 walk(country, date_rep, level, slope) AS (
-    SELECT country, min(date_rep), arg_min(cases, date_rep), 0::DOUBLE FROM days WHERE cases IS NOT NULL GROUP BY country
+    SELECT country, min(date_rep), arg_min(cases, date_rep), 0::DOUBLE
+    FROM days WHERE cases IS NOT NULL GROUP BY country
     UNION ALL
     SELECT days.country, days.date_rep, coalesce(0.3 * cases + 0.7 * (level + slope), level + slope) AS moved,
         0.1 * (moved - level) + 0.9 * slope

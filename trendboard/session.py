@@ -5,6 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_LAUNCH_SETTINGS = {
+    # Unattended jobs should open no web port.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream batch needs more than the usual 100 generated classes, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Report rows compress to about ten bytes and are costly to work on. With Spark's own floors of 4 MB
 # per split and 1 MB per shuffle partition, a modest input would leave most cores idle.
 _TASK_SIZE_FLOORS = {
@@ -14,10 +23,8 @@ _TASK_SIZE_FLOORS = {
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for report data. Task sizes given to ``spark-submit`` or here take precedence."""
-    builder = SparkSession.builder.appName("trendboard")
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").config(map=dict(settings or {}))
+    """Return a session tuned for report data. ``settings`` take precedence over the tuning."""
+    builder = SparkSession.builder.appName("trendboard").config(map=_LAUNCH_SETTINGS | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _TASK_SIZE_FLOORS.items():
         spark.conf.set(name, spark.conf.get(name, value))
