@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
 from tests.support import assert_query_matches_sql, assert_same_rows, message, raw_row, rows_of
-from trendboard.operators import leagues
+from trendboard.operators import watchlists
 from trendboard.operators.identity import identity_groups
 from trendboard.operators.joins import salted_join
 from trendboard.operators.ordering import exact_quantiles, in_sorted_slices
@@ -72,8 +72,9 @@ def test_the_history_of_a_much_revised_figure_runs_across_slices(spark, tmp_path
     assert_query_matches_sql(spark, "report_version_history", data_dir)
 
 
-def test_a_long_watchlist_is_ranked_in_several_heats(spark, odd_tables):
-    with mock.patch.object(leagues, "MEMBERS_PER_HEAT", 3):
+@pytest.mark.parametrize("max_entries", [0, 12])
+def test_long_watchlists_are_ranked_across_tasks(spark, odd_tables, max_entries):
+    with mock.patch.object(watchlists, "MAX_ENTRIES_IN_ONE_ROW", max_entries):
         assert_query_matches_sql(spark, "watchlist_top_ten", odd_tables)
 
 

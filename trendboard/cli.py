@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendboard.jobs import tables
 from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
 from trendboard.jobs.normalize import normalize
-from trendboard.jobs.revisions import apply_messages, seed_store
+from trendboard.jobs.revisions import apply_feed, seed_store
 from trendboard.jobs.top_ten import run_top_ten
 from trendboard.operators.deliveries import delivered_reports
 from trendboard.operators.ranking import LIST_LENGTH
@@ -18,14 +18,7 @@ from trendboard.plans.catalog import QUERIES
 from trendboard.schema import LINE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
 from trendboard.session import create_session
 from trendboard.sources.backlog import stream_folder
-from trendboard.sources.tables import (
-    read_deliveries,
-    read_messages,
-    read_raw_reports,
-    read_reports,
-    read_table,
-    read_usable_rows,
-)
+from trendboard.sources.tables import read_deliveries, read_raw_reports, read_reports, read_table, read_usable_rows
 from trendboard.storage.exports import FORMATS, export_result
 from trendboard.storage.store import TableStore, publish
 from trendboard.streaming import feed, reports
@@ -89,8 +82,7 @@ def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the feed into the stored figures, trend and top ten."""
     store = TableStore(spark, options.store)
     seed_store(store, read_usable_rows(spark, options.data_dir), trend=True, lists=True)
-    with store.transaction():
-        apply_messages(store, read_messages(spark, options.data_dir))
+    apply_feed(store, read_table(spark, options.data_dir, "report_updates"))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

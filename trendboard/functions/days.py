@@ -18,6 +18,11 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def in_period(day: Column, start: str, end_exclusive: str) -> Column:
+    """Whether a day lies from ``start`` up to, but excluding, an end that is null while the period is open."""
+    return (day >= F.col(start)) & (F.col(end_exclusive).isNull() | (day < F.col(end_exclusive)))
+
+
 def monday_of(day: str) -> Column:
     """The Monday that starts the day's week."""
     return F.date_sub(day, F.weekday(day))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import each_day
+from trendboard.functions.days import each_day, in_period
 from trendboard.functions.numbers import or_zero, ratio
 from trendboard.operators.figures import daily_versions, usable_messages
 
@@ -50,6 +50,5 @@ def nowcast(updates: DataFrame, settling_days: int = 14, learning_days: int = 28
 
 def _known_at(age: Column) -> Column:
     """An aggregate: the cases of the versions that stood when their day was ``age`` days old."""
-    then = F.date_add("date_rep", age)
-    stood = (F.col("known_from") <= then) & (F.col("known_until").isNull() | (then < F.col("known_until")))
+    stood = in_period(F.date_add("date_rep", age), "known_from", "known_until")
     return or_zero(F.sum(F.when(stood, F.col("cases"))))

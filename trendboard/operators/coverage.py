@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import days_from, each_day
+from trendboard.functions.days import days_from, each_day, in_period
 from trendboard.functions.numbers import at_least_zero, or_zero
 from trendboard.operators.series import cut_to_span
 from trendboard.storage.scratch import materialize_and_measure
@@ -81,7 +81,7 @@ def daily_coverage(reports: DataFrame) -> DataFrame:
             "day",
             or_zero("n_countries").alias("n_countries"),
             or_zero("n_reported").alias("n_reported"),
-            F.col("day").between(F.col("start_day"), F.date_sub("end_day_exclusive", 1)).alias("is_common"),
+            in_period(F.col("day"), "start_day", "end_day_exclusive").alias("is_common"),
         )
     )
 

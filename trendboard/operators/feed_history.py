@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import days_from, each_day
+from trendboard.functions.days import days_from, in_period
 from trendboard.functions.numbers import or_zero
 from trendboard.operators.figures import daily_versions, standing
-from trendboard.operators.joins import salted_join
+from trendboard.operators.gaps import fill_gaps
 from trendboard.operators.ordering import in_sorted_slices
-from trendboard.operators.trend import AVERAGE_DAYS, daily_trend
+from trendboard.operators.trend import AVERAGE_DAYS, with_trend
 from trendboard.schema import FIGURE, REPORT
-from trendboard.storage.scratch import materialize
 
 
 def version_history(messages: DataFrame) -> DataFrame:
@@ -92,30 +91,36 @@ def trend_as_first_known(messages: DataFrame) -> DataFrame:
     """Each reported day's trend row, computed only from the messages sent by the end of the next day.
 
     A day's score rests on the reports of the week before it and on the last one before that week.
-    So instead of replaying the feed once per day, each version of a figure is copied to just the
-    editions that can need it, and every (country, edition) is scored as a short series of its own.
+    So instead of replaying the feed once per day, each version of a report is copied to just the
+    editions that can need it, and every (country, edition) is scored as a series of eight days.
     """
     first_edition = F.greatest(F.date_sub(F.to_date("sent_at"), 1), "date_rep")
-    versions = materialize(daily_versions(messages, first_edition))
-    last_edition = F.least(F.date_sub("known_until", 1), "last_needed")
-    reports = (
-        salted_join(versions, _last_editions_needing(versions), REPORT, ["geo_id"])
-        .withColumn("edition", each_day(F.col("known_from"), last_edition))
-        .groupBy("country", "edition", "date_rep")
+    versions = (
+        daily_versions(messages, first_edition)
+        .groupBy(*REPORT, "known_from", "known_until")
         .agg(F.sum("cases").alias("cases"))
     )
-    trend = daily_trend(reports, keys=("country", "edition"))
+    series = ("country", "edition")
+    reports = _in_editions(versions).groupBy(*series, "date_rep").agg(F.sum("cases").alias("cases"))
+    trend = with_trend(fill_gaps(reports, keys=series, since=F.date_sub("edition", AVERAGE_DAYS)), series)
     return trend.where(F.col("date_rep") == F.col("edition")).drop("edition")
 
 
-def _last_editions_needing(versions: DataFrame) -> DataFrame:
-    """Per country and day, the last edition before a later report, there for good, is a week old."""
-    lasting = F.when(F.col("known_until").isNull(), F.greatest("known_from", F.date_add("date_rep", AVERAGE_DAYS)))
-    latest_first = Window.partitionBy("country").orderBy(F.desc("date_rep"))
-    hidden_from = F.min("hides_earlier_from").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
-    last_needed = F.least(F.date_sub(hidden_from, 1), F.max("date_rep").over(latest_first))
-    return (
-        versions.groupBy(*REPORT)
-        .agg(F.min(lasting).alias("hides_earlier_from"))
-        .select(*REPORT, last_needed.alias("last_needed"))
+def _in_editions(versions: DataFrame) -> DataFrame:
+    """Copy each version to every ``edition`` in which it stands and its country competes.
+
+    It is no longer needed once a later report that is never revised has become a week old.
+    """
+    day, known_from = F.col("date_rep"), F.col("known_from")
+    latest_first = Window.partitionBy("country").orderBy(F.unix_date(day).desc())
+    later_days = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    all_days = latest_first.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    week_old = F.when(F.col("known_until").isNull(), F.greatest(known_from, F.date_add(day, AVERAGE_DAYS)))
+    bounded = versions.withColumns(
+        {
+            "needed_until": F.least("known_until", F.min(week_old).over(later_days)),
+            "editions": F.collect_set(F.when(known_from == day, day)).over(all_days),
+        }
     )
+    needing = F.filter("editions", lambda edition: in_period(edition, "known_from", "needed_until"))
+    return bounded.withColumn("edition", F.explode(needing))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendboard.functions.days import days_from, in_day_order
+from trendboard.functions.days import days_from, each_day, in_day_order
 from trendboard.schema import COUNTRY
 
 
@@ -29,16 +29,17 @@ def find_gaps(reports: DataFrame, keys: Sequence[str] = COUNTRY) -> DataFrame:
     )
 
 
-def repeat_over_gaps(reports: DataFrame, keys: Sequence[str] = COUNTRY) -> DataFrame:
+def repeat_over_gaps(reports: DataFrame, keys: Sequence[str] = COUNTRY, since: Column | None = None) -> DataFrame:
     """Copy each report onto the missing days before it, marking the copies with ``is_filled``.
 
     The copies are generated in place, so the result is still partitioned by series.
     """
     first_covered = F.date_sub("report_day", F.col("days_covered") - 1)
+    first_wanted = first_covered if since is None else F.greatest(first_covered, since)
     return (
         with_days_covered(reports, keys)
         .withColumnRenamed("date_rep", "report_day")
-        .withColumn("date_rep", F.explode(F.sequence(first_covered, "report_day")))
+        .withColumn("date_rep", each_day(first_wanted, F.col("report_day")))
         .withColumn("is_filled", F.col("date_rep") != F.col("report_day"))
         .drop("report_day")
     )
@@ -54,12 +55,13 @@ def fill_gaps(
     measures: Sequence[str] = ("cases",),
     keys: Sequence[str] = COUNTRY,
     conserve_total: bool = False,
+    since: Column | None = None,
 ) -> DataFrame:
     """Give each series a row for every day from its first to its last report.
 
     Between reports d days apart, each missing day gets 1/(d+1) of the later report, which itself stays
     as it is; so filling adds to a series' total. With ``conserve_total`` the later report is instead
-    spread evenly over its d days.
+    spread evenly over its d days. Days before ``since`` are not generated.
     """
     covered = F.col("days_covered")
 
@@ -68,6 +70,6 @@ def fill_gaps(
             return value / covered
         return F.when(F.col("is_filled"), gap_share(value, covered)).otherwise(value)
 
-    return repeat_over_gaps(reports, keys).select(
+    return repeat_over_gaps(reports, keys, since).select(
         *keys, "date_rep", *(filled(F.col(name)).alias(name) for name in measures), "is_filled"
     )

@@ -5,26 +5,15 @@ from pyspark.sql import functions as F
 
 from trendboard.functions.days import in_day_order
 from trendboard.functions.numbers import per_100k
-from trendboard.operators.coverage import countries_in_range, shared_span
-from trendboard.operators.joins import lookup_join, salted_join
+from trendboard.operators.coverage import countries_in_range
+from trendboard.operators.joins import lookup_join
 from trendboard.operators.profiles import with_profile
 from trendboard.operators.ranking import LIST_LENGTH, as_lists, rank_common_days, rank_top
 from trendboard.operators.reports import sum_per_day
-from trendboard.operators.series import cut_to_span, unpack_filled
-from trendboard.operators.trend import (
-    AVERAGE_DAYS,
-    SCORE_DIVISOR,
-    daily_trend,
-    packed_scores,
-    trend_with_ends,
-    with_growth,
-)
+from trendboard.operators.trend import AVERAGE_DAYS, SCORE_DIVISOR, daily_trend, trend_with_ends, with_growth
 from trendboard.schema import SENDER
-from trendboard.session import shuffle_width
 from trendboard.storage.scratch import materialize
 
-MEMBERS_PER_HEAT = 256
-
 
 def lists_for_all_days(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank every day among the countries whose range covers it, not just the common days."""
@@ -78,24 +67,3 @@ def rank_districts(rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     reports = lookup_join(sum_per_day(from_districts, SENDER), divided, ["country"], ["geo_id"], "left_semi")
     ranked = rank_top(daily_trend(reports, SENDER), k, entity="geo_id", within=["country"])
     return ranked.select("country", "day", "rank", "geo_id", "perc_increase")
-
-
-def watchlist_lists(watchlists: DataFrame, reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The daily list of every watchlist, among its own members and over their own common days.
-
-    Scores are computed once per country and handed to the lists as one array per member. The joins are
-    salted, since one country may be on most lists and one list may hold most countries. A list's members
-    go to the same task in heats of a few hundred, so only each heat's best are shuffled again.
-    """
-    scores = materialize(packed_scores(reports))
-    entries = watchlists.select("watchlist_id", "country").distinct()
-    members = materialize(salted_join(entries, scores.drop("perc_increase"), ["country"], ["watchlist_id"]))
-    n_heats = F.ceil(F.count("*") / MEMBERS_PER_HEAT).alias("n_heats")
-    spans = members.groupBy("watchlist_id").agg(*shared_span(), n_heats)
-    members = salted_join(members.select("watchlist_id", "country"), spans, ["watchlist_id"], ["country"])
-    heats = salted_join(members, scores, ["country"], ["watchlist_id"]).repartition(
-        shuffle_width(reports.sparkSession), "watchlist_id", F.pmod(F.xxhash64("country"), "n_heats")
-    )
-    shared = cut_to_span(heats, "perc_increase", F.col("start_day"), F.col("end_day_exclusive"))
-    ranked = rank_top(unpack_filled(shared, "perc_increase"), k, within=["watchlist_id"])
-    return as_lists(ranked, within=["watchlist_id"])

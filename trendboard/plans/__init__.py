@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of tables.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a job give it a new store in
-the shared scratch folder and return the table that the job left there. Where SQL can state a result,
-the ``*_sql`` module beside the query does so for DuckDB, and the tests compare the two.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a job return the table that
+it left in its store. That is a new one in the shared scratch folder, unless ``store_path`` names one in
+which to rerun or resume. Where SQL can state a result, the ``*_sql`` module beside the query does so for
+DuckDB, and the tests compare the two.
 """

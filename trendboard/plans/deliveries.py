@@ -7,8 +7,8 @@ from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_l
 from trendboard.operators.deliveries import audit_files, compare_with_published, delivered_reports, scan_lines
 from trendboard.sources.backlog import in_time_batches
 from trendboard.sources.tables import read_deliveries, read_reports, read_table
-from trendboard.storage.scratch import materialize, scratch_folder
-from trendboard.storage.store import TableStore
+from trendboard.storage.scratch import materialize
+from trendboard.storage.store import open_store
 
 
 def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,9 +16,9 @@ def report_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_lines(read_table(spark, data_dir, "report_lines"))
 
 
-def report_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_csv_quarantine(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Quarantine the lines that cannot be used in full, each with the reason for its sender."""
-    store = TableStore(spark, scratch_folder(spark, "quarantine"))
+    store = open_store(spark, store_path)
     quarantine_lines(store, read_table(spark, data_dir, "report_lines"))
     return store.read(tables.QUARANTINE)
 
@@ -28,10 +28,10 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(*read_deliveries(spark, data_dir))
 
 
-def delivery_load(spark: SparkSession, data_dir: str, n_runs: int = 2) -> DataFrame:
+def delivery_load(spark: SparkSession, data_dir: str, store_path: str | None = None, n_runs: int = 2) -> DataFrame:
     """Load the logged files, oldest first and over several runs, into a report table."""
     files, lines = read_deliveries(spark, data_dir)
-    store = TableStore(spark, scratch_folder(spark, "deliveries"))
+    store = open_store(spark, store_path)
     for offered in in_time_batches(files, "delivered_at", n_runs):
         load_files(store, offered, lines)
     return store.read(tables.REPORTS)
@@ -43,9 +43,10 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_published(read_reports(spark, data_dir), delivered)
 
 
-def republish_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def republish_after_delivery(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Publish the daily top ten, overwrite the delivered weeks, and publish it again."""
-    store = TableStore(spark, scratch_folder(spark, "published"))
-    publish_reports(store, read_reports(spark, data_dir))
+    store = open_store(spark, store_path)
+    if tables.REPORTS not in store:
+        publish_reports(store, read_reports(spark, data_dir))
     republish(store, delivered_reports(*read_deliveries(spark, data_dir)))
     return store.read(tables.TOP_TEN)

@@ -11,6 +11,7 @@ from trendboard.operators.quality import evened_cases
 from trendboard.operators.ranking import LIST_LENGTH, daily_lists, daily_ranking, rank_all, rank_top, score_quantiles
 from trendboard.operators.series import unpack_filled
 from trendboard.operators.trend import daily_trend, packed_scores
+from trendboard.operators.watchlists import watchlist_lists
 from trendboard.sources.activity import count_per_day, orders_per_nation
 from trendboard.sources.report_csv import write_report_csv
 from trendboard.sources.tables import read_raw_reports, read_reports, read_table, read_usable_rows
@@ -18,16 +19,21 @@ from trendboard.storage.exports import export_result, read_export
 from trendboard.storage.scratch import scratch_folder
 
 
-def daily_top_ten(spark: SparkSession, data_dir: str, country_limit: int | None = None) -> DataFrame:
+def daily_top_ten(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, country_limit: int | None = None
+) -> DataFrame:
     """Publish the report file as CSV and, from it, each day's ten countries whose average rose most."""
-    folder = scratch_folder(spark, "top-ten")
-    write_report_csv(read_raw_reports(spark, data_dir), f"{folder}/reports")
-    return run_top_ten(spark, f"{folder}/reports", f"{folder}/result", country_limit, multi_line=True).lists
+    csv_path = f"{scratch_folder(spark, 'csv')}/reports"
+    write_report_csv(read_raw_reports(spark, data_dir), csv_path)
+    output_path = store_path or scratch_folder(spark, "top-ten")
+    return run_top_ten(spark, csv_path, output_path, country_limit, multi_line=True).lists
 
 
-def daily_top_ten_subset(spark: SparkSession, data_dir: str, country_limit: int = 10) -> DataFrame:
+def daily_top_ten_subset(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, country_limit: int = 10
+) -> DataFrame:
     """The daily top ten among the first few countries by name, over the days that they share."""
-    return daily_top_ten(spark, data_dir, country_limit)
+    return daily_top_ten(spark, data_dir, store_path, country_limit)
 
 
 def top_k_per_day(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -75,7 +81,7 @@ def continent_per_capita_top_ten(spark: SparkSession, data_dir: str) -> DataFram
 
 def watchlist_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily top ten within every reader's own set of countries."""
-    return leagues.watchlist_lists(read_table(spark, data_dir, "watchlists"), read_reports(spark, data_dir))
+    return watchlist_lists(read_table(spark, data_dir, "watchlists"), read_reports(spark, data_dir))
 
 
 def district_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from trendboard.operators.reports import country_series, dataset_size, first_cou
 from trendboard.sources.tables import read_raw_reports, read_reports, read_usable_rows
 from trendboard.storage.metrics import record_metrics
 from trendboard.storage.scratch import materialize, scratch_folder
-from trendboard.storage.store import TableStore
+from trendboard.storage.store import open_store
 
 
-def normalized_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalized_reports(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store one typed report per country and day, setting unusable rows aside."""
-    store = TableStore(spark, scratch_folder(spark, "reports"))
+    store = open_store(spark, store_path)
     normalize(store, read_raw_reports(spark, data_dir))
     return store.read(tables.REPORTS)
 
