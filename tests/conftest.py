@@ -19,6 +19,7 @@ def spark() -> Iterator[SparkSession]:
     """A local session whose time zone has daylight saving, on which no result may depend."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
         # The tests run many tiny plans once each, which do not repay the JVM's optimising compiler.
@@ -67,5 +68,5 @@ def small_partitions(spark) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with overridden(spark, settings), mock.patch.object(joins, "BROADCAST_BYTES", -1):
+    with overridden(spark, settings), mock.patch.multiple(joins, BROADCAST_BYTES=-1, MAX_PUSHED_VALUES=0):
         yield

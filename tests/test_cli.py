@@ -62,6 +62,11 @@ def test_a_query_result_replaces_that_of_the_run_before(spark, run, odd_tables,
     assert_matches_sql(stored, statement_of("country_trend"), sample_tables)
 
 
+def test_sql_sees_the_trend(spark, run, odd_tables, tmp_path):
+    run("sql", "SELECT * EXCEPT (is_filled) FROM trend", odd_tables, "--export", tmp_path / "trend")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "trend")), statement_of("country_trend"), odd_tables)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

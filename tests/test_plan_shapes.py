@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from trendboard.operators.joins import key_filter
 from trendboard.operators.trend import daily_trend
 from trendboard.plans.catalog import QUERIES
 from trendboard.sources.tables import read_reports
+from trendboard.storage import scratch
 
 
 @pytest.fixture
@@ -18,6 +21,18 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def plans_of(spark, sample_tables, plan_of):
+    """The plans of a query's scratch tables, followed by that of its result."""
+
+    def explained(name: str) -> str:
+        with mock.patch.object(scratch, "materialize", wraps=scratch.materialize) as materialize:
+            result = QUERIES[name](spark, sample_tables)
+        return "".join(map(plan_of, [*(call.args[0] for call in materialize.call_args_list), result]))
+
+    return explained
+
+
 def test_the_trend_reads_three_columns_and_shuffles_once_after_the_sums(spark, sample_tables, plan_of):
     plan = plan_of(daily_trend(read_reports(spark, sample_tables)))
     assert "ReadSchema: struct<date_rep:string,cases:string,country:string>" in plan
@@ -25,10 +40,24 @@ def test_the_trend_reads_three_columns_and_shuffles_once_after_the_sums(spark, s
     assert plan.count("avg(") == 1
 
 
+def test_the_ranking_finds_its_common_days_without_a_second_scan_or_sort(plans_of):
+    first_pass = plans_of("top_k_per_day").split("== Physical Plan ==")[1]
+    assert first_pass.count("FileScan") == 1
+    assert (first_pass.count("Exchange"), first_pass.count("Sort [")) == (3, 4)
+
+
 def test_a_country_filter_reaches_the_scan(spark, sample_tables, plan_of):
     assert "EqualTo(country,Velmora)" in plan_of(QUERIES["country_slice"](spark, sample_tables), "formatted")
 
 
+def test_the_few_countries_of_a_batch_reach_the_scan_of_a_stored_table(spark, store, plan_of):
+    names = spark.createDataFrame([("A",), ("B",)], "country string")
+    with store.transaction():
+        store.replace("table", names)
+    plan = plan_of(store.read("table", key_filter(names, [])))
+    assert "PushedFilters: [In(country" in plan and "Join" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -42,7 +71,7 @@ def test_a_country_filter_reaches_the_scan(spark, sample_tables, plan_of):
         "top_ten_as_first_known",
     ],
 )
-def test_rankings_cut_each_day_before_the_shuffle_and_stay_in_the_jvm(spark, sample_tables, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, sample_tables))
-    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+def test_rankings_cut_each_day_before_the_shuffle_and_stay_in_the_jvm(plans_of, name):
+    plan = plans_of(name)
+    assert len(re.findall(r"WindowGroupLimit .* 10, Partial", plan)) == plan.count("Window [row_number") > 0
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)

@@ -1,5 +1,8 @@
 """Every query that has a SQL statement must return what the statement returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_query_matches_sql, statement_of
@@ -8,10 +11,23 @@ from trendboard.plans.catalog import QUERIES
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start all selected comparisons side by side, since one small query leaves most cores idle."""
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(name: str, tables: str) -> Future:
+        return pool.submit(assert_query_matches_sql, spark, name, request.getfixturevalue(tables))
+
+    yield {(case["name"], case["tables"]): start(**case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    assert_query_matches_sql(spark, name, request.getfixturevalue(tables))
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

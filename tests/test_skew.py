@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_query_matches_sql, assert_same_rows, message, raw_row, rows_of
+from tests.support import assert_query_matches_sql, assert_same_rows, day, message, raw_row, rows_of
 from trendboard.operators import watchlists
+from trendboard.operators.feed_history import trend_as_first_known
+from trendboard.operators.figures import usable_messages
 from trendboard.operators.identity import identity_groups
 from trendboard.operators.joins import salted_join
 from trendboard.operators.ordering import exact_quantiles, in_sorted_slices
 from trendboard.operators.reports import usable_rows
-from trendboard.schema import RAW_SCHEMA
+from trendboard.schema import RAW_SCHEMA, UPDATE_SCHEMA
 
 pytestmark = pytest.mark.usefixtures("small_partitions")
 
@@ -72,6 +74,14 @@ def test_the_history_of_a_much_revised_figure_runs_across_slices(spark, tmp_path
     assert_query_matches_sql(spark, "report_version_history", data_dir)
 
 
+def test_mistyped_years_do_not_blow_up_the_replay_of_the_feed(spark):
+    far = 1_000_000
+    updates = [message(1, 30, "A", 1, 7), message(2, 30, "A", 2, 21), message(3, 30, "A", far + 2, 7 * (far + 1))]
+    replayed = trend_as_first_known(usable_messages(spark.createDataFrame(updates, UPDATE_SCHEMA)))
+    expected = [(day(1), 0.0), (day(2), 0.07), (day(far + 2), far / 100)]
+    assert_same_rows(replayed.select("date_rep", "perc_increase"), expected)
+
+
 @pytest.mark.parametrize("max_entries", [0, 12])
 def test_long_watchlists_are_ranked_across_tasks(spark, odd_tables, max_entries):
     with mock.patch.object(watchlists, "MAX_ENTRIES_IN_ONE_ROW", max_entries):

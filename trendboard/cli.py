@@ -7,18 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.jobs import tables
-from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
-from trendboard.jobs.normalize import normalize
+from trendboard.jobs.deliveries import load_files, quarantine_lines
 from trendboard.jobs.revisions import apply_feed, seed_store
 from trendboard.jobs.top_ten import run_top_ten
-from trendboard.operators.deliveries import delivered_reports
 from trendboard.operators.ranking import LIST_LENGTH
 from trendboard.operators.trend import AVERAGE_DAYS
 from trendboard.plans.catalog import QUERIES
+from trendboard.plans.deliveries import republish_after_delivery
+from trendboard.plans.reports import normalized_reports
 from trendboard.schema import LINE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
 from trendboard.session import create_session
 from trendboard.sources.backlog import stream_folder
-from trendboard.sources.tables import read_deliveries, read_raw_reports, read_reports, read_table, read_usable_rows
+from trendboard.sources.tables import read_deliveries, read_table, read_usable_rows, register_views
 from trendboard.storage.exports import FORMATS, export_result
 from trendboard.storage.store import TableStore, publish
 from trendboard.streaming import feed, reports
@@ -53,13 +53,13 @@ def _top_ten(spark: SparkSession, options: argparse.Namespace) -> None:
         date_format=options.date_format,
         multi_line=options.multi_line,
     )
-    run.lists.orderBy("day").show(options.rows, truncate=False)
+    _emit(run.lists.orderBy("day"), options)
     print(f"{run.n_countries} countries, {run.dataset_size} rows, {run.seconds:.1f} seconds")
 
 
 def _normalize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store one report per country and day, and the unusable rows."""
-    normalize(TableStore(spark, options.store), read_raw_reports(spark, options.data_dir))
+    normalized_reports(spark, options.data_dir, options.store)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,10 +72,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _republish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Overwrite the stored reports with the delivered weeks and publish the top ten again."""
-    store = TableStore(spark, options.store)
-    if tables.REPORTS not in store:
-        publish_reports(store, read_reports(spark, options.data_dir))
-    republish(store, delivered_reports(*read_deliveries(spark, options.data_dir)))
+    republish_after_delivery(spark, options.data_dir, options.store)
 
 
 def _revise(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -108,6 +105,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(publish(result, options.store, options.name) if options.store else result, options)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run Spark SQL over the views raw_reports, reports and trend."""
+    register_views(spark, options.data_dir)
+    _emit(spark.sql(options.statement), options)
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print or export a table of a store."""
     _emit(TableStore(spark, options.store).read(options.table), options)
@@ -173,13 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help="folder of input tables")
     query.add_argument("--store", help="also keep the result in this store, replacing that of an earlier run")
 
+    sql = add_command("sql", _sql)
+    sql.add_argument("statement", help="such as 'SELECT * FROM trend WHERE perc_increase > 1'")
+    sql.add_argument("data_dir", help="folder of input tables")
+
     show = add_command("show", _show)
     show.add_argument("store", help="folder of the store")
     show.add_argument("table", help=f"such as {tables.TOP_TEN}")
 
-    for command in (top_ten, query, show):
+    for command in (top_ten, query, sql, show):
         command.add_argument("--rows", type=_whole_number, default=100, help="how many rows to print")
-    for command in (query, show):
         command.add_argument("--export", metavar="FOLDER", help="write all rows to this new folder instead")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the export")
     return parser

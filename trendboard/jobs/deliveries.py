@@ -43,7 +43,7 @@ def load_files(store: TableStore, files: DataFrame, lines: DataFrame) -> None:
         fresh = store.append(tables.LOADED_FILES, fresh)
         current = materialize(latest_per_name(store.read(tables.LOADED_FILES)))
         rows = usable_rows(scan_lines(lines_of(lines, current.join(fresh, "file_id", "left_semi"))))
-        added = sum_per_day(rows, ["file_id", "country"])
+        added = sum_per_day(rows, ["file_id", "country"]).sortWithinPartitions("country")
         if tables.FILE_REPORTS in store:
             _swap_contributions(store, added, current)
         else:

@@ -55,21 +55,18 @@ def _examples(
     """The examples to learn from, the examples to test on, and the names of their features."""
     by_day, day = in_day_order(), F.col("date_rep")
     described, features = _with_features(trend)
-    reported = (
-        described.select(
-            "country",
-            "date_rep",
-            "mov_average",
-            "is_filled",
-            F.lead("mov_average", horizon).over(by_day).alias("later_average"),
-            F.lead("is_filled", horizon).over(by_day).alias("later_is_filled"),
-            *features,
-        )
-        .where(~F.col("is_filled"))
+    later = {
+        "later_average": F.lead("mov_average", horizon).over(by_day),
+        "later_is_filled": F.lead("is_filled", horizon).over(by_day),
+    }
+    is_example = eligible & F.col("mov_average").isNotNull() & F.col("later_average").isNotNull()
+    # Each series' last reports are no examples, but are stored too because they fix the cutoff.
+    kept = described.withColumns(later).where(~F.col("is_filled") & (is_example | F.col("later_is_filled").isNull()))
+    stored, measured = materialize_and_measure(
+        kept.select("country", day, "mov_average", *later, *features), last_day=or_zero(F.unix_date(F.max(day)))
     )
-    stored, measured = materialize_and_measure(reported, last_day=or_zero(F.unix_date(F.max(day))))
     cutoff = F.date_from_unix_date(F.lit(measured["last_day"] - backtest_days))
-    examples = stored.dropna(subset=["mov_average", "later_average"]).where(eligible)
+    examples = stored.where(is_example)
     settled = (day <= F.date_sub(cutoff, horizon)) & ~F.col("later_is_filled")
     return examples.where(settled), examples.where(day >= cutoff), features
 

@@ -19,6 +19,7 @@ from trendboard.storage.scratch import materialize, materialize_and_measure
 
 MAX_PIVOT_BYTES = 64 * 1024 * 1024
 SAMPLE_SIZE = 256
+BLOCK_SIZE = 256
 TILE_SIZE = 2048
 
 
@@ -68,17 +69,24 @@ def _correlations(names: pd.Series, vectors: np.ndarray, other_names: pd.Series,
     return matrix
 
 
-def _cells_by_distance(pivots: Broadcast, vectors: np.ndarray) -> np.ndarray:
-    """For each curve, all cells from the nearest to the farthest."""
+def _in_blocks(vectors: np.ndarray) -> list[np.ndarray]:
+    """Cut a batch of curves into blocks whose products with all pivots fit in memory."""
+    return np.array_split(vectors, math.ceil(len(vectors) / BLOCK_SIZE))
+
+
+def _nearest_cells(pivots: Broadcast, vectors: np.ndarray, n_cells: int) -> np.ndarray:
+    """For each curve, so many cells from the nearest on."""
     _, pivot_vectors = pivots.value
-    return np.argsort(-vectors @ pivot_vectors.T, axis=1, kind="stable")
+    orders = (np.argsort(-block @ pivot_vectors.T, axis=1, kind="stable") for block in _in_blocks(vectors))
+    return np.vstack([order[:, :n_cells].astype(np.int32) for order in orders])
 
 
 def _home_cells(pivots: Broadcast, names: pd.Series, vectors: np.ndarray) -> np.ndarray:
     """The cell in which each curve is filed. A pivot stays in its own, so that none is empty."""
     pivot_names, pivot_vectors = pivots.value
     own = pd.Index(pivot_names).get_indexer(names)
-    return np.where(own >= 0, own, (vectors @ pivot_vectors.T).argmax(axis=1))
+    nearest = np.concatenate([(block @ pivot_vectors.T).argmax(axis=1) for block in _in_blocks(vectors)])
+    return np.where(own >= 0, own, nearest)
 
 
 def _draw(curves: DataFrame, n_curves: int, wanted: int, seed: str) -> tuple[pd.Series, np.ndarray]:
@@ -103,7 +111,7 @@ def _probes_needed(
     names, vectors = sample
 
     def best_per_option(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place_of_cell = _cells_by_distance(pivots, vectors).argsort(axis=1)
+        place_of_cell = _nearest_cells(pivots, vectors, n_cells).argsort(axis=1)
         best = np.full((len(options), len(names), k), -np.inf)
         for batch in batches:
             others = _standardised(batch["curve"])
@@ -132,7 +140,7 @@ def _search_cells(curves: DataFrame, candidates: DataFrame, pivots: Broadcast, n
 
     @F.pandas_udf("array<int>")
     def nearest_cells(values: pd.Series) -> pd.Series:
-        return pd.Series(list(_cells_by_distance(pivots, _standardised(values))[:, :n_probes]))
+        return pd.Series(list(_nearest_cells(pivots, _standardised(values), n_probes)))
 
     def search_tile(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         matrix = _correlations(

@@ -36,7 +36,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 6, seed: int = 1) -> Dat
     if shapes.isEmpty():
         return shapes.select("country", F.lit(0).cast("long").alias("cluster"), F.lit(0.0).alias("distance"))
     kmeans = KMeans(featuresCol="shape", predictionCol="cluster", k=n_clusters, seed=seed, maxIter=50, tol=5e-3)
-    assigned = kmeans.fit(shapes).transform(shapes)
+    # The block solver fails if there are fewer different shapes than clusters.
+    assigned = kmeans.setSolver("row").fit(shapes).transform(shapes)
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("shape"))).alias("mean"))
     squares = F.zip_with(vector_to_array("shape"), "mean", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendboard.session import shuffle_width
 
 BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_PUSHED_VALUES = 500
 # Salts are hashed to tasks in turn. With one salt per task, some tasks would get three and others none.
 SALTS_PER_TASK = 8
 
@@ -50,6 +51,16 @@ def lookup_join(
 
 
 def key_filter(wanted: DataFrame, spread_by: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows matching a row of ``wanted``, which is measured once for all calls."""
+    """A function that keeps the rows matching a row of ``wanted``, which is examined once for all calls.
+
+    If the first column has only a few values, they also become a filter that reaches the Parquet reader.
+    A table stored in that column's order is then read only where it holds them.
+    """
+    leading, *others = wanted.columns
+    values = [value for (value,) in wanted.select(leading).dropna().distinct().take(MAX_PUSHED_VALUES + 1)]
+    are_few = len(values) <= MAX_PUSHED_VALUES
+    pushed = F.col(leading).isin(values) if are_few else F.lit(True)
+    if are_few and not others:
+        return lambda rows: rows.where(pushed)
     matching = lookup(wanted.distinct(), wanted.columns, spread_by, "left_semi")
-    return lambda rows: matching(rows).select(*rows.columns)
+    return lambda rows: matching(rows.where(pushed)).select(*rows.columns)

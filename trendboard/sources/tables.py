@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.operators.figures import usable_messages
 from trendboard.operators.reports import sum_per_day, usable_rows
+from trendboard.operators.trend import daily_trend
 from trendboard.schema import require_raw_reports
 
 
@@ -40,3 +41,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The log of delivered files, and their lines."""
     return read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_lines")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer ``raw_reports``, ``reports`` and ``trend`` to SQL. A filter on the country reaches the scan."""
+    reports = read_reports(spark, data_dir)
+    views = {"raw_reports": read_raw_reports(spark, data_dir), "reports": reports, "trend": daily_trend(reports)}
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)

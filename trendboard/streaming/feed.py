@@ -12,11 +12,20 @@ from trendboard.operators.figures import usable_messages
 from trendboard.operators.joins import key_filter
 from trendboard.operators.monitoring import active_spells, alert_changes, is_overdue, message_volume, signs_of_life
 from trendboard.schema import COUNTRY, DELETED, REPORT
+from trendboard.session import overridden
 from trendboard.storage.store import TableStore
 from trendboard.streaming.runner import start_into_store
 
 _CLOCK = "latest_sent_at"
 
+# Without a watermark state only grows, so it is kept on disk and not on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def maintain_revisions(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep a seeded store's ``figures``, and its ``trend`` and ``top_ten`` if it has them, up to date."""
@@ -77,4 +86,6 @@ def monitor_volume(updates: DataFrame, store: TableStore, interval: str | None =
     def refresh(windows: DataFrame) -> None:
         store.merge(tables.FEED_VOLUME, windows, ["window_start", "change_kind"])
 
-    return start_into_store(message_volume(updates), store, refresh, "update", interval)
+    # A query copies the session's settings when it starts.
+    with overridden(updates.sparkSession, _STATE_ON_DISK):
+        return start_into_store(message_volume(updates), store, refresh, "update", interval)
