@@ -4,29 +4,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendboard.functions.days import days_from
+from trendboard.functions.numbers import or_zero
 from trendboard.functions.parsing import parse_day
 from trendboard.operators.reports import is_unusable
 from trendboard.schema import DELETED
 
 BACKDATED_DAYS = 7
 SILENCE_HOURS = 72
+VOLUME_KEYS = ("window_start", "change_kind")
 
 
-def message_volume(updates: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
-    """Per sliding window and kind, the distinct messages and how many are unusable or back-dated."""
+def first_arrivals(updates: DataFrame) -> DataFrame:
+    """Each message of a stream once, in update mode, marked if it is ``unusable`` or ``backdated``.
+
+    ``dropDuplicates`` would shuffle all copies of a message to one task. An aggregate combines them
+    first, and a message is new as long as all its copies bear the time of one batch.
+    """
     unusable = is_unusable()
     backdated = ~unusable & (days_from(parse_day("date_rep"), F.to_date("sent_at")) > BACKDATED_DAYS)
     return (
-        updates.select("update_id", "sent_at", "change_kind", unusable.alias("unusable"), backdated.alias("backdated"))
-        .distinct()
-        .groupBy(F.window("sent_at", length, slide), "change_kind")
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("unusable").alias("n_unusable"),
-            F.count_if("backdated").alias("n_backdated"),
-        )
-        .select(F.col("window.start").alias("window_start"), "change_kind", "n_messages", "n_unusable", "n_backdated")
+        updates.withColumns({"unusable": unusable, "backdated": backdated, "batch_time": F.current_timestamp()})
+        .groupBy("update_id", "sent_at", "change_kind", "unusable", "backdated")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
+def message_volume(
+    messages: DataFrame, earlier_volume: DataFrame | None = None, length: str = "24 hours", slide: str = "6 hours"
+) -> DataFrame:
+    """The counts of the sliding windows and kinds that these messages fall into, earlier counts included."""
+    counts = {"n_messages": F.count("*"), "n_unusable": F.count_if("unusable"), "n_backdated": F.count_if("backdated")}
+    added = (
+        messages.groupBy(F.window("sent_at", length, slide), "change_kind")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .select(F.col("window.start").alias("window_start"), "change_kind", *counts)
     )
+    if earlier_volume is None:
+        return added
+    totals = ((added[name] + or_zero(earlier_volume[name])).alias(name) for name in counts)
+    return added.join(earlier_volume, list(VOLUME_KEYS), "left").select(*VOLUME_KEYS, *totals)
 
 
 def signs_of_life(updates: DataFrame) -> DataFrame:

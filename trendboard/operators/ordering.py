@@ -44,8 +44,14 @@ def with_positions(rows: DataFrame, groups: Sequence[str], order: Sequence[Colum
 
 
 def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group, ``group_size`` and one linearly interpolated quantile of ``value`` per named share."""
-    positioned = with_positions(rows.select(*groups, value).where(F.col(value).isNotNull()), groups, [value])
+    """Per group, ``group_size`` and one linearly interpolated quantile of ``value`` per named share.
+
+    The rows are numbered so that a crowd of equal values can be cut into slices too. They are stored
+    because the sort reads them twice.
+    """
+    values = rows.where(F.col(value).isNotNull()).select(*groups, value)
+    numbered = materialize(values.withColumn("row_no", F.monotonically_increasing_id()))
+    positioned = with_positions(numbered, groups, [value, "row_no"])
 
     def quantile(share: float) -> Column:
         target = 1 + share * (F.col("group_size") - 1)

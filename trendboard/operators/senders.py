@@ -9,6 +9,7 @@ from trendboard.functions.days import each_day
 from trendboard.functions.numbers import or_zero
 from trendboard.operators.figures import with_sender
 from trendboard.schema import SENDER
+from trendboard.session import shuffle_width
 
 # A theta sketch of 2**14 hashes takes 128 KB, counts exactly up to that many senders and has a
 # standard error of 0.8% beyond. Unlike HyperLogLog's, its estimate does not depend on the row order.
@@ -33,8 +34,10 @@ def distinct_senders(sketches: Column | str = "senders") -> Column:
 def active_senders(summaries: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """For every calendar day, its rows and the senders of the last so many days as ``senders_<span>d``."""
     age = F.col("age")
+    # With neighbouring days in one task, most sketches are united before they are shuffled.
     counted = (
-        summaries.withColumn("age", F.explode(F.lit(list(range(max(spans))))))
+        summaries.repartitionByRange(shuffle_width(summaries.sparkSession), F.trunc("day", "month"))
+        .withColumn("age", F.explode(F.lit(list(range(max(spans))))))
         .groupBy(F.date_add("day", age).alias("day"))
         .agg(
             F.sum(F.when(age == 0, F.col("n_rows"))).alias("n_rows"),

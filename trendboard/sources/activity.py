@@ -16,13 +16,16 @@ def count_per_day(rows: DataFrame, entity: str, time: str) -> DataFrame:
 def orders_per_nation(orders: DataFrame, customers: DataFrame, nations: DataFrame) -> DataFrame:
     """One report per nation name and order date.
 
-    Orders are counted per customer and day before the join, which leaves even the busiest customer
+    Orders are added up per day before each join, which leaves even the busiest customer or nation
     no more rows than the calendar has days.
     """
+    total = F.sum("cases").alias("cases")
     return (
         count_per_day(orders, "o_custkey", "o_orderdate")
         .join(customers, F.col("o_custkey") == F.col("c_custkey"))
+        .groupBy("c_nationkey", "date_rep")
+        .agg(total)
         .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
         .groupBy(F.col("n_name").alias("country"), "date_rep")
-        .agg(F.sum("cases").alias("cases"))
+        .agg(total)
     )

@@ -10,7 +10,15 @@ from trendboard.jobs import tables
 from trendboard.jobs.revisions import apply_messages, merge_figures
 from trendboard.operators.figures import usable_messages
 from trendboard.operators.joins import key_filter
-from trendboard.operators.monitoring import active_spells, alert_changes, is_overdue, message_volume, signs_of_life
+from trendboard.operators.monitoring import (
+    VOLUME_KEYS,
+    active_spells,
+    alert_changes,
+    first_arrivals,
+    is_overdue,
+    message_volume,
+    signs_of_life,
+)
 from trendboard.schema import COUNTRY, DELETED, REPORT
 from trendboard.session import overridden
 from trendboard.storage.store import TableStore
@@ -83,9 +91,10 @@ def monitor_silences(updates: DataFrame, store: TableStore, interval: str | None
 def monitor_volume(updates: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``feed_volume`` at the message counts per sliding window, rewriting the windows that grew."""
 
-    def refresh(windows: DataFrame) -> None:
-        store.merge(tables.FEED_VOLUME, windows, ["window_start", "change_kind"])
+    def refresh(messages: DataFrame) -> None:
+        earlier = store.read(tables.FEED_VOLUME) if tables.FEED_VOLUME in store else None
+        store.merge(tables.FEED_VOLUME, message_volume(messages, earlier), VOLUME_KEYS)
 
     # A query copies the session's settings when it starts.
     with overridden(updates.sparkSession, _STATE_ON_DISK):
-        return start_into_store(message_volume(updates), store, refresh, "update", interval)
+        return start_into_store(first_arrivals(updates), store, refresh, "update", interval)
