@@ -81,6 +81,20 @@ def test_the_second_of_two_writers_fails(store):
     assert rows_of(reopened(store).read("table")) == [(1, 10)]
 
 
+def test_commits_work_on_a_file_system_without_a_checked_rename(spark, store):
+    setting = "fs.AbstractFileSystem.file.impl"
+    conf = spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).getConf()
+    implementation, rival = conf.get(setting), reopened(store)
+    conf.set(setting, "")
+    try:
+        replace(store, [(1, 10)])
+        with pytest.raises(Exception, match="File already exists"):
+            replace(rival, [(2, 20)])
+    finally:
+        conf.set(setting, implementation)
+    assert rows_of(reopened(store).read("table")) == [(1, 10)]
+
+
 def test_misuse_of_a_store_is_reported(store):
     with pytest.raises(RuntimeError, match="transaction"):
         store.replace("table", store.spark.range(1))

@@ -2,7 +2,9 @@
 
 import json
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,8 @@ class Location:
         self._path = self._hadoop.Path(self.path)
         self._shared_files = files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         # Hadoop's checksums for local files would make a file unreadable once anyone else has edited it.
-        self._files = files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
+        has_checksums = is_instance_of(spark.sparkContext._gateway, files, "org.apache.hadoop.fs.ChecksumFileSystem")
+        self._files = files.getRawFileSystem() if has_checksums else files
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
@@ -45,28 +48,31 @@ class Location:
         return folder
 
     def read_json(self) -> dict:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def write_json(self, content: dict, replace: bool = False) -> None:
         """Write a draft and rename it into place, so that no reader meets half a file.
 
         Unless ``replace`` is set, the rename fails if the file exists.
         """
+        scheme = self._files.getUri().getScheme()
+        if not self._files.getConf().get(f"fs.AbstractFileSystem.{scheme}.impl"):
+            # Some object stores offer no such rename, but show a file only once it is complete anyway.
+            self._write(self._path, content, replace)
+            return
         draft = self._hadoop.Path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(content, indent=2).encode())
-        finally:
-            stream.close()
+        self._write(draft, content, False)
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
         context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(self._files.makeQualified(draft), self._files.makeQualified(self._path), options)
 
+    def _write(self, path, content: dict, replace: bool) -> None:
+        text = json.dumps(content, indent=2).encode()
+        with closing(self._files.create(path, replace)) as stream:
+            stream.write(text)
+
     def _matching(self, pattern: str):
         return self._files.globStatus(self._hadoop.Path(self._path, pattern)) or []
