@@ -6,14 +6,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, day, reports_of, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, day, reports_of, rows_of, statement_of
 from trendboard.functions.numbers import comparable
 from trendboard.operators.coverage import common_days, common_window, daily_coverage, on_common_days, report_ranges
 from trendboard.operators.gaps import fill_gaps, find_gaps
 from trendboard.operators.leagues import explain_places
 from trendboard.operators.ranking import as_lists, daily_lists, daily_ranking, lists_from_scores
+from trendboard.operators.reports import sum_per_day, usable_rows
 from trendboard.operators.trend import daily_trend, packed_scores, with_growth
 from trendboard.session import overridden
+from trendboard.sources.tables import read_raw_reports
 
 CASES = {"A": {1: 10, 2: 20, 5: 30}, "B": {2: 4, 3: 8, 4: 6, 5: 6, 6: 1}}
 
@@ -91,6 +93,13 @@ def test_empty_lists_and_averages_are_refused(reports, arguments):
         daily_lists(reports, **arguments)
 
 
+def test_lists_depend_neither_on_row_order_nor_on_session_settings(spark, odd_tables):
+    with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.sql.ansi.enabled": "false"}):
+        shuffled = read_raw_reports(spark, odd_tables).repartition(7, F.rand(2))
+        lists = daily_lists(sum_per_day(usable_rows(shuffled)))
+        assert_matches_sql(lists, statement_of("daily_top_ten"), odd_tables)
+
+
 def test_a_country_that_never_places_still_bounds_the_common_days(spark):
     reports = reports_of(spark, {"A": {number: 100 * number for number in range(1, 9)}, "Z": {3: 9, 4: 5, 5: 1}})
     assert rows_of(daily_lists(reports, k=1)) == [(day(3), ["A"]), (day(4), ["A"])]

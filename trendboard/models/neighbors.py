@@ -34,7 +34,7 @@ def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_r
     curves = curves.select("country", "curve").where(varies)
 
     # Copies of one curve tie, so k + 1 of them serve every search as well as all of them would.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("curve"), "curve").orderBy("country"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("curve")).orderBy("country"))
     few_copies = curves.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
     candidates, size = materialize_and_measure(few_copies, n_curves=F.count("*"), n_days=F.max(F.size("curve")))
     if size["n_curves"] < 2:
