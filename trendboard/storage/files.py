@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -47,6 +48,25 @@ class Location:
         self._shared_files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["Location"]:
+        """Make a uniquely named folder in this one, which is removed at the end of the ``with`` block."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of this folder's entries that match the glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._matching(pattern)]
+
+    def rename_entry(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder a name that is still free."""
+        source, target = (self._hadoop.Path(self._path, entry) for entry in (name, new_name))
+        if self._files.exists(target) or not self._shared_files.rename(source, target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def read_json(self) -> dict:
         with closing(self._files.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, _shared_root(spark)).new_temporary_folder(purpose).path
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """Make a new folder that every executor can reach and that lasts as long as the ``with`` block."""
+    return Location(spark, _shared_root(spark)).working_folder(purpose)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return a frame that reads it.
 
