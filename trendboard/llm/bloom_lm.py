@@ -133,7 +133,9 @@ class BloomLanguageModel:
         answers = meetings.applyInArrow(_answers, "block long, gram long, level byte")
 
         def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-            known, levels = pd.Index(found["gram"].to_numpy().view(np.uint64)), np.append(found["level"].to_numpy(), 0)
+            # A block that spans two batches has asked for some grams twice.
+            grams, firsts = np.unique(found["gram"].to_numpy().view(np.uint64), return_index=True)
+            known, levels = pd.Index(grams), np.append(found["level"].to_numpy()[firsts], 0)
             scores = judge(lambda keys: levels[known.get_indexer(keys)], block["text"].to_pylist())
             return pa.table({"row": block["row"], "score": scores})
 
