@@ -31,6 +31,12 @@ def test_evened_cases_are_never_negative_and_keep_the_total(spark):
     assert [cases for _, cases in rows_of(evened, "date_rep", "cases")] == [8, 0, 0, 10, 10, 10]
 
 
+def test_evening_keeps_every_range_whole(spark):
+    reports = reports_of(spark, {"Leading": {1: None, 3: 8}, "None": {1: None, 2: None}, "Trailing": {1: 8, 3: None}})
+    cases = [cases for _, _, cases in rows_of(evened_cases(reports), "country", "date_rep", "cases")]
+    assert cases == [None, 4, 4, None, None, 8, None, None]
+
+
 def test_spellings_of_a_country_are_added_up_under_the_most_used(spark):
     rows = [raw_row("Old", 1, 1, geo_id="X"), raw_row("New", 1, 2, geo_id="X")]
     rows += [raw_row("New", 2, 4), raw_row("B", 1, 8)]

@@ -39,10 +39,11 @@ def estimate_reproduction(
     interval_deviation: float = 2.9,
     credibility: float = 0.95,
 ) -> DataFrame:
-    """Per country and day from its third week's end: R, its credible interval and what it borrowed.
+    """For every day of each country's range: R, its credible interval and what it borrowed.
 
     ``prior_weight`` is the share of ``r_mean`` that stems from ``continent_r``; it is 1 in a week
-    without reports or without earlier cases.
+    without counts or without earlier cases, and until a country's third week ends, since before
+    then part of its infection pressure is unknown.
     """
     weights = serial_interval(interval_mean, interval_deviation)
     evidence = materialize(with_profile(_weekly_evidence(reports, weights), profiles).drop("population"))
@@ -76,18 +77,17 @@ def _weekly_evidence(reports: DataFrame, weights: list[float]) -> DataFrame:
         .select(
             "country",
             F.col("date_rep").alias("day"),
-            F.count(pressure).over(week).alias("n_days"),
+            F.count(cases + pressure).over(week).alias("n_days"),
             F.count_if(~F.col("is_filled")).over(week).alias("n_reports"),
             F.sum(ratio(cases * cases, pressure)).over(week).alias("squares"),
             F.sum(F.when(pressure > 0, cases)).over(week).alias("cases"),
             F.sum(pressure).over(week).alias("pressure"),
         )
-        .where(F.col("n_days") == WINDOW_DAYS)
     )
     # Pearson's statistic per degree of freedom: 1 for Poisson counts, far more after a backlog dump.
     dispersion = F.greatest((ratio(F.col("squares") * pressure, cases) - cases) / (WINDOW_DAYS - 1), F.lit(1))
-    worth = F.col("n_reports") / WINDOW_DAYS / dispersion
-    return weeks.select("country", "day", (worth * or_zero(cases)).alias("cases"), (worth * pressure).alias("pressure"))
+    worth = F.when(F.col("n_days") == WINDOW_DAYS, F.col("n_reports") / WINDOW_DAYS / dispersion)
+    return weeks.select("country", "day", *(or_zero(worth * F.col(name)).alias(name) for name in ("cases", "pressure")))
 
 
 def _continent_priors(evidence: DataFrame) -> DataFrame:

@@ -81,9 +81,15 @@ def absorb_recounts(reports: DataFrame) -> DataFrame:
 
 
 def evened_cases(reports: DataFrame) -> DataFrame:
-    """Daily cases that are never negative and add up to what was reported: recounts absorbed, gaps spread evenly."""
-    absorbed = absorb_recounts(reports.where(F.col("cases").isNotNull()))
-    return fill_gaps(absorbed.withColumn("cases", F.col("adjusted_cases")), conserve_total=True)
+    """Daily cases that are never negative and add up to what was reported: recounts absorbed, gaps spread evenly.
+
+    A report without a count is treated as a gap, unless it begins or ends the country's range. The range thus stays
+    whole, and its days that no count covers are null.
+    """
+    day, series, is_counted = F.col("date_rep"), Window.partitionBy("country"), F.col("cases").isNotNull()
+    marked = reports.withColumn("is_end", (day == F.min(day).over(series)) | (day == F.max(day).over(series)))
+    absorbed = absorb_recounts(marked.where(is_counted | F.col("is_end")))
+    return fill_gaps(absorbed.withColumn("cases", F.when(is_counted, F.col("adjusted_cases"))), conserve_total=True)
 
 
 def partly_reported_days(rows: DataFrame) -> DataFrame:

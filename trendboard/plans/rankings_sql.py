@@ -60,11 +60,14 @@ LEFT JOIN trend week_before ON week_before.country = ranked.country AND week_bef
 
 REPORTS_WITHOUT_RECOUNTS = f"""
 WITH totals AS (
-    SELECT *, sum(cases) OVER (PARTITION BY country ORDER BY date_rep) AS total
-    FROM ({NORMALIZED_REPORTS}) WHERE cases IS NOT NULL
+    SELECT *, sum(coalesce(cases, 0)) OVER (PARTITION BY country ORDER BY date_rep) AS total
+    FROM ({NORMALIZED_REPORTS}) JOIN ({REPORT_DATE_RANGE}) USING (country)
+    WHERE cases IS NOT NULL OR date_rep IN (first_day, last_day)
 ),
 kept AS (SELECT *, greatest(min(total) OVER (PARTITION BY country ORDER BY date_rep DESC), 0) AS lasting FROM totals)
-SELECT country, date_rep, lasting - lag(lasting, 1, 0) OVER (PARTITION BY country ORDER BY date_rep) AS cases FROM kept
+SELECT country, date_rep,
+    if(cases IS NULL, NULL, lasting - lag(lasting, 1, 0) OVER (PARTITION BY country ORDER BY date_rep)) AS cases
+FROM kept
 """
 
 EVENED_TOP_TEN = lists_of(evenly_filled_of(REPORTS_WITHOUT_RECOUNTS))
