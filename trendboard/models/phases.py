@@ -1,16 +1,21 @@
 """Cutting each curve into phases of steady exponential growth or decline."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import at_least_zero
-from trendboard.operators.series import pack_series, side_by_side
+from trendboard.operators.series import pack_filled, side_by_side
 
 # A start is given up once it cannot gain this share of a phase's penalty. That costs at most the same
 # share of the total, and keeps long flat stretches from taking quadratic time.
 _PRUNING_SLACK = 1e-3
+# Inside a constant stretch, each cut tried lies this many times further from the stretch's edge than the last. That is
+# every day for the first 200, and a few thousand in all for a gap of millennia, such as a mistyped year leaves.
+_CUT_SPACING = 1.005
 
 
 def growth_phases(trend: DataFrame, min_days: int = 14, penalty: float = 1.0) -> DataFrame:
@@ -24,13 +29,13 @@ def growth_phases(trend: DataFrame, min_days: int = 14, penalty: float = 1.0) ->
     def split(series: pd.Series) -> pd.Series:
         results = [None] * len(series)
         for positions, lengths, values in side_by_side(series):
-            starts = _best_starts(np.nan_to_num(values), min_days, penalty)
+            starts = _best_starts(np.nan_to_num(values), lengths, min_days, penalty)
             for position, length, curve, start_by_end in zip(positions, lengths, values.T, starts.T):
                 results[position] = _trace_back(curve[:length], start_by_end)
         return pd.Series(results)
 
-    packed = pack_series(trend.withColumn("log_average", F.log1p(at_least_zero("mov_average"))), "log_average")
-    phases = packed.select("country", F.col("date_rep")[0].alias("origin"), F.inline(split("log_average")))
+    packed = pack_filled(trend.withColumn("log_average", F.log1p(at_least_zero("mov_average"))), "log_average")
+    phases = packed.select("country", F.col("first_day").alias("origin"), F.inline(split("log_average")))
     return phases.select(
         "country",
         F.date_add("origin", "first").alias("start_day"),
@@ -39,7 +44,7 @@ def growth_phases(trend: DataFrame, min_days: int = 14, penalty: float = 1.0) ->
     )
 
 
-def _best_starts(values: np.ndarray, min_days: int, penalty: float) -> np.ndarray:
+def _best_starts(values: np.ndarray, lengths: np.ndarray, min_days: int, penalty: float) -> np.ndarray:
     """For every prefix of every series (a column), where the last phase of its best split starts.
 
     This is optimal partitioning with the pruning of Killick, Fearnhead and Eckley (2012). The sum of
@@ -52,10 +57,11 @@ def _best_starts(values: np.ndarray, min_days: int, penalty: float) -> np.ndarra
     costs = np.zeros((n_days + 1, n_series))
     best_starts = np.zeros((n_days + 1, n_series), dtype=np.int64)
     open_until = np.full(n_days + 1, n_days + 1)
-    starts = np.array([0])
-    for end in range(min_days, n_days + 1):
-        if end >= 2 * min_days:
-            starts = np.append(starts[open_until[starts] > end], end - min_days)
+    cuts = np.union1d(_possible_cuts(values), lengths)
+    cuts, starts, n_opened = cuts[cuts >= min_days], np.array([0]), 0
+    for end in cuts:
+        n_ripe = np.searchsorted(cuts, end - min_days, "right")
+        starts, n_opened = np.append(starts[open_until[starts] > end], cuts[n_opened:n_ripe]), n_ripe
         days = (end - starts)[:, None].astype(float)
         total = sums[end] - sums[starts]
         tilt = moments[end] - moments[starts] - total * ((starts + end - 1) / 2)[:, None]
@@ -67,6 +73,20 @@ def _best_starts(values: np.ndarray, min_days: int, penalty: float) -> np.ndarra
     return best_starts
 
 
+def _possible_cuts(values: np.ndarray) -> np.ndarray:
+    """The days on which a phase may start: all near a change of any series, and ever fewer far from one."""
+    has_changed = (values[1:] != values[:-1]).any(axis=1)
+    changes = np.flatnonzero(np.concatenate([[True], has_changed, [True]]))
+    n_steps = math.ceil(math.log(len(values), _CUT_SPACING))
+    steps = np.unique(np.ceil(_CUT_SPACING ** np.arange(n_steps)).astype(np.int64))
+    cuts = [changes]
+    for stretch in np.flatnonzero(np.diff(changes) > 1):
+        first, end = changes[stretch : stretch + 2]
+        inwards = steps[2 * steps <= end - first]
+        cuts += [first + inwards, end - inwards]
+    return np.concatenate(cuts)
+
+
 def _trace_back(curve: np.ndarray, start_by_end: np.ndarray) -> list[dict]:
     phases, end = [], len(curve)
     while end > 0:

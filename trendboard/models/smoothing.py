@@ -1,12 +1,14 @@
 """Holt's exponential smoothing, which follows a turn sooner than a seven-day average does."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import denoised
-from trendboard.operators.series import pack_series, side_by_side, unpack_series
+from trendboard.operators.series import pack_filled, side_by_side
 
 
 def smooth_cases(filled: DataFrame, level_weight: float = 0.3, slope_weight: float = 0.1) -> DataFrame:
@@ -24,19 +26,43 @@ def smooth_cases(filled: DataFrame, level_weight: float = 0.3, slope_weight: flo
                 results[position] = (level[:length], slope[:length])
         return pd.DataFrame(results, columns=["level", "slope"])
 
-    packed = pack_series(filled, "cases").select("country", "date_rep", smooth("cases").alias("smoothed"))
-    days = unpack_series(packed.select("country", "date_rep", "smoothed.*"), "level", "slope")
-    return days.withColumns({name: denoised(F.nanvl(name, F.lit(None))) for name in ("level", "slope")})
-
-
-def _holt(cases: np.ndarray, level_weight: float, slope_weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Step through a matrix of days by series. A day without a count (NaN) just follows the slope."""
-    levels, slopes = np.empty_like(cases), np.empty_like(cases)
-    level = slope = np.full(cases.shape[1], np.nan)
-    for day, today in enumerate(cases):
-        started, expected = ~np.isnan(level), level + slope
-        moved = np.where(np.isnan(today), expected, level_weight * today + (1 - level_weight) * expected)
-        slope = np.where(started, slope_weight * (moved - level) + (1 - slope_weight) * slope, 0 * today)
-        level = np.where(started, moved, today)
-        levels[day], slopes[day] = level, slope
-    return levels, slopes
+    packed = pack_filled(filled, "cases").select("country", "first_day", smooth("cases").alias("smoothed"))
+    days = packed.select("*", F.posexplode("smoothed.level").alias("day_no", "level"))
+    values = {"level": F.col("level"), "slope": F.get("smoothed.slope", "day_no")}
+    cleaned = (denoised(F.nanvl(value, F.lit(None))).alias(name) for name, value in values.items())
+    return days.select("country", F.date_add("first_day", "day_no").alias("date_rep"), *cleaned)
+
+
+def _holt(cases: np.ndarray, level_weight: float, slope_weight: float) -> np.ndarray:
+    """The levels and the slopes of a matrix of days by series, in about 3 * sqrt(days) steps.
+
+    The days are cut into blocks that are smoothed side by side. A block's end is an affine function of its start,
+    so three trial starts tell how to chain the blocks, and a second pass from the true starts gives the result.
+    """
+    n_days, n_series = cases.shape
+    has_begun = np.logical_or.accumulate(~np.isnan(cases))
+    first_counts = has_begun.argmax(axis=0), np.arange(n_series)
+    side = math.isqrt(n_days) + 1
+    padded = np.full((side * side, n_series), np.nan)
+    padded[:n_days], padded[first_counts] = cases, np.nan
+    blocks = padded.reshape(side, side, n_series).swapaxes(0, 1)
+
+    def step(state: np.ndarray, today: np.ndarray) -> np.ndarray:
+        expected = state[0] + state[1]
+        correction = level_weight * np.nan_to_num(today - expected)
+        return np.stack([expected + correction, state[1] + slope_weight * correction])
+
+    # The first trial starts from nothing and sees the counts; the others start from a unit level or slope and see 0.
+    trials, sees_counts = np.zeros((2, 3, side, n_series)), np.array([1.0, 0.0, 0.0])[:, None, None]
+    trials[0, 1] = trials[1, 2] = 1
+    for today in blocks:
+        trials = step(trials, today * sees_counts)
+    state = np.zeros((2, side, n_series))
+    state[0, 0] = np.nan_to_num(cases[first_counts])
+    for block in range(side - 1):
+        state[:, block + 1] = trials[:, 0, block] + (trials[:, 1:, block] * state[:, block]).sum(axis=1)
+
+    smoothed = np.empty((2, side, side, n_series))
+    for day, today in enumerate(blocks):
+        smoothed[:, :, day] = state = step(state, today)
+    return np.where(has_begun, smoothed.reshape(2, -1, n_series)[:, :n_days], np.nan)

@@ -10,6 +10,9 @@ from trendboard.functions.numbers import NOISE, comparable, denoised
 from trendboard.operators.ordering import exact_quantiles
 from trendboard.operators.series import pack_series
 from trendboard.operators.totals import running_total
+from trendboard.session import shuffle_width
+
+DAYS_PER_BLOCK = 4096
 
 
 def weekly_growth_rates(trend: DataFrame, min_points: int = 10) -> DataFrame:
@@ -81,11 +84,17 @@ def find_peaks(trend: DataFrame, reach_days: int = 28) -> DataFrame:
 def best_death_lags(averages: DataFrame, max_lag: int = 28, min_pairs: int = 60) -> DataFrame:
     """Per country, the delay at which ``deaths_avg_7`` correlates best with ``cases_avg_7``.
 
-    The pairs of days are generated and aggregated where the series lies, so none of them is shuffled.
+    Series travel as arrays of bounded length, so a very long one is spread over the cluster. The pairs of days
+    are generated and aggregated where those lie, and none of them is shuffled.
     """
+    starts = F.explode(F.sequence(F.lit(1), F.size("cases_avg_7"), F.lit(DAYS_PER_BLOCK)))
+    sizes = {"cases_avg_7": DAYS_PER_BLOCK, "deaths_avg_7": DAYS_PER_BLOCK + max_lag}
     later_deaths = F.get("deaths_avg_7", F.col("day_no") + F.col("lag_days"))
     pairs = (
         pack_series(averages, "cases_avg_7", "deaths_avg_7")
+        .withColumn("start", starts)
+        .select("country", "start", *(F.slice(name, F.col("start"), size).alias(name) for name, size in sizes.items()))
+        .repartition(shuffle_width(averages.sparkSession), "country", "start")
         .withColumn("lag_days", F.explode(F.lit(list(range(max_lag + 1)))))
         .select("country", "lag_days", "deaths_avg_7", F.posexplode("cases_avg_7").alias("day_no", "cases"))
         .select("country", "lag_days", "cases", later_deaths.alias("deaths"))
