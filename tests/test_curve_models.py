@@ -1,5 +1,6 @@
 """Models of single curves and of curve shapes, against direct computations."""
 
+import logging
 import math
 from functools import cache
 from unittest import mock
@@ -8,12 +9,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import REPORT_SCHEMA, day, rows_of
+from tests.support import REPORT_SCHEMA, assert_query_matches_sql, day, rows_of
 from trendboard.models import neighbors
 from trendboard.models.phases import growth_phases
 from trendboard.models.reproduction import estimate_reproduction, serial_interval
 from trendboard.models.shapes import cluster_shapes, curve_shapes, principal_patterns
+from trendboard.models.smoothing import smooth_cases
+from trendboard.operators import growth
 from trendboard.plans.catalog import QUERIES
+from trendboard.storage.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -93,22 +97,26 @@ def test_back_projection_equals_the_iteration_written_as_matrices(spark, odd_tab
 
 
 def test_reproduction_number_recovers_a_known_value_and_leans_on_the_continent(spark):
-    growth = 0.04
-    true_r = 1 / sum(weight * math.exp(-growth * lag) for lag, weight in enumerate(serial_interval(4.7, 2.9), 1))
+    daily_growth = 0.04
+    true_r = 1 / sum(weight * math.exp(-daily_growth * lag) for lag, weight in enumerate(serial_interval(4.7, 2.9), 1))
     chance = np.random.default_rng(5)
     sizes = {f"Large {number}": 2000 for number in range(12)} | {"Tiny": 0.5}
     rows = [
-        (name, day(number), float(chance.poisson(size * math.exp(growth * number))))
+        (name, day(number), float(chance.poisson(size * math.exp(daily_growth * number))))
         for name, size in sizes.items()
         for number in range(1, 61)
     ]
     rows += [("Silent", day(1), 5.0), ("Silent", day(60), 500.0), ("Apart", day(1), 0.0), ("Apart", day(60), -4.0)]
-    members = [(name, "North", None) for name in [*sizes, "Silent"]] + [("Apart", None, None)]
+    rows += [("Brief", day(31), 5.0), ("Brief", day(40), 9.0), ("Uncounted", day(31), None), ("Uncounted", day(40), None)]
+    members = [(name, "North", None) for name in [*sizes, "Silent", "Brief", "Uncounted"]] + [("Apart", None, None)]
     profiles = spark.createDataFrame(members, "country string, continent string, population bigint")
     found = estimate_reproduction(spark.createDataFrame(rows, REPORT_SCHEMA), profiles).toPandas()
 
-    assert len(found) == 15 * 40 and found.notna().all(axis=None)
+    assert len(found) == 15 * 60 + 2 * 10 and found.notna().all(axis=None)
     assert ((0 <= found["r_lower"]) & (found["r_lower"] < found["r_mean"]) & (found["r_mean"] < found["r_upper"])).all()
+    assert (found[found["day"] < day(21)]["prior_weight"] == 1).all()
+    assert (found[found["country"].isin(["Brief", "Uncounted"])]["prior_weight"] == 1).all()
+    found = found[found["day"] >= day(21)]
     large, tiny, silent = (found[found["country"].str.startswith(name)] for name in ("Large", "Tiny", "Silent"))
     assert large["r_mean"].to_numpy() == pytest.approx(true_r, rel=0.03)
     assert ((large["r_lower"] < true_r) & (true_r < large["r_upper"])).mean() > 0.9
@@ -141,10 +149,40 @@ def test_neighbors_among_pure_noise_and_a_crowd_of_copies(spark, n_noisy, n_copi
     values = np.vstack([chance.random((n_noisy, 40)), np.tile(chance.random(40), (n_copies, 1)), np.ones((1, 40))])
     curves = pd.DataFrame(values, index=[f"C{number:03d}" for number in range(len(values))])
     frame = spark.createDataFrame(zip(curves.index, values.tolist()), "country string, curve array<double>")
-    with mock.patch.object(neighbors, "TILE_SIZE", 24):
+    with mock.patch.object(neighbors, "LEAF_SIZE", 24):
         assert_good_neighbors(neighbors.nearest_curves(frame).toPandas(), curves)
 
 
+def test_sixteen_times_the_curves_need_at_most_twice_the_comparisons_each(spark, caplog):
+    def comparisons_per_curve(n_curves: int) -> int:
+        peaks, widths, echoes = np.random.default_rng(7).random((3, n_curves, 1))
+        days = np.linspace(0, 1, 40)
+        values = np.exp(-(((days - peaks) / (0.05 + widths / 5)) ** 2)) + echoes * np.sin(9 * days) / 2
+        curves = pd.DataFrame({"country": map(str, range(n_curves)), "curve": values.tolist()})
+        with caplog.at_level(logging.INFO, neighbors.__name__):
+            neighbors.nearest_curves(materialize(spark.createDataFrame(curves)))
+        return [record for record in caplog.records if record.name == neighbors.__name__][-1].args[0]
+
+    assert comparisons_per_curve(16_000) <= 2 * comparisons_per_curve(1000) < 2000
+
+
+def test_a_series_of_centuries_is_smoothed_like_a_short_one(spark):
+    counts = [None, 5.0, *(None if step % 11 == 0 else float(step % 97) for step in range(60_000))]
+    filled = spark.createDataFrame([("A", day(number), count) for number, count in enumerate(counts)], REPORT_SCHEMA)
+    expected = [(5.0, 0.0)]
+    for count in counts[2:]:
+        level, slope = expected[-1]
+        moved = level + slope if count is None else 0.3 * count + 0.7 * (level + slope)
+        expected.append((moved, 0.1 * (moved - level) + 0.9 * slope))
+    found = smooth_cases(filled).toPandas().sort_values("date_rep")[["level", "slope"]].to_numpy()
+    assert np.isnan(found[0]).all() and np.allclose(found[1:], expected, rtol=0, atol=1e-9)
+
+
+def test_lags_are_the_same_when_a_series_is_cut_into_blocks(spark, odd_tables):
+    with mock.patch.object(growth, "DAYS_PER_BLOCK", 17):
+        assert_query_matches_sql(spark, "case_death_lag", odd_tables)
+
+
 def test_clusters_are_tight_and_their_distances_true(spark, samples, shapes):
     found = QUERIES["curve_shape_clusters"](spark, str(samples / "sf0.01")).toPandas().set_index("country")
     assert sorted(found.index) == sorted(shapes.index) and set(found["cluster"]) == set(range(6))

@@ -1,182 +1,169 @@
 """Finding the countries whose curves ran most alike, without comparing every pair.
 
-Standardised curves are filed in about sqrt(n) cells, each around a pivot curve, and every curve is
-compared with all curves in the cells nearest to it. How many cells that takes is measured, not assumed:
-a sample of curves is first searched exhaustively. Crowded cells are cut into tiles of bounded size.
+Each curve is reduced to a short sketch, its projection on the main directions of all curves. A tree sorts the
+sketches by their sides of 62 random planes, level by level, and is cut into leaves of bounded size; so there are as
+many leaves as the curves need, and no task or process holds a tree. Sketches are compared within each leaf, and only
+a curve's few best candidates are correlated in full. Trees are added until a sample of curves, searched
+exhaustively, shows that they suffice.
 """
 
+import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import comparable
-from trendboard.storage.scratch import materialize, materialize_and_measure
+from trendboard.operators.joins import lookup_join
+from trendboard.operators.ordering import with_positions
+from trendboard.storage.scratch import materialize
 
-MAX_PIVOT_BYTES = 64 * 1024 * 1024
-SAMPLE_SIZE = 256
-BLOCK_SIZE = 256
-TILE_SIZE = 2048
+LEAF_SIZE = 128
+FIRST_TREES = 4
+# The sample only steers the search: it supplies the directions and measures the share of good results.
+SAMPLE_SIZE = 512
+SKETCHED_VARIANCE = 0.995
 
+_LEVELS = 62
+_PAIRS = "country string, neighbor string, correlation double"
 
-def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_rate: float = 0.98) -> DataFrame:
+log = logging.getLogger(__name__)
+
+
+def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_rate: float = 0.97) -> DataFrame:
     """For each curve that is not constant, the ``k`` others with the highest Pearson ``correlation``.
 
-    Correlations are exact. The search is widened until, in the sample, ``hit_rate`` of the places are
-    filled within ``tolerance`` of the best possible correlation. ``curves`` is read several times.
+    Correlations are exact. The trees and the candidates are doubled until, in the sample, ``hit_rate`` of the
+    places are filled within ``tolerance`` of the best possible correlation. ``curves`` is read several times.
     """
-    spark = curves.sparkSession
     varies = comparable(F.array_min("curve")) < comparable(F.array_max("curve"))
     curves = curves.select("country", "curve").where(varies)
-
-    # Copies of one curve tie, so k + 1 of them serve every search as well as all of them would.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("curve")).orderBy("country"))
-    few_copies = curves.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
-    candidates, size = materialize_and_measure(few_copies, n_curves=F.count("*"), n_days=F.max(F.size("curve")))
-    if size["n_curves"] < 2:
-        return spark.createDataFrame([], "country string, rank bigint, neighbor string, correlation double")
-
-    n_cells = max(k + 1, min(math.isqrt(size["n_curves"]), MAX_PIVOT_BYTES // (8 * size["n_days"])))
-    pivots = spark.sparkContext.broadcast(_draw(candidates, size["n_curves"], n_cells, "pivots"))
-    sample = _draw(curves, curves.count(), SAMPLE_SIZE, "sample")
-    n_probes = _probes_needed(candidates, pivots, sample, k, tolerance, hit_rate)
-
-    best_first = Window.partitionBy("country").orderBy(F.desc("correlation"), "neighbor")
-    return (
-        _search_cells(curves, candidates, pivots, n_probes, k)
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("country", F.col("rank").cast("long"), "neighbor", "correlation")
-    )
-
-
-def _standardised(curves: pd.Series | list) -> np.ndarray:
+    n_curves = curves.count()
+    if n_curves < 2:
+        return _best(curves.sparkSession.createDataFrame([], _PAIRS), k)
+
+    names, sample = _draw(curves, n_curves)
+    ideal = _best(curves.mapInPandas(partial(_search_all, names, sample, k), _PAIRS), k)
+    ideal = F.broadcast(materialize(ideal.select("country", "rank", F.col("correlation").alias("ideal"))))
+    centre, directions = _main_directions(sample)
+    sketch = F.pandas_udf(lambda values: _sketches(centre, directions, values), "array<float>")
+    sketches = materialize(curves.select("country", sketch("curve").alias("sketch")))
+
+    trees, leaf_size, candidates = range(FIRST_TREES), max(LEAF_SIZE, 2 * k + 2), None
+    while True:
+        n_candidates = 2 * k * trees.stop // FIRST_TREES
+        leaves = _in_leaves(sketches, (sample - centre) @ directions, trees, math.ceil(n_curves / leaf_size))
+        met = _best_in_leaves(leaves, n_candidates)
+        candidates = materialize(_best(met.union(candidates) if candidates else met, n_candidates).drop("rank"))
+        found = materialize(_best(_correlated(candidates, curves), k))
+        is_hit = F.col("correlation") >= F.col("ideal") - tolerance
+        reached = found.join(ideal, ["country", "rank"]).agg(F.avg(is_hit.cast("int"))).first()[0]
+        log.info("%d comparisons per curve, of %d, fill %.3f of the places", trees.stop * leaf_size, n_curves, reached)
+        if reached >= hit_rate:
+            return found
+        trees = range(trees.stop, 2 * trees.stop)
+
+
+def _standardised(curves: pd.Series) -> np.ndarray:
     """Rows of mean 0 and length 1, whose products are the curves' correlations."""
     matrix = np.stack(curves)
     centred = matrix - matrix.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
-def _correlations(names: pd.Series, vectors: np.ndarray, other_names: pd.Series, others: np.ndarray) -> np.ndarray:
-    """The matrix of correlations, with minus infinity where a curve meets itself."""
-    matrix = np.clip(vectors @ others.T, -1, 1)
-    itself = pd.Index(other_names).get_indexer(names)
+def _draw(curves: DataFrame, n_curves: int) -> tuple[pd.Series, np.ndarray]:
+    """Up to ``SAMPLE_SIZE`` curves, chosen by a hash of their names so that every run draws the same."""
+    lot = F.pmod(F.xxhash64("country"), F.lit(n_curves))
+    drawn = curves.where(lot < 2 * SAMPLE_SIZE).orderBy(lot, "country").limit(SAMPLE_SIZE).toArrow().to_pandas()
+    return drawn["country"], _standardised(drawn["curve"])
+
+
+def _main_directions(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean curve, and as columns the fewest directions that hold ``SKETCHED_VARIANCE`` of the spread."""
+    centre = sample.mean(axis=0)
+    _, spreads, directions = np.linalg.svd(sample - centre, full_matrices=False)
+    held = np.cumsum(spreads**2)
+    return centre, directions[: np.searchsorted(held, SKETCHED_VARIANCE * held[-1]) + 1].T
+
+
+def _sketches(centre: np.ndarray, directions: np.ndarray, curves: pd.Series) -> pd.Series:
+    """Each curve's coordinates along the directions, and last the squared length of what they miss."""
+    offsets = _standardised(curves) - centre
+    coordinates = offsets @ directions
+    missed = (offsets**2).sum(axis=1) - (coordinates**2).sum(axis=1)
+    return pd.Series(list(np.column_stack([coordinates, missed]).astype(np.float32)))
+
+
+def _in_leaves(sketches: DataFrame, sample: np.ndarray, trees: range, n_leaves: int) -> GroupedData:
+    """The sketches grouped by ``tree`` and ``leaf``. Equal ones are spread at random, so no leaf is crowded."""
+    random, n_planes = np.random.default_rng(trees.start), len(trees) * _LEVELS
+    normals = sample.T @ random.standard_normal((len(sample), n_planes))
+    # Each plane passes through a sampled curve, so that dense regions are divided more finely.
+    offsets = (sample @ normals)[random.integers(len(sample), size=n_planes), np.arange(n_planes)]
+
+    @F.pandas_udf("array<bigint>")
+    def paths(values: pd.Series) -> pd.Series:
+        coordinates, place_values = np.stack(values)[:, :-1], 1 << np.arange(_LEVELS)
+        sides = (coordinates @ normals[:, own] > offsets[own] for own in np.split(np.arange(n_planes), len(trees)))
+        return pd.Series(list(np.column_stack([is_above @ place_values for is_above in sides])))
+
+    filed = sketches.select("*", F.posexplode(paths("sketch")).alias("tree", "path"))
+    ordered = with_positions(filed, ["tree"], ["path", F.xxhash64("country", F.col("tree") + trees.start)])
+    leaf = F.floor((F.col("position") - 1) * n_leaves / F.col("group_size"))
+    return ordered.select("country", "sketch", "tree", leaf.alias("leaf")).groupBy("tree", "leaf")
+
+
+def _best_in_leaves(leaves: GroupedData, n_best: int) -> DataFrame:
+    """Each curve's best partners in each of its leaves, with the correlations that the sketches suggest."""
+
+    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+        sketches = np.stack(leaf["sketch"]).astype(float)
+        coordinates = sketches[:, :-1]
+        squares = (coordinates**2).sum(axis=1) + sketches[:, -1]
+        estimates = 1 + coordinates @ coordinates.T - (squares[:, None] + squares) / 2
+        return _strongest(leaf["country"], leaf["country"], estimates, n_best)
+
+    return leaves.applyInPandas(search, _PAIRS)
+
+
+def _search_all(
+    names: pd.Series, sample: np.ndarray, k: int, batches: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield _strongest(names, batch["country"], sample @ _standardised(batch["curve"]).T, k)
+
+
+def _strongest(names: pd.Series, others: pd.Series, matrix: np.ndarray, n_best: int) -> pd.DataFrame:
+    """The largest entries of each row as pairs, except where a curve meets itself."""
+    itself = pd.Index(others).get_indexer(names)
     matrix[itself >= 0, itself[itself >= 0]] = -np.inf
-    return matrix
-
-
-def _in_blocks(vectors: np.ndarray) -> list[np.ndarray]:
-    """Cut a batch of curves into blocks whose products with all pivots fit in memory."""
-    return np.array_split(vectors, math.ceil(len(vectors) / BLOCK_SIZE))
-
-
-def _nearest_cells(pivots: Broadcast, vectors: np.ndarray, n_cells: int) -> np.ndarray:
-    """For each curve, so many cells from the nearest on."""
-    _, pivot_vectors = pivots.value
-    orders = (np.argsort(-block @ pivot_vectors.T, axis=1, kind="stable") for block in _in_blocks(vectors))
-    return np.vstack([order[:, :n_cells].astype(np.int32) for order in orders])
-
-
-def _home_cells(pivots: Broadcast, names: pd.Series, vectors: np.ndarray) -> np.ndarray:
-    """The cell in which each curve is filed. A pivot stays in its own, so that none is empty."""
-    pivot_names, pivot_vectors = pivots.value
-    own = pd.Index(pivot_names).get_indexer(names)
-    nearest = np.concatenate([(block @ pivot_vectors.T).argmax(axis=1) for block in _in_blocks(vectors)])
-    return np.where(own >= 0, own, nearest)
-
-
-def _draw(curves: DataFrame, n_curves: int, wanted: int, seed: str) -> tuple[pd.Series, np.ndarray]:
-    """Up to ``wanted`` curves, chosen by a hash of their names so that every run draws the same."""
-    lot = F.pmod(F.xxhash64("country", F.lit(seed)), F.lit(n_curves))
-    rows = curves.where(lot < 2 * wanted + 100).orderBy(lot, "country").limit(wanted).collect()
-    return pd.Series([row.country for row in rows]), _standardised([row.curve for row in rows])
-
-
-def _probes_needed(
-    candidates: DataFrame,
-    pivots: Broadcast,
-    sample: tuple[pd.Series, np.ndarray],
-    k: int,
-    tolerance: float,
-    hit_rate: float,
-) -> int:
-    """The fewest cells, among k + 1 and its doublings, that serve the sample well enough."""
-    n_cells = len(pivots.value[0])
-    options = [(k + 1) * 2**step for step in range(n_cells.bit_length()) if (k + 1) * 2**step < n_cells]
-    options.append(n_cells)
-    names, vectors = sample
-
-    def best_per_option(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place_of_cell = _nearest_cells(pivots, vectors, n_cells).argsort(axis=1)
-        best = np.full((len(options), len(names), k), -np.inf)
-        for batch in batches:
-            others = _standardised(batch["curve"])
-            correlations = _correlations(names, vectors, batch["country"], others)
-            places = place_of_cell[:, _home_cells(pivots, batch["country"], others)]
-            for index, n_probes in enumerate(options):
-                seen = np.hstack([best[index], np.where(places < n_probes, correlations, -np.inf)])
-                best[index] = np.partition(seen, -k, axis=1)[:, -k:]
-        option, query, _ = np.indices(best.shape).reshape(3, -1)
-        yield pd.DataFrame({"option": option, "query": query, "correlation": best.ravel()})
-
-    place = F.row_number().over(Window.partitionBy("option", "query").orderBy(F.desc("correlation")))
-    partial = candidates.mapInPandas(best_per_option, "option int, query int, correlation double")
-    rows = partial.withColumn("place", place).where(F.col("place") <= k).drop("place").collect()
-    found = np.array([row.correlation for row in sorted(rows)]).reshape(len(options), -1)
-    hit_rates = (found >= found[-1] - tolerance).mean(axis=1)
-    return options[int(np.argmax(hit_rates >= hit_rate))]
-
-
-def _search_cells(curves: DataFrame, candidates: DataFrame, pivots: Broadcast, n_probes: int, k: int) -> DataFrame:
-    """For each curve, the ``k`` best candidates of every tile in its ``n_probes`` nearest cells."""
-
-    @F.pandas_udf("int")
-    def home_cell(names: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series(_home_cells(pivots, names, _standardised(values)))
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(values: pd.Series) -> pd.Series:
-        return pd.Series(list(_nearest_cells(pivots, _standardised(values), n_probes)))
-
-    def search_tile(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        matrix = _correlations(
-            queries["country"], _standardised(queries["curve"]), members["country"], _standardised(members["curve"])
-        )
-        n_best = min(k, len(members))
-        best = np.argpartition(matrix, -n_best, axis=1)[:, -n_best:]
-        found = pd.DataFrame(
-            {
-                "country": queries["country"].to_numpy().repeat(n_best),
-                "neighbor": members["country"].to_numpy()[best].ravel(),
-                "correlation": np.take_along_axis(matrix, best, axis=1).ravel(),
-            }
-        )
-        return found[found["correlation"] > -np.inf]
-
-    members = materialize(candidates.withColumn("cell", home_cell("country", "curve")))
-    queries = materialize(curves.withColumn("cell", nearest_cells("curve"))).withColumn("cell", F.explode("cell"))
-    # One row per cell, and the cells are bounded by MAX_PIVOT_BYTES.
-    layout = F.broadcast(_n_blocks(queries, "n_rows").join(_n_blocks(members, "n_columns"), "cell"))
-    tiles = _in_tiles(queries.join(layout, "cell"), "row", "column").cogroup(
-        _in_tiles(members.join(layout, "cell"), "column", "row")
+    n_best = min(n_best, len(others))
+    best = np.argpartition(matrix, -n_best, axis=1)[:, -n_best:]
+    pairs = pd.DataFrame(
+        {
+            "country": names.to_numpy().repeat(n_best),
+            "neighbor": others.to_numpy()[best].ravel(),
+            "correlation": np.take_along_axis(matrix, best, axis=1).ravel(),
+        }
     )
-    return tiles.applyInPandas(search_tile, "country string, neighbor string, correlation double")
+    return pairs[pairs["correlation"] > -np.inf]
+
 
+def _correlated(candidates: DataFrame, curves: DataFrame) -> DataFrame:
+    @F.pandas_udf("double")
+    def correlation(own: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(np.clip((_standardised(own) * _standardised(other)).sum(axis=1), -1, 1))
 
-def _n_blocks(filed: DataFrame, name: str) -> DataFrame:
-    return filed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_SIZE).alias(name))
+    pairs = lookup_join(candidates, curves.toDF("neighbor", "other"), ["neighbor"], ["country"]).join(curves, "country")
+    return pairs.select("country", "neighbor", correlation("curve", "other").alias("correlation"))
 
 
-def _in_tiles(filed: DataFrame, dealt_over: str, copied_over: str) -> GroupedData:
-    """Deal the curves out along one side of their cell's grid, and copy them along the other."""
-    return filed.select(
-        "country",
-        "curve",
-        F.col("cell").alias("grid"),
-        F.pmod(F.xxhash64("country"), f"n_{dealt_over}s").alias(dealt_over),
-        F.explode(F.sequence(F.lit(0), F.col(f"n_{copied_over}s") - 1)).alias(copied_over),
-    ).groupBy("grid", "row", "column")
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("correlation"), "neighbor"))
+    distinct = pairs.groupBy("country", "neighbor").agg(F.max("correlation").alias("correlation"))
+    ranked = distinct.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("country", F.col("rank").cast("long"), "neighbor", "correlation")
