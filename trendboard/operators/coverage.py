@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trendboard.functions.days import days_from, each_day, in_period
 from trendboard.functions.numbers import at_least_zero, or_zero
 from trendboard.operators.series import cut_to_span
-from trendboard.storage.scratch import materialize_and_measure
+from trendboard.storage.scratch import materialize, materialize_and_measure
 
 QUORUM_PERCENTAGES = (100, 99, 95, 90, 75)
 
@@ -58,24 +58,23 @@ def on_common_days(packed: DataFrame, value: str) -> DataFrame:
 
 def countries_in_range(reports: DataFrame) -> DataFrame:
     """For each day that lies within any country's range, ``n_countries`` whose range covers it."""
-    return (
-        _countries_per_range(reports)
-        .select(each_day(F.col("first_day"), F.col("last_day")).alias("day"), "n_countries")
-        .groupBy("day")
-        .agg(F.sum("n_countries").alias("n_countries"))
-    )
+    return _countries_per_day(_countries_per_range(reports))
 
 
 def daily_coverage(reports: DataFrame) -> DataFrame:
-    """For every day of the data: countries in range, countries that reported, and whether it is common."""
-    calendar = (
-        report_ranges(reports)
-        .agg(F.min("first_day").alias("earliest"), F.max("last_day").alias("latest"), *shared_span())
-        .withColumn("day", each_day(F.col("earliest"), F.col("latest")))
-    )
-    reported = reports.groupBy(F.col("date_rep").alias("day")).agg(F.count("*").alias("n_reported"))
+    """For every day of the data: countries in range, countries that reported, and whether it is common.
+
+    One pass counts the reports per day, keeping those that begin a range apart by that range's end.
+    """
+    day, series = F.col("date_rep"), Window.partitionBy("country")
+    range_end = F.when(day == F.min(day).over(series), F.max(day).over(series))
+    counts = materialize(reports.select(day.alias("day"), range_end.alias("end")).groupBy("day", "end").count())
+    ranges = counts.dropna().toDF("first_day", "last_day", "n_countries")
+    extent = ranges.agg(F.min("first_day").alias("earliest"), F.max("last_day").alias("latest"), *shared_span())
+    reported = counts.groupBy("day").agg(F.sum("count").alias("n_reported"))
     return (
-        calendar.join(countries_in_range(reports), "day", "left")
+        extent.withColumn("day", each_day(F.col("earliest"), F.col("latest")))
+        .join(_countries_per_day(ranges), "day", "left")
         .join(reported, "day", "left")
         .select(
             "day",
@@ -104,6 +103,11 @@ def _countries_per_range(reports: DataFrame) -> DataFrame:
     return report_ranges(reports).groupBy("first_day", "last_day").agg(F.count("*").alias("n_countries"))
 
 
+def _countries_per_day(ranges: DataFrame) -> DataFrame:
+    days = ranges.select(each_day(F.col("first_day"), F.col("last_day")).alias("day"), "n_countries")
+    return days.groupBy("day").agg(F.sum("n_countries").alias("n_countries"))
+
+
 def _span_length() -> Column:
     return at_least_zero(days_from("start_day", "end_day_exclusive"))
 

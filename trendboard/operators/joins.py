@@ -22,12 +22,17 @@ def salted_join(
     same way. A table row is copied only for the salts that occur with its key: a hot key reaches
     every task, and a rare one is not copied at all.
     """
-    n_salts = SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    salted = with_salt(rows, spread_by)
     copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``salt``, which deals the rows of any one key out over all tasks."""
+    n_salts = SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to broadcast. This reads it, so it should be cheap to read."""
     n_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -11,12 +11,13 @@ from trendboard.operators.profiles import with_profile
 from trendboard.operators.ranking import LIST_LENGTH, as_lists, rank_common_days, rank_top
 from trendboard.operators.reports import sum_per_day
 from trendboard.operators.trend import AVERAGE_DAYS, SCORE_DIVISOR, daily_trend, trend_with_ends, with_growth
-from trendboard.schema import SENDER
+from trendboard.schema import REPORT, SENDER
 from trendboard.storage.scratch import materialize
 
 
 def lists_for_all_days(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Rank every day among the countries whose range covers it, not just the common days."""
+    reports = materialize(reports.select(*REPORT, "cases"))
     lists = as_lists(rank_top(daily_trend(reports), k))
     return lists.join(countries_in_range(reports), "day").select("day", "n_countries", "top_ten")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendboard.functions.days import days_from
 from trendboard.functions.parsing import non_empty
-from trendboard.operators.joins import salted_join
+from trendboard.operators.joins import salted_join, with_salt
 from trendboard.operators.series import pack_filled, value_on
 
 _QUESTION = ("country", "asked_day")
@@ -24,18 +24,17 @@ def answer_scores(requests: DataFrame, trend: DataFrame) -> DataFrame:
     in_range = F.col("asked_day").between(F.col("first_day"), F.col("last_day"))
     answers = (
         pack_filled(trend, *values)
-        .join(_questions(requests).hint("shuffle_hash"), "country")
+        .join(_questions(requests), "country")
         .select(
             *_QUESTION,
+            "salts",
             F.when(in_range, "found").otherwise("out_of_range").alias("status"),
             *(value_on("asked_day", name).alias(name) for name in values),
         )
     )
     invalid = non_empty("country").isNull() | F.col("asked_day").isNull()
     status = F.when(invalid, "invalid").otherwise(F.coalesce("status", F.lit("unknown_country")))
-    return salted_join(requests, answers, _QUESTION, ["request_id"], "left").select(
-        "request_id", *_QUESTION, status.alias("status"), *values
-    )
+    return _handed_back(requests, answers).select("request_id", *_QUESTION, status.alias("status"), *values)
 
 
 def answer_latest_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def answer_latest_reports(requests: DataFrame, reports: DataFrame) -> DataFrame:
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in ("report_day", "cases")})
         .where("is_question")
     )
-    return salted_join(requests, answers, _QUESTION, ["request_id"], "left").select(
+    return _handed_back(requests, answers).select(
         "request_id", "report_day", "cases", days_from("report_day", "asked_day").alias("age_days")
     )
 
@@ -79,4 +78,11 @@ def suggest_names(typed: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _questions(requests: DataFrame) -> DataFrame:
-    return requests.select(*_QUESTION).dropna().distinct()
+    """The distinct questions, each with the salts of the requests that ask it."""
+    salted = with_salt(requests, ["request_id"]).dropna(subset=_QUESTION)
+    return salted.groupBy(*_QUESTION).agg(F.collect_set("salt").alias("salts"))
+
+
+def _handed_back(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    copies = answers.withColumn("salt", F.explode("salts")).drop("salts")
+    return with_salt(requests, ["request_id"]).join(copies, [*_QUESTION, "salt"], "left")

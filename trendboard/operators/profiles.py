@@ -28,7 +28,7 @@ def country_profiles(rows: DataFrame) -> DataFrame:
 def with_profile(series: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``continent`` ('Unknown' if never stated) and ``population`` to at most one row per country and day."""
     continent = F.coalesce("continent", F.lit(UNKNOWN_CONTINENT)).alias("continent")
-    return series.join(profiles.select("country", continent, "population").hint("shuffle_hash"), "country")
+    return series.join(profiles.select("country", continent, "population"), "country")
 
 
 def attribute_history(rows: DataFrame) -> DataFrame:

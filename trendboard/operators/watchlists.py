@@ -4,7 +4,7 @@ Scores are computed once per country and handed to the lists as one array per me
 salted, since one country may be on most lists and one list may hold most countries.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import comparable
@@ -35,7 +35,10 @@ def watchlist_lists(watchlists: DataFrame, reports: DataFrame, k: int = LIST_LEN
 
 
 def _ranked_in_one_row(entries: DataFrame, scores: DataFrame, k: int) -> DataFrame:
-    """Sort each day's few scores as an array, so that no row per member and day is ever built."""
+    """Sort each day's few scores as an array, so that no row per member and day is ever built.
+
+    The scores are first cut to the list's own days, so one member's far-off date does not swell the row.
+    """
 
     def best_on(day: Column) -> Column:
         def standing(member: Column) -> Column:
@@ -46,11 +49,14 @@ def _ranked_in_one_row(entries: DataFrame, scores: DataFrame, k: int) -> DataFra
         return F.struct(day.alias("day"), best["country"].alias("top_ten"))
 
     days = F.sequence("start_day", F.date_sub("end_day_exclusive", 1))
+    own_list = Window.partitionBy("watchlist_id")
+    span = {"start": F.max("first_day").over(own_list), "end": F.min("last_day").over(own_list)}
+    members = _with_scores(entries, scores, "watchlist_id").withColumns(span)
     return (
-        _with_scores(entries, scores, "watchlist_id")
+        cut_to_span(members, "score", F.col("start"), F.col("end"))
+        .withColumn("last_day", F.col("end"))
         .groupBy("watchlist_id")
         .agg(*shared_span(), F.collect_list(F.struct("country", "first_day", "score")).alias("members"))
-        .where(F.col("start_day") < F.col("end_day_exclusive"))
         .select("watchlist_id", F.inline(F.transform(days, best_on)))
     )
 
