@@ -12,8 +12,15 @@ _LAUNCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream batch needs more than the usual 100 generated classes, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every stream batch gets a class loader of its own and misses that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Nobody reads the detailed description that Spark would otherwise build of every plan.
+    "spark.sql.ui.explainMode": "simple",
 }
 
+# A local session runs its tasks in the launching JVM, where throughput matters more than pauses.
+_LOCAL_SETTINGS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xlog:disable"}
+
 # Report rows compress to about ten bytes and are costly to work on. With Spark's own floors of 4 MB
 # per split and 1 MB per shuffle partition, a modest input would leave most cores idle.
 _TASK_SIZE_FLOORS = {
@@ -24,7 +31,8 @@ _TASK_SIZE_FLOORS = {
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for report data. ``settings`` take precedence over the tuning."""
-    builder = SparkSession.builder.appName("trendboard").config(map=_LAUNCH_SETTINGS | dict(settings or {}))
+    tuning = _LAUNCH_SETTINGS | (_LOCAL_SETTINGS if str(master).partition("[")[0] == "local" else {})
+    builder = SparkSession.builder.appName("trendboard").config(map=tuning | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _TASK_SIZE_FLOORS.items():
         spark.conf.set(name, spark.conf.get(name, value))
