@@ -18,26 +18,40 @@ def run(spark):
         yield lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-def test_top_ten_prints_stores_and_exports_its_lists(run, tmp_path, capsys):
+def test_top_ten_prints_and_writes_its_lists(run, tmp_path, capsys):
     sizes = {"A": 1, "B": 2, "C": 3}
     rows = [line(name, f"2020-03-0{day}", day * size) for name, size in sizes.items() for day in (1, 2, 3)]
     (tmp_path / "in.csv").write_text("\n".join(rows))
-    options = ("--countries", 2, "--length", 1, "--date-format", "yyyy-MM-dd")
-    run("top-ten", tmp_path / "in.csv", tmp_path / "store", *options)
+    options = ("--countries", 2, "--length", 1, "--date-format", "yyyy-MM-dd", "--format", "json")
+    run("top-ten", tmp_path / "in.csv", tmp_path / "out", *options)
     assert "2 countries, 6 rows" in capsys.readouterr().out
 
-    run("show", tmp_path / "store", tables.TOP_TEN, "--export", tmp_path / "json", "--format", "json")
-    lines = [text for file in (tmp_path / "json").glob("*.json") for text in file.read_text().splitlines()]
+    lines = [text for file in tmp_path.glob("out/top_ten/*.json") for text in file.read_text().splitlines()]
     assert list(map(json.loads, sorted(lines))) == [
         {"day": "2020-03-01", "top_ten": ["A"]},
         {"day": "2020-03-02", "top_ten": ["B"]},
     ]
 
 
+def test_the_trend_and_ascending_lists_come_from_a_csv_and_are_replaced_only_if_allowed(spark, run, tmp_path):
+    (tmp_path / "in.csv").write_text("\n".join(line(name, number, 4) for name in "AB" for number in (1, 2)))
+    arguments = ("top-ten", tmp_path / "in.csv", tmp_path / "out", "--trend", "--order", "lowest-first", "--no-replace")
+    run(*arguments)
+    assert spark.read.parquet(str(tmp_path / "out/top_ten")).first().top_ten == ["B", "A"]
+    assert [row.mov_average for row in spark.read.parquet(str(tmp_path / "out/trend")).collect()] == [4] * 4
+    with pytest.raises(FileExistsError):
+        run(*arguments)
+
+
+def test_normalizing_twice_leaves_each_report_once(spark, run, odd_tables, tmp_path):
+    run("normalize", odd_tables, tmp_path, "--recover")
+    run("normalize", odd_tables, tmp_path)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "reports")), statement_of("normalized_reports"), odd_tables)
+
+
 @pytest.mark.parametrize(
     ("command", "table", "query"),
     [
-        ("normalize", tables.REPORTS, "normalized_reports"),
         ("load", tables.REPORTS, "delivery_load"),
         ("republish", tables.TOP_TEN, "republish_after_delivery"),
         ("revise", tables.TOP_TEN, "stream_daily_top_ten"),
@@ -51,14 +65,14 @@ def test_a_job_can_be_run_twice(spark, run, odd_tables, tmp_path, command, table
 
 def test_a_stream_catches_up_with_its_folder(spark, run, odd_tables, tmp_path):
     run("stream", "volume", table_path(odd_tables, "report_updates"), tmp_path)
-    stored = TableStore(spark, str(tmp_path)).read(tables.FEED_VOLUME)
-    assert_matches_sql(stored, statement_of("stream_feed_volume"), odd_tables)
+    run("show", tmp_path, tables.FEED_VOLUME, "--export", tmp_path / "shown")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "shown")), statement_of("stream_feed_volume"), odd_tables)
 
 
 def test_a_query_result_replaces_that_of_the_run_before(spark, run, odd_tables, sample_tables, tmp_path):
     for data_dir in (odd_tables, sample_tables):
-        run("query", "country_trend", data_dir, "--store", tmp_path, "--rows", 1)
-    stored = TableStore(spark, str(tmp_path)).read("country_trend")
+        run("query", "country_trend", data_dir, "--export", tmp_path / "trend", "--replace")
+    stored = spark.read.parquet(str(tmp_path / "trend"))
     assert_matches_sql(stored, statement_of("country_trend"), sample_tables)
 
 

@@ -107,7 +107,8 @@ def test_reproduction_number_recovers_a_known_value_and_leans_on_the_continent(s
         for number in range(1, 61)
     ]
     rows += [("Silent", day(1), 5.0), ("Silent", day(60), 500.0), ("Apart", day(1), 0.0), ("Apart", day(60), -4.0)]
-    rows += [("Brief", day(31), 5.0), ("Brief", day(40), 9.0), ("Uncounted", day(31), None), ("Uncounted", day(40), None)]
+    rows += [("Brief", day(31), 5.0), ("Brief", day(40), 9.0)]
+    rows += [("Uncounted", day(31), None), ("Uncounted", day(40), None)]
     members = [(name, "North", None) for name in [*sizes, "Silent", "Brief", "Uncounted"]] + [("Apart", None, None)]
     profiles = spark.createDataFrame(members, "country string, continent string, population bigint")
     found = estimate_reproduction(spark.createDataFrame(rows, REPORT_SCHEMA), profiles).toPandas()

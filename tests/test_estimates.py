@@ -2,16 +2,20 @@
 
 import math
 from datetime import timedelta
+from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import REPORT_SCHEMA, day, rows_of
+from tests.support import REPORT_SCHEMA, day, reports_of, rows_of
+from trendboard.models import confidence
 from trendboard.models.forecast import backtest_forecast, backtest_surges
 from trendboard.models.imputation import impute_cases
-from trendboard.operators.ranking import score_quantiles
+from trendboard.models.linear import fit_linear, fit_logistic
+from trendboard.operators.ranking import daily_ranking, score_quantiles
 from trendboard.operators.senders import active_senders, daily_summaries
 from trendboard.operators.trend import daily_trend
 from trendboard.plans.catalog import QUERIES
@@ -113,6 +117,43 @@ def test_without_history_the_models_fall_back_to_no_change(spark):
     assert [row.probability for row in backtest_surges(trend).collect()] == [0.5] * 2
 
 
+def test_models_are_fitted_however_few_the_examples(spark):
+    examples = spark.createDataFrame([(1.0, 7.0), (3.0, 7.0)], "x double, constant double")
+    line, chance = fit_linear(examples, examples.columns, 2 * F.col("x")), fit_logistic(examples, ["x"], F.col("x") > 2)
+    assert np.array(rows_of(examples.select(line.alias("y"), chance.alias("p")))) == pytest.approx(
+        np.array([[2, 0], [6, 1]]), abs=0.02
+    )
+    assert examples.select(fit_linear(examples.limit(1), ["x"], F.lit(4.0))).first()[0] == pytest.approx(4)
+
+
+@pytest.mark.parametrize("rivals_per_block", [1000, 4])
+def test_confidence_agrees_with_disturbing_the_reports_themselves(spark, rivals_per_block):
+    chance, n_days, n_trials = np.random.default_rng(1), 16, 5000
+    cases = {f"Still {twin}": dict.fromkeys((1, n_days), 0) for twin in "AB"}
+    for name in "ABCDEFGHIJ":
+        days = [1, *(number for number in range(2, n_days) if chance.random() < 0.7), n_days]
+        cases[name] = {number: None if chance.random() < 0.1 else chance.integers(80, 120) for number in days}
+
+    def disturbed_scores(series: dict) -> np.ndarray:
+        filled = np.full((n_days, n_trials), np.nan)
+        for before, number in pairwise([0, *series]):
+            if series[number] is not None:
+                count = series[number] * chance.normal(1, 0.1, n_trials)
+                filled[before : number - 1], filled[number - 1] = count / (number - before + 1), count
+        return pd.DataFrame(filled).rolling(7, min_periods=1).mean().diff().fillna(0).to_numpy() / 100
+
+    names = sorted(cases)
+    scores = np.round([disturbed_scores(cases[name]) for name in names], 6)
+    places = np.argsort(np.argsort(-scores, axis=0, kind="stable"), axis=0)
+    with mock.patch.object(confidence, "RIVALS_PER_BLOCK", rivals_per_block):
+        found = rows_of(confidence.place_confidence(reports_of(spark, cases), k=4))
+    ranking = daily_ranking(reports_of(spark, cases), 4)
+    assert {row[:3] for row in found} == set(rows_of(ranking, "day", "rank", "country"))
+    for ranked_day, _, name, p_listed, p_first in found:
+        own = places[names.index(name), (ranked_day - day(1)).days]
+        assert (p_listed, p_first) == pytest.approx(((own < 4).mean(), (own == 0).mean()), abs=0.045)
+
+
 def test_score_quantiles_lie_within_half_a_percent_of_their_rank(spark):
     sizes = {day(1): 1, day(2): 7, day(3): 50_000}
     days = spark.createDataFrame(sizes.items(), "date_rep date, size int")

@@ -2,6 +2,7 @@
 
 import json
 import random
+from unittest import mock
 
 import pytest
 
@@ -17,16 +18,18 @@ from tests.support import (
     rows_of,
     stop_at_commit,
 )
-from trendboard.jobs import tables
+from trendboard.jobs import revisions, tables
 from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
-from trendboard.jobs.normalize import normalize
+from trendboard.jobs.normalize import normalize, normalize_and_recover
 from trendboard.jobs.revisions import apply_messages, seed_store
 from trendboard.jobs.top_ten import METRICS_FILE, run_top_ten
 from trendboard.operators.figures import standing, usable_messages
+from trendboard.operators.ranking import daily_lists
 from trendboard.operators.refresh import trend_changes
-from trendboard.operators.reports import usable_rows
+from trendboard.operators.reports import sum_per_day, usable_rows
 from trendboard.operators.trend import daily_trend
 from trendboard.schema import LINE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
+from trendboard.sources.report_csv import write_report_csv
 from trendboard.storage.store import TableStore
 
 REVISION_SCHEMA = f"{REPORT_SCHEMA}, revised boolean, removed boolean"
@@ -45,7 +48,7 @@ def test_a_rerun_of_the_top_ten_replaces_lists_and_metrics(spark, report_csv, tm
     assert (first.dataset_size, first.n_countries, first.lists.count()) == (7, 3, 3)
 
     limited = run_top_ten(spark, report_csv, str(output), country_limit=2)
-    published = TableStore(spark, str(output)).read(tables.TOP_TEN)
+    published = spark.read.parquet(str(output / tables.TOP_TEN))
     assert rows_of(published) == [(day(number), ["A"]) for number in range(1, 5)]
     metrics = json.loads((output / METRICS_FILE).read_text())
     assert (limited.n_countries, metrics["dataset_size"]) == (2, "4")
@@ -63,13 +66,44 @@ def test_a_country_limit_that_is_no_whole_number_is_refused(spark, report_csv, t
         run_top_ten(spark, report_csv, str(tmp_path / "out"), limit)
 
 
-def test_normalizing_sets_unusable_rows_aside_unchanged(spark, store):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_broken_line_is_set_aside_and_counted_and_alters_no_other(spark, tmp_path, multi_line):
+    good = [line(name, number, number) for name in ("A", '"B, b"', "C") for number in (1, 2, 3)]
+    broken = {line('"Unclosed', 1, 5): "malformed", line("A", 1) + ",": "malformed", line("", 1): "no_country"}
+    broken[line("C", "31/2/2020")] = "bad_date"
+    (tmp_path / "in.csv").write_text("\n".join([*good[:2], *broken, *good[2:]]))
+    run = run_top_ten(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), 2, multi_line=multi_line)
+    assert (run.dataset_size, run.n_countries, run.n_rejected) == (6, 2, 4)
+    assert rows_of(run.lists) == [(day(number), ["A", "B, b"]) for number in (1, 2)]
+    assert dict(rows_of(spark.read.parquet(str(tmp_path / "out/rejected_lines")), "line_text", "reason")) == broken
+    assert json.loads((tmp_path / "out" / METRICS_FILE).read_text())["rejected_lines"] == "4"
+
+
+def test_a_name_with_a_line_break_is_ranked_whole_or_not_at_all(spark, tmp_path):
+    raw = spark.createDataFrame([raw_row("Two\nlines", number, 1) for number in (1, 2)], RAW_SCHEMA)
+    write_report_csv(raw, str(tmp_path / "own"))
+    assert rows_of(run_top_ten(spark, str(tmp_path / "own"), str(tmp_path / "out")).lists) == [(day(1), ["Two\nlines"])]
+    (tmp_path / "foreign.csv").write_text("\n".join(line('"Two\nlines"', number, 1) for number in (1, 2)))
+    run = run_top_ten(spark, str(tmp_path / "foreign.csv"), str(tmp_path / "out"))
+    assert (run.lists.count(), run.n_rejected) == (0, 4)
+
+
+def test_normalizing_sets_unusable_rows_aside_unchanged(spark, tmp_path):
     unusable = [raw_row("", 1, 5), raw_row(None, 1, 5), raw_row("A", "2020-03-01", " 5"), raw_row("A", None)]
     usable = [raw_row("A", 1, 5), raw_row("A", "1/3/2020", 5), raw_row("A", 1, "n/a")]
     for _ in range(2):
-        normalize(store, spark.createDataFrame(usable + unusable, RAW_SCHEMA))
-    assert rows_of(store.read(tables.REPORTS)) == [("A", day(1), 10, None, 3)]
-    assert_same_rows(store.read(tables.UNUSABLE_ROWS), unusable)
+        normalize(spark.createDataFrame(usable + unusable, RAW_SCHEMA), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / tables.REPORTS))) == [("A", day(1), 10, None, 3)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / tables.UNUSABLE_ROWS)), unusable)
+
+
+def test_recovering_twice_adds_no_row_twice_and_sets_the_rest_aside(spark, tmp_path):
+    lost = [raw_row("", 1, 5, geo_id="Other"), raw_row("country", "dateRep")]
+    raw = spark.createDataFrame([raw_row("A", 1, 1, geo_id="G"), raw_row(None, 1, 2, geo_id="G"), *lost], RAW_SCHEMA)
+    for _ in range(2):
+        normalize_and_recover(raw, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / tables.REPORTS))) == [("A", day(1), 3, None, 2)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / tables.UNUSABLE_ROWS)), lost)
 
 
 def test_quarantine_takes_each_line_once(spark, store):
@@ -145,6 +179,23 @@ def test_lists_follow_the_common_window_as_it_shrinks_and_grows(spark, store, sm
     assert rows_of(store.read(tables.TREND).select("country").distinct()) == [("A",)]
 
 
+def test_a_message_ranks_again_only_the_days_on_which_a_leader_falls(spark, store):
+    # Country n reports n times the day's number, so 12 down to 3 lead on every day but the first.
+    rows = [raw_row(f"{size:02d}", number, size * number) for size in range(1, 13) for number in range(1, 41)]
+    seed_store(store, usable_rows(spark.createDataFrame(rows, RAW_SCHEMA)), lists=True)
+
+    def days_read_for(update: tuple) -> list:
+        with mock.patch.object(revisions, "day_leaders", wraps=revisions.day_leaders) as ranking:
+            apply(store, update)
+        assert_same_rows(store.read(tables.TOP_TEN), daily_lists(sum_per_day(standing(store.read(tables.FIGURES)))))
+        return sorted({row.date_rep for call in ranking.call_args_list for row in call.args[0].collect()})
+
+    assert days_read_for(message(1, 1, "10", 20, 210)) == []
+    assert days_read_for(message(2, 2, "10", 20, 900)) == [day(27)]
+    republished = spark.read.parquet(store.folders_in_use(tables.TOP_TEN)[-1])
+    assert rows_of(republished, "day") == [(day(20),), (day(27),)]
+
+
 def test_tables_added_to_a_revised_store_start_from_the_revised_figures(spark, store):
     published = usable_rows(spark.createDataFrame([raw_row("A", 1, 1), raw_row("A", 2, 2)], RAW_SCHEMA))
     seed_store(store, published)

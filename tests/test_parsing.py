@@ -1,6 +1,7 @@
 """Reading dates, counts and CSV text. The broken values are made up for the tests."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from trendboard.functions.parsing import parse_count, parse_day
 from trendboard.operators.deliveries import faulty_lines, scan_lines
 from trendboard.operators.reports import country_series, sum_per_day, usable_rows
 from trendboard.schema import BYTE_ORDER_MARK, LINE_SCHEMA, RAW_HEADERS, RAW_SCHEMA, require_raw_reports
+from trendboard.sources import report_csv
 from trendboard.sources.report_csv import read_report_csv, write_report_csv
 
 HEADER = ",".join(RAW_HEADERS.values())
@@ -54,7 +56,15 @@ def test_report_csv_round_trip_keeps_every_value(spark, tmp_path):
     rows = [raw_row(name, 1, " 1,234 ", continent="") for name in [*NAMES, "", None]]
     rows += [raw_row("A", text) for text in [*BAD_DATES, "#5/3/2020"]]
     write_report_csv(spark.createDataFrame(rows, RAW_SCHEMA), str(tmp_path / "csv"))
-    assert_same_rows(read_report_csv(spark, str(tmp_path / "csv"), multi_line=True), rows)
+    assert_same_rows(read_report_csv(spark, str(tmp_path / "csv")), rows)
+
+
+def test_the_plain_reader_refuses_a_broken_line_and_an_unbounded_multi_line_file(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("\n".join([line('"Open', 1, 5), line("B", 1, 6)]))
+    with pytest.raises(Exception, match="malformed report line"):
+        read_report_csv(spark, str(tmp_path)).where("country = 'B'").collect()
+    with mock.patch.object(report_csv, "MAX_MULTI_LINE_FILE_BYTES", 10), pytest.raises(ValueError, match="too large"):
+        read_report_csv(spark, str(tmp_path), multi_line=True)
 
 
 @pytest.mark.parametrize("multi_line", [False, True])

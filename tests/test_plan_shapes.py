@@ -9,7 +9,6 @@ from trendboard.operators.joins import key_filter
 from trendboard.operators.trend import daily_trend
 from trendboard.plans.catalog import QUERIES
 from trendboard.sources.tables import read_reports
-from trendboard.storage import scratch
 
 
 @pytest.fixture
@@ -23,12 +22,14 @@ def plan_of(capsys):
 
 @pytest.fixture
 def plans_of(spark, sample_tables, plan_of):
-    """The plans of a query's scratch tables, followed by that of its result."""
+    """The plans of all tables that a query writes, followed by that of its result."""
 
     def explained(name: str) -> str:
-        with mock.patch.object(scratch, "materialize", wraps=scratch.materialize) as materialize:
+        written, frame_type = [], type(spark.range(0))
+        writer_of = frame_type.write.fget
+        with mock.patch.object(frame_type, "write", property(lambda rows: written.append(rows) or writer_of(rows))):
             result = QUERIES[name](spark, sample_tables)
-        return "".join(map(plan_of, [*(call.args[0] for call in materialize.call_args_list), result]))
+        return "".join(map(plan_of, [*written, result]))
 
     return explained
 
@@ -58,6 +59,32 @@ def test_the_few_countries_of_a_batch_reach_the_scan_of_a_stored_table(spark, st
     assert "PushedFilters: [In(country" in plan and "Join" not in plan
 
 
+def test_any_number_of_change_sets_costs_one_anti_join(spark, store, plan_of):
+    with store.transaction():
+        store.replace("table", spark.range(9))
+        for number in range(4):
+            store.merge("table", spark.range(number), ["id"])
+    plan = plan_of(store.read("table"))
+    assert (plan.count("LeftAnti"), plan.count("FileScan")) == (1, 3)
+
+
+def test_a_merge_narrows_its_scan_of_the_figures_to_the_countries_of_the_batch(plans_of):
+    merges = [plan for plan in plans_of("report_upsert").split("== Physical Plan ==") if "applied" in plan]
+    scans = [scan for plan in merges for scan in re.findall("FileScan .*geo_id:string,date_rep:date.*", plan)]
+    assert scans and all(re.search(r"DataFilters: \[country#\d+ IN", scan) for scan in scans)
+
+
+def test_a_load_narrows_every_scan_of_the_lines_to_its_files(plans_of):
+    scans = re.findall("FileScan .*report_lines.parquet.*", plans_of("delivery_load"))
+    assert scans and all(re.search(r"PushedFilters: .*(In|EqualTo)\(file_id", scan) for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["score_lookup", "reporting_countries", "top_ten_all_days"])
+def test_the_raw_reports_are_parsed_once(plans_of, name):
+    plans = plans_of(name)
+    assert plans.count("daily_reports.parquet") == 1 and plans.count("score_requests.parquet") <= 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,16 +1,19 @@
 """The table store, scratch tables, metrics and exports."""
 
 import json
+from itertools import pairwise
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, day, hour, rows_of, stop_at_commit
-from trendboard.storage.exports import FORMATS, export_result, read_export
+from trendboard.storage import store as store_module
+from trendboard.storage.exports import FORMATS, SUPERSEDED, export_result, read_export
 from trendboard.storage.metrics import record_metrics
 from trendboard.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from trendboard.storage.store import MAX_CHANGE_SETS, TableStore
+from trendboard.storage.store import KEPT_VERSIONS, MAX_APPENDED_FOLDERS, MAX_CHANGE_SETS, TableStore
 
 SCHEMA = "key bigint, value bigint"
 
@@ -55,6 +58,38 @@ def test_change_sets_are_folded_and_only_a_small_table_is_rewritten(store, n_row
     assert_same_rows(reopened(store).read("table"), list(expected.items()))
 
 
+def test_files_hold_disjoint_key_ranges_also_after_compaction(spark, store, small_partitions):
+    def assert_files_are_disjoint() -> None:
+        (folder,) = store.folders_in_use("table")
+        files = spark.read.parquet(folder).groupBy("_metadata.file_name")
+        ranges = sorted(files.agg(F.min("key"), F.max("key")).collect())
+        assert len(ranges) > 1 and all(one[2] < other[1] for one, other in pairwise(ranges))
+
+    with store.transaction():
+        store.replace("table", spark.range(100).select((F.col("id") * 37 % 100).alias("key"), "id"), ["key"])
+    assert_files_are_disjoint()
+    with mock.patch.object(store_module, "MAX_CHANGE_SETS", 0), store.transaction():
+        store.merge("table", spark.range(3000).select((F.col("id") * 37 % 3000).alias("key"), "id"), ["key"])
+    assert_files_are_disjoint()
+
+
+def test_appended_folders_are_combined(store):
+    for number in range(2 * MAX_APPENDED_FOLDERS):
+        with store.transaction():
+            store.append("table", store.spark.range(number, number + 1, numPartitions=1))
+    assert len(store.folders_in_use("table")) <= MAX_APPENDED_FOLDERS
+    assert rows_of(reopened(store).read("table")) == list(zip(range(2 * MAX_APPENDED_FOLDERS)))
+
+
+def test_a_run_expires_only_the_superseded_folders_that_it_wrote(store):
+    replace(store, [(0, 0)])
+    later_run, folders = reopened(store), store.folders_in_use("table")
+    for number in range(KEPT_VERSIONS + 2):
+        replace(later_run, [(number, number)])
+        folders += later_run.folders_in_use("table")
+    assert [Path(folder).exists() for folder in folders] == [True, False, False] + [True] * KEPT_VERSIONS
+
+
 def test_a_stop_before_the_commit_changes_no_table(store):
     replace(store, [(1, 10)])
     with stop_at_commit(), store.transaction():
@@ -137,3 +172,17 @@ def test_exports_read_back_unchanged(spark, tmp_path, file_format):
     assert_same_rows(read_export(spark, str(tmp_path / "out"), result.schema, file_format), rows)
     with pytest.raises(Exception, match="already exists"):
         export_result(result, str(tmp_path / "out"), file_format)
+
+
+def test_a_replaced_export_is_kept_aside_and_other_files_are_never_touched(spark, tmp_path):
+    path = str(tmp_path / "out")
+    for n_rows in (5, 2):
+        export_result(spark.range(n_rows), path, replace=True)
+    with pytest.raises(Exception, match="failed on purpose"):
+        export_result(spark.range(9).where(F.raise_error("failed on purpose").isNull()), path, replace=True)
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 2
+    assert [spark.read.parquet(str(folder)).count() for folder in (tmp_path / SUPERSEDED).iterdir()] == [5]
+
+    (tmp_path / "out/notes.txt").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="not just an earlier export"):
+        export_result(spark.range(1), path, replace=True)

@@ -10,8 +10,9 @@ from tests.support import assert_matches_sql, assert_same_rows, day, reports_of,
 from trendboard.functions.numbers import comparable
 from trendboard.operators.coverage import common_days, common_window, daily_coverage, on_common_days, report_ranges
 from trendboard.operators.gaps import fill_gaps, find_gaps
+from trendboard.operators.leaders import day_leaders, patched_leaders
 from trendboard.operators.leagues import explain_places
-from trendboard.operators.ranking import as_lists, daily_lists, daily_ranking, lists_from_scores
+from trendboard.operators.ranking import as_lists, daily_lists, daily_ranking
 from trendboard.operators.reports import sum_per_day, usable_rows
 from trendboard.operators.trend import daily_trend, packed_scores, with_growth
 from trendboard.session import overridden
@@ -105,13 +106,24 @@ def test_a_country_that_never_places_still_bounds_the_common_days(spark):
     assert rows_of(daily_lists(reports, k=1)) == [(day(3), ["A"]), (day(4), ["A"])]
 
 
-def test_earlier_lists_never_change_the_new_ones(spark):
-    chance = random.Random(8)
-    names = [f"C{number}" for number in range(12)]
-    reports = reports_of(spark, {name: {number: chance.randint(0, 3) for number in range(1, 60)} for name in names})
-    stale = [(day(number), chance.sample([*names, "Gone"], chance.choice([2, 3, 3, 3]))) for number in range(5, 70)]
-    earlier = spark.createDataFrame(stale, "day date, top_ten array<string>")
-    assert_same_rows(lists_from_scores(packed_scores(reports), earlier, k=3), daily_lists(reports, k=3))
+def test_patched_leaders_that_are_certain_equal_a_full_ranking(spark):
+    chance, names = random.Random(8), [f"C{number}" for number in range(12)]
+
+    def scores(sizes: list[int], values: list) -> dict:
+        keys = [(name, day(number)) for number in range(300) for name in chance.sample(names, chance.choice(sizes))]
+        return {key: chance.choice(values) for key in keys}
+
+    def trend(scores: dict):
+        rows = [(*key, score, score is None) for key, score in scores.items()]
+        return spark.createDataFrame(rows, "country string, date_rep date, perc_increase double, deleted boolean")
+
+    before, changes = scores([1, 2, 3, 9, 12], [-1.0, 0.0, 2.0]), scores([0, 1, 4], [None, -1.0, 0.0, 2.0, 3.0])
+    patched = patched_leaders(day_leaders(trend(before), k=3), trend(changes), k=3).collect()
+    ranked = dict(day_leaders(trend(before | changes).where("NOT deleted"), k=3).collect())
+    certain = [row for row in patched if row.is_certain]
+    assert {row.day for row in patched} == {changed_day for _, changed_day in changes}
+    assert len(patched) / 2 < len(certain) < len(patched)
+    assert all(row.leaders == ranked.get(row.day) for row in certain)
 
 
 def test_each_place_is_given_its_cause(spark):

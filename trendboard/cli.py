@@ -14,13 +14,13 @@ from trendboard.operators.ranking import LIST_LENGTH
 from trendboard.operators.trend import AVERAGE_DAYS
 from trendboard.plans.catalog import QUERIES
 from trendboard.plans.deliveries import republish_after_delivery
-from trendboard.plans.reports import normalized_reports
+from trendboard.plans.reports import normalized_reports, rejected_row_recovery
 from trendboard.schema import LINE_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA
 from trendboard.session import create_session
 from trendboard.sources.backlog import stream_folder
 from trendboard.sources.tables import read_deliveries, read_table, read_usable_rows, register_views
 from trendboard.storage.exports import FORMATS, export_result
-from trendboard.storage.store import TableStore, publish
+from trendboard.storage.store import TableStore
 from trendboard.streaming import feed, reports
 
 _FEED_JOBS = {
@@ -42,24 +42,29 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _top_ten(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the daily top ten of a report CSV."""
+    """Publish the daily top ten of report CSV files, and on request their averages and scores."""
     run = run_top_ten(
         spark,
         options.input,
-        options.store,
+        options.output,
         options.countries,
         list_length=options.length,
         average_days=options.average_days,
+        lowest_first=options.order == "lowest-first",
+        with_trend=options.trend,
         date_format=options.date_format,
         multi_line=options.multi_line,
+        file_format=options.format,
+        replace=options.replace,
     )
-    _emit(run.lists.orderBy("day"), options)
-    print(f"{run.n_countries} countries, {run.dataset_size} rows, {run.seconds:.1f} seconds")
+    run.lists.orderBy("day").show(options.rows, truncate=False)
+    print(f"{run.n_countries} countries, {run.dataset_size} rows, {run.n_rejected} rejected, {run.seconds:.1f} seconds")
 
 
 def _normalize(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store one report per country and day, and the unusable rows."""
-    normalized_reports(spark, options.data_dir, options.store)
+    job = rejected_row_recovery if options.recover else normalized_reports
+    job(spark, options.data_dir, options.output)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,8 +106,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = QUERIES[options.name](spark, options.data_dir)
-    _emit(publish(result, options.store, options.name) if options.store else result, options)
+    _emit(QUERIES[options.name](spark, options.data_dir), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -118,7 +122,7 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.export:
-        export_result(result, options.export, options.format)
+        export_result(result, options.export, options.format, options.replace)
     else:
         result.show(options.rows, truncate=False)
 
@@ -149,14 +153,21 @@ def _parser() -> argparse.ArgumentParser:
 
     top_ten = add_command("top-ten", _top_ten)
     top_ten.add_argument("input", help="report CSV file, or a folder of them")
-    top_ten.add_argument("store", help="folder for the lists and metrics.json")
+    top_ten.add_argument("output", help="folder for the lists, the rejected lines and metrics.json")
+    top_ten.add_argument("--trend", action="store_true", help="also write every day's cases, average and score")
+    top_ten.add_argument("--order", choices=["highest-first", "lowest-first"], help="by default, highest first")
     top_ten.add_argument("--countries", type=_whole_number, help="rank only the first so many names")
     top_ten.add_argument("--length", type=_whole_number, default=LIST_LENGTH, help="places per day")
     top_ten.add_argument("--average-days", type=_whole_number, default=AVERAGE_DAYS, help="width of the average")
     top_ten.add_argument("--date-format", help="Spark datetime pattern, if dates are not day/month/year")
     top_ten.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted values")
 
-    for name, run in {"normalize": _normalize, "load": _load, "republish": _republish, "revise": _revise}.items():
+    normalize = add_command("normalize", _normalize)
+    normalize.add_argument("data_dir", help="folder of input tables")
+    normalize.add_argument("output", help="folder for the reports and the unusable rows")
+    normalize.add_argument("--recover", action="store_true", help="repair dates and names from the other columns")
+
+    for name, run in {"load": _load, "republish": _republish, "revise": _revise}.items():
         job = add_command(name, run)
         job.add_argument("data_dir", help="folder of input tables")
         job.add_argument("store", help="folder in which the job keeps its tables")
@@ -174,7 +185,6 @@ def _parser() -> argparse.ArgumentParser:
     query = add_command("query", _query, epilog=epilog, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries listed below")
     query.add_argument("data_dir", help="folder of input tables")
-    query.add_argument("--store", help="also keep the result in this store, replacing that of an earlier run")
 
     sql = add_command("sql", _sql)
     sql.add_argument("statement", help="such as 'SELECT * FROM trend WHERE perc_increase > 1'")
@@ -186,6 +196,13 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (top_ten, query, sql, show):
         command.add_argument("--rows", type=_whole_number, default=100, help="how many rows to print")
-        command.add_argument("--export", metavar="FOLDER", help="write all rows to this new folder instead")
-        command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the export")
+        command.add_argument("--format", choices=FORMATS, default="parquet", help="format of the written files")
+        command.add_argument(
+            "--replace",
+            action=argparse.BooleanOptionalAction,
+            default=command is top_ten,
+            help="whether to replace the files of an earlier run (default: %(default)s)",
+        )
+    for command in (query, sql, show):
+        command.add_argument("--export", metavar="FOLDER", help="write all rows to this folder instead of printing")
     return parser

@@ -11,7 +11,10 @@ from trendboard.schema import BYTE_ORDER_MARK, HEADER_MARK, RAW_COLUMNS
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A(?:{_FIELD},){{{len(RAW_COLUMNS) - 1}}}{_FIELD}\z"
+_RECORD = rf"(?:{_FIELD},){{{len(RAW_COLUMNS) - 1}}}{_FIELD}"
+_LINE = rf"\A{_RECORD}\z"
+# Within a file, only a quoted field may hold a line break.
+_RECORD_OR_LINE = _RECORD.replace('[^",]', r'[^",\r\n]') + r"(?![^\r\n])|[^\r\n]++"
 
 
 def is_header(line: Column) -> Column:
@@ -27,14 +30,25 @@ def is_well_formed(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The twelve fields of a line, still quoted, or null if the line is not well formed."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_well_formed(line), F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    unquoted = F.when(n_commas == len(RAW_COLUMNS) - 1, F.split(line, ","))
+    return F.when(line.contains('"'), F.when(is_well_formed(line), quoted)).otherwise(unquoted)
 
 
-def named_fields(fields: Column) -> list[Column]:
-    """Bind the result of ``split_fields`` by position to the raw columns. Empty fields become null."""
-    return [_unquoted(fields[position]).alias(name) for position, name in enumerate(RAW_COLUMNS)]
+def split_records(file_text: Column) -> Column:
+    """Cut a file into its well-formed rows, which may span lines, and the single lines that begin no such row."""
+    return F.regexp_extract_all(F.ltrim(file_text, F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD_OR_LINE), 0)
 
 
-def _unquoted(field: Column) -> Column:
+def named_fields(fields: Column, keep_empty: bool = False) -> list[Column]:
+    """Bind the result of ``split_fields`` by position to the raw columns.
+
+    Empty fields become null; with ``keep_empty``, a quoted one stays the empty text.
+    """
+    nulls = [""] if keep_empty else ["", '""']
+    return [_unquoted(fields[position], nulls).alias(name) for position, name in enumerate(RAW_COLUMNS)]
+
+
+def _unquoted(field: Column, nulls: list[str]) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.isin(nulls), None).when(field.startswith('"'), inner).otherwise(field)

@@ -12,7 +12,7 @@ from trendboard.operators.deliveries import (
     scan_lines,
     span_overwrite,
 )
-from trendboard.operators.joins import key_filter, lookup_join
+from trendboard.operators.joins import key_filter
 from trendboard.operators.ranking import daily_lists
 from trendboard.operators.reports import sum_per_day, usable_rows
 from trendboard.schema import DELETED, REPORT
@@ -34,20 +34,21 @@ def load_files(store: TableStore, files: DataFrame, lines: DataFrame) -> None:
 
     ``loaded_files`` records every file seen, and ``file_reports`` what each current file contributes.
     A file sent again takes its earlier version's contribution out, and only the days that either of
-    them touches are summed anew. The three tables change in one commit.
+    them touches are summed anew. The three tables change in one commit. The ids of the new and the
+    superseded files reach the scans of lines and contributions, so a run does not read those of other files.
     """
-    fresh = files_with_lines(files, lines)
-    if tables.LOADED_FILES in store:
-        fresh = fresh.join(store.read(tables.LOADED_FILES), "file_id", "left_anti")
+    loaded = store.read(tables.LOADED_FILES) if tables.LOADED_FILES in store else files.limit(0)
+    offered = files.join(loaded.select("file_id"), "file_id", "left_anti")
     with store.transaction():
-        fresh = store.append(tables.LOADED_FILES, fresh)
+        fresh = store.append(tables.LOADED_FILES, files_with_lines(offered, lines_of(lines, offered)))
         current = materialize(latest_per_name(store.read(tables.LOADED_FILES)))
         rows = usable_rows(scan_lines(lines_of(lines, current.join(fresh, "file_id", "left_semi"))))
-        added = sum_per_day(rows, ["file_id", "country"]).sortWithinPartitions("country")
+        added = sum_per_day(rows, ["file_id", "country"])
         if tables.FILE_REPORTS in store:
-            _swap_contributions(store, added, current)
+            _swap_contributions(store, added, latest_per_name(loaded).join(current, "file_id", "left_anti"))
         else:
-            store.replace(tables.REPORTS, _summed(store.replace(tables.FILE_REPORTS, added)))
+            contributions = store.replace(tables.FILE_REPORTS, added, [*REPORT, "file_id"])
+            store.replace(tables.REPORTS, _summed(contributions))
 
 
 def publish_reports(store: TableStore, reports: DataFrame) -> None:
@@ -63,8 +64,8 @@ def republish(store: TableStore, delivered: DataFrame) -> None:
         store.replace(tables.TOP_TEN, daily_lists(store.read(tables.REPORTS)))
 
 
-def _swap_contributions(store: TableStore, added: DataFrame, current: DataFrame) -> None:
-    outdated = lookup_join(store.read(tables.FILE_REPORTS), current, ["file_id"], REPORT, "left_anti")
+def _swap_contributions(store: TableStore, added: DataFrame, superseded: DataFrame) -> None:
+    outdated = store.read(tables.FILE_REPORTS, key_filter(superseded, REPORT))
     changes = added.withColumn(DELETED, F.lit(False)).unionByName(outdated.withColumn(DELETED, F.lit(True)))
     touched = store.merge(tables.FILE_REPORTS, changes, ["file_id", *REPORT]).select(*REPORT).distinct()
     remaining = store.read(tables.FILE_REPORTS, key_filter(touched, ["file_id"]))

@@ -1,16 +1,32 @@
-"""Turning raw rows into the stored report table that other jobs start from."""
+"""Turning raw rows into the published report table that other jobs start from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendboard.jobs import tables
+from trendboard.operators.recovery import is_recovered, repaired_rows, with_recovered
 from trendboard.operators.reports import is_unusable, sum_per_day, usable_rows
-from trendboard.schema import require_raw_reports
-from trendboard.storage.store import TableStore
+from trendboard.schema import RAW_COLUMNS, REPORT, require_raw_reports
+from trendboard.storage.exports import publish
+from trendboard.storage.scratch import materialize
 
 
-def normalize(store: TableStore, raw: DataFrame) -> None:
-    """Replace ``reports`` by one row per country and day, and ``unusable_rows`` by the rest, unchanged."""
+def normalize(raw: DataFrame, folder: str | None) -> DataFrame:
+    """Publish ``reports``, one row per country and day, and ``unusable_rows``, unchanged. Return the reports."""
     raw = require_raw_reports(raw)
-    with store.transaction():
-        store.replace(tables.REPORTS, sum_per_day(usable_rows(raw)))
-        store.replace(tables.UNUSABLE_ROWS, raw.where(is_unusable()))
+    publish(raw.where(is_unusable()), folder, tables.UNUSABLE_ROWS)
+    return publish(sum_per_day(usable_rows(raw)), folder, tables.REPORTS)
+
+
+def normalize_and_recover(raw: DataFrame, folder: str | None) -> DataFrame:
+    """Like ``normalize``, but with the rows that can be repaired added. Return the reports that gained any.
+
+    Both tables are made from the raw rows and replaced, so a rerun adds no row twice.
+    """
+    raw = require_raw_reports(raw)
+    repaired = materialize(repaired_rows(raw))
+    reports = materialize(with_recovered(usable_rows(raw), repaired))
+    publish(repaired.where(~is_recovered()).select(*RAW_COLUMNS), folder, tables.UNUSABLE_ROWS)
+    publish(reports.select(*REPORT, "cases", "deaths", "n_rows"), folder, tables.REPORTS)
+    is_new = (F.col("n_recovered") == F.col("n_rows")).alias("is_new")
+    return reports.where("n_recovered > 0").select(*REPORT, "n_recovered", is_new, "old_cases", "cases", "deaths")

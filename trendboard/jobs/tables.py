@@ -2,9 +2,11 @@
 
 TOP_TEN = "top_ten"
 TREND = "trend"
-SCORES = "scores"
+LEADERS = "leaders"
+RANGES = "ranges"
 REPORTS = "reports"
 UNUSABLE_ROWS = "unusable_rows"
+REJECTED_LINES = "rejected_lines"
 FIGURES = "figures"
 VERSIONS = "versions"
 LOADED_FILES = "loaded_files"

@@ -1,27 +1,30 @@
-"""The main job: from the report CSV to each day's ten countries whose average rose most."""
+"""The main job: from report CSV files to each day's ten countries whose average rose most."""
 
 import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendboard.functions.parsing import non_empty, parse_day
 from trendboard.jobs import tables
 from trendboard.operators.ranking import LIST_LENGTH, daily_lists
 from trendboard.operators.reports import (
     check_country_limit,
     dataset_size,
-    first_countries,
+    is_named,
+    last_name_kept,
     named_rows,
     sum_per_day,
     typed_rows,
 )
-from trendboard.operators.trend import AVERAGE_DAYS
-from trendboard.sources.report_csv import read_report_csv
+from trendboard.operators.trend import AVERAGE_DAYS, daily_trend
+from trendboard.sources.report_csv import bind_fields, read_report_lines
+from trendboard.storage.exports import publish, require_free
+from trendboard.storage.files import Location
 from trendboard.storage.metrics import record_metrics
-from trendboard.storage.scratch import materialize
-from trendboard.storage.store import publish
+from trendboard.storage.scratch import materialize_and_measure
 
 METRICS_FILE = "metrics.json"
 
@@ -30,11 +33,13 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TopTenRun:
-    """What a run published, and from how much input."""
+    """What a run published, as read back from its files, and from how much input."""
 
     lists: DataFrame
+    trend: DataFrame | None
     dataset_size: int
     n_countries: int
+    n_rejected: int
     seconds: float
 
 
@@ -46,27 +51,67 @@ def run_top_ten(
     *,
     list_length: int = LIST_LENGTH,
     average_days: int = AVERAGE_DAYS,
+    lowest_first: bool = False,
+    with_trend: bool = False,
     date_format: str | None = None,
     multi_line: bool = False,
+    file_format: str = "parquet",
+    replace: bool = True,
 ) -> TopTenRun:
     """Rank the reports at ``input_path``, optionally of the first ``country_limit`` names only.
 
-    The lists replace the ``top_ten`` table of the store at ``output_path``, and ``metrics.json`` there
-    records the rows kept and the time taken. The CSV is parsed once: its daily sums are stored, with
-    the rows whose date is unreadable counted under a null day, and everything else reads those.
+    ``output_path`` gets folders of plain files: ``top_ten``, on request ``trend``, and ``rejected_lines`` with the
+    lines that are malformed or lack a country or a real date. ``metrics.json`` records the rows that name a kept
+    country, the lines rejected and the time taken. Earlier outputs are replaced, or without ``replace`` refused.
+    An earlier trend is replaced even unasked, so that it never contradicts the lists.
+
+    The daily sums are stored, with the rows whose date is unreadable counted under a null day, and all results
+    are made from those. The CSV is parsed again only to find the names under a limit, or to fetch rejected lines.
     """
     if country_limit is not None:
         check_country_limit(country_limit)
+    with_trend = with_trend or (Location(spark, output_path) / tables.TREND).exists()
+    for name in [tables.TOP_TEN, tables.REJECTED_LINES, *[tables.TREND] * with_trend]:
+        require_free(spark, f"{output_path}/{name}", replace)
+
+    def published(result: DataFrame, name: str) -> DataFrame:
+        return publish(result, output_path, name, file_format, replace)
+
     started = time.perf_counter()
-    rows = typed_rows(named_rows(read_report_csv(spark, input_path, multi_line)), date_format)
-    sums = materialize(sum_per_day(rows).drop("deaths"))
-    if country_limit is not None:
-        sums = materialize(first_countries(sums, country_limit))
+    lines = bind_fields(read_report_lines(spark, input_path, multi_line)).withColumn("reason", _fault(date_format))
+    sums, n_rejected = _daily_sums(lines, country_limit, date_format)
     size = dataset_size(sums).first()
-    log.info("kept %d rows of %d countries", size.dataset_size, size.n_countries)
+    log.info("kept %d rows of %d countries, and rejected %d lines", size.dataset_size, size.n_countries, n_rejected)
 
     reports = sums.where(F.col("date_rep").isNotNull())
-    lists = publish(daily_lists(reports, list_length, average_days), output_path, tables.TOP_TEN)
+    lists = published(daily_lists(reports, list_length, average_days, lowest_first), tables.TOP_TEN)
+    trend = published(daily_trend(reports, days=average_days).drop("is_filled"), tables.TREND) if with_trend else None
+    rejected = lines.where(F.col("reason").isNotNull() & F.lit(n_rejected > 0))
+    published(rejected.select("reason", "line_text"), tables.REJECTED_LINES)
+
     seconds = time.perf_counter() - started
-    record_metrics(spark, f"{output_path}/{METRICS_FILE}", size.dataset_size, seconds)
-    return TopTenRun(lists, size.dataset_size, size.n_countries, seconds)
+    record_metrics(spark, f"{output_path}/{METRICS_FILE}", size.dataset_size, seconds, rejected_lines=n_rejected)
+    return TopTenRun(lists, trend, size.dataset_size, size.n_countries, n_rejected, seconds)
+
+
+def _fault(date_format: str | None) -> Column:
+    return (
+        F.when(F.col("is_malformed"), "malformed")
+        .when(non_empty("country").isNull(), "no_country")
+        .when(parse_day("date_rep", date_format).isNull(), "bad_date")
+    )
+
+
+def _daily_sums(lines: DataFrame, country_limit: int | None, date_format: str | None) -> tuple[DataFrame, int]:
+    """Store the sums of the kept countries, and count the rejected lines of all countries in the same pass.
+
+    Rejected lines of no kept country are summed under a null country, which is then left out.
+    """
+    is_kept = is_named()
+    if country_limit is not None:
+        is_kept &= F.col("country") <= F.lit(last_name_kept(named_rows(lines), country_limit).first()[0])
+    is_rejected = F.col("reason").isNotNull()
+    counted = lines.where(is_kept | is_rejected).withColumn("country", F.when(is_kept, F.col("country")))
+    n_rejected = F.sum(F.when(F.col("country").isNull() | F.col("date_rep").isNull(), F.col("n_rows")))
+    sums, seen = materialize_and_measure(sum_per_day(typed_rows(counted, date_format)).drop("deaths"), n=n_rejected)
+    return sums.where(F.col("country").isNotNull()), seen["n"] or 0

@@ -8,9 +8,10 @@ from trendboard.functions.numbers import comparable, or_zero
 from trendboard.functions.parsing import evaluated_once, parse_count
 from trendboard.operators.changes import changes_between
 from trendboard.operators.coverage import report_ranges
-from trendboard.operators.joins import lookup_join
+from trendboard.operators.joins import key_filter
 from trendboard.operators.reports import sum_per_day, typed_rows, usable_rows
 from trendboard.schema import REPORT
+from trendboard.storage.scratch import materialize
 
 QUARANTINE_COLUMNS = ("file_id", "line_no", "reason", "rejected", "line_text")
 
@@ -66,14 +67,18 @@ def latest_per_name(files: DataFrame) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """The lines of the given files, without sending a very long file to a single task."""
-    return lookup_join(lines, file_ids, ["file_id"], ["line_no"], "left_semi")
+    """The lines of the given files, narrowing the scan to them and sending no long file to a single task."""
+    return lines.transform(key_filter(file_ids.select("file_id"), ["line_no"]))
+
+
+def current_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the latest version of every logged file that has any."""
+    return lines_of(lines, materialize(latest_per_name(files_with_lines(files, lines))))
 
 
 def delivered_reports(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """One report per country and day, from the latest version of every file that has lines."""
-    current = latest_per_name(files_with_lines(files, lines))
-    return sum_per_day(usable_rows(scan_lines(lines_of(lines, current))))
+    """One report per country and day, from the current files."""
+    return sum_per_day(usable_rows(scan_lines(current_lines(files, lines))))
 
 
 def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendboard.functions.numbers import comparable
-from trendboard.operators.coverage import common_days, stored_with_span
+from trendboard.operators.coverage import stored_with_span
 from trendboard.operators.ordering import with_positions
-from trendboard.operators.series import unpack_filled, value_on
 from trendboard.operators.trend import AVERAGE_DAYS, trend_with_ends
 
 LIST_LENGTH = 10
@@ -83,28 +82,11 @@ def daily_ranking(reports: DataFrame, k: int = LIST_LENGTH, days: int = AVERAGE_
     return rank_common_days(trend_with_ends(reports, days), k)
 
 
-def daily_lists(reports: DataFrame, k: int = LIST_LENGTH, days: int = AVERAGE_DAYS) -> DataFrame:
-    """``daily_ranking`` as one list per day."""
-    return as_lists(daily_ranking(reports, k, days))
-
-
-def lists_from_scores(scores: DataFrame, earlier_lists: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
-    """The daily lists of a stored table of ``packed_scores``.
-
-    An earlier edition only saves work: the present scores of the ``k`` countries that it lists for a day
-    set a bar for that day, and scores below it are dropped before the sort. Both broadcasts hold at most
-    ``k`` rows per calendar day.
-    """
-    days = common_days(scores)
-    if earlier_lists is None:
-        days = days.withColumn("bar", F.lit(None).cast("double"))
-    else:
-        listed = earlier_lists.select("day", F.explode("top_ten").alias("country"))
-        present = comparable(value_on("day", "perc_increase"))
-        bar = F.when(F.count(present) >= k, F.min(present)).alias("bar")
-        days = days.join(scores.join(F.broadcast(listed), "country").groupBy("day").agg(bar), "day", "left")
-    rows = unpack_filled(scores, "perc_increase").withColumnRenamed("date_rep", "day").join(F.broadcast(days), "day")
-    return as_lists(rank_top(rows.where(F.col("bar").isNull() | (comparable("perc_increase") >= F.col("bar"))), k))
+def daily_lists(
+    reports: DataFrame, k: int = LIST_LENGTH, days: int = AVERAGE_DAYS, lowest_first: bool = False
+) -> DataFrame:
+    """``daily_ranking`` as one list per day, on request in reverse order."""
+    return as_lists(daily_ranking(reports, k, days), lowest_first=lowest_first)
 
 
 def score_quantiles(trend: DataFrame, percentiles: Sequence[int] = (5, 50, 95, 99)) -> DataFrame:

@@ -20,9 +20,14 @@ def without_headers(raw: DataFrame) -> DataFrame:
     return raw.where(~F.col("date_rep").eqNullSafe(HEADER_MARK))
 
 
+def is_named() -> Column:
+    """Whether a raw row is no header and names a country, whatever the state of its date and counts."""
+    return ~F.col("date_rep").eqNullSafe(HEADER_MARK) & (F.col("country") != "")
+
+
 def named_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that name a country, whatever the state of their dates and counts."""
-    return without_headers(raw).where(F.col("country") != "")
+    """The raw rows that name a country."""
+    return raw.where(is_named())
 
 
 def typed_rows(raw: DataFrame, date_format: str | None = None) -> DataFrame:
@@ -76,13 +81,18 @@ def first_countries(rows: DataFrame, limit: int) -> DataFrame:
 
     They are the rows up to the last such name, so one comparison selects them and they are not shuffled.
     """
+    return rows.where(F.col("country") <= last_name_kept(rows, limit).scalar())
+
+
+def last_name_kept(rows: DataFrame, limit: int) -> DataFrame:
+    """One row with the last of the first ``limit`` country names, or with null if there is none."""
     check_country_limit(limit)
     names = rows.where(F.col("country").isNotNull()).select("country").distinct()
     if limit <= MAX_NAMES_IN_ONE_TASK:
         kept = names.orderBy("country").limit(limit)
     else:
         kept = with_positions(names, [], ["country"]).where(F.col("position") <= limit)
-    return rows.where(F.col("country") <= kept.agg(F.max("country")).scalar())
+    return kept.agg(F.max("country"))
 
 
 def country_series(reports: DataFrame, country: str) -> DataFrame:

@@ -8,7 +8,7 @@ from trendboard.operators.coverage import common_days, common_window, daily_cove
 from trendboard.operators.gaps import find_gaps
 from trendboard.operators.senders import active_senders, daily_summaries
 from trendboard.sources.tables import read_reports, read_usable_rows
-from trendboard.storage.store import publish
+from trendboard.storage.exports import publish
 
 
 def report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def quorum_reporting_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return quorum_windows(read_reports(spark, data_dir))
 
 
-def approx_active_senders(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def approx_active_senders(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store a sketch of each day's senders, and estimate from them those of the last 1, 7 and 28 days."""
     summaries = daily_summaries(read_usable_rows(spark, data_dir))
-    return active_senders(publish(summaries, store_path, tables.SENDER_SUMMARIES))
+    return active_senders(publish(summaries, output_path, tables.SENDER_SUMMARIES))

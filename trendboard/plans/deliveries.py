@@ -1,13 +1,23 @@
 """The weekly CSV files that reporting offices deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendboard.jobs import tables
 from trendboard.jobs.deliveries import load_files, publish_reports, quarantine_lines, republish
-from trendboard.operators.deliveries import audit_files, compare_with_published, delivered_reports, scan_lines
+from trendboard.jobs.top_ten import run_top_ten
+from trendboard.operators.deliveries import (
+    audit_files,
+    compare_with_published,
+    current_lines,
+    delivered_reports,
+    scan_lines,
+)
+from trendboard.schema import REPORT
 from trendboard.sources.backlog import in_time_batches
+from trendboard.sources.report_csv import write_delivered_files
 from trendboard.sources.tables import read_deliveries, read_reports, read_table
-from trendboard.storage.scratch import materialize
+from trendboard.storage.scratch import materialize, scratch_folder
 from trendboard.storage.store import open_store
 
 
@@ -37,6 +47,17 @@ def delivery_load(spark: SparkSession, data_dir: str, store_path: str | None = N
     return store.read(tables.REPORTS)
 
 
+def csv_folder_publication(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publish the trend and the ascending lists of the current files, and give each day its place in its list."""
+    csv_path = f"{scratch_folder(spark, 'csv')}/files"
+    write_delivered_files(current_lines(*read_deliveries(spark, data_dir)), csv_path)
+    output_path = output_path or scratch_folder(spark, "publication")
+    run = run_top_ten(spark, csv_path, output_path, lowest_first=True, with_trend=True)
+    places = run.lists.select(F.col("day").alias("date_rep"), F.posexplode("top_ten").alias("before", "country"))
+    position = (F.col("before") + 1).cast("long").alias("list_position")
+    return run.trend.join(places, list(REPORT), "left").select(*run.trend.columns, position)
+
+
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the delivered files add to, remove from or revise in the published reports."""
     delivered = materialize(delivered_reports(*read_deliveries(spark, data_dir)))

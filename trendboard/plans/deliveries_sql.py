@@ -2,24 +2,31 @@
 
 from trendboard.plans.rankings_sql import lists_of
 from trendboard.plans.reports_sql import NORMALIZED_REPORTS, comparable, count_of, day_of, reports_of, usable_rows_of
+from trendboard.plans.trends_sql import trend_of
 from trendboard.schema import RAW_COLUMNS
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _IS_HEADER = "(starts_with(line_text, 'dateRep,') OR starts_with(line_text, chr(65279) || 'dateRep,'))"
 _NAMED_FIELDS = ", ".join(f"nullif(texts[{number}], '') AS {name}" for number, name in enumerate(RAW_COLUMNS, 1))
 
-REPORT_CSV_SCAN = f"""
+
+def scan_of(lines: str) -> str:
+    """SQL for the twelve fields of the well-formed lines that are no headers."""
+    return f"""
 WITH split AS (
     SELECT file_id, line_no, [
         CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)
     ] AS texts
-    FROM report_lines
+    FROM {lines}
     WHERE NOT {_IS_HEADER} AND regexp_full_match(line_text || ',', '(?:(?:{_FIELD}),){{12}}')
 )
 SELECT file_id, line_no, {_NAMED_FIELDS} FROM split
 """
 
+
+REPORT_CSV_SCAN = scan_of("report_lines")
+
 REPORT_CSV_QUARANTINE = f"""
 WITH judged AS (
     SELECT file_id, line_no, line_text,
@@ -86,3 +93,16 @@ SELECT country, date_rep, cases FROM ({DELIVERY_LOAD})
 """
 
 REPUBLISH_AFTER_DELIVERY = lists_of(REPORTS_AFTER_DELIVERY)
+
+LINES_AS_WRITTEN = rf"""(
+SELECT file_id, line_no, unnest(regexp_split_to_array(line_text, '[\r\n]')) AS line_text
+FROM report_lines WHERE file_id IN ({CURRENT_FILES})
+)"""
+
+REPORTS_OF_WRITTEN_FILES = reports_of(usable_rows_of(f"({scan_of(LINES_AS_WRITTEN)})"))
+
+CSV_FOLDER_PUBLICATION = f"""
+SELECT country, date_rep, cases, mov_average, perc_increase,
+    nullif(list_position(list_reverse(top_ten), country), 0)::BIGINT AS list_position
+FROM ({trend_of(REPORTS_OF_WRITTEN_FILES)}) LEFT JOIN ({lists_of(REPORTS_OF_WRITTEN_FILES)}) ON day = date_rep
+"""

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendboard.jobs import tables
 from trendboard.jobs.top_ten import run_top_ten
+from trendboard.models.confidence import place_confidence
 from trendboard.operators import leagues, movement
 from trendboard.operators.coverage import on_common_days
 from trendboard.operators.identity import identity_groups, reunited_reports
@@ -15,25 +17,24 @@ from trendboard.operators.watchlists import watchlist_lists
 from trendboard.sources.activity import count_per_day, orders_per_nation
 from trendboard.sources.report_csv import write_report_csv
 from trendboard.sources.tables import read_raw_reports, read_reports, read_table, read_usable_rows
-from trendboard.storage.exports import export_result, read_export
+from trendboard.storage.exports import publish
 from trendboard.storage.scratch import scratch_folder
 
 
 def daily_top_ten(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, country_limit: int | None = None
+    spark: SparkSession, data_dir: str, output_path: str | None = None, country_limit: int | None = None
 ) -> DataFrame:
     """Publish the report file as CSV and, from it, each day's ten countries whose average rose most."""
     csv_path = f"{scratch_folder(spark, 'csv')}/reports"
     write_report_csv(read_raw_reports(spark, data_dir), csv_path)
-    output_path = store_path or scratch_folder(spark, "top-ten")
-    return run_top_ten(spark, csv_path, output_path, country_limit, multi_line=True).lists
+    return run_top_ten(spark, csv_path, output_path or scratch_folder(spark, "top-ten"), country_limit).lists
 
 
 def daily_top_ten_subset(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, country_limit: int = 10
+    spark: SparkSession, data_dir: str, output_path: str | None = None, country_limit: int = 10
 ) -> DataFrame:
     """The daily top ten among the first few countries by name, over the days that they share."""
-    return daily_top_ten(spark, data_dir, store_path, country_limit)
+    return daily_top_ten(spark, data_dir, output_path, country_limit)
 
 
 def top_k_per_day(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -41,11 +42,16 @@ def top_k_per_day(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> D
     return daily_ranking(read_reports(spark, data_dir), k)
 
 
-def exported_top_ten(spark: SparkSession, data_dir: str, file_format: str = "csv") -> DataFrame:
+def top_ten_confidence(spark: SparkSession, data_dir: str, error: float = 0.1) -> DataFrame:
+    """For every place in the top ten, its chances to stay listed and to lead if each report is off by a tenth."""
+    return place_confidence(read_reports(spark, data_dir), error)
+
+
+def exported_top_ten(
+    spark: SparkSession, data_dir: str, output_path: str | None = None, file_format: str = "csv", replace: bool = True
+) -> DataFrame:
     """Export the daily lists as plain files, and return them as a reader of those files gets them."""
-    lists, path = daily_lists(read_reports(spark, data_dir)), f"{scratch_folder(spark, 'export')}/lists"
-    export_result(lists, path, file_format)
-    return read_export(spark, path, lists.schema, file_format)
+    return publish(daily_lists(read_reports(spark, data_dir)), output_path, tables.TOP_TEN, file_format, replace)
 
 
 def top_ten_causes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendboard.jobs import tables
-from trendboard.jobs.normalize import normalize
+from trendboard.jobs.normalize import normalize, normalize_and_recover
 from trendboard.jobs.top_ten import METRICS_FILE
 from trendboard.operators.identity import identity_groups
 from trendboard.operators.profiles import attribute_history, country_profiles
@@ -13,14 +12,16 @@ from trendboard.operators.reports import country_series, dataset_size, first_cou
 from trendboard.sources.tables import read_raw_reports, read_reports, read_usable_rows
 from trendboard.storage.metrics import record_metrics
 from trendboard.storage.scratch import materialize, scratch_folder
-from trendboard.storage.store import open_store
 
 
-def normalized_reports(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def normalized_reports(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store one typed report per country and day, setting unusable rows aside."""
-    store = open_store(spark, store_path)
-    normalize(store, read_raw_reports(spark, data_dir))
-    return store.read(tables.REPORTS)
+    return normalize(read_raw_reports(spark, data_dir), output_path)
+
+
+def rejected_row_recovery(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Store the reports with the rows whose date or name can be repaired, and list the reports that gain any."""
+    return normalize_and_recover(read_raw_reports(spark, data_dir), output_path)
 
 
 def run_metrics(spark: SparkSession, data_dir: str, metrics_path: str | None = None) -> DataFrame:

@@ -115,3 +115,31 @@ SELECT reached.country, first(member ORDER BY n_rows DESC, member) AS main_name,
 FROM reached JOIN names ON names.country = reached.member
 GROUP BY reached.country
 """
+
+REJECTED_ROW_RECOVERY = f"""
+WITH usable AS ({USABLE_ROWS}),
+by_sender AS (
+    SELECT geo_id, min(country) AS sender_name FROM usable WHERE geo_id <> ''
+    GROUP BY geo_id HAVING count(DISTINCT country) = 1
+),
+by_code AS (
+    SELECT country_code, min(country) AS code_name FROM usable WHERE country_code <> ''
+    GROUP BY country_code HAVING count(DISTINCT country) = 1
+),
+repaired AS (
+    SELECT coalesce(nullif(raw.country, ''), sender_name, code_name) AS country, raw.cases, raw.deaths,
+        CASE WHEN {day_of("raw.date_rep")} IS NULL THEN rep_day || '/' || rep_month || '/' || rep_year
+            ELSE raw.date_rep END AS date_rep
+    FROM daily_reports AS raw LEFT JOIN by_sender USING (geo_id) LEFT JOIN by_code USING (country_code)
+    WHERE raw.date_rep IS DISTINCT FROM 'dateRep'
+        AND (coalesce(raw.country, '') = '' OR {day_of("raw.date_rep")} IS NULL)
+),
+together AS (
+    SELECT country, date_rep, cases, deaths, false AS is_recovered FROM usable
+    UNION ALL
+    SELECT country, date_rep, cases, deaths, true FROM ({usable_rows_of("repaired")})
+)
+SELECT country, date_rep, count(*) FILTER (is_recovered) AS n_recovered, bool_and(is_recovered) AS is_new,
+    sum(cases) FILTER (NOT is_recovered) AS old_cases, sum(cases) AS cases, sum(deaths) AS deaths
+FROM together GROUP BY country, date_rep HAVING bool_or(is_recovered)
+"""

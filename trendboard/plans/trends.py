@@ -8,8 +8,8 @@ from trendboard.operators.lookups import answer_latest_reports, answer_scores, s
 from trendboard.operators.reports import rows_per_country
 from trendboard.operators.trend import daily_trend, with_growth, with_moving_averages
 from trendboard.sources.tables import read_raw_reports, read_reports, read_table
+from trendboard.storage.exports import publish
 from trendboard.storage.scratch import materialize
-from trendboard.storage.store import publish
 
 
 def fill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +28,10 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return averages.drop("cases", "deaths", "is_filled")
 
 
-def country_trend(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+def country_trend(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Store every country's filled cases with their seven-day average and its daily score."""
     trend = daily_trend(read_reports(spark, data_dir)).drop("is_filled")
-    return publish(trend, store_path, tables.TREND)
+    return publish(trend, output_path, tables.TREND)
 
 
 def percentage_increase(spark: SparkSession, data_dir: str) -> DataFrame:

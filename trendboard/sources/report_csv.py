@@ -1,25 +1,72 @@
-"""The published report file: twelve comma-separated text fields per row."""
+"""The published report file: twelve comma-separated text fields per row.
 
-from pyspark.sql import DataFrame, SparkSession
+Files are read as lines, each of which is either exactly right or malformed, so a broken one alters no other.
+"""
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trendboard.schema import BYTE_ORDER_MARK, HEADER_MARK, RAW_HEADERS, RAW_SCHEMA, require_raw_reports
-from trendboard.storage.exports import CSV_READING, CSV_WRITING
+from trendboard.functions.csv_lines import is_header, named_fields, split_fields, split_records
+from trendboard.functions.parsing import evaluated_once
+from trendboard.schema import RAW_COLUMNS, RAW_HEADERS, require_raw_reports
+from trendboard.storage.exports import CSV_WRITING
+from trendboard.storage.files import Location
 
+# Rows with a line break in a value are written to this subfolder, so that all other files can be split at any line.
+MULTI_LINE_FOLDER = "multi_line"
+MULTI_LINE_ROWS_PER_FILE = 2_000
+MAX_MULTI_LINE_FILE_BYTES = 128 * 1024 * 1024
 
-def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read report files by position. Headers are recognised by their text, so they may be absent or recur.
 
-    ``multi_line`` allows line breaks inside quoted values. Spark then cannot split a file between
-    tasks, so use it for folders of part files rather than for one huge file.
+def read_report_lines(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The ``line_text`` of a report file, or of all in a folder, without headers and empty lines.
+
+    With ``multi_line``, and in the subfolder ``multi_line``, lines that together are one well-formed row count as
+    one. Such a file cannot be split between tasks, so a larger one than 128 MB is refused.
     """
-    line_ends = {"multiLine": True, "lineSep": "\n"} if multi_line else {}
-    rows = spark.read.options(**CSV_READING, **line_ends).csv(path, RAW_SCHEMA)
-    first_field = F.col("date_rep")
-    return rows.where(first_field.isNull() | ~first_field.isin(HEADER_MARK, BYTE_ORDER_MARK + HEADER_MARK))
+    lines = _whole_records(spark, path) if multi_line else spark.read.text(str(path)).select("value")
+    apart = Location(spark, path) / MULTI_LINE_FOLDER
+    if apart.exists():
+        lines = lines.union(_whole_records(spark, apart.path))
+    text = F.col("line_text")
+    return lines.toDF("line_text").where((text != "") & ~is_header(text))
+
+
+def bind_fields(lines: DataFrame) -> DataFrame:
+    """Add the twelve raw fields, by position, and ``is_malformed``. A malformed line has only null fields."""
+    split = lines.withColumn("fields", evaluated_once(split_fields(F.col("line_text"))))
+    fields = F.col("fields")
+    return split.select(*lines.columns, *named_fields(fields, keep_empty=True), fields.isNull().alias("is_malformed"))
+
+
+def read_report_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The raw rows of report files, failing at a malformed line. ``bind_fields`` lets a job set those aside."""
+    rows = bind_fields(read_report_lines(spark, path, multi_line))
+    complaint = F.raise_error(F.concat(F.lit("malformed report line: "), "line_text"))
+    return rows.where(F.when(F.col("is_malformed"), complaint).otherwise(True)).select(*RAW_COLUMNS)
 
 
 def write_report_csv(raw: DataFrame, path: str) -> None:
     """Write raw report rows, values unchanged, as CSV files with a header each, to a new folder."""
     rows = require_raw_reports(raw).toDF(*RAW_HEADERS.values())
-    rows.write.options(**CSV_WRITING).csv(path, header=True, lineSep="\n")
+    text = F.concat_ws("", *rows.columns)
+    is_multi_line, seen = text.contains("\n") | text.contains("\r"), Observation()
+    options = CSV_WRITING | {"header": True, "lineSep": "\n"}
+    rows.observe(seen, F.count_if(is_multi_line).alias("n")).where(~is_multi_line).write.options(**options).csv(path)
+    if seen.get["n"]:
+        writer = rows.where(is_multi_line).write.options(**options, maxRecordsPerFile=MULTI_LINE_ROWS_PER_FILE)
+        writer.csv(f"{path}/{MULTI_LINE_FOLDER}")
+
+
+def write_delivered_files(lines: DataFrame, path: str) -> None:
+    """Write each delivery's lines, unchanged and in order, to a subfolder of a new folder; a long one in parts."""
+    ordered = lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
+    ordered.select("file_id", "line_text").write.partitionBy("file_id").text(path)
+
+
+def _whole_records(spark: SparkSession, path: str) -> DataFrame:
+    largest = spark.read.format("binaryFile").load(str(path)).agg(F.max("length")).first()[0] or 0
+    if largest > MAX_MULTI_LINE_FILE_BYTES:
+        raise ValueError(f"{path} has a file of {largest} bytes, too large to read with line breaks inside values")
+    files = spark.read.text(str(path), wholetext=True)
+    return files.select(F.explode(split_records(F.col("value"))))

@@ -1,10 +1,18 @@
 """Plain Parquet, JSON or CSV copies of a result, for readers that do not use this library."""
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from trendboard.storage.files import Location
+from trendboard.storage.scratch import scratch_folder
+
 FORMATS = ("parquet", "json", "csv")
+# Beside a replaced folder, the folder that keeps its earlier editions. Readers skip names with an underscore.
+SUPERSEDED = "_superseded"
 
 # Standard CSV: quotes are doubled, backslashes mean nothing and white space belongs to the value.
 CSV_WRITING = {
@@ -24,14 +32,45 @@ _EXACT_TIMES = {
 }
 
 
-def export_result(result: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write every row to a folder that does not exist yet. In CSV, lists are written as JSON text."""
+def export_result(result: DataFrame, path: str, file_format: str = "parquet", replace: bool = False) -> None:
+    """Write every row to a folder. In CSV, lists are written as JSON text.
+
+    The folder must not exist yet, unless it holds an earlier export and ``replace`` is set. The new files are then
+    finished first and swapped in, so a failed run leaves the old ones in place. Those are never deleted: they move
+    to ``_superseded`` beside the folder, for a rollback or for the site's own retention rules.
+    """
     _check(file_format)
-    if file_format == "csv":
-        as_text = result.withColumns({name: F.to_json(name) for name in _list_columns(result.schema)})
-        as_text.write.options(**CSV_WRITING, **_EXACT_TIMES).csv(path, header=True)
-    else:
-        result.write.options(**_EXACT_TIMES).format(file_format).save(path)
+    require_free(result.sparkSession, path, replace)
+    target = Location(result.sparkSession, path)
+    parent, name = target.split()
+    with parent.working_folder("_draft") as draft:
+        _write(result, f"{draft.path}/{name}", file_format)
+        if target.exists():
+            edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            parent.rename_entry(name, f"{SUPERSEDED}/{name}-{edition}")
+        parent.rename_entry(f"{draft.name}/{name}", name)
+
+
+def publish(
+    result: DataFrame, folder: str | None, name: str, file_format: str = "parquet", replace: bool = True
+) -> DataFrame:
+    """Export a result as ``name`` in the folder, or without one in a scratch folder, and return it as read back."""
+    spark = result.sparkSession
+    path = f"{folder or scratch_folder(spark, 'export')}/{name}"
+    export_result(result, path, file_format, replace)
+    return read_export(spark, path, result.schema, file_format)
+
+
+def require_free(spark: SparkSession, path: str, replace: bool) -> None:
+    """Refuse a path that exists, unless it may be replaced and holds nothing but a finished export."""
+    target = Location(spark, path)
+    if not target.exists():
+        return
+    if not replace:
+        raise FileExistsError(f"{path} already exists")
+    names = target.names("*")
+    if not names or not all(name.lstrip(".").startswith(("part-", "_SUCCESS")) for name in names):
+        raise FileExistsError(f"{path} already exists and is not just an earlier export")
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -46,6 +85,14 @@ def read_export(spark: SparkSession, path: str, schema: StructType, file_format:
     return rows.withColumns({name: F.from_json(name, schema[name].dataType) for name in lists})
 
 
+def _write(result: DataFrame, path: str, file_format: str) -> None:
+    if file_format == "csv":
+        as_text = result.withColumns({name: F.to_json(name) for name in _list_columns(result.schema)})
+        as_text.write.options(**CSV_WRITING, **_EXACT_TIMES).csv(path, header=True)
+    else:
+        result.write.options(**_EXACT_TIMES).format(file_format).save(path)
+
+
 def _list_columns(schema: StructType) -> list[str]:
     return [column.name for column in schema if isinstance(column.dataType, ArrayType)]
 

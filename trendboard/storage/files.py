@@ -25,6 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def split(self) -> tuple["Location", str]:
+        """The folder that this lies in, and its name there."""
+        path = self._files.makeQualified(self._path)
+        return Location(self._spark, f"{path.getParent().toString()}/."), path.getName()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,21 +54,22 @@ class Location:
         return folder
 
     @contextmanager
-    def working_folder(self, prefix: str) -> Iterator["Location"]:
+    def working_folder(self, prefix: str) -> Iterator["OwnFolder"]:
         """Make a uniquely named folder in this one, which is removed at the end of the ``with`` block."""
-        folder = self.new_temporary_folder(prefix)
+        folder = OwnFolder(self, prefix)
         try:
             yield folder
         finally:
-            self._files.delete(folder._path, True)
+            folder.remove()
 
     def names(self, pattern: str) -> list[str]:
         """The names of this folder's entries that match the glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
     def rename_entry(self, name: str, new_name: str) -> None:
-        """Give an entry of this folder a name that is still free."""
+        """Give an entry of this folder a name, or a path below the folder, that is still free."""
         source, target = (self._hadoop.Path(self._path, entry) for entry in (name, new_name))
+        self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._shared_files.rename(source, target):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
@@ -96,3 +102,14 @@ class Location:
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._hadoop.Path(self._path, pattern)) or []
+
+
+class OwnFolder(Location):
+    """A folder under a newly drawn name. It can hold only what this run writes, so it alone can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(parent._spark, f"{parent.path}/{self.name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -5,9 +5,9 @@ from pyspark.sql import SparkSession
 from trendboard.storage.files import Location
 
 
-def record_metrics(spark: SparkSession, path: str, dataset_size: int, seconds: float) -> None:
-    """Set ``dataset_size`` and ``execution_time``, both as text, keeping the file's other keys."""
+def record_metrics(spark: SparkSession, path: str, dataset_size: int, seconds: float, **counts: int) -> None:
+    """Set ``dataset_size``, ``execution_time`` and any further counts, all as text, keeping the file's other keys."""
     file = Location(spark, path)
     earlier = file.read_json() if file.exists() else {}
     metrics = {"dataset_size": str(dataset_size), "execution_time": f"{seconds:.3f}"}
-    file.write_json(earlier | metrics, replace=True)
+    file.write_json(earlier | metrics | {name: str(count) for name, count in counts.items()}, replace=True)

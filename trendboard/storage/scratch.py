@@ -45,5 +45,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trendboard-"))
+    context.setCheckpointDir(Location(spark, tempfile.gettempdir()).new_temporary_folder("trendboard").path)
     return context.getCheckpointDir()
