@@ -39,7 +39,8 @@ def test_hits_are_those_of_a_plain_search(spark, bytes_per_pass):
     quotes = [" ".join(text.split()[chance.randint(0, 3) : chance.randint(10, 40)]) for _, text in items * 4]
     items += [(100, items[2][1]), (2, items[2][1]), (20, None), (21, "?!"), (22, "Solo"), (None, "no id")]
     texts = [f"{prose(chance, chance.randint(0, 500))}\n{quote.replace(' ', ' - ')}. {quotes[9]}" for quote in quotes]
-    texts += [None, "", "SOLO_no,id", "x " * 19 + "solo", "x " * 20 + "solo", "no", "id", prose(chance, 90_000) + " solo"]
+    texts += [None, "", "SOLO_no,id", "x " * 19 + "solo", "x " * 20 + "solo", "no", "id"]
+    texts += [prose(chance, 90_000) + " solo"]
     rows = [*enumerate(texts), (0, texts[0]), (None, "solo")]
     docs, benchmark = with_clashing_columns(spark.createDataFrame(rows, DOCS)), spark.createDataFrame(items, ITEMS)
     with mock.patch.object(decontamination, "BENCHMARK_BYTES_PER_PASS", bytes_per_pass):

@@ -22,7 +22,7 @@ def assert_good_search(spark, vectors: np.ndarray) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T - 9 * np.eye(len(units))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(units), 5) for rank in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[query, other] for query, _, other, _ in found], abs=1e-12)
+    assert max(abs(score - cosines[query, other]) for query, _, other, score in found) < 1e-12
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
     fifth_best = np.sort(cosines, axis=1)[:, -5]
     assert np.mean([score >= fifth_best[query] - 1e-12 for query, _, _, score in found]) >= 0.9

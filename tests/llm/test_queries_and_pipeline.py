@@ -26,7 +26,8 @@ def test_contamination_matches_its_statement(spark, data_dir):
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, samples):
     data_dir = str(samples / "sf0.1")
-    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
+    judged = held_out.join(read_table(spark, data_dir, "labels"), "doc_id")
     flagged = dict(rows_of(judged.groupBy("toxic").agg(F.avg("predicted").alias("share"))))
     assert flagged[0] < 0.01 and flagged[1] > 0.9
 

@@ -48,8 +48,8 @@ def test_the_longest_fitting_rule_decides(spark, rules_per_cascade):
 
     rules = [(chance.choice(["allow", "block"]), f"{chance.choice('ab')}.{host()}", path()) for _ in range(70)]
     urls = [f"http://{host()}{path()}{chance.choice(['', '?q=/x', '#/x'])}" for _ in range(1500)]
-    urls += [None, "", "a.test/x", "://", "X://A.TEST", "x://É.a.test/", "x://a.test:80/x", "x://a.test./", "x://.a.test"]
-    urls += ["?u=http://b.test/x\n/y://a.test", "http://" + "a." * 30_000 + "test/" + "x" * 100_000]
+    urls += [None, "", "a.test/x", "://", "X://A.TEST", "x://É.a.test/", "x://a.test:80/x", "x://a.test./"]
+    urls += ["x://.a.test", "?u=http://b.test/x\n/y://a.test", "http://" + "a." * 30_000 + "test/" + "x" * 100_000]
     pages = with_clashing_columns(spark.createDataFrame(zip(urls), "url string"))
     with mock.patch.object(url_filter, "RULES_PER_CASCADE", rules_per_cascade):
         found = judge_urls(pages, spark.createDataFrame(rules, RULES))
