@@ -47,7 +47,7 @@ def test_groups_arrive_whole_however_the_batches_are_cut(spark):
 
     rows = spark.range(900).select(F.floor(F.sqrt("id")).alias("key"))
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        found = map_groups(rows, "key", sizes, "key long, size long").collect()
+        found = map_groups(rows.repartition("key"), "key", sizes, "key long, size long").collect()
     assert sorted(found) == [(key, 2 * key + 1) for key in range(30)]
 
 

@@ -179,7 +179,7 @@ def _verified(tiles: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame
     """Links between the components that hold alike lines in some tile."""
     tiles = tiles.select("tile", "block", "component", "node")
     with_text = lookup_join(tiles, lines.select("node", "line"), ["node"], ["tile"]).drop("node")
-    return map_groups(with_text, "tile", partial(_links_in_tiles, minhash), LINKS)
+    return map_groups(with_text.repartition("tile"), "tile", partial(_links_in_tiles, minhash), LINKS)
 
 
 def _links_in_tiles(minhash: MinHash, tiles: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:

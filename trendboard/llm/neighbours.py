@@ -84,7 +84,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, search:
     }
     blocks = F.broadcast(spark.createDataFrame(pa.table(n_blocks)).where(F.col("n_query_blocks") > 0))
     tiles = _in_tiles(index, blocks, is_query=False).union(_in_tiles(visits, blocks, is_query=True))
-    return _best(map_groups(tiles, "tile", partial(_rerank_tiles, k), _PAIRS), k)
+    return _best(map_groups(tiles.repartition("tile"), "tile", partial(_rerank_tiles, k), _PAIRS), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -46,4 +46,4 @@ def map_shards(
             order = np.argsort(keys)
             yield compute(shard["shard"][0].as_py(), keys[order], values[order])
 
-    return map_groups(rows, "shard", per_batch, schema)
+    return map_groups(rows.repartition("shard"), "shard", per_batch, schema)

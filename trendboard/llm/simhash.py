@@ -115,8 +115,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, store: Store) -> Data
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_BLOCK).alias("n_blocks"))
     sized = lookup_join(cells, store(sizes.where(F.col("n_blocks") > 1)), ["cell"], ["node"], "left")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiles = in_tiles(sized, "cell", F.pmod(F.xxhash64("node"), n_blocks), n_blocks)
-    return map_groups(tiles.select("tile", "node", "point"), "tile", partial(_links_in_tiles, max_distance), LINKS)
+    tiles = in_tiles(sized, "cell", F.pmod(F.xxhash64("node"), n_blocks), n_blocks).select("tile", "node", "point")
+    return map_groups(tiles.repartition("tile"), "tile", partial(_links_in_tiles, max_distance), LINKS)
 
 
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Array:

@@ -55,7 +55,7 @@ def map_partitions(
 def map_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Shuffle by an integer key and hand ``compute`` batches of whole groups, with the groups' bounds.
+    """Hand ``compute`` batches of whole groups, with their bounds, of rows partitioned by an integer key.
 
     Unlike ``applyInArrow`` this costs next to nothing per group. The caller must bound the groups' size.
     """
@@ -64,7 +64,7 @@ def map_groups(
         for groups in _whole_groups(batches, key):
             yield from compute(groups, run_bounds(groups[key].to_numpy()))
 
-    return map_partitions(rows.repartition(key).sortWithinPartitions(key), per_task, schema)
+    return map_partitions(rows.sortWithinPartitions(key), per_task, schema)
 
 
 def shared[T: tuple](spark: SparkSession, value: T) -> Callable[[], T]:
