@@ -52,8 +52,7 @@ def test_without_toxic_examples_every_text_gets_the_prior(spark, texts):
 
 
 def test_the_corrected_risk_does_not_sink_below_zero():
-    # Every example has a feature of its own, with which an unchecked fit could push the risk down without end.
+    # Every example has a feature of its own, with which an unchecked fit would push that term down to -0.4.
     toxic, unlabelled = (Features(np.arange(50), first + np.arange(50), np.ones(50), 50) for first in (0, 50))
     weights = fit_non_negative(toxic, unlabelled, 100, 0.4, Training(weight_decay=0))
-    as_negative = [-np.log1p(-side.chances(weights)).mean() for side in (unlabelled, toxic)]
-    assert as_negative[0] - 0.4 * as_negative[1] > -0.02
+    assert unlabelled.chances(weights).mean() - 0.4 * toxic.chances(weights).mean() > -0.02

@@ -27,7 +27,7 @@ from trendboard.llm.workspace import workspace
 
 STEM_BYTES = range(3, 9)
 # A feature's value levels off once it makes up about this share of a text's words.
-SATURATING_SHARE = 0.01
+SATURATING_SHARE = 0.005
 # Added to the words of every text, so that a single word of a very short one is not a large share.
 EXTRA_WORDS = 30
 
@@ -44,10 +44,10 @@ class Training:
     max_unlabelled_docs: int = 16_000
     max_features: int = 1024
     min_lift: float = 3.0
-    min_evidence: float = 4.0
+    min_evidence: float = 3.0
     n_steps: int = 400
     learning_rate: float = 0.1
-    weight_decay: float = 1e-4
+    weight_decay: float = 1e-5
 
 
 class Features(NamedTuple):
@@ -114,22 +114,20 @@ def train_toxicity(
 def fit_non_negative(
     toxic: Features, unlabelled: Features, n_features: int, prior: float, training: Training = Training()
 ) -> np.ndarray:
-    """Minimise ``prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))`` under the logistic loss, by Adam.
+    """Minimise ``prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))`` under the sigmoid loss, by Adam.
 
     R+ and R- are the mean losses of taking rows as positive and as negative. While the second term is negative,
-    the step raises it instead.
+    the step raises it instead. The loss is the chance given to the wrong class. Being bounded, it keeps a few
+    blatant examples from swinging that term.
     """
     weights = np.append(np.zeros(n_features), math.log(prior / (1 - prior)))
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.n_steps + 1):
         on_toxic, on_unlabelled = toxic.chances(weights), unlabelled.chances(weights)
-        negative_risk = _loss_as_negative(on_unlabelled) - prior * _loss_as_negative(on_toxic)
-        gradient = unlabelled.mean_gradient(on_unlabelled, len(weights))
-        gradient -= prior * toxic.mean_gradient(on_toxic, len(weights))
-        if negative_risk < 0:
-            gradient = -gradient
-        else:
-            gradient += prior * toxic.mean_gradient(on_toxic - 1, len(weights))
+        toxic_gradient = prior * toxic.mean_gradient(on_toxic * (1 - on_toxic), len(weights))
+        negative_gradient = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), len(weights)) - toxic_gradient
+        negative_risk = on_unlabelled.mean() - prior * on_toxic.mean()
+        gradient = -negative_gradient if negative_risk < 0 else negative_gradient - toxic_gradient
         gradient[:-1] += training.weight_decay * weights[:-1]
 
         momentum += 0.1 * (gradient - momentum)
@@ -141,10 +139,6 @@ def fit_non_negative(
     return weights
 
 
-def _loss_as_negative(chances: np.ndarray) -> float:
-    return -np.log(np.maximum(1 - chances, 1e-15)).mean()
-
-
 def _telling_features(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> pd.Index:
     """The features that far more toxic texts have than unlabelled ones, by a test of two proportions."""
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
