@@ -38,6 +38,7 @@ def sum_gram_weights(docs: DataFrame, table: DataFrame, order: int) -> DataFrame
     how often it occurs. Occurrences and table are sharded by gram and joined. Two things keep that shuffle small
     and even, and change no result: the hottest grams, which would swamp their shards, are added up before it
     from a broadcast of bounded size, and a Bloom filter of bounded size holds back most grams without a match.
+    The join needs no gram's rows together, so Spark splits the shard of one that is hotter than the table expects.
     """
     spark, carried = docs.sparkSession, [name for name in docs.columns if name != "text"]
     table = table.select("gram", F.round(F.col("weight") / _UNIT).cast("long").alias("units"), _heat_class())
