@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from trendboard.llm.quality import drop_low_quality
 from trendboard.llm.queries import sequence_manifest, trusted_ids
 from trendboard.llm.simhash import drop_near_duplicates
 from trendboard.llm.workspace import stored
+from trendboard.session import create_session
 from trendboard.sources.tables import read_table
 
 
@@ -36,9 +39,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences, and list those."""
-    return sequence_manifest(docs)
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write the documents' sequences to ``path``, or else to a scratch folder, and list them."""
+    return sequence_manifest(docs, path=path)
 
 
 STAGES = [
@@ -50,9 +53,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next to read.
+
+    ``path`` is a new folder in which the sequences outlast the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored(pack(spark, docs, sf_dir, path) if stage is pack else stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    run(create_session(), options.data_dir, options.output).groupBy("length").count().orderBy("length").show()
