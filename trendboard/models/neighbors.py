@@ -22,8 +22,8 @@ from trendboard.operators.joins import lookup_join
 from trendboard.operators.ordering import with_positions
 from trendboard.storage.scratch import materialize
 
-LEAF_SIZE = 128
-FIRST_TREES = 4
+LEAF_SIZE = 64
+FIRST_TREES = 12
 # The sample only steers the search: it supplies the directions and measures the share of good results.
 SAMPLE_SIZE = 512
 SKETCHED_VARIANCE = 0.995
@@ -34,7 +34,7 @@ _PAIRS = "country string, neighbor string, correlation double"
 log = logging.getLogger(__name__)
 
 
-def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_rate: float = 0.97) -> DataFrame:
+def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_rate: float = 0.96) -> DataFrame:
     """For each curve that is not constant, the ``k`` others with the highest Pearson ``correlation``.
 
     Correlations are exact. The trees and the candidates are doubled until, in the sample, ``hit_rate`` of the
@@ -55,7 +55,7 @@ def nearest_curves(curves: DataFrame, k: int = 5, tolerance: float = 0.01, hit_r
 
     trees, leaf_size, candidates = range(FIRST_TREES), max(LEAF_SIZE, 2 * k + 2), None
     while True:
-        n_candidates = 2 * k * trees.stop // FIRST_TREES
+        n_candidates = 3 * k * trees.stop // FIRST_TREES
         leaves = _in_leaves(sketches, (sample - centre) @ directions, trees, math.ceil(n_curves / leaf_size))
         met = _best_in_leaves(leaves, n_candidates)
         candidates = materialize(_best(met.union(candidates) if candidates else met, n_candidates).drop("rank"))
@@ -102,14 +102,15 @@ def _in_leaves(sketches: DataFrame, sample: np.ndarray, trees: range, n_leaves:
     """The sketches grouped by ``tree`` and ``leaf``. Equal ones are spread at random, so no leaf is crowded."""
     random, n_planes = np.random.default_rng(trees.start), len(trees) * _LEVELS
     normals = sample.T @ random.standard_normal((len(sample), n_planes))
-    # Each plane passes through a sampled curve, so that dense regions are divided more finely.
-    offsets = (sample @ normals)[random.integers(len(sample), size=n_planes), np.arange(n_planes)]
+    offsets = np.array([np.quantile(heights, random.uniform(0.25, 0.75)) for heights in (sample @ normals).T])
 
     @F.pandas_udf("array<bigint>")
     def paths(values: pd.Series) -> pd.Series:
         coordinates, place_values = np.stack(values)[:, :-1], 1 << np.arange(_LEVELS)
         sides = (coordinates @ normals[:, own] > offsets[own] for own in np.split(np.arange(n_planes), len(trees)))
-        return pd.Series(list(np.column_stack([is_above @ place_values for is_above in sides])))
+        # Read as a Gray code, paths that sort next to each other differ in few sides.
+        codes = [np.logical_xor.accumulate(is_above, axis=1) @ place_values for is_above in sides]
+        return pd.Series(list(np.column_stack(codes)))
 
     filed = sketches.select("*", F.posexplode(paths("sketch")).alias("tree", "path"))
     ordered = with_positions(filed, ["tree"], ["path", F.xxhash64("country", F.col("tree") + trees.start)])
