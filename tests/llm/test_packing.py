@@ -36,11 +36,11 @@ def encoder(tokenizers):
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
-    assert encoder.remembered is not None
-    with mock.patch.object(token_ids, "MAX_REMEMBERED_WORDS", 50):
-        found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in encoder.encode([text.encode() for text in texts])]
+    assert encoder.memory is not None
+    with mock.patch.object(token_ids, "MAX_REMEMBERED_IDS", 200):
+        found = [ids.tolist() for ids in encoder.encode([text.encode() for text in texts])]
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert len(encoder.remembered) <= 50
+    assert len(encoder.memory["ids"]) <= 200 + sum(map(len, found))
 
 
 @pytest.mark.parametrize("file_name", [TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -5,7 +5,6 @@ and pieces of equal length form a bucket. Each piece is a whole sequence, and a
 bucket, taking more sequences the shorter they are.
 """
 
-import os
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate, pairwise
@@ -52,8 +51,6 @@ def piece_lengths(n_tokens: int, max_tokens: int) -> list[int]:
 
 
 def _cut_slice(encoder: Callable[[], Encoder], end_id: int, max_tokens: int, texts: list[bytes]) -> pa.Array:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     end, size = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def pieces(ids: bytes) -> list[tuple]:
@@ -61,4 +58,4 @@ def _cut_slice(encoder: Callable[[], Encoder], end_id: int, max_tokens: int, tex
         cuts = accumulate(piece_lengths(n_tokens, max_tokens), initial=0)
         return [(start, stop - start, n_tokens, ids[size * start : size * stop]) for start, stop in pairwise(cuts)]
 
-    return pa.array([pieces(ids + end) for ids in encoder().encode(texts)], _PIECES)
+    return pa.array([pieces(ids.tobytes() + end) for ids in encoder().encode(texts)], _PIECES)

@@ -1,58 +1,79 @@
 """Turning texts into token ids, remembering the ids of words where the tokenizer allows it."""
 
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from tokenizers import Tokenizer
 
-from trendboard.llm.arrays import bounds_of
+from trendboard.llm.arrays import bounds_of, places_in_runs, span_hashes
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
+# A worker starts afresh once it remembers so many ids, which with their words take about 70 MB.
+MAX_REMEMBERED_IDS = 1 << 23
 
+_WORDS_PER_CALL = 128
 _SPACE, _LETTER, _STOP, _OTHER = range(4)
 _KINDS = bytes(
     _SPACE if byte in b" \t\n\r" else _LETTER if bytes([byte]).isalpha() else _STOP if byte in b".,;:!?" else _OTHER
     for byte in range(256)
 )
 # Spacing, case, contractions, digits and accents, at which a tokenizer's reach across words would show.
-_TRIAL_TEXT = " It's the  END,\tisn't it?\r\n\n  New York: 12.5 e.g. café ́Ünï,x;y!? "
+_TRIAL_TEXT = " It's the  END,\tisn't it?\r\n\n  New York: 12.5 e.g. café \N{COMBINING ACUTE ACCENT}Ünï,x;y!? "
 
 
 class Encoder(NamedTuple):
-    """A tokenizer and, if it encodes every word regardless of its neighbours, the ids of the words seen so far."""
+    """A tokenizer and, if it encodes every word regardless of its neighbours, a memory of the words seen so far.
+
+    The memory holds their sorted 64-bit ``hashes``, and for each the ``firsts`` and ``sizes`` of its run of ``ids``.
+    """
 
     tokenizer: Tokenizer
-    remembered: dict[bytes, bytes] | None
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as ``ID_TYPE`` values, with no special tokens added."""
-        if self.remembered is None:
-            return self._encode_each(texts)
-        words, text_bounds = _cut_words(texts)
-        coded = words.dictionary_encode()
-        distinct = [word.rstrip(b" \t\n\r") for word in coded.dictionary.to_numpy(zero_copy_only=False)]
-        new = list({word for word in distinct if word not in self.remembered})
-        self.remembered.update(zip(new, self._encode_each(new)))
-        ids = pa.array([self.remembered[word] for word in distinct], pa.large_binary()).take(coded.indices)
-        if len(self.remembered) > MAX_REMEMBERED_WORDS:
-            # Frequent words come early, so the latest ones are forgotten.
-            for _ in range(len(self.remembered) - MAX_REMEMBERED_WORDS * 3 // 4):
-                self.remembered.popitem()
-        _, offsets, data = ids.buffers()
-        cuts = np.frombuffer(offsets, np.int64)[text_bounds].tolist()
-        return [data[start:stop].to_pybytes() for start, stop in pairwise(cuts)]
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        """Ask the tokenizer, for few texts at a time, since its results take some hundred bytes per token."""
-        ids, portions = [], np.flatnonzero(np.diff(bounds_of([len(text) + 64 for text in texts]) >> 16)) + 1
-        for first, end in pairwise([0, *portions, len(texts)]):
-            decoded = [text.decode(errors="replace") for text in texts[first:end]]
-            results = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            ids += [np.array(result.ids, ID_TYPE).tobytes() for result in results]
-        return ids
+    memory: dict[str, np.ndarray] | None
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text, with no special tokens added."""
+        if self.memory is None:
+            results = (self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False) for text in texts)
+            return [np.array(result.ids, ID_TYPE) for result in results]
+        data = b" ".join([b"", *texts, b""])
+        starts, ends = _word_spans(data)
+        firsts, sizes = self._runs_of(data, starts, ends)
+        bounds = bounds_of(sizes)
+        ids = self.memory["ids"][np.repeat(firsts, sizes) + places_in_runs(bounds)]
+        text_bounds = bounds[np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))]
+        return [ids[first:end] for first, end in pairwise(text_bounds)]
+
+    def _runs_of(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the memory has each word's ids, after the tokenizer has been asked for the new words."""
+        memory = self.memory
+        if not memory or len(memory["ids"]) > MAX_REMEMBERED_IDS:
+            kinds = {"hashes": np.uint64, "firsts": np.int32, "sizes": np.int32, "ids": ID_TYPE}
+            memory.update({name: np.empty(0, kind) for name, kind in kinds.items()})
+        codes, distinct = pd.factorize(span_hashes(data, starts, ends - starts), sort=True)
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+
+        places = np.searchsorted(memory["hashes"], distinct)
+        is_new = places == np.searchsorted(memory["hashes"], distinct, "right")
+        spans = zip(starts[examples[is_new]].tolist(), ends[examples[is_new]].tolist())
+        ids, sizes = self._encode_words([data[start:end].decode(errors="replace") for start, end in spans])
+        added = {"hashes": distinct[is_new], "firsts": len(memory["ids"]) + bounds_of(sizes)[:-1], "sizes": sizes}
+        memory.update({name: np.insert(memory[name], places[is_new], values) for name, values in added.items()})
+        memory["ids"] = np.concatenate([memory["ids"], ids])
+
+        places += bounds_of(is_new)[:-1]
+        return memory["firsts"][places][codes], memory["sizes"][places][codes]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        ids, sizes = [], []
+        for some in batched(words, _WORDS_PER_CALL):
+            result = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += result.ids
+            sizes += np.bincount(np.array(result.word_ids, np.int64), minlength=len(some)).tolist()
+        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
 
 
 def load_encoder(tokenizer_path: str) -> Encoder:
@@ -62,19 +83,13 @@ def load_encoder(tokenizer_path: str) -> Encoder:
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     trial = [text.encode() for text in (_TRIAL_TEXT, " ".join(added), "a".join(added))]
-    by_text = Encoder(tokenizer, None)
-    return Encoder(tokenizer, {}) if Encoder(tokenizer, {}).encode(trial) == by_text.encode(trial) else by_text
+    by_word, by_text = (Encoder(tokenizer, memory).encode(trial) for memory in ({}, None))
+    return Encoder(tokenizer, {} if all(map(np.array_equal, by_word, by_text)) else None)
 
 
-def _cut_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All words with the space after them, and each text's bounds. Punctuation after a letter starts a new word."""
-    data = b"".join(texts)
+def _word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The words of data that begins and ends with a space. Punctuation after a letter starts a new word."""
     kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
-    before, after = kinds[:-1], kinds[1:]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (before == _SPACE) & (after != _SPACE) | (before == _LETTER) & (after == _STOP)
-    text_cuts = bounds_of([len(text) for text in texts])
-    is_cut[text_cuts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.searchsorted(cuts, text_cuts)
+    is_space, splits = kinds == _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    starts = np.flatnonzero(is_space[:-1] & ~is_space[1:] | splits) + 1
+    return starts, np.flatnonzero(~is_space[:-1] & is_space[1:] | splits) + 1
