@@ -49,9 +49,10 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     with workspace(docs.sparkSession) as store:
         tokens = map_texts(docs, partial(_tokens, order), ", ".join(f"{name} long" for name in _key_names(order)))
         # The highest order counts occurrences; each lower one counts the distinct words that precede a gram.
-        counts, rows = {}, tokens
+        counts, rows = {}, tokens.withColumn("n_seen", F.lit(1))
         for n in range(order, 0, -1):
-            counts[n] = rows = store(rows.groupBy(*_key_names(n)).count())
+            sums = F.count("*").alias("count"), F.sum("n_seen").alias("n_seen")
+            counts[n] = rows = store(rows.groupBy(*_key_names(n)).agg(*sums))
 
         words = _discounted(counts[1]).withColumnRenamed("gram_1", "gram")
         total, given_up, n_types = words.agg(F.sum("count"), F.sum("discount"), F.count("*")).first()
@@ -73,7 +74,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
         table = reduce(DataFrame.union, weights).toDF("gram", "weight", "heat")
         table = table.groupBy("gram").agg(F.sum("weight").alias("weight"), F.max("heat").alias("heat"))
         # Only the starts of texts are contexts without being grams, and every text has them.
-        heat = F.when(F.col("heat") > 0, F.col("heat")).otherwise(float(total or 1))
+        heat = F.when(F.col("heat") > 0, F.col("heat")).otherwise(total or 1).cast("float")
         return KneserNeyModel(stored(table.withColumn("heat", heat)), math.log10(unknown), order)
 
 
@@ -93,13 +94,13 @@ def _discounted(grams: DataFrame) -> DataFrame:
 
 
 def _interpolated(grams: DataFrame) -> DataFrame:
-    """Each ``gram``'s ``chance`` after its context, its ``weight``, and as ``heat`` its smoothed count."""
+    """Each ``gram``'s ``chance`` after its context, its ``weight``, and as ``heat`` its smoothed frequency."""
     chance = (F.col("count") - F.col("discount")) / F.col("total") + F.col("backed_off")
     return grams.select(
         "gram",
         chance.alias("chance"),
         F.log10(chance / F.col("backed_off")).alias("weight"),
-        (chance * F.col("total")).alias("heat"),
+        (chance * F.col("total") + F.col("n_seen") - F.col("count")).alias("heat"),
     )
 
 
