@@ -71,12 +71,13 @@ def test_a_broken_line_is_set_aside_and_counted_and_alters_no_other(spark, tmp_p
     good = [line(name, number, number) for name in ("A", '"B, b"', "C") for number in (1, 2, 3)]
     broken = {line('"Unclosed', 1, 5): "malformed", line("A", 1) + ",": "malformed", line("", 1): "no_country"}
     broken[line("C", "31/2/2020")] = "bad_date"
-    (tmp_path / "in.csv").write_text("\n".join([*good[:2], *broken, *good[2:]]))
+    (tmp_path / "in.csv").write_text("\n".join([*good[:2], *broken, *good[2:], line("", 1)]))
     run = run_top_ten(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), 2, multi_line=multi_line)
-    assert (run.dataset_size, run.n_countries, run.n_rejected) == (6, 2, 4)
+    assert (run.dataset_size, run.n_countries, run.n_rejected) == (6, 2, 5)
     assert rows_of(run.lists) == [(day(number), ["A", "B, b"]) for number in (1, 2)]
-    assert dict(rows_of(spark.read.parquet(str(tmp_path / "out/rejected_lines")), "line_text", "reason")) == broken
-    assert json.loads((tmp_path / "out" / METRICS_FILE).read_text())["rejected_lines"] == "4"
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines")).select("line_text", "reason")
+    assert_same_rows(rejected, [*broken.items(), (line("", 1), "no_country")])
+    assert json.loads((tmp_path / "out" / METRICS_FILE).read_text())["rejected_lines"] == "5"
 
 
 def test_a_name_with_a_line_break_is_ranked_whole_or_not_at_all(spark, tmp_path):

@@ -4,10 +4,10 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendboard.functions.parsing import non_empty, parse_day
+from trendboard.functions.parsing import non_empty
 from trendboard.jobs import tables
 from trendboard.operators.ranking import LIST_LENGTH, daily_lists
 from trendboard.operators.reports import (
@@ -28,6 +28,8 @@ from trendboard.storage.scratch import materialize_and_measure
 
 METRICS_FILE = "metrics.json"
 
+_COPIES_AT_ONCE = 10_000
+
 log = logging.getLogger(__name__)
 
 
@@ -65,8 +67,8 @@ def run_top_ten(
     country, the lines rejected and the time taken. Earlier outputs are replaced, or without ``replace`` refused.
     An earlier trend is replaced even unasked, so that it never contradicts the lists.
 
-    The daily sums are stored, with the rows whose date is unreadable counted under a null day, and all results
-    are made from those. The CSV is parsed again only to find the names under a limit, or to fetch rejected lines.
+    One pass over the CSV stores the daily sums and the rejected lines, and all results are made from those. Under a
+    limit an earlier pass finds the names, so that other countries' rows are never summed or shuffled.
     """
     if country_limit is not None:
         check_country_limit(country_limit)
@@ -78,40 +80,43 @@ def run_top_ten(
         return publish(result, output_path, name, file_format, replace)
 
     started = time.perf_counter()
-    lines = bind_fields(read_report_lines(spark, input_path, multi_line)).withColumn("reason", _fault(date_format))
-    sums, n_rejected = _daily_sums(lines, country_limit, date_format)
-    size = dataset_size(sums).first()
+    lines, is_rejected = bind_fields(read_report_lines(spark, input_path, multi_line)), F.col("rejected").isNotNull()
+    counted = F.sum(F.when(is_rejected, F.col("n_rows")))
+    sums, seen = materialize_and_measure(_daily_sums(lines, country_limit, date_format), n_rejected=counted)
+    size, n_rejected = dataset_size(sums.where(F.col("country").isNotNull())).first(), seen["n_rejected"] or 0
     log.info("kept %d rows of %d countries, and rejected %d lines", size.dataset_size, size.n_countries, n_rejected)
 
-    reports = sums.where(F.col("date_rep").isNotNull())
+    reports = sums.where(~is_rejected)
     lists = published(daily_lists(reports, list_length, average_days, lowest_first), tables.TOP_TEN)
     trend = published(daily_trend(reports, days=average_days).drop("is_filled"), tables.TREND) if with_trend else None
-    rejected = lines.where(F.col("reason").isNotNull() & F.lit(n_rejected > 0))
-    published(rejected.select("reason", "line_text"), tables.REJECTED_LINES)
+    published(_each_copy(sums.where(is_rejected)).select("rejected.*"), tables.REJECTED_LINES)
 
     seconds = time.perf_counter() - started
     record_metrics(spark, f"{output_path}/{METRICS_FILE}", size.dataset_size, seconds, rejected_lines=n_rejected)
     return TopTenRun(lists, trend, size.dataset_size, size.n_countries, n_rejected, seconds)
 
 
-def _fault(date_format: str | None) -> Column:
-    return (
-        F.when(F.col("is_malformed"), "malformed")
-        .when(non_empty("country").isNull(), "no_country")
-        .when(parse_day("date_rep", date_format).isNull(), "bad_date")
-    )
-
-
-def _daily_sums(lines: DataFrame, country_limit: int | None, date_format: str | None) -> tuple[DataFrame, int]:
-    """Store the sums of the kept countries, and count the rejected lines of all countries in the same pass.
+def _daily_sums(lines: DataFrame, country_limit: int | None, date_format: str | None) -> DataFrame:
+    """The sums of the kept countries, and beside them each distinct ``rejected`` line with its number of rows.
 
-    Rejected lines of no kept country are summed under a null country, which is then left out.
+    A rejected line has a country only if it names a kept one, and then no day.
     """
     is_kept = is_named()
     if country_limit is not None:
         is_kept &= F.col("country") <= F.lit(last_name_kept(named_rows(lines), country_limit).first()[0])
-    is_rejected = F.col("reason").isNotNull()
-    counted = lines.where(is_kept | is_rejected).withColumn("country", F.when(is_kept, F.col("country")))
-    n_rejected = F.sum(F.when(F.col("country").isNull() | F.col("date_rep").isNull(), F.col("n_rows")))
-    sums, seen = materialize_and_measure(sum_per_day(typed_rows(counted, date_format)).drop("deaths"), n=n_rejected)
-    return sums.where(F.col("country").isNotNull()), seen["n"] or 0
+    reason = (
+        F.when(F.col("is_malformed"), "malformed")
+        .when(non_empty("country").isNull(), "no_country")
+        .when(F.col("date_rep").isNull(), "bad_date")
+    )
+    rejected = F.when(reason.isNotNull(), F.struct(reason.alias("reason"), "line_text"))
+    rows = typed_rows(lines.withColumn("is_kept", is_kept), date_format).where(F.col("is_kept") | reason.isNotNull())
+    labelled = rows.withColumns({"country": F.when(F.col("is_kept"), F.col("country")), "rejected": rejected})
+    return sum_per_day(labelled, ["country", "rejected"]).drop("deaths")
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``n_rows`` times, in two steps so that no array grows with that number."""
+    first, n_rows = F.col("first"), F.col("n_rows")
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1), n_rows, F.lit(_COPIES_AT_ONCE))))
+    return blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, n_rows))))
