@@ -29,10 +29,8 @@ from trendboard.operators.joins import lookup_join
 BLOCK_BYTES = 1 << 18
 # Added to the size of every line, so that a block of short lines is bounded in number too.
 BYTES_PER_LINE = 256
-# A batch sends at most so many members of a bucket to the bucket's own shard.
-MEMBERS_PER_BATCH = 16
-
-_SIGNING_SLICE_BYTES = 1 << 16
+# A batch sends at most so many members of a bucket to the bucket's own shard: more than two, which would be a pair.
+MEMBERS_PER_BATCH = 4
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), drop_emptied: bool = False) -> DataFrame:
@@ -83,7 +81,7 @@ def _distinct_lines(texts: DataFrame, minhash: MinHash) -> DataFrame:
             F.xxhash64(line).alias("hash"),
             F.crc32(line.cast("binary")).alias("checksum"),
             F.struct("document", "line_number").alias("position"),
-            text_column(sign, line, "binary", _SIGNING_SLICE_BYTES).alias("buckets"),
+            text_column(sign, line, "binary").alias("buckets"),
         )
         .groupBy("hash", "checksum")
         .agg(F.min("position").alias("position"), F.first("buckets").alias("buckets"))
@@ -128,7 +126,7 @@ def _members_with_company(_shard: int, buckets: np.ndarray, nodes: np.ndarray) -
 
 
 def _text_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node``, ``position``, ``line`` and ``n_bytes``. A document is split once for all its wanted lines."""
+    """``node``, ``position``, ``line`` and ``n_bytes``. Each node comes once, even if its row is repeated."""
     wanted = nodes.groupBy("position.document").agg(F.collect_list(F.struct("node", "position")).alias("wanted"))
 
     def fetch(lines: Column) -> Column:
@@ -137,6 +135,7 @@ def _text_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return (
         texts.join(wanted, "document")
         .select(F.inline(_over_lines(F.col("text"), fetch)))
+        .distinct()
         .withColumns({"line": F.col("line").cast("binary"), "n_bytes": F.octet_length("line") + BYTES_PER_LINE})
     )
 
@@ -176,9 +175,11 @@ def _unsettled_tiles(members: DataFrame, lines: DataFrame, components: DataFrame
 
 
 def _verified(tiles: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between the components that hold alike lines in some tile."""
-    tiles = tiles.select("tile", "block", "component", "node")
-    with_text = lookup_join(tiles, lines.select("node", "line"), ["node"], ["tile"]).drop("node")
+    """Links between the components that hold alike lines in some tile.
+
+    A crowded bucket has a pivot in each of its salted shards, so no node is hot in the join.
+    """
+    with_text = tiles.join(lines.select("node", "line"), "node").select("tile", "block", "component", "line")
     return map_groups(with_text.repartition("tile"), "tile", partial(_links_in_tiles, minhash), LINKS)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 
 from trendboard.llm.arrays import GOLDEN, bounds_of, mix
 
-_EMPTY_BIN = np.iinfo(np.uint64).max
+_EMPTY_BIN = np.iinfo(np.uint32).max
 
 
 @dataclass(frozen=True)
@@ -27,16 +27,16 @@ class MinHash:
         if min(self.shingle_chars, self.n_bands, self.band_size) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
 
-    def shingles(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit codes of all shingles, and the bounds of each line's. A shorter line is one shingle."""
-        overhang = self.shingle_chars - 1
+    def shingles(self, lines: list[bytes], code_type: type = np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of all shingles, and the bounds of each line's. A shorter line is one shingle."""
+        overhang, multiplier = self.shingle_chars - 1, GOLDEN.astype(code_type)
         padded = [line.decode(errors="replace").ljust(self.shingle_chars, "\n") for line in lines]
-        chars = np.frombuffer("".join([*padded, "\n" * overhang]).encode("utf-32-le"), "<u4").astype(np.uint64)
+        chars = np.frombuffer("".join([*padded, "\n" * overhang]).encode("utf-32-le"), "<u4").astype(code_type)
         n_chars = np.array([len(line) for line in padded], np.int64)
-        codes = chars[: len(chars) - overhang] * GOLDEN
+        codes = chars[: len(chars) - overhang] * multiplier
         for shift in range(1, self.shingle_chars):
             codes += chars[shift : shift + len(codes)]
-            codes *= GOLDEN
+            codes *= multiplier
         is_whole = np.ones(len(codes), bool)
         is_whole[np.cumsum(n_chars)[:, None] - np.arange(1, self.shingle_chars)] = False
         return codes[is_whole], bounds_of(n_chars - overhang)
@@ -45,15 +45,15 @@ class MinHash:
         """A row of minima per line, by one-permutation hashing, which hashes each shingle only once.
 
         A shingle's hash picks a bin, and each bin keeps its least hash. An empty bin copies the first filled one
-        in a random order of its own (Shrivastava, "Optimal Densification", 2017).
+        in a random order of its own (Shrivastava, "Optimal Densification", 2017). Candidates need only 32-bit hashes.
         """
         n_bins = self.n_bands * self.band_size
-        hashes, bounds = self.shingles(lines)
-        hashes ^= hashes >> 32
-        hashes *= GOLDEN
-        bins = ((hashes >> 32) * n_bins >> 32).view(np.int64)
-        bins += np.repeat(np.arange(len(lines)) * n_bins, np.diff(bounds))
-        minima = np.full(len(lines) * n_bins, _EMPTY_BIN, np.uint64)
+        hashes, bounds = self.shingles(lines, np.uint32)
+        hashes ^= hashes >> 16
+        hashes *= GOLDEN.astype(np.uint32)
+        bins = np.repeat(np.arange(len(lines)) * n_bins, np.diff(bounds))
+        bins += (hashes >> 16) * n_bins >> 16
+        minima = np.full(len(lines) * n_bins, _EMPTY_BIN, np.uint32)
         np.minimum.at(minima, bins, hashes)
 
         filled = minima.copy()
