@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import run_bounds
 from trendboard.llm.tasks import binary_runs, joined_runs, map_groups
@@ -17,8 +18,9 @@ PAIRS_PER_SHARD = 500_000
 
 
 def shard_count(spark: SparkSession, n_pairs: int) -> int:
-    """Enough shards for each to fit a worker's memory, and for every task to get some."""
-    return max(shuffle_width(spark), math.ceil(n_pairs / PAIRS_PER_SHARD))
+    """Enough shards for each to fit a worker's memory, and equally many for every task."""
+    n_tasks = shuffle_width(spark)
+    return n_tasks * max(1, math.ceil(n_pairs / PAIRS_PER_SHARD / n_tasks))
 
 
 def packets(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
@@ -46,4 +48,6 @@ def map_shards(
             order = np.argsort(keys)
             yield compute(shard["shard"][0].as_py(), keys[order], values[order])
 
-    return map_groups(rows.repartition("shard"), "shard", per_batch, schema)
+    n_tasks = shuffle_width(rows.sparkSession)
+    in_turn = rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+    return map_groups(in_turn, "shard", per_batch, schema)
