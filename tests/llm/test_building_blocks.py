@@ -12,10 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trendboard.llm import components
+from trendboard.llm import components, shards
 from trendboard.llm.arrays import bounds_of, span_hashes
 from trendboard.llm.bloom import FALSE_PASS_RATE, build_filter, words_for
-from trendboard.llm.tasks import map_groups
+from trendboard.llm.tasks import map_batches, map_groups
 from trendboard.llm.words import AT_PUNCTUATION, AT_WHITESPACE, split_words
 from trendboard.llm.workspace import workspace
 from trendboard.session import overridden
@@ -51,6 +51,21 @@ def test_groups_arrive_whole_however_the_batches_are_cut(spark):
     assert sorted(found) == [(key, 2 * key + 1) for key in range(30)]
 
 
+def test_a_shard_adds_up_its_keys_while_they_arrive(spark):
+    def deal(batch):
+        keys = batch["id"].to_numpy().view(np.uint64) % 7
+        yield shards.packets(keys % 3, keys, np.ones(len(keys), np.int64))
+
+    def totals(shard, keys, values):
+        return pa.record_batch({"key": keys.view(np.int64), "total": values})
+
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        with mock.patch.object(shards, "PAIRS_PER_SHARD", 2):
+            dealt = map_batches(spark.range(700), deal, shards.PACKETS)
+            found = shards.map_shards(dealt, totals, "key long, total long", summed=True).collect()
+    assert sorted(found) == [(key, 100) for key in range(7)]
+
+
 def test_a_bloom_filter_misses_no_member_and_admits_few_others(spark):
     bloom = build_filter(spark.range(20_000), words_for(20_000))
     assert bloom.contains(np.arange(20_000)).all()

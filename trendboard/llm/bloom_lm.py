@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendboard.llm.arrays import bounds_of, run_bounds
+from trendboard.llm.arrays import bounds_of
 from trendboard.llm.bloom import probe_bits, words_for
 from trendboard.llm.shards import PACKETS, map_shards, packets, shard_count
-from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_batches, map_texts, shared, text_column
+from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_batches, map_texts, runs_by, shared, text_column
 from trendboard.llm.unigrams import UnigramModel, count_unigrams
 from trendboard.llm.words import split_grams
 from trendboard.llm.workspace import stored
@@ -153,7 +153,7 @@ def train_bloom_lm(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> Bloom
     unigrams = count_unigrams(docs)
     n_shards = shard_count(docs.sparkSession, unigrams.n_tokens * max(1, smoothing.order - 1))
     counted = map_texts(docs, partial(_count_slice, smoothing.order, n_shards), PACKETS, BATCH_BYTES // 2)
-    shards = stored(map_shards(counted, _fill_shard, "shard long, n_words long, bits binary"))
+    shards = stored(map_shards(counted, _fill_shard, "shard long, n_words long, bits binary", summed=True))
     return BloomLanguageModel(shards, n_shards, unigrams, smoothing)
 
 
@@ -168,9 +168,8 @@ def _count_slice(order: int, n_shards: int, texts: list[bytes]) -> pa.RecordBatc
     return packets(keys % n_shards, keys, counts)
 
 
-def _fill_shard(shard: int, keys: np.ndarray, partial_counts: np.ndarray) -> pa.RecordBatch:
-    firsts = run_bounds(keys)[:-1]
-    keys, levels = keys[firsts], np.frexp(np.add.reduceat(partial_counts, firsts))[1]
+def _fill_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    _, levels = np.frexp(counts)
     words = np.zeros(words_for(int(levels.sum())), np.uint64)
     for level in count(1):
         np.bitwise_or.at(words, *probe_bits(keys, level, len(words)))
@@ -180,11 +179,10 @@ def _fill_shard(shard: int, keys: np.ndarray, partial_counts: np.ndarray) -> pa.
 
 
 def _questions(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    blocks = batch["block"].to_numpy()
-    for first, end in pairwise(run_bounds(blocks)):
-        keys = pd.unique(np.concatenate(split_grams(batch["text"][first:end].to_pylist(), order).keys))
-        block, shards = np.full(len(keys), blocks[first]), (keys % n_shards).view(np.int64)
-        yield pa.record_batch({"block": block, "shard": shards, "gram": keys.view(np.int64)})
+    for block, (rows,) in runs_by([batch], "block"):
+        keys = pd.unique(np.concatenate(split_grams(rows["text"].to_pylist(), order).keys))
+        shards = (keys % n_shards).view(np.int64)
+        yield pa.record_batch({"block": np.full(len(keys), block), "shard": shards, "gram": keys.view(np.int64)})
 
 
 def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:

@@ -1,8 +1,10 @@
-"""Shuffling billions of (key, value) integer pairs as packed arrays, one row per slice and shard."""
+"""Shuffling billions of (key, value) integer pairs as packed arrays, one row per slice and shard.
+
+Once there are more shards than a slice has pairs, a row holds a single pair, as in any other shuffle.
+"""
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import run_bounds
-from trendboard.llm.tasks import binary_runs, joined_runs, map_groups
+from trendboard.llm.tasks import binary_runs, joined_runs, map_partitions, runs_by
 from trendboard.session import shuffle_width
 
 PACKETS = "shard long, keys binary, values binary"
@@ -37,17 +39,33 @@ def packets(shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.Reco
 
 
 def map_shards(
-    rows: DataFrame, compute: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str
+    rows: DataFrame, compute: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str, summed: bool = False
 ) -> DataFrame:
-    """Bring packets together and hand ``compute`` each shard's number, keys and values, sorted by key."""
+    """Bring packets together and hand ``compute`` each shard's number, keys and values, sorted by key.
+
+    With ``summed``, each key comes once with the sum of its values. They are added up as they arrive, so a key that
+    every slice sends takes no more memory than any other.
+    """
 
-    def per_batch(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for first, end in pairwise(bounds):
-            shard = batch[first:end]
-            keys, values = joined_runs(shard["keys"], np.uint64), joined_runs(shard["values"], np.int64)
-            order = np.argsort(keys)
-            yield compute(shard["shard"][0].as_py(), keys[order], values[order])
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in runs_by(batches, "shard"):
+            keys, values = np.empty(0, np.uint64), np.empty(0, np.int64)
+            for piece in own:
+                if summed and len(keys) > 2 * PAIRS_PER_SHARD:
+                    keys, values = _by_key(keys, values, summed)
+                keys = np.concatenate([keys, joined_runs(piece["keys"], np.uint64)])
+                values = np.concatenate([values, joined_runs(piece["values"], np.int64)])
+            yield compute(shard, *_by_key(keys, values, summed))
 
     n_tasks = shuffle_width(rows.sparkSession)
     in_turn = rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
-    return map_groups(in_turn, "shard", per_batch, schema)
+    return map_partitions(in_turn.sortWithinPartitions("shard"), per_task, schema)
+
+
+def _by_key(keys: np.ndarray, values: np.ndarray, summed: bool) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    if not summed:
+        return keys, values
+    firsts = run_bounds(keys)[:-1]
+    return keys[firsts], np.add.reduceat(values, firsts)

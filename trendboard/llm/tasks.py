@@ -1,6 +1,7 @@
 """Running numpy inside Spark tasks, on portions of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ def map_groups(
     return map_partitions(rows.sortWithinPartitions(key), per_task, schema)
 
 
+def runs_by(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each run of rows with an equal integer key, as that key and the pieces in which the rows arrive."""
+    pieces = (batch[first:end] for batch in batches for first, end in pairwise(run_bounds(batch[key].to_numpy())))
+    return groupby(pieces, lambda piece: piece[key][0].as_py())
+
+
 def shared[T: tuple](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a named tuple and return the function with which a task gets it.
 

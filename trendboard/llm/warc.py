@@ -4,16 +4,13 @@ import io
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby, pairwise
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trendboard.llm.arrays import run_bounds
-from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_partitions, text_column
+from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_partitions, runs_by, text_column
 from trendboard.storage.files import Location
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -144,14 +141,10 @@ class _ChunkStream(io.RawIOBase):
 
 
 def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chunks = (
-        (batch["archive"][first].as_py(), b"".join(batch["content"][first:end].to_numpy(zero_copy_only=False)))
-        for batch in batches
-        for first, end in pairwise(run_bounds(batch["archive"].to_numpy()).tolist())
-    )
     records, n_bytes = [], 0
-    for _, own in groupby(chunks, itemgetter(0)):
-        stream = io.BufferedReader(_ChunkStream(map(itemgetter(1), own)), 1 << 16)
+    for _, pieces in runs_by(batches, "archive"):
+        chunks = (b"".join(piece["content"].to_numpy(zero_copy_only=False)) for piece in pieces)
+        stream = io.BufferedReader(_ChunkStream(chunks), 1 << 16)
         while record := _next_record(stream):
             records.append(record)
             n_bytes += len(record["payload"]) + 1024
