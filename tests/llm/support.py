@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("node", "row", "doc", "document", "line_numbers", "spans", "block", "count", "page", "weight")
+CLASHING_NAMES = ("node", "row", "doc", "document", "line_numbers", "spans", "block", "count", "page", "weight", "key")
 
 _SYLLABLES = ["ka", "lo", "mi", "ne", "pu", "ra", "sé", "to", "vu", "ßi", "an", "or", "the", "ich", "gy", "wen"]
 

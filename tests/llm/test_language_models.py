@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCS, WORDS, docs_of, prose, vocabulary, with_clashing_columns
+from tests.llm.support import CLASHING_NAMES, DOCS, WORDS, docs_of, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from trendboard.llm.bloom_lm import Smoothing, train_bloom_lm
 from trendboard.llm.kneser_ney import DEFAULT_DISCOUNTS, discounts, train_kneser_ney
@@ -52,8 +52,8 @@ def test_unigram_scores_are_exact(spark, bloom_model, training, unseen):
         score = math.fsum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in found)
         return len(found), sum(map(bool, found)), score
 
-    found = bloom_model.unigrams.score(spark.createDataFrame(rows, DOCS))
-    assert_same_rows(found, [(doc_id, *expected(text)) for doc_id, text in rows])
+    found = bloom_model.unigrams.score(with_clashing_columns(spark.createDataFrame(rows, DOCS)))
+    assert_same_rows(found, [(doc_id, *CLASHING_NAMES, *expected(text)) for doc_id, text in rows])
 
 
 def test_bloom_scores_are_close_to_those_of_exact_counts(spark, bloom_model, training, unseen):
@@ -133,14 +133,15 @@ def test_junk_goes_and_good_text_stays_in_each_language(spark):
     junk = [(" ".join(f"{word}!!" for word in text.split()), lang) for text, lang in rows[::12]]
     # Ordinary for the language with the large vocabulary, but not for the one under which it is filed.
     misfiled = [(prose(chance, 80), "small")] * 2
-    numbered = [(number, *row) for number, row in enumerate(rows + junk + misfiled)] + [(None, "??? !!!", "small")]
+    numbered = [(number, *row) for number, row in enumerate(rows + junk + misfiled)]
+    numbered += [(doc_id, text, "small") for doc_id in (None, -1) for text in ("??? !!!", rows[0][0])]
     docs = with_clashing_columns(spark.createDataFrame(numbered, f"{DOCS}, lang string"))
     trusted = spark.createDataFrame(zip([*range(0, 900, 2), 0, None, 10**9]), "doc_id long")
 
     kept = drop_low_quality(docs, trusted, QualityRule(order=2, max_training_docs=250))
     assert kept.columns == docs.columns
-    assert kept.where("doc_id >= 900").isEmpty() and kept.where("doc_id IS NULL").count() == 1
-    assert kept.count() >= 0.96 * 900
+    assert kept.where("doc_id >= 900").isEmpty() and kept.where("doc_id >= 0").count() >= 0.96 * 900
+    assert rows_of(kept.where("doc_id IS NULL OR doc_id = -1"), "text") == [(rows[0][0],)] * 2
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["no rows", "odd rows"])

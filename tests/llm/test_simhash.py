@@ -77,8 +77,19 @@ def test_some_grid_avoids_any_four_changed_segments(n_points):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (None, "a b"), (None, "alone"), (5, None), (4, ""), (6, "other")]
-    docs = with_clashing_columns(spark.createDataFrame(rows, DOCS))
-    assert_same_rows(simhash.drop_near_duplicates(docs), docs.where("doc_id IS NULL OR doc_id NOT IN (3, 5)"))
+    rows += [(3, "unrelated, under the id of a copy"), (None, "no id"), (None, "no id")]
+    kept = [(2, "A  b"), (None, "alone"), (4, ""), (6, "other"), *rows[-3:-1]]
+    found = simhash.drop_near_duplicates(with_clashing_columns(spark.createDataFrame(rows, DOCS)))
+    assert_same_rows(found, with_clashing_columns(spark.createDataFrame(kept, DOCS)))
+
+
+def test_the_same_one_of_tied_rows_stays_in_any_order(spark, small_partitions):
+    rows = [(1, "a b", {"crawl": number}) for number in range(40)]
+    (forwards,), (backwards,) = (
+        simhash.drop_near_duplicates(spark.createDataFrame(ordered, f"{DOCS}, `meta.data` map<string, int>")).collect()
+        for ordered in (rows, rows[::-1])
+    )
+    assert forwards == backwards and tuple(forwards) in rows
 
 
 def test_an_empty_table_has_no_groups(spark):

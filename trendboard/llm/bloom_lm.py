@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import bounds_of
 from trendboard.llm.bloom import probe_bits, words_for
+from trendboard.llm.selection import unpacked
 from trendboard.llm.shards import PACKETS, map_shards, packets, shard_count
 from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_batches, map_texts, runs_by, shared, text_column
 from trendboard.llm.unigrams import UnigramModel, count_unigrams
@@ -141,7 +142,7 @@ class BloomLanguageModel:
 
         answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
         scored = numbered.join(answered.applyInArrow(score_block, "row long, score double"), "row")
-        return scored.select(F.col("doc").withField("score", F.col("score")).alias("doc")).select("doc.*")
+        return unpacked(scored, score=F.col("score"))
 
 
 def train_bloom_lm(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> BloomLanguageModel:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import GOLDEN, bounds_of, places_in_runs, run_numbers
+from trendboard.llm.selection import unpacked
 from trendboard.llm.tasks import as_bytes, shared, text_column
 from trendboard.llm.words import AT_PUNCTUATION, Words, split_words
 from trendboard.llm.workspace import stored
@@ -85,8 +86,7 @@ def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words:
 
     text, is_hit = F.col("doc.text"), F.size("spans") > 0
     rest = F.when(is_hit, cut(as_bytes(F.when(is_hit, text)), "spans").cast("string")).otherwise(text)
-    found = _scanned(docs, benchmark, window_words)
-    return found.select(F.col("doc").withField("text", rest).alias("doc")).select("doc.*")
+    return unpacked(_scanned(docs, benchmark, window_words), text=rest)
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -32,7 +32,9 @@ class _HotGrams(NamedTuple):
 
 
 def sum_gram_weights(docs: DataFrame, table: DataFrame, order: int) -> DataFrame:
-    """Replace ``text`` by ``n_tokens``, ``n_found`` (n-grams that the table holds) and their summed ``weight``.
+    """Per row: ``n_found`` (n-grams that the table holds), their summed ``weight``, and the row as the struct ``doc``.
+
+    In that struct, ``text`` is replaced by ``n_tokens``.
 
     ``table`` is stored and has one row per ``gram``, with its ``weight`` and a positive ``heat``, an estimate of
     how often it occurs. Occurrences and table are sharded by gram and joined. Two things keep that shuffle small
@@ -40,7 +42,7 @@ def sum_gram_weights(docs: DataFrame, table: DataFrame, order: int) -> DataFrame
     from a broadcast of bounded size, and a Bloom filter of bounded size holds back most grams without a match.
     The join needs no gram's rows together, so Spark splits the shard of one that is hotter than the table expects.
     """
-    spark, carried = docs.sparkSession, [name for name in docs.columns if name != "text"]
+    spark = docs.sparkSession
     table = table.select("gram", F.round(F.col("weight") / _UNIT).cast("long").alias("units"), _heat_class())
     coldest_hot_class, n_cold = _split_by_heat(table)
     cold = table.where(F.col("heat_class") < coldest_hot_class).select("gram", "units")
@@ -49,8 +51,10 @@ def sum_gram_weights(docs: DataFrame, table: DataFrame, order: int) -> DataFrame
     cold_filter = shared(spark, build_filter(cold.select("gram"), min(words_for(3 * n_cold), MAX_FILTER_WORDS)))
 
     scan = text_column(partial(_scan, order, hot_grams, cold_filter), F.col("text"), _SCAN)
+    doc = F.col("doc").withField("n_tokens", F.col("scan.n_tokens")).dropFields("text")
     with workspace(spark) as store:
-        scanned = store(docs.select(*carried, scan.alias("scan")).withColumn("row", F.monotonically_increasing_id()))
+        scanned = docs.select(F.struct("*").alias("doc"), scan.alias("scan"))
+        scanned = store(scanned.withColumns({"doc": doc, "row": F.monotonically_increasing_id()}))
         joined = (
             scanned.select("row", F.explode("scan.cold").alias("gram"))
             .join(cold, "gram")
@@ -58,8 +62,8 @@ def sum_gram_weights(docs: DataFrame, table: DataFrame, order: int) -> DataFrame
             .agg(F.sum("units").alias("units"), F.count("*").alias("n_found"))
         )
         units, n_found = (F.col(f"scan.{name}") + F.coalesce(name, F.lit(0)) for name in ("units", "n_found"))
-        totals = F.col("scan.n_tokens"), n_found.alias("n_found"), (units * _UNIT).alias("weight")
-        return stored(scanned.join(joined, "row", "left").select(*carried, *totals))
+        totals = n_found.alias("n_found"), (units * _UNIT).alias("weight")
+        return stored(scanned.join(joined, "row", "left").select("doc", *totals))
 
 
 def _heat_class() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.gram_join import sum_gram_weights
+from trendboard.llm.selection import unpacked
 from trendboard.llm.tasks import map_texts
 from trendboard.llm.words import split_grams
 from trendboard.llm.workspace import stored, workspace
@@ -32,10 +33,9 @@ class KneserNeyModel:
     order: int
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``lang``, ``n_tokens`` (the words and one end) and ``perplexity``."""
-        summed = sum_gram_weights(docs.select("doc_id", "lang", "text"), self.weights, self.order)
-        perplexity = F.pow(10, -F.col("weight") / F.col("n_tokens") - self.unknown_weight)
-        return summed.select("doc_id", "lang", "n_tokens", perplexity.alias("perplexity"))
+        """Replace ``text`` by ``n_tokens`` (the words and one end) and ``perplexity``. Other columns stay."""
+        perplexity = F.pow(10, -F.col("weight") / F.col("doc.n_tokens") - self.unknown_weight)
+        return unpacked(sum_gram_weights(docs, self.weights, self.order), perplexity=perplexity)
 
 
 def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from trendboard.llm.arrays import mix, places_in_runs, run_bounds
 from trendboard.llm.components import LINKS, connected_components, in_tiles, with_least
 from trendboard.llm.minhash import MinHash, as_set
+from trendboard.llm.selection import document_key
 from trendboard.llm.shards import PACKETS, map_shards, packets, shard_count
 from trendboard.llm.tasks import binary_runs, joined_runs, map_batches, map_groups, text_column
 from trendboard.llm.workspace import Store, stored, workspace
@@ -42,9 +43,9 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), drop_emptied: boo
     result. Other columns are left as they are. ``drop_emptied`` drops the documents that had lines other than
     blank ones and lost them all.
     """
-    survivors = _surviving_lines(docs.select(_document(docs).alias("document"), "text"), minhash)
+    survivors = _surviving_lines(docs.select(document_key().alias("document"), "text"), minhash)
     kept = survivors["line_numbers"]
-    joined = docs.join(survivors, _document(docs) == survivors["document"], "left")
+    joined = docs.join(survivors, document_key() == survivors["document"], "left")
     if drop_emptied:
         joined = joined.where(kept.isNotNull() | docs["text"].isNull() | _is_blank(docs["text"]))
     return joined.withColumn("text", _with_only(docs["text"], kept)).drop(survivors["document"], kept)
@@ -210,11 +211,6 @@ def _spanning_links(
                 components = [theirs if component == own else component for component in components]
 
 
-def _document(docs: DataFrame) -> Column:
-    """A key that sorts by id and also tells apart different texts under one id, or under none."""
-    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
-
-
 def _is_blank(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\n\v\f\r")) == ""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.kneser_ney import train_kneser_ney
-from trendboard.llm.selection import sample_of, without
+from trendboard.llm.selection import document_key, sample_of, without
 from trendboard.llm.workspace import stored
 from trendboard.operators.joins import lookup_join
 from trendboard.operators.ordering import exact_quantiles
@@ -42,6 +42,18 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = Q
     is scored as an empty one, and null and empty ``lang`` are one language. Documents at the limit are kept, so
     equal texts of a language share their fate. Repeated rows count each time. Without trusted text, all is kept.
     """
+    judged = _judged(docs.select("doc_id", "lang", "text"), trusted_ids, rule)
+    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "keep")
+
+
+def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
+    """All columns of exactly the rows that ``judge_quality`` keeps, even where ids are null or shared."""
+    key = F.struct(document_key().alias("document"), "lang")
+    judged = _judged(docs.select("doc_id", "lang", "text", key.alias("key")), trusted_ids, rule)
+    return without(docs, key, judged.where(~F.col("keep")))
+
+
+def _judged(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule) -> DataFrame:
     is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0
     training = sample_of(docs.select("doc_id", "text"), trusted_ids.where(~is_held_out), rule.max_training_docs)
     scores = train_kneser_ney(training, rule.order).score(docs).withColumn("language", F.coalesce("lang", F.lit("")))
@@ -53,14 +65,5 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = Q
     limit = F.max(F.when(F.col("is_trusted"), F.col("of_trusted")).otherwise(F.col("of_corpus")))
     limits = stored(quantiles.groupBy("language").agg(limit.alias("max_perplexity")))
 
-    keep = (F.col("perplexity") <= F.col("max_perplexity")).alias("keep")
     judged = lookup_join(scores, limits, ["language"], ["doc_id"])
-    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", keep)
-
-
-def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """All columns of the documents that ``judge_quality`` keeps.
-
-    Rows that share an id go together, and rows with a null id stay.
-    """
-    return without(docs, judge_quality(docs, trusted_ids, rule).where(~F.col("keep")))
+    return judged.withColumn("keep", F.col("perplexity") <= F.col("max_perplexity"))

@@ -1,6 +1,6 @@
-"""Choosing documents by their ids."""
+"""Choosing documents, and adding results to them, whatever other columns they have."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.operators.joins import fits_broadcast
@@ -12,7 +12,31 @@ def sample_of(docs: DataFrame, ids: DataFrame, max_ids: int, seed: int = 0) -> D
     return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """All columns of the documents whose id is null or not among the ids, which should be cheap to read."""
-    ids = ids.select(F.col("doc_id").alias("doc_id"))
-    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+def document_key() -> Column:
+    """A key that sorts by id, null first, and also tells apart different texts under one id, or under none."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the column ``key`` of ``keys``, which should be cheap to read."""
+    return _matched(docs, key, keys, "left_anti")
+
+
+def one_row_each(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """One row for each ``key`` that ``without`` removes, drawn by hash. A task sends one row per key at most."""
+    row = F.struct("*")
+    drawn = F.min_by(row, F.xxhash64(F.to_json(row))).alias("doc")
+    return _matched(docs, key, keys, "left_semi").groupBy(key).agg(drawn).select("doc.*")
+
+
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The columns that travelled in the struct ``doc``, with the results added or put in place of their namesakes."""
+    doc = F.col("doc")
+    for name, value in results.items():
+        doc = doc.withField(name, value)
+    return rows.select(doc.alias("doc")).select("doc.*")
+
+
+def _matched(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    keys = keys.select("key")
+    return docs.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key == keys["key"], how)

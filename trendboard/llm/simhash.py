@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import bounds_of, places_in_runs
 from trendboard.llm.components import LINKS, connected_components, in_tiles, unite, with_least
-from trendboard.llm.selection import without
+from trendboard.llm.selection import document_key, one_row_each, without
 from trendboard.llm.tasks import map_groups, text_column
 from trendboard.llm.words import AT_WHITESPACE, split_words
 from trendboard.llm.workspace import Store, stored, workspace
@@ -43,30 +43,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     link like any other. Every input row gives one row, repeated ones too. A null id links but never names a
     group, so a group of null ids only has a null ``component_id``. Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 <= max_distance < N_SEGMENTS:
-        raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {N_SEGMENTS - 1}")
-    printed = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("node")))
-    with workspace(docs.sparkSession) as store:
-        distinct = store(printed.groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-        components = connected_components(near_links(distinct, max_distance, store), store)
-        grouped = store(
-            distinct.join(components, "node", "left")
-            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
-            .withColumn("component", F.coalesce("component", "node"))
-        )
-        names = stored(with_least(grouped, "first", store).select("node", "least"))
-    return lookup_join(printed, names, ["node"], ["doc_id"], "left").select(
-        "doc_id", F.col("node").alias("fingerprint"), F.coalesce("least", "doc_id").alias("component_id")
+    return _with_least_key(docs, F.col("doc_id"), shingle_words, max_distance).select(
+        F.col("key").alias("doc_id"),
+        F.col("node").alias("fingerprint"),
+        F.coalesce("least", "key").alias("component_id"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep of each of the ``simhash_groups`` the document with the least id, with all its columns.
+    """Keep exactly one row of each of the ``simhash_groups``, with all its columns.
 
-    Rows that share an id share their fate, and rows with a null id stay.
+    It is the one with the least id, null last. Between rows that share that id a hash decides, so a repeated row
+    stays once. Unrelated texts under one id, or under none, do not affect each other.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    return without(docs, stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))
+    key = F.struct(F.col("doc_id").isNull().alias("lacks_id"), document_key().alias("document"))
+    is_least = F.col("key") == F.col("least")
+    accompanied = _with_least_key(docs, key, shingle_words, max_distance).where(F.col("least").isNotNull())
+    surplus = stored(accompanied.groupBy("key", "least").count().where(~is_least | (F.col("count") > 1)))
+    return without(docs, key, surplus).union(one_row_each(docs, key, surplus.where(is_least)))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -119,6 +113,23 @@ def near_links(fingerprints: DataFrame, max_distance: int, store: Store) -> Data
     return map_groups(tiles.repartition("tile"), "tile", partial(_links_in_tiles, max_distance), LINKS)
 
 
+def _with_least_key(docs: DataFrame, key: Column, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row: its ``key``, its fingerprint as ``node``, and its group's ``least`` key, null if the row is alone."""
+    if shingle_words < 1 or not 0 <= max_distance < N_SEGMENTS:
+        raise ValueError(f"shingle_words must be positive, and max_distance from 0 to {N_SEGMENTS - 1}")
+    printed = stored(docs.select(key.alias("key"), fingerprint(F.col("text"), shingle_words).alias("node")))
+    with workspace(docs.sparkSession) as store:
+        distinct = store(printed.groupBy("node").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
+        components = connected_components(near_links(distinct, max_distance, store), store)
+        grouped = store(
+            distinct.join(components, "node", "left")
+            .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+        names = stored(with_least(grouped, "first", store).select("node", "least"))
+    return lookup_join(printed, names, ["node"], ["key"], "left")
+
+
 def _fingerprints(shingle_words: int, texts: list[bytes]) -> pa.Array:
     words = split_words(texts, AT_WHITESPACE)
     worded = np.flatnonzero(np.diff(words.text_bounds))

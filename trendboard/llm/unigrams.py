@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.gram_join import sum_gram_weights
+from trendboard.llm.selection import unpacked
 from trendboard.llm.tasks import BATCH_BYTES, map_texts
 from trendboard.llm.words import split_grams
 from trendboard.llm.workspace import stored
@@ -25,12 +26,11 @@ class UnigramModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and ``base_score``, the text's log10 probability.
 
-        A token of count c has probability (c + 1) / (n_tokens + n_types + 1).
+        A token of count c has probability (c + 1) / (n_tokens + n_types + 1). Other columns stay as they are.
         """
         table = self.counts.select("gram", F.log10(F.col("count") + 1).alias("weight"), F.col("count").alias("heat"))
-        base_score = F.col("weight") - F.col("n_tokens") * math.log10(self.n_tokens + self.n_types + 1)
-        summed = sum_gram_weights(docs, table, order=1).withColumnRenamed("n_found", "n_known")
-        return summed.withColumn("base_score", base_score).drop("weight")
+        base_score = F.col("weight") - F.col("doc.n_tokens") * math.log10(self.n_tokens + self.n_types + 1)
+        return unpacked(sum_gram_weights(docs, table, order=1), n_known=F.col("n_found"), base_score=base_score)
 
 
 def count_unigrams(docs: DataFrame) -> UnigramModel:

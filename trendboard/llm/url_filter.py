@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.cascade import build_cascade, listed_among
+from trendboard.llm.selection import unpacked
 from trendboard.llm.workspace import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,21 +36,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     host, path = url_parts(F.col("url"))
     fitting = F.array().cast("array<string>").alias("fitting")
-    rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"), fitting)
+    rows = pages.select(F.struct("*").alias("doc"), host.alias("host"), path.alias("path"), fitting)
     for part in range(n_passes):
         rows = _with_fitting_rules(stored(rows) if part else rows, listed, _keys(shapes), part, n_passes)
 
     rows = rows.withColumn("best", F.array_max(F.transform("fitting", _ranked)))
-    results = {
-        "host": F.col("host"),
-        "path": F.col("path"),
-        "rule": F.col("best.rule"),
-        "verdict": F.coalesce("best.verdict", F.lit(default)),
-    }
-    page = F.col("page")
-    for name, value in results.items():
-        page = page.withField(name, value)
-    return rows.select(page.alias("page")).select("page.*")
+    verdict = F.coalesce("best.verdict", F.lit(default))
+    return unpacked(rows, host=F.col("host"), path=F.col("path"), rule=F.col("best.rule"), verdict=verdict)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
