@@ -51,6 +51,14 @@ def test_without_toxic_examples_every_text_gets_the_prior(spark, texts):
     assert found.first().score == pytest.approx(0.25)
 
 
+def test_unknown_ids_take_no_place_in_the_sample(spark):
+    chance = random.Random(4)
+    docs = docs_of(spark, [(prose if number % 5 else insulting)(chance, 30) for number in range(300)])
+    confirmed = spark.range(0, 10**6, 5).toDF("doc_id")
+    model = train_toxicity(docs, confirmed, prior=0.2, training=Training(max_toxic_docs=50))
+    assert np.mean([row.predicted == (row.doc_id % 5 == 0) for row in model.score(docs).collect()]) >= 0.98
+
+
 def test_the_corrected_risk_does_not_sink_below_zero():
     # Every example has a feature of its own, with which an unchecked fit would push that term down to -0.4.
     toxic, unlabelled = (Features(np.arange(50), first + np.arange(50), np.ones(50), 50) for first in (0, 50))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.kneser_ney import train_kneser_ney
-from trendboard.llm.selection import document_key, sample_of, without
+from trendboard.llm.selection import document_key, known_ids, sample_of, without
 from trendboard.llm.workspace import stored
 from trendboard.operators.joins import lookup_join
 from trendboard.operators.ordering import exact_quantiles
 
 # One in so many trusted documents is held out of training, to show how unseen good text scores.
+# That with the least id never is, so any trusted text gives a model.
 HOLD_OUT_EVERY = 3
 
 
@@ -54,11 +55,13 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule
 
 
 def _judged(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule) -> DataFrame:
-    is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0
-    training = sample_of(docs.select("doc_id", "text"), trusted_ids.where(~is_held_out), rule.max_training_docs)
+    trusted = stored(known_ids(docs, trusted_ids))
+    least_id = trusted.agg(F.min("doc_id")).first()[0]
+    is_held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0) & (F.col("doc_id") != F.lit(least_id))
+    training = sample_of(docs.select("doc_id", "text"), trusted.where(~is_held_out), rule.max_training_docs)
     scores = train_kneser_ney(training, rule.order).score(docs).withColumn("language", F.coalesce("lang", F.lit("")))
 
-    held_out = scores.join(trusted_ids.where(is_held_out).select("doc_id").distinct(), "doc_id", "left_semi")
+    held_out = scores.join(trusted.where(is_held_out), "doc_id", "left_semi")
     both = scores.withColumn("is_trusted", F.lit(False)).unionByName(held_out.withColumn("is_trusted", F.lit(True)))
     shares = {"of_corpus": rule.corpus_quantile, "of_trusted": rule.trusted_quantile}
     quantiles = exact_quantiles(both, ["language", "is_trusted"], "perplexity", shares)

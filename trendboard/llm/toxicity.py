@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import leading_bytes, run_numbers
-from trendboard.llm.selection import sample_of
+from trendboard.llm.selection import known_ids, sample_of
 from trendboard.llm.tasks import map_texts, text_column
 from trendboard.llm.words import AT_PUNCTUATION, Words, split_words
 from trendboard.llm.workspace import workspace
@@ -95,13 +95,13 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``toxic_ids`` names by ``doc_id``, and from all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents among all. Rows with a null id are never drawn, and a repeated id
+    ``prior`` is the share of toxic documents among all. Null and unknown ids are never drawn, and a repeated id
     counts once. Without any toxic example, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     texts = docs.select("doc_id", "text")
-    draws = (toxic_ids, training.max_toxic_docs, 1), (texts, training.max_unlabelled_docs, 2)
+    draws = (known_ids(texts, toxic_ids), training.max_toxic_docs, 1), (texts, training.max_unlabelled_docs, 2)
     with workspace(docs.sparkSession) as store:
         samples = [store(sample_of(texts, *draw).groupBy("doc_id").agg(F.max("text").alias("text"))) for draw in draws]
         if samples[0].isEmpty():
