@@ -3,15 +3,18 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING_NAMES, DOCS, WORDS, docs_of, prose, vocabulary, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
+from trendboard.llm import bloom_lm
 from trendboard.llm.bloom_lm import Smoothing, train_bloom_lm
 from trendboard.llm.kneser_ney import DEFAULT_DISCOUNTS, discounts, train_kneser_ney
 from trendboard.llm.quality import QualityRule, drop_low_quality, judge_quality
+from trendboard.session import overridden
 
 ODD_TEXTS = [None, "", " \t", "Ka ka KA", "Ka ka KA", "É é", "x" * 100_000]
 
@@ -79,6 +82,15 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, bloom_mode
     assert_same_rows(bloom_model.score(docs, max_broadcast_bytes=0), bloom_model.score(docs))
 
 
+def test_shuffled_probes_give_the_same_scores_in_many_waves_and_batches(spark, bloom_model, unseen, small_partitions):
+    docs = docs_of(spark, unseen * 3)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        with mock.patch.object(bloom_lm, "BLOCK_BYTES", 1000):
+            found = bloom_model.score(docs, max_broadcast_bytes=0)
+    assert_same_rows(found, bloom_model.score(docs))
+    assert bloom_model.score(docs_of(spark, []), max_broadcast_bytes=0).collect() == []
+
+
 def test_a_bloom_model_of_no_text_scores_zero(spark):
     model = train_bloom_lm(docs_of(spark, []))
     assert rows_of(model.unigrams.score(model.score(docs_of(spark, ["a b"])))) == [(0, 0, 3, 0, 0)]

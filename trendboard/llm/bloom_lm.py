@@ -16,22 +16,35 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendboard.llm.arrays import bounds_of
+from trendboard.llm.arrays import bounds_of, run_bounds
 from trendboard.llm.bloom import probe_bits, words_for
 from trendboard.llm.selection import unpacked
 from trendboard.llm.shards import PACKETS, map_shards, packets, shard_count
-from trendboard.llm.tasks import BATCH_BYTES, as_bytes, map_batches, map_texts, runs_by, shared, text_column
+from trendboard.llm.tasks import (
+    BATCH_BYTES,
+    as_bytes,
+    binary_runs,
+    joined_runs,
+    map_batches,
+    map_partitions,
+    map_texts,
+    runs_by,
+    shared,
+    text_column,
+)
 from trendboard.llm.unigrams import UnigramModel, count_unigrams
 from trendboard.llm.words import split_grams
 from trendboard.llm.workspace import stored
 
 MAX_BROADCAST_BYTES = 192 << 20
-TEXTS_PER_BLOCK = 512
+BLOCK_BYTES = 1 << 21
 
 LevelReader = Callable[[np.ndarray], np.ndarray]
+Judge = Callable[[LevelReader, list[bytes]], pa.Array]
 
 
 class LogFrequencyFilter(NamedTuple):
@@ -115,34 +128,28 @@ class BloomLanguageModel:
             words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(bits, np.uint64)
         return LogFrequencyFilter(words, bounds)
 
-    def _score_by_shuffle(self, docs: DataFrame, judge: Callable[[LevelReader, list[bytes]], pa.Array]) -> DataFrame:
-        """Let blocks of texts ask the shards, once per block and gram, so that frequent grams swamp none.
+    def _score_by_shuffle(self, docs: DataFrame, judge: Judge) -> DataFrame:
+        """Let blocks of texts ask the shards, once per block and gram, and score each block from its answers.
 
-        The blocks ask in waves of as many as there are shards, which bounds the questions that a task holds.
+        The blocks ask in waves of as many as there are shards, and each wave has its own copy of the filter. The
+        questions stream past it, so a gram that every block asks for fills no task's memory.
         """
-        packed = F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")
-        numbered = stored(docs.select(*packed))
-        block = F.col("row") - F.col("row") % TEXTS_PER_BLOCK
-        texts = numbered.select("row", block.alias("block"), as_bytes(F.col("doc.text")).alias("text"))
-        n_waves = max(1, math.ceil(numbered.count() / TEXTS_PER_BLOCK / self.n_shards))
+        text = as_bytes(F.col("doc.text"))
+        packed = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+        numbered = stored(packed.withColumn("block", F.arrow_udf(_blocks, "long")("row", F.length(text))))
+        texts = numbered.select("row", "block", text.alias("text"))
+        n_waves = max(1, math.ceil(numbered.where(F.col("row") == F.col("block")).count() / self.n_shards))
 
         ask = partial(_questions, self.smoothing.order, self.n_shards)
-        questions = map_batches(texts, ask, "block long, shard long, gram long")
-        asked = questions.withColumn("wave", F.pmod(F.xxhash64("block"), F.lit(n_waves)).cast("int"))
-        copies = self.shards.withColumn("wave", F.explode(F.sequence(F.lit(0), F.lit(n_waves - 1))))
-        meetings = asked.groupBy("shard", "wave").cogroup(copies.groupBy("shard", "wave"))
-        answers = meetings.applyInArrow(_answers, "block long, gram long, level byte")
-
-        def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-            # A block that spans two batches has asked for some grams twice.
-            grams, firsts = np.unique(found["gram"].to_numpy().view(np.uint64), return_index=True)
-            known, levels = pd.Index(grams), np.append(found["level"].to_numpy()[firsts], 0)
-            scores = judge(lambda keys: levels[known.get_indexer(keys)], block["text"].to_pylist())
-            return pa.table({"row": block["row"], "score": scores})
+        questions = map_batches(texts, ask, "shard long, block long, data binary")
+        asked = questions.withColumn("wave", F.pmod(F.xxhash64("block"), F.lit(n_waves)))
+        copies = self.shards.select("shard", F.lit(None), "bits", F.explode(F.sequence(F.lit(0), F.lit(n_waves - 1))))
+        met = asked.union(copies).repartition("shard", "wave").sortWithinPartitions("shard", F.asc_nulls_first("block"))
+        answers = map_partitions(met, _answers, "block long, grams binary, levels binary")
 
         answered = texts.groupBy("block").cogroup(answers.groupBy("block"))
-        scored = numbered.join(answered.applyInArrow(score_block, "row long, score double"), "row")
-        return unpacked(scored, score=F.col("score"))
+        scores = answered.applyInArrow(lambda block, found: _scores(judge, block, found), "row long, score double")
+        return unpacked(numbered.join(stored(scores), "row"), score=F.col("score"))
 
 
 def train_bloom_lm(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> BloomLanguageModel:
@@ -179,14 +186,39 @@ def _fill_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBa
             return pa.record_batch({"shard": [shard], "n_words": [len(words)], "bits": [words.tobytes()]})
 
 
+def _blocks(rows: pa.Array, n_bytes: pa.Array) -> pa.Array:
+    """Cut consecutive rows into blocks of ``BLOCK_BYTES`` and one more text at most, each named by its first row."""
+    numbers = bounds_of(n_bytes.to_numpy())[:-1] // BLOCK_BYTES
+    return rows.take(np.searchsorted(numbers, numbers))
+
+
 def _questions(order: int, n_shards: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for block, (rows,) in runs_by([batch], "block"):
         keys = pd.unique(np.concatenate(split_grams(rows["text"].to_pylist(), order).keys))
-        shards = (keys % n_shards).view(np.int64)
-        yield pa.record_batch({"block": np.full(len(keys), block), "shard": shards, "gram": keys.view(np.int64)})
-
-
-def _answers(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    words = np.frombuffer(b"".join(shard["bits"].to_pylist()), np.uint64)
-    levels = LogFrequencyFilter(words, bounds_of([len(words)])).levels(questions["gram"].to_numpy().view(np.uint64))
-    return questions.select(["block", "gram"]).append_column("level", pa.array(levels)).filter(pa.array(levels > 0))
+        keys = keys[np.argsort(keys % n_shards)]
+        bounds = run_bounds(keys % n_shards)
+        shards = (keys[bounds[:-1]] % n_shards).view(np.int64)
+        blocks = np.full_like(shards, block)
+        yield pa.record_batch({"shard": shards, "block": blocks, "data": binary_runs(keys, bounds)})
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each shard's questions as they pass. Its filter comes before them, in rows without a block."""
+    for _, pieces in runs_by(batches, "shard"):
+        words = np.empty(0, np.uint64)
+        for piece in pieces:
+            if n_copies := piece["block"].null_count:
+                words = joined_runs(piece["data"][:1], np.uint64)
+            blocks, grams = piece["block"][n_copies:], piece["data"][n_copies:]
+            if len(grams):
+                levels = LogFrequencyFilter(words, bounds_of([len(words)])).levels(joined_runs(grams, np.uint64))
+                bounds = bounds_of(pc.binary_length(grams).to_numpy() // words.itemsize)
+                yield pa.record_batch({"block": blocks, "grams": grams, "levels": binary_runs(levels, bounds)})
+
+
+def _scores(judge: Judge, block: pa.Table, answers: pa.Table) -> pa.Table:
+    # A block that spans two batches has asked for some grams twice.
+    grams, firsts = np.unique(joined_runs(answers["grams"], np.uint64), return_index=True)
+    known, levels = pd.Index(grams), joined_runs(answers["levels"], np.int8)[firsts]
+    scores = judge(lambda keys: levels[known.get_indexer(keys)], block["text"].to_pylist())
+    return pa.table({"row": block["row"], "score": scores})
