@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, remove repeats and benchmark text, and pack.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``, and any further ones unchanged, whatever their names. Any column may hold
+nulls, texts are read whole however long they are, and an empty table gives an empty one.
 """
 
 import argparse
@@ -20,27 +21,44 @@ from trendboard.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose perplexity is too high for their language."""
+    """Drop the documents whose perplexity is too high for their language.
+
+    Each row is judged by its own text and language, so repeated rows share their fate. A null text counts as
+    empty, rows without a language form one, and a row at the limit stays.
+    """
     return drop_low_quality(docs, trusted_ids(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all lines that are alike. Documents with nothing left go, and ``n_chars`` follows the text."""
+    """Keep one of all lines that are alike. Documents with nothing left go, and ``n_chars`` follows the text.
+
+    The line stays in the document with the least id, null first. Null and blank texts pass unchanged, and
+    repeated rows all get the same result.
+    """
     return dedup_lines(docs, drop_emptied=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are close."""
+    """Keep one document of each group whose SimHash fingerprints are close.
+
+    It is that with the least id, null last. A repeated row stays once, and null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Each row is judged on its own, whatever its id. Null and wordless texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Write the documents' sequences to ``path``, or else to a scratch folder, and list them."""
+    """Write the documents' sequences to ``path``, or else to a scratch folder, and list them.
+
+    Every row is packed, whatever its id, and a null or empty text gives one sequence of just the end mark.
+    """
     return sequence_manifest(docs, path=path)
 
 
