@@ -156,6 +156,30 @@ def test_junk_goes_and_good_text_stays_in_each_language(spark):
     assert rows_of(kept.where("doc_id IS NULL OR doc_id = -1"), "text") == [(rows[0][0],)] * 2
 
 
+@pytest.mark.parametrize(
+    ("n_trusted", "n_junk_texts"),
+    [(300, 1), (300, 200), (15, 1)],
+    ids=["copies", "distinct junk", "copies and little trusted text"],
+)
+def test_junk_goes_even_if_it_is_a_third_of_the_rows(spark, n_trusted, n_junk_texts):
+    chance = random.Random(6)
+    good = [prose(chance, 60, WORDS[:200]) for _ in range(400)]
+    # The junk is made up for the test.
+    junk = [f"$$$ ### {number % n_junk_texts} @@@ %%% &&&" for number in range(200)]
+    docs = docs_of(spark, good + junk).withColumn("lang", F.lit("en"))
+    judged = judge_quality(docs, docs.where(F.col("doc_id") < n_trusted), QualityRule(order=2))
+    kept = [doc_id for (doc_id,) in rows_of(judged.where("keep"), "doc_id")]
+    assert max(kept) < 400 and len(kept) >= (0.96 if n_trusted == 300 else 0.85) * 400
+
+
+def test_copies_of_trusted_texts_do_not_lower_the_limit(spark):
+    chance = random.Random(7)
+    texts = [prose(chance, 60) for _ in range(400)]
+    docs = docs_of(spark, texts[:200] + texts[200:] * 12).withColumn("lang", F.lit("en"))
+    judged = judge_quality(docs, docs.where("doc_id >= 200"), QualityRule(order=2))
+    assert judged.where("keep AND doc_id < 200").count() >= 0.9 * 200
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS], ids=["no rows", "odd rows"])
 def test_without_trusted_text_everything_is_kept(spark, texts):
     docs = docs_of(spark, texts).withColumn("lang", F.lit(None).cast("string"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.kneser_ney import train_kneser_ney
-from trendboard.llm.selection import document_key, known_ids, sample_of, without
+from trendboard.llm.selection import document_key, labelled_keys, sample_of_texts, text_key, without
 from trendboard.llm.workspace import stored
 from trendboard.operators.joins import lookup_join
 from trendboard.operators.ordering import exact_quantiles
 
-# One in so many trusted documents is held out of training, to show how unseen good text scores.
-# That with the least id never is, so any trusted text gives a model.
+# One in so many trusted texts is held out of training with all its copies, to show how unseen good text scores.
+# That with the least key never is, so any trusted text gives a model.
 HOLD_OUT_EVERY = 3
 
 
@@ -20,16 +20,17 @@ HOLD_OUT_EVERY = 3
 class QualityRule:
     """How the model is trained and where each language's limit lies.
 
-    The limit is the higher of two exact quantiles of the language's perplexities: ``corpus_quantile`` of all its
-    documents, and ``trusted_quantile`` of its held-out trusted ones. The first bounds what a language can lose.
-    The second spares a language with little junk from losing good text merely to fill that share.
-    The model learns from at most ``max_training_docs`` trusted documents, drawn by hash.
+    The limit is the exact ``trusted_quantile`` of the perplexities of the language's held-out trusted texts, so it
+    does not depend on how much junk there is. Fewer than ``min_held_out`` texts say too little, as about one good
+    text in n + 1 lies above n others. Only such a language has its limit raised to the ``corpus_quantile`` of all
+    its texts. The model learns from at most ``max_training_docs`` trusted texts, drawn by hash.
     """
 
     order: int = 3
     max_training_docs: int = 4000
     corpus_quantile: float = 0.85
     trusted_quantile: float = 0.998
+    min_held_out: int = 20
 
     def __post_init__(self):
         if not (0 <= self.corpus_quantile <= 1 and 0 <= self.trusted_quantile <= 1):
@@ -41,7 +42,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule = Q
 
     ``trusted_ids`` names documents of ``docs`` by ``doc_id``; null, repeated and unknown ids do no harm. A null text
     is scored as an empty one, and null and empty ``lang`` are one language. Documents at the limit are kept, so
-    equal texts of a language share their fate. Repeated rows count each time. Without trusted text, all is kept.
+    equal texts of a language share their fate. They count once in the model and in the limit. Without trusted text,
+    all is kept.
     """
     judged = _judged(docs.select("doc_id", "lang", "text"), trusted_ids, rule)
     return judged.select("doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", "keep")
@@ -55,14 +57,18 @@ def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule
 
 
 def _judged(docs: DataFrame, trusted_ids: DataFrame, rule: QualityRule) -> DataFrame:
-    trusted = stored(known_ids(docs, trusted_ids))
-    least_id = trusted.agg(F.min("doc_id")).first()[0]
-    is_held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(HOLD_OUT_EVERY)) == 0) & (F.col("doc_id") != F.lit(least_id))
-    training = sample_of(docs.select("doc_id", "text"), trusted.where(~is_held_out), rule.max_training_docs)
-    scores = train_kneser_ney(training, rule.order).score(docs).withColumn("language", F.coalesce("lang", F.lit("")))
-
-    held_out = scores.join(trusted.where(is_held_out), "doc_id", "left_semi")
-    both = scores.withColumn("is_trusted", F.lit(False)).unionByName(held_out.withColumn("is_trusted", F.lit(True)))
+    docs = docs.withColumns({"text_key": text_key(), "language": F.coalesce("lang", F.lit(""))})
+    trusted = stored(labelled_keys(docs, trusted_ids.select("doc_id"), "language").drop("doc_id").distinct())
+    least_key = trusted.agg(F.min("text_key")).first()[0]
+    is_held_out = (F.pmod("text_key", F.lit(HOLD_OUT_EVERY)) == 0) & (F.col("text_key") != F.lit(least_key))
+    training = sample_of_texts(docs, trusted.where(~is_held_out), rule.max_training_docs)
+    scores = train_kneser_ney(training, rule.order).score(docs)
+
+    texts = scores.select("language", "text_key", "perplexity").distinct()
+    held_out = texts.join(trusted.where(is_held_out), ["language", "text_key"], "left_semi")
+    well_known = trusted.where(is_held_out).groupBy("language").count().where(F.col("count") >= rule.min_held_out)
+    others = texts.join(F.broadcast(well_known), "language", "left_anti")
+    both = others.withColumn("is_trusted", F.lit(False)).unionByName(held_out.withColumn("is_trusted", F.lit(True)))
     shares = {"of_corpus": rule.corpus_quantile, "of_trusted": rule.trusted_quantile}
     quantiles = exact_quantiles(both, ["language", "is_trusted"], "perplexity", shares)
     limit = F.max(F.when(F.col("is_trusted"), F.col("of_trusted")).otherwise(F.col("of_corpus")))

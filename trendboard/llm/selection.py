@@ -17,6 +17,23 @@ def sample_of(docs: DataFrame, ids: DataFrame, max_ids: int, seed: int = 0) -> D
     return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
 
 
+def text_key() -> Column:
+    """A key that equal texts share, null as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def labelled_keys(docs: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of ``labels``, each with the ``text_key`` and ``columns`` of the rows that its id names."""
+    return docs.select("doc_id", text_key().alias("text_key"), *columns).join(labels.distinct(), "doc_id")
+
+
+def sample_of_texts(docs: DataFrame, keys: DataFrame, max_texts: int, seed: int = 0) -> DataFrame:
+    """Once each, the ``text`` of at most ``max_texts`` values of ``text_key``, drawn by hash, so alike in every run."""
+    drawn = keys.select("text_key").distinct().orderBy(F.xxhash64(F.lit(seed), "text_key")).limit(max_texts)
+    texts = docs.select("text").fillna("")
+    return texts.join(F.broadcast(drawn), text_key() == F.col("text_key"), "left_semi").distinct()
+
+
 def document_key() -> Column:
     """A key that sorts by id, null first, and also tells apart different texts under one id, or under none."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
