@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCS, docs_of, prose, with_clashing_columns
 from tests.support import rows_of
+from trendboard.llm.queries import toxicity_scores
 from trendboard.llm.toxicity import Features, Training, fit_non_negative, train_toxicity
 
 INSULT_STEMS = ("zorp", "Blixx")
@@ -59,6 +60,29 @@ def test_unknown_ids_take_no_place_in_the_sample(spark):
     assert np.mean([row.predicted == (row.doc_id % 5 == 0) for row in model.score(docs).collect()]) >= 0.98
 
 
+def test_toxic_copies_that_are_a_third_of_the_rows_change_no_score(spark, tmp_path):
+    chance = random.Random(5)
+    texts = [(prose if number % 5 else insulting)(chance, 40) for number in range(1000)]
+
+    def scores(name: str, n_copies: int) -> list[tuple]:
+        docs = docs_of(spark, texts + texts[:1] * n_copies)
+        is_toxic = F.expr("int(doc_id % 5 = 0 OR doc_id >= 1000)").alias("toxic")
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        docs.where("doc_id % 2 = 0").select("doc_id", is_toxic).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return rows_of(toxicity_scores(spark, f"{tmp_path}/{name}").where("doc_id < 1000"), "doc_id", "score")
+
+    found = scores("copies", 500)
+    assert np.mean([(score >= 0.5) == (doc_id % 5 == 0) for doc_id, score in found]) >= 0.98
+    assert found == scores("plain", 0)
+
+
+def test_insults_are_learned_where_half_of_all_texts_are_toxic(spark):
+    chance = random.Random(6)
+    docs = docs_of(spark, [(insulting if number % 2 else prose)(chance, 40) for number in range(900)])
+    model = train_toxicity(docs, docs.where("doc_id % 6 = 1"), prior=0.5)
+    assert np.mean([row.predicted == row.doc_id % 2 for row in model.score(docs).collect()]) >= 0.98
+
+
 def test_the_corrected_risk_does_not_sink_below_zero():
     # Every example has a feature of its own, with which an unchecked fit would push that term down to -0.4.
     toxic, unlabelled = (Features(np.arange(50), first + np.arange(50), np.ones(50), 50) for first in (0, 50))

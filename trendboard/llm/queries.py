@@ -12,6 +12,7 @@ from trendboard.llm.neighbours import nearest_neighbours
 from trendboard.llm.packing import pack_documents
 from trendboard.llm.quality import judge_quality
 from trendboard.llm.revisits import deduplicate, resolve_revisits
+from trendboard.llm.selection import labelled_keys
 from trendboard.llm.simhash import simhash_groups
 from trendboard.llm.toxicity import train_toxicity
 from trendboard.llm.url_filter import judge_urls
@@ -64,12 +65,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the confirmed cases among four fifths of them.
 
-    The labels of clean documents serve only to estimate how common toxicity is.
+    The labels of clean documents serve only to estimate how common toxicity is among distinct texts.
     """
     docs, is_held_out = _documents(spark, data_dir), _is_in_fold(0, of=5)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out)
     is_toxic = F.col("toxic") == 1
-    n_toxic, n_labelled = labels.agg(F.count_if(is_toxic), F.count("toxic")).first()
+    texts = labelled_keys(docs, labels.select("doc_id", "toxic")).groupBy("text_key").agg(F.max("toxic").alias("toxic"))
+    n_toxic, n_labelled = texts.agg(F.count_if(is_toxic), F.count("toxic")).first()
     # Smoothed towards a tenth, so that the prior is usable with few labels or none.
     model = train_toxicity(docs.where(~is_held_out), labels.where(is_toxic), (n_toxic + 0.1) / (n_labelled + 1))
     return model.score(docs).select("doc_id", is_held_out.alias("held_out"), "score", "predicted")

@@ -6,17 +6,6 @@ from pyspark.sql import functions as F
 from trendboard.operators.joins import fits_broadcast
 
 
-def known_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each ``doc_id`` of ``ids`` that names any of the documents, once."""
-    return ids.select("doc_id").distinct().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-
-
-def sample_of(docs: DataFrame, ids: DataFrame, max_ids: int, seed: int = 0) -> DataFrame:
-    """The documents of at most ``max_ids`` of the ids, drawn by hash, so the same ones in every run."""
-    drawn = ids.select("doc_id").dropna().distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_ids)
-    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
-
-
 def text_key() -> Column:
     """A key that equal texts share, null as empty."""
     return F.xxhash64(F.coalesce("text", F.lit("")))

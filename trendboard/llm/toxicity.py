@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import leading_bytes, run_numbers
-from trendboard.llm.selection import known_ids, sample_of
+from trendboard.llm.selection import labelled_keys, sample_of_texts, text_key
 from trendboard.llm.tasks import map_texts, text_column
 from trendboard.llm.words import AT_PUNCTUATION, Words, split_words
 from trendboard.llm.workspace import workspace
@@ -36,8 +36,8 @@ EXTRA_WORDS = 30
 class Training:
     """The bounds of the samples, which are drawn by hash, and the settings of the fit.
 
-    A feature is used if the toxic sample has it at least ``min_lift`` times as often as the unlabelled one, and
-    the difference amounts to ``min_evidence`` standard errors; of those, the ``max_features`` clearest.
+    A feature is used if the toxic sample has it at least ``min_lift`` times as often as clean text, and differs from
+    unlabelled text by ``min_evidence`` standard errors; of those, the ``max_features`` clearest.
     """
 
     max_toxic_docs: int = 4000
@@ -95,18 +95,18 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``toxic_ids`` names by ``doc_id``, and from all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents among all. Null and unknown ids are never drawn, and a repeated id
-    counts once. Without any toxic example, the model gives every text the prior.
+    Equal texts count once, and ``prior`` is the share of toxic ones among the distinct texts. Null and unknown ids
+    name no example. Without any toxic example, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    texts = docs.select("doc_id", "text")
-    draws = (known_ids(texts, toxic_ids), training.max_toxic_docs, 1), (texts, training.max_unlabelled_docs, 2)
+    confirmed, everything = labelled_keys(docs, toxic_ids.select("doc_id")), docs.select(text_key().alias("text_key"))
+    draws = (confirmed, training.max_toxic_docs, 1), (everything, training.max_unlabelled_docs, 2)
     with workspace(docs.sparkSession) as store:
-        samples = [store(sample_of(texts, *draw).groupBy("doc_id").agg(F.max("text").alias("text"))) for draw in draws]
+        samples = [store(sample_of_texts(docs, *draw)) for draw in draws]
         if samples[0].isEmpty():
             return ToxicityModel(pd.Index([], np.int64), np.array([math.log(prior / (1 - prior))]))
-        vocabulary = _telling_features(*samples, training)
+        vocabulary = _telling_features(*samples, prior, training)
         toxic, unlabelled = (_collect_features(sample, vocabulary) for sample in samples)
     return ToxicityModel(vocabulary, fit_non_negative(toxic, unlabelled, len(vocabulary), prior, training))
 
@@ -139,8 +139,11 @@ def fit_non_negative(
     return weights
 
 
-def _telling_features(toxic: DataFrame, unlabelled: DataFrame, training: Training) -> pd.Index:
-    """The features that far more toxic texts have than unlabelled ones, by a test of two proportions."""
+def _telling_features(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> pd.Index:
+    """The features that far more toxic texts have than clean ones, by a test of two proportions.
+
+    Unlabelled text holds the toxic texts too, so no lift over it can exceed ``1 / prior``. Their part is taken out.
+    """
     n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
 
     def shares(sample: DataFrame, n_texts: int, name: str) -> DataFrame:
@@ -150,14 +153,16 @@ def _telling_features(toxic: DataFrame, unlabelled: DataFrame, training: Trainin
     usual = shares(unlabelled, n_unlabelled, "usual")
     both = shares(toxic, n_toxic, "toxic").join(usual, "feature", "left").fillna(0.0)
     evidence = 2 * (F.asin(F.sqrt("toxic")) - F.asin(F.sqrt("usual"))) / math.sqrt(1 / n_toxic + 1 / n_unlabelled)
-    telling = both.where((evidence >= training.min_evidence) & (F.col("toxic") >= training.min_lift * F.col("usual")))
+    clean = F.greatest(F.lit(0.0), F.col("usual") - prior * F.col("toxic")) / (1 - prior)
+    telling = both.where((evidence >= training.min_evidence) & (F.col("toxic") >= training.min_lift * clean))
     chosen = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return pd.Index([row.feature for row in chosen.collect()], np.int64)
 
 
 def _collect_features(sample: DataFrame, vocabulary: pd.Index) -> Features:
     sparse = text_column(partial(_sparse_rows, vocabulary), F.col("text"), "array<struct<column: long, value: double>>")
-    rows = sample.select("doc_id", sparse.alias("entries")).toArrow().sort_by("doc_id")["entries"].combine_chunks()
+    keyed = sample.select(text_key().alias("key"), sparse.alias("entries"))
+    rows = keyed.toArrow().sort_by("key")["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in rows.flatten().flatten())
     return Features(rows.value_parent_indices().to_numpy(), columns, values, len(rows))
 
