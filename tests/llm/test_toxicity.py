@@ -1,12 +1,13 @@
 """Learning toxicity without clean examples. The texts and their insults are made up."""
 
 import random
+import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCS, docs_of, prose, with_clashing_columns
+from tests.llm.support import DOCS, WORDS, docs_of, prose, with_clashing_columns
 from tests.support import rows_of
 from trendboard.llm.queries import toxicity_scores
 from trendboard.llm.toxicity import Features, Training, fit_non_negative, train_toxicity
@@ -83,6 +84,24 @@ def test_insults_are_learned_where_half_of_all_texts_are_toxic(spark):
     assert np.mean([row.predicted == row.doc_id % 2 for row in model.score(docs).collect()]) >= 0.98
 
 
+def test_every_insult_of_a_wide_vocabulary_gets_weight(spark):
+    chance = random.Random(7)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=10)) for _ in range(300)]
+    texts = [f"{prose(chance, 10, WORDS[:50])} {end}" for end in insults * 12 + [""] * 14_400]
+    docs = docs_of(spark, texts)
+    model = train_toxicity(docs, docs.where("doc_id < 3600"), prior=0.2)
+    assert np.mean([row.predicted == (row.doc_id < 3600) for row in model.score(docs).collect()]) >= 0.999
+
+
+def test_a_matrix_left_on_the_executors_gives_the_same_weights(spark):
+    chance = random.Random(8)
+    docs = docs_of(spark, [(prose if number % 5 else insulting)(chance, 40) for number in range(500)] + [None, ""])
+    settings = Training(n_steps=20), Training(n_steps=20, max_local_entries=0)
+    local, spread = (train_toxicity(docs, docs.where("doc_id % 15 = 0"), 0.2, training) for training in settings)
+    assert len(local.vocabulary) > 0 and list(spread.vocabulary) == list(local.vocabulary)
+    assert spread.weights == pytest.approx(local.weights)
+
+
 def test_the_corrected_risk_does_not_sink_below_zero():
     # Every example has a feature of its own, with which an unchecked fit would push that term down to -0.4.
     toxic, unlabelled = (Features(np.arange(50), first + np.arange(50), np.ones(50), 50) for first in (0, 50))

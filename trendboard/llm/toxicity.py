@@ -9,6 +9,9 @@ The features are words and their beginnings, so that the forms of one stem add u
 """
 
 import math
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,14 +19,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendboard.llm.arrays import leading_bytes, run_numbers
-from trendboard.llm.selection import labelled_keys, sample_of_texts, text_key
-from trendboard.llm.tasks import map_texts, text_column
+from trendboard.llm.selection import labelled_keys, one_row_each, sample_of_texts, text_key, without
+from trendboard.llm.tasks import map_batches, map_texts, shared, text_column
 from trendboard.llm.words import AT_PUNCTUATION, Words, split_words
-from trendboard.llm.workspace import workspace
+from trendboard.llm.workspace import Store, workspace
 
 STEM_BYTES = range(3, 9)
 # A feature's value levels off once it makes up about this share of a text's words.
@@ -34,15 +38,15 @@ EXTRA_WORDS = 30
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the samples, which are drawn by hash, and the settings of the fit.
+    """The bound of the toxic sample, which is drawn by hash, and the settings of the fit.
 
-    A feature is used if the toxic sample has it at least ``min_lift`` times as often as clean text, and differs from
-    unlabelled text by ``min_evidence`` standard errors; of those, the ``max_features`` clearest.
+    Every feature is used that the toxic sample has at least ``min_lift`` times as often as clean text, and in which
+    it differs from all unlabelled text by ``min_evidence`` standard errors. A feature matrix of more than
+    ``max_local_entries`` rows and values stays on the executors, which gives the same weights.
     """
 
     max_toxic_docs: int = 4000
-    max_unlabelled_docs: int = 16_000
-    max_features: int = 1024
+    max_local_entries: int = 4_000_000
     min_lift: float = 3.0
     min_evidence: float = 3.0
     n_steps: int = 400
@@ -63,10 +67,27 @@ class Features(NamedTuple):
         margins = np.bincount(self.rows, self.values * weights[self.columns], self.n_rows) + weights[-1]
         return (1 + np.tanh(margins / 2)) / 2
 
-    def mean_gradient(self, slopes: np.ndarray, n_weights: int) -> np.ndarray:
-        """The gradient of a mean loss, given the slope of each row's loss in its margin."""
-        gradient = np.bincount(self.columns, self.values * slopes[self.rows], n_weights - 1)
-        return np.append(gradient, slopes.sum()) / self.n_rows
+    def loss_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the summed loss of taking all rows as negative, and last that loss."""
+        chances = self.chances(weights)
+        slopes = chances * (1 - chances)
+        gradient = np.bincount(self.columns, self.values * slopes[self.rows], len(weights) - 1)
+        return np.append(gradient, [slopes.sum(), chances.sum()])
+
+
+class SpreadFeatures(NamedTuple):
+    """A sparse matrix on the executors, in blocks of rows that each hold the fields of ``Features``."""
+
+    blocks: RDD
+    n_rows: int
+
+    def loss_sums(self, weights: np.ndarray) -> np.ndarray:
+        """``Features.loss_sums`` over all blocks, in one job."""
+        return self.blocks.map(lambda block: Features(*block).loss_sums(weights)).treeReduce(np.add)
+
+
+class _Candidates(NamedTuple):
+    keys: pd.Index
 
 
 @dataclass(frozen=True)
@@ -100,19 +121,24 @@ def train_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    confirmed, everything = labelled_keys(docs, toxic_ids.select("doc_id")), docs.select(text_key().alias("text_key"))
-    draws = (confirmed, training.max_toxic_docs, 1), (everything, training.max_unlabelled_docs, 2)
+    confirmed = labelled_keys(docs, toxic_ids.select("doc_id"))
     with workspace(docs.sparkSession) as store:
-        samples = [store(sample_of_texts(docs, *draw)) for draw in draws]
-        if samples[0].isEmpty():
+        toxic = store(sample_of_texts(docs, confirmed, training.max_toxic_docs, seed=1))
+        if toxic.isEmpty():
             return ToxicityModel(pd.Index([], np.int64), np.array([math.log(prior / (1 - prior))]))
-        vocabulary = _telling_features(*samples, prior, training)
-        toxic, unlabelled = (_collect_features(sample, vocabulary) for sample in samples)
-    return ToxicityModel(vocabulary, fit_non_negative(toxic, unlabelled, len(vocabulary), prior, training))
+        unlabelled, n_unlabelled = _distinct_texts(docs, store)
+        vocabulary = _telling_features(toxic, unlabelled, n_unlabelled, prior, training)
+        examples = _matrix(_feature_rows(toxic, vocabulary).toArrow())
+        with _whole_matrix(store(_feature_rows(unlabelled, vocabulary)), training.max_local_entries) as corpus:
+            return ToxicityModel(vocabulary, fit_non_negative(examples, corpus, len(vocabulary), prior, training))
 
 
 def fit_non_negative(
-    toxic: Features, unlabelled: Features, n_features: int, prior: float, training: Training = Training()
+    toxic: Features,
+    unlabelled: Features | SpreadFeatures,
+    n_features: int,
+    prior: float,
+    training: Training = Training(),
 ) -> np.ndarray:
     """Minimise ``prior * R+(toxic) + max(0, R-(unlabelled) - prior * R-(toxic))`` under the sigmoid loss, by Adam.
 
@@ -123,10 +149,9 @@ def fit_non_negative(
     weights = np.append(np.zeros(n_features), math.log(prior / (1 - prior)))
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.n_steps + 1):
-        on_toxic, on_unlabelled = toxic.chances(weights), unlabelled.chances(weights)
-        toxic_gradient = prior * toxic.mean_gradient(on_toxic * (1 - on_toxic), len(weights))
-        negative_gradient = unlabelled.mean_gradient(on_unlabelled * (1 - on_unlabelled), len(weights)) - toxic_gradient
-        negative_risk = on_unlabelled.mean() - prior * on_toxic.mean()
+        on_toxic = prior * toxic.loss_sums(weights) / toxic.n_rows
+        on_clean = unlabelled.loss_sums(weights) / unlabelled.n_rows - on_toxic
+        toxic_gradient, negative_gradient, negative_risk = on_toxic[:-1], on_clean[:-1], on_clean[-1]
         gradient = -negative_gradient if negative_risk < 0 else negative_gradient - toxic_gradient
         gradient[:-1] += training.weight_decay * weights[:-1]
 
@@ -139,30 +164,61 @@ def fit_non_negative(
     return weights
 
 
-def _telling_features(toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training) -> pd.Index:
+def _distinct_texts(docs: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. Only texts that have copies are grouped."""
+    texts = docs.select("text").fillna("")
+    repeated = store(texts.groupBy(text_key().alias("key")).count().where(F.col("count") > 1))
+    n_copies = repeated.agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    distinct = without(texts, text_key(), repeated).union(store(one_row_each(texts, text_key(), repeated)))
+    return distinct, texts.count() - n_copies
+
+
+def _telling_features(
+    toxic: DataFrame, unlabelled: DataFrame, n_unlabelled: int, prior: float, training: Training
+) -> pd.Index:
     """The features that far more toxic texts have than clean ones, by a test of two proportions.
 
     Unlabelled text holds the toxic texts too, so no lift over it can exceed ``1 / prior``. Their part is taken out.
     """
-    n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
 
-    def shares(sample: DataFrame, n_texts: int, name: str) -> DataFrame:
-        counts = map_texts(sample, _texts_per_feature, "feature long, n long")
-        return counts.groupBy("feature").agg((F.sum("n") / n_texts).alias(name))
+    def counts(texts: DataFrame, count: Callable[[list[bytes]], pa.RecordBatch]) -> pd.Series:
+        sums = map_texts(texts, count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
+        return sums.toArrow().to_pandas().set_index("feature")["n"].sort_index()
+
+    n_toxic = toxic.count()
+    in_toxic = counts(toxic, _texts_per_feature) / n_toxic
+    candidates = shared(toxic.sparkSession, _Candidates(in_toxic.index))
+    usual = counts(unlabelled, lambda texts: _texts_per_feature(texts, candidates().keys)) / n_unlabelled
+    clean = np.maximum(0, usual - prior * in_toxic) / (1 - prior)
+    evidence = 2 * (np.asin(np.sqrt(in_toxic)) - np.asin(np.sqrt(usual))) / math.sqrt(1 / n_toxic + 1 / n_unlabelled)
+    return in_toxic[(evidence >= training.min_evidence) & (in_toxic >= training.min_lift * clean)].index
+
+
+@contextmanager
+def _whole_matrix(feature_rows: DataFrame, max_local_entries: int) -> Iterator[Features | SpreadFeatures]:
+    """All the stored rows as a matrix. A small one is collected, which saves a job in every step of the fit."""
+    n_rows, n_values = feature_rows.agg(F.count("*"), F.sum(F.size("entries"))).first()
+    if n_rows + n_values <= max_local_entries:
+        yield _matrix(feature_rows.toArrow())
+        return
 
-    usual = shares(unlabelled, n_unlabelled, "usual")
-    both = shares(toxic, n_toxic, "toxic").join(usual, "feature", "left").fillna(0.0)
-    evidence = 2 * (F.asin(F.sqrt("toxic")) - F.asin(F.sqrt("usual"))) / math.sqrt(1 / n_toxic + 1 / n_unlabelled)
-    clean = F.greatest(F.lit(0.0), F.col("usual") - prior * F.col("toxic")) / (1 - prior)
-    telling = both.where((evidence >= training.min_evidence) & (F.col("toxic") >= training.min_lift * clean))
-    chosen = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return pd.Index([row.feature for row in chosen.collect()], np.int64)
+    def packed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"block": [pickle.dumps(tuple(_matrix(pa.table(batch))))]})
 
+    blocks = map_batches(feature_rows, packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    try:
+        yield SpreadFeatures(blocks.persist(StorageLevel.MEMORY_AND_DISK), n_rows)
+    finally:
+        blocks.unpersist()
 
-def _collect_features(sample: DataFrame, vocabulary: pd.Index) -> Features:
+
+def _feature_rows(texts: DataFrame, vocabulary: pd.Index) -> DataFrame:
     sparse = text_column(partial(_sparse_rows, vocabulary), F.col("text"), "array<struct<column: long, value: double>>")
-    keyed = sample.select(text_key().alias("key"), sparse.alias("entries"))
-    rows = keyed.toArrow().sort_by("key")["entries"].combine_chunks()
+    return texts.select(text_key().alias("key"), sparse.alias("entries"))
+
+
+def _matrix(feature_rows: pa.Table) -> Features:
+    rows = feature_rows.sort_by("key")["entries"].combine_chunks()
     columns, values = (field.to_numpy() for field in rows.flatten().flatten())
     return Features(rows.value_parent_indices().to_numpy(), columns, values, len(rows))
 
@@ -184,10 +240,11 @@ def _features(vocabulary: pd.Index, texts: list[bytes]) -> Features:
     return Features(rows, columns, np.tanh(shares / SATURATING_SHARE), len(texts))
 
 
-def _texts_per_feature(texts: list[bytes]) -> pa.RecordBatch:
+def _texts_per_feature(texts: list[bytes], among: pd.Index | None = None) -> pa.RecordBatch:
     owners, keys = _occurrences(split_words(texts, AT_PUNCTUATION))
     places, distinct = pd.factorize(keys)
-    return pa.record_batch({"feature": distinct, "n": np.bincount(pd.unique(places << 32 | owners) >> 32)})
+    counts = pa.record_batch({"feature": distinct, "n": np.bincount(pd.unique(places << 32 | owners) >> 32)})
+    return counts if among is None else counts.filter(among.get_indexer(distinct) >= 0)
 
 
 def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray]:
