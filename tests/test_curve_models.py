@@ -8,6 +8,7 @@ from unittest import mock
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.support import REPORT_SCHEMA, assert_query_matches_sql, day, rows_of
 from trendboard.models import neighbors
@@ -167,6 +168,26 @@ def test_sixteen_times_the_curves_need_at_most_twice_the_comparisons_each(spark,
     assert comparisons_per_curve(16_000) <= 2 * comparisons_per_curve(1000) < 2000
 
 
+def test_curves_travel_once_per_first_tree_however_far_the_search_widens(spark, caplog):
+    values = np.random.default_rng(8).random((1500, 40))
+    curves = pd.DataFrame(values, index=[f"C{number:04d}" for number in range(len(values))])
+    frame = spark.createDataFrame(zip(curves.index, values.tolist()), "country string, curve array<double>")
+    spy = mock.patch.object(GroupedData, "applyInPandas", autospec=True, side_effect=GroupedData.applyInPandas)
+    with spy as searches, caplog.at_level(logging.INFO, neighbors.__name__):
+        assert_good_neighbors(neighbors.nearest_curves(frame).toPandas(), curves)
+    assert sum(record.name == neighbors.__name__ for record in caplog.records) > 2
+    leaf_sizes = [row["count"] for call in searches.call_args_list for row in call.args[0].count().collect()]
+    assert sum(leaf_sizes) == neighbors.FIRST_TREES * len(values)
+
+
+def test_trees_are_added_once_the_leaves_may_grow_no_further(spark):
+    values = np.random.default_rng(9).random((600, 40))
+    curves = pd.DataFrame(values, index=[f"C{number:03d}" for number in range(len(values))])
+    frame = spark.createDataFrame(zip(curves.index, values.tolist()), "country string, curve array<double>")
+    with mock.patch.object(neighbors, "MAX_LEAF_VALUES", 1):
+        assert_good_neighbors(neighbors.nearest_curves(frame).toPandas(), curves)
+
+
 def test_a_series_of_centuries_is_smoothed_like_a_short_one(spark):
     counts = [None, 5.0, *(None if step % 11 == 0 else float(step % 97) for step in range(60_000))]
     filled = spark.createDataFrame([("A", day(number), count) for number, count in enumerate(counts)], REPORT_SCHEMA)
