@@ -13,6 +13,7 @@ from trendboard.operators.reports import sum_per_day, usable_rows, without_heade
 from trendboard.operators.totals import running_total
 from trendboard.schema import FIGURE, RAW_COLUMNS, REPORT, SENDER
 from trendboard.storage.scratch import materialize
+from trendboard.task_sizes import by_series
 
 
 def parsing_faults(raw: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def absorb_recounts(reports: DataFrame) -> DataFrame:
     lowest_ahead = F.min("total").over(from_last_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     step = F.col("adjusted_total") - F.lag("adjusted_total", 1, 0.0).over(in_day_order())
     return (
-        reports.withColumn("total", running_total("cases"))
+        by_series(reports)
+        .withColumn("total", running_total("cases"))
         .withColumn("adjusted_total", at_least_zero(lowest_ahead))
         .withColumn("step", step)
         .select("country", "date_rep", "cases", denoised(F.col("step")).alias("adjusted_cases"), "adjusted_total")
@@ -87,7 +89,8 @@ def evened_cases(reports: DataFrame) -> DataFrame:
     whole, and its days that no count covers are null.
     """
     day, series, is_counted = F.col("date_rep"), Window.partitionBy("country"), F.col("cases").isNotNull()
-    marked = reports.withColumn("is_end", (day == F.min(day).over(series)) | (day == F.max(day).over(series)))
+    is_end = (day == F.min(day).over(series)) | (day == F.max(day).over(series))
+    marked = by_series(reports).withColumn("is_end", is_end)
     absorbed = absorb_recounts(marked.where(is_counted | F.col("is_end")))
     return fill_gaps(absorbed.withColumn("cases", F.when(is_counted, F.col("adjusted_cases"))), conserve_total=True)
 
