@@ -25,6 +25,7 @@ SHUFFLE_BELOW_SERIES_SORT = (
 )
 SERIES_QUERIES = [
     "evened_top_ten",
+    "reproduction_number",
 ]
 
 
