@@ -27,6 +27,7 @@ SERIES_QUERIES = [
     "evened_top_ten",
     "reproduction_number",
     "relative_increase_top_ten",
+    "smoothed_level_and_slope",
 ]
 
 

@@ -11,7 +11,7 @@ from trendboard.operators.gaps import fill_gaps
 from trendboard.operators.trend import daily_trend
 from trendboard.plans.reports import country_profile
 from trendboard.plans.trends import moving_averages
-from trendboard.sources.tables import read_reports
+from trendboard.sources.tables import read_reports, read_stored_cases
 
 
 def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def cusum_outbreak_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_level_and_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's exponentially smoothed level of cases and its daily slope."""
-    return smooth_cases(fill_gaps(read_reports(spark, data_dir)))
+    return smooth_cases(fill_gaps(read_stored_cases(spark, data_dir)))
 
 
 def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
