@@ -13,6 +13,7 @@ from trendboard.operators.trend import daily_trend
 from trendboard.plans.catalog import QUERIES
 from trendboard.session import overridden
 from trendboard.sources.tables import read_reports
+from trendboard.storage.exports import publish
 from trendboard.storage.files import input_bytes
 from trendboard.storage.scratch import materialize
 
@@ -28,6 +29,7 @@ SERIES_QUERIES = [
     "reproduction_number",
     "relative_increase_top_ten",
     "smoothed_level_and_slope",
+    "exported_top_ten",
 ]
 
 
@@ -82,6 +84,10 @@ def test_a_scratch_table_is_computed_in_small_tasks(spark, tmp_path):
     assert_scans_small_splits(spark, tmp_path / "reports", materialize)
 
 
+def test_an_export_is_computed_in_small_tasks(spark, tmp_path):
+    assert_scans_small_splits(spark, tmp_path / "reports", lambda rows: publish(rows, str(tmp_path), "export"))
+
+
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_series_are_sorted_in_as_many_tasks_as_the_input_calls_for(spark, odd_tables, capsys, name):
     frame_type = type(spark.range(0))

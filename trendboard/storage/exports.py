@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from trendboard.storage.files import Location
 from trendboard.storage.scratch import scratch_folder
+from trendboard.task_sizes import small_tasks
 
 FORMATS = ("parquet", "json", "csv")
 # Beside a replaced folder, the folder that keeps its earlier editions. Readers skip names with an underscore.
@@ -43,7 +44,7 @@ def export_result(result: DataFrame, path: str, file_format: str = "parquet", re
     require_free(result.sparkSession, path, replace)
     target = Location(result.sparkSession, path)
     parent, name = target.split()
-    with parent.working_folder("_draft") as draft:
+    with parent.working_folder("_draft") as draft, small_tasks(result.sparkSession, result):
         _write(result, f"{draft.path}/{name}", file_format)
         if target.exists():
             edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
