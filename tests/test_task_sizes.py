@@ -30,6 +30,7 @@ SERIES_QUERIES = [
     "relative_increase_top_ten",
     "smoothed_level_and_slope",
     "exported_top_ten",
+    "republish_after_delivery",
 ]
 
 
@@ -88,6 +89,11 @@ def test_an_export_is_computed_in_small_tasks(spark, tmp_path):
     assert_scans_small_splits(spark, tmp_path / "reports", lambda rows: publish(rows, str(tmp_path), "export"))
 
 
+def test_a_stored_table_is_computed_in_small_tasks(spark, store, tmp_path):
+    with store.transaction():
+        assert_scans_small_splits(spark, tmp_path / "reports", lambda rows: store.replace("table", rows))
+
+
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_series_are_sorted_in_as_many_tasks_as_the_input_calls_for(spark, odd_tables, capsys, name):
     frame_type = type(spark.range(0))
