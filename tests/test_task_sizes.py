@@ -31,6 +31,7 @@ SERIES_QUERIES = [
     "smoothed_level_and_slope",
     "exported_top_ten",
     "republish_after_delivery",
+    "top_k_per_day",
 ]
 
 
