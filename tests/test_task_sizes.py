@@ -32,6 +32,7 @@ SERIES_QUERIES = [
     "exported_top_ten",
     "republish_after_delivery",
     "top_k_per_day",
+    "top_ten_streaks",
 ]
 
 
