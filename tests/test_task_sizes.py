@@ -33,6 +33,7 @@ SERIES_QUERIES = [
     "republish_after_delivery",
     "top_k_per_day",
     "top_ten_streaks",
+    "top_ten_turnover",
 ]
 
 
