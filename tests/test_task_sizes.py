@@ -34,6 +34,7 @@ SERIES_QUERIES = [
     "top_k_per_day",
     "top_ten_streaks",
     "top_ten_turnover",
+    "daily_top_ten",
 ]
 
 
