@@ -35,6 +35,7 @@ SERIES_QUERIES = [
     "top_ten_streaks",
     "top_ten_turnover",
     "daily_top_ten",
+    "top_ten_causes",
 ]
 
 
