@@ -36,6 +36,7 @@ SERIES_QUERIES = [
     "top_ten_turnover",
     "daily_top_ten",
     "top_ten_causes",
+    "top_ten_all_days",
 ]
 
 
