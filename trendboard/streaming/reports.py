@@ -13,6 +13,7 @@ from trendboard.operators.trend import daily_trend
 from trendboard.schema import REPORT
 from trendboard.storage.store import TableStore
 from trendboard.streaming.runner import start_into_store
+from trendboard.task_sizes import by_series
 
 _INGESTED_FIELDS = ("country", "geo_id", "date_rep", "cases", "deaths")
 
@@ -47,12 +48,10 @@ def maintain_trend(raw: DataFrame, store: TableStore, interval: str | None = Non
             store.replace(tables.TREND, daily_trend(added))
             return
         stored = store.read(tables.TREND, key_filter(batch.select("country"), ["date_rep"]))
+        known = stored.where(~F.col("is_filled")).select(*REPORT, "cases", F.lit(False).alias("revised"))
         # Both sides hold one row per day at most, so the sum can share the windows' shuffle by country.
         reports = (
-            stored.where(~F.col("is_filled"))
-            .select(*REPORT, "cases", F.lit(False).alias("revised"))
-            .unionByName(added)
-            .repartition("country")
+            by_series(known.unionByName(added).repartition("country"))
             .groupBy(*REPORT)
             .agg(F.sum("cases").alias("cases"), F.bool_or("revised").alias("revised"), F.lit(False).alias("removed"))
         )
