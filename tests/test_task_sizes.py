@@ -39,6 +39,7 @@ SERIES_QUERIES = [
     "top_ten_all_days",
     "continent_per_capita_top_ten",
     "stream_country_trend",
+    "continent_trend",
 ]
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trendboard.operators import totals
 from trendboard.operators.gaps import fill_gaps
 from trendboard.plans.reports import country_profile
-from trendboard.sources.tables import read_reports
+from trendboard.sources.tables import read_reports, read_stored_cases
 
 
 def continent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cases of each continent and the world, with their own average and score."""
-    return totals.area_trends(fill_gaps(read_reports(spark, data_dir)), country_profile(spark, data_dir))
+    return totals.area_trends(fill_gaps(read_stored_cases(spark, data_dir)), country_profile(spark, data_dir))
 
 
 def incidence_14_day(spark: SparkSession, data_dir: str) -> DataFrame:
