@@ -40,6 +40,7 @@ SERIES_QUERIES = [
     "continent_per_capita_top_ten",
     "stream_country_trend",
     "continent_trend",
+    "reunited_top_ten",
 ]
 
 
