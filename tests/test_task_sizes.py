@@ -41,6 +41,7 @@ SERIES_QUERIES = [
     "stream_country_trend",
     "continent_trend",
     "reunited_top_ten",
+    "growth_rate_fit",
 ]
 
 

@@ -16,7 +16,7 @@ from trendboard.sources.tables import read_reports, read_stored_cases
 
 def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's exponential growth rate and doubling time, fitted every Sunday."""
-    return growth.weekly_growth_rates(daily_trend(read_reports(spark, data_dir)))
+    return growth.weekly_growth_rates(daily_trend(read_stored_cases(spark, data_dir)))
 
 
 def growth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
