@@ -42,6 +42,7 @@ SERIES_QUERIES = [
     "continent_trend",
     "reunited_top_ten",
     "growth_rate_fit",
+    "absorb_negative_corrections",
 ]
 
 

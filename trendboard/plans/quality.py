@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendboard.operators import quality
-from trendboard.sources.tables import read_raw_reports, read_reports, read_usable_rows
+from trendboard.sources.tables import read_raw_reports, read_reports, read_stored_cases, read_usable_rows
 
 
 def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def fill_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absorb_negative_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts without negative values, each recount being taken off the days before it."""
-    return quality.absorb_recounts(read_reports(spark, data_dir))
+    return quality.absorb_recounts(read_stored_cases(spark, data_dir))
 
 
 def weekday_reporting_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
