@@ -43,6 +43,7 @@ SERIES_QUERIES = [
     "reunited_top_ten",
     "growth_rate_fit",
     "absorb_negative_corrections",
+    "growth_runs",
 ]
 
 

@@ -21,7 +21,7 @@ def growth_rate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of a week or more in which a country's average rose every day."""
-    return growth.rising_runs(daily_trend(read_reports(spark, data_dir)))
+    return growth.rising_runs(daily_trend(read_stored_cases(spark, data_dir)))
 
 
 def wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
