@@ -1,6 +1,7 @@
 """A larger input must give more tasks, not larger ones. All input is made up."""
 
 import re
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
@@ -94,6 +95,14 @@ def test_only_larger_settings_are_lowered_and_only_inside_the_block(spark):
         assert spark.conf.get(MERGED_SIZE) == "1g"
 
 
+def test_overlapping_writes_keep_their_small_tasks_until_the_last_one_ends(spark):
+    with ExitStack() as later:
+        with task_sizes.small_tasks(spark):
+            later.enter_context(task_sizes.small_tasks(spark))
+        assert spark.conf.get(SPLIT_SIZE, None) == str(task_sizes.SCAN_BYTES)
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
 def test_a_scratch_table_is_computed_in_small_tasks(spark, tmp_path):
     assert_scans_small_splits(spark, tmp_path / "reports", materialize)
 
