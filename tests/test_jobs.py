@@ -197,6 +197,18 @@ def test_a_message_ranks_again_only_the_days_on_which_a_leader_falls(spark, stor
     assert rows_of(republished, "day") == [(day(20),), (day(27),)]
 
 
+def test_ranges_are_read_off_the_figures_only_for_countries_that_lose_a_day(spark, store):
+    rows = [raw_row(name, number, number) for name in "ABCDE" for number in (5, 9, 30)]
+    seed_store(store, usable_rows(spark.createDataFrame(rows, RAW_SCHEMA)), lists=True)
+    reports = [message(1, 1, "A", 33, 1), message(2, 1, "B", 2, 1), message(3, 1, "New", 7, 1)]
+    withdrawals = [message(4, 1, "C", 9, kind="withdrawal"), message(5, 1, "D", 30, kind="withdrawal")]
+    with mock.patch.object(revisions, "_ranges", wraps=revisions._ranges) as ranging:
+        apply(store, *reports, *withdrawals)
+    assert {row.country for row in ranging.call_args.args[0].collect()} == {"D"}
+    spans = {"A": (5, 33), "B": (2, 30), "C": (5, 30), "D": (5, 9), "E": (5, 30), "New": (7, 7)}
+    assert rows_of(store.read(tables.RANGES)) == [(name, *map(day, span)) for name, span in spans.items()]
+
+
 def test_tables_added_to_a_revised_store_start_from_the_revised_figures(spark, store):
     published = usable_rows(spark.createDataFrame([raw_row("A", 1, 1), raw_row("A", 2, 2)], RAW_SCHEMA))
     seed_store(store, published)
