@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, day, statement_of
 from trendboard import task_sizes
+from trendboard.operators.leagues import lists_for_all_days
 from trendboard.operators.quality import evened_cases
 from trendboard.operators.trend import daily_trend
 from trendboard.plans.catalog import QUERIES
@@ -116,6 +117,15 @@ def test_a_stored_table_is_computed_in_small_tasks(spark, store, tmp_path):
         assert_scans_small_splits(spark, tmp_path / "reports", lambda rows: store.replace("table", rows))
 
 
+def test_the_lists_of_all_days_leave_no_shuffle_to_the_callers_larger_splits(spark, tmp_path, capsys):
+    with as_if_large():
+        lists = lists_for_all_days(stored_reports(spark, tmp_path / "reports", 30))
+    lists.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    expected = [(day(number), 30, 10) for number in range(1, 101)]
+    assert_same_rows(lists.select("day", "n_countries", F.size("top_ten")), expected)
+
+
 @pytest.mark.parametrize("name", SERIES_QUERIES)
 def test_series_are_sorted_in_as_many_tasks_as_the_input_calls_for(spark, odd_tables, capsys, name):
     frame_type = type(spark.range(0))

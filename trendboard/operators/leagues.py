@@ -16,10 +16,13 @@ from trendboard.storage.scratch import materialize
 
 
 def lists_for_all_days(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Rank every day among the countries whose range covers it, not just the common days."""
+    """Rank every day among the countries whose range covers it, not just the common days.
+
+    The lists, one per day, are stored so that the reports are shuffled in small tasks and not in the caller's splits.
+    """
     reports = materialize(reports.select(*REPORT, "cases"))
     lists = as_lists(rank_top(daily_trend(reports), k))
-    return lists.join(countries_in_range(reports), "day").select("day", "n_countries", "top_ten")
+    return materialize(lists.join(countries_in_range(reports), "day").select("day", "n_countries", "top_ten"))
 
 
 def rank_by_growth(reports: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
